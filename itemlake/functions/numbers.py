@@ -18,6 +18,16 @@ def chunk_start(item_id: Column, size: int = CHUNK_SIZE, first_id: int = 1) -> C
     return item_id - F.pmod(item_id - first_id, F.lit(size))
 
 
+def id_word(column: str) -> Column:
+    """The ``word`` that holds an id when a set of ids is packed into 64-bit words."""
+    return F.shiftright(column, 6).alias("word")
+
+
+def id_bit(column: str) -> Column:
+    """The word in which only this id's bit is set."""
+    return F.expr(f"shiftleft(1L, int({column} & 63))")
+
+
 def micros_between(start: Column, end: Column) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

@@ -1,68 +1,54 @@
-"""Strict decoding of the feed's JSON bodies."""
-
-from collections.abc import Callable
+"""Strict decoding of the feed's JSON bodies. The functions take the name of the column that holds the text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
 
-from itemlake.functions.items import null_if_empty
-from itemlake.schemas import FEED_KEYS, FLAG, ITEM, LONG, TEXT, schema
+from itemlake.schemas import FEED_KEYS, ITEM, schema
 
 _PAYLOAD = schema(**{FEED_KEYS[field.name]: field.dataType for field in ITEM})
 _NO_ITEM = r"\A\s*+(?:null|\{\s*+\})?\s*+\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
+_STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
-def is_empty_body(payload: Column) -> Column:
+def is_empty_body(payload: str = "payload") -> Column:
     """The feed's ways of saying that there is no such item: no body, a blank one, ``null`` or ``{}``."""
-    return payload.isNull() | payload.rlike(_NO_ITEM)
+    # None of them has a colon, while an item has one within its first bytes and so never reaches the pattern.
+    return F.expr(f"{payload} IS NULL OR NOT contains({payload}, ':') AND {payload} RLIKE r'{_NO_ITEM}'")
 
 
 def response_status() -> Column:
     """``error`` if the request failed, ``empty`` if there is no such item, else ``ok``, even for a malformed body."""
-    return F.when(F.col("error").isNotNull(), "error").when(is_empty_body(F.col("payload")), "empty").otherwise("ok")
+    return F.when(F.col("error").isNotNull(), "error").when(is_empty_body(), "empty").otherwise("ok")
 
 
-def parse_item(payload: Column) -> Column:
+def parse_item(payload: str = "payload") -> Column:
     """The item as a struct, or null unless ``payload`` is one JSON object whose values fit the item's types."""
-
-    def as_item(parsed: Column) -> Column:
-        fields = {name: parsed[key] for name, key in FEED_KEYS.items()} | {"kids": null_if_empty(parsed["kids"])}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    return _strict_json(payload, _PAYLOAD, as_item)
+    fields = {name: f"value.{key}" for name, key in FEED_KEYS.items()}
+    fields["kids"] = "if(size(value.kids) > 0, value.kids, NULL)"
+    item = ", ".join(f"{expression} AS {name}" for name, expression in fields.items())
+    return _strict_json(payload, _PAYLOAD.simpleString(), f"struct({item})")
 
 
-def parse_id_list(text: Column) -> Column:
+def parse_id_list(text: str) -> Column:
     """A JSON array of 64-bit integers as a list, or null for any other text."""
-    return _strict_json(text, ArrayType(LONG), lambda ids: F.when(F.size(F.array_compact(ids)) == F.size(ids), ids))
+    return _strict_json(text, "array<bigint>", "if(forall(value, element -> element IS NOT NULL), value, NULL)")
 
 
-def top_level_keys(payload: Column) -> Column:
-    """The ``(json_key, json_type)`` pairs of a JSON object, the last value of a repeated key counting; else null.
+def top_level_keys(payload: str = "payload") -> Column:
+    """The ``(json_key, json_type)`` pairs of a JSON object in their order, repeats included; null for other text.
 
     Spark can read values of mixed types only as text, where ``5`` and ``"5"`` look alike. Every string, keys
     included, is therefore tagged with a leading ``s`` first, so that the first character tells the type.
     """
-    tagged = F.regexp_replace(payload, _JSON_STRING, '"s$1"')
-
-    def describe(members: Column) -> Column:
-        keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-        return F.transform(
-            F.array_distinct(keys),
-            lambda key: F.struct(
-                F.substr(key, F.lit(2)).alias("json_key"),
-                _let(F.get(values, F.array_position(keys, key).cast("int") - 1), _json_type).alias("json_type"),
-            ),
-        )
-
-    return _strict_json(tagged, MapType(TEXT, TEXT), describe)
+    tagged = f"""regexp_replace({payload}, r'{_JSON_STRING}', '"s$1"')"""
+    described = """transform(map_entries(value), member -> struct(
+        substr(member.key, 2) AS json_key,
+        CASE left(ifnull(member.value, 'null'), 1)
+            WHEN 's' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object' WHEN 'n' THEN 'null'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
+        END AS json_type))"""
+    return _strict_json(tagged, "map<string, string>", described)
 
 
 def evaluated_once(value: Column) -> Column:
@@ -70,34 +56,20 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _json_type(tagged_value: Column) -> Column:
-    return (
-        F.when(tagged_value.isNull(), "null")
-        .when(tagged_value.startswith("s"), "string")
-        .when(tagged_value.startswith("["), "array")
-        .when(tagged_value.startswith("{"), "object")
-        .when(tagged_value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
-
-def _strict_json(text: Column, data_type: DataType, finish: Callable[[Column], Column]) -> Column:
-    """``finish`` applied to the one non-null JSON value that ``text`` holds, or null if it holds anything else.
+def _strict_json(text: str, data_type: str, result: str) -> Column:
+    """The SQL ``result`` of the one non-null JSON ``value`` that ``text`` holds, or null if it holds anything else.
 
     ``from_json`` stops after the first value and ignores what follows. Inside an envelope, trailing text either
     breaks the document, lengthens the array or keeps the parser from reaching the closing flag.
     """
-    document = F.concat(F.lit('{"envelope":['), text, F.lit(',null],"closed":true}'))
-    envelope = schema(envelope=ArrayType(data_type), closed=FLAG, malformed=TEXT)
-
-    def unwrap(parsed: Column) -> Column:
-        value = F.get(parsed["envelope"], 0)
-        intact = parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["envelope"]) == 2)
-        return F.when(intact & value.isNotNull(), finish(value))
-
-    return _let(F.from_json(document, envelope, _STANDARD_JSON), unwrap)
+    document = f"""concat('{{"envelope":[', {text}, ',null],"closed":true}}')"""
+    envelope = f"envelope array<{data_type}>, closed boolean, malformed string"
+    parsed = f"from_json({document}, '{envelope}', map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'malformed'))"
+    intact = "parsed.malformed IS NULL AND parsed.closed AND size(parsed.envelope) = 2"
+    value = _let("parsed", parsed, f"if({intact}, parsed.envelope[0], NULL)")
+    return F.expr(_let("value", value, f"if(value IS NULL, NULL, {result})"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, however often ``body`` uses its ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -3,15 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HTML tags and entities. They are blanked, so that a link's address mentions nothing.
-MARKUP = "<[^>]*>|&#?[A-Za-z0-9]+;"
+# An HTML tag, or else a "<" that is never closed, with the rest of the text in group 1. Matching that rest once
+# keeps a text full of "<" from being searched to its end again for each of them.
+_TAG = "<(?:[^>]*+>|([^>]*+))"
+_ENTITY = "&#?[A-Za-z0-9]+;"
 
 # Trailing signs belong to the token, which keeps c, c++ and c# apart.
 TOKEN = "[a-z0-9]+[+#]*"
 
 
 def without_markup(text: Column) -> Column:
-    return F.regexp_replace(text, MARKUP, " ")
+    """Blank out tags and entities, so that a link's address mentions nothing."""
+    return F.regexp_replace(F.regexp_replace(text, _TAG, " $1"), _ENTITY, " ")
 
 
 def tokens(text: Column) -> Column:

@@ -22,7 +22,8 @@ def repair_kids(lake: Lake) -> DataFrame:
 
 def update_vocabulary(lake: Lake) -> Table:
     """Bring ``vocabulary``, the monthly counts of every token in the visible items, up to date."""
-    vocabulary = lake.table("vocabulary", schema(period=DATE, token=TEXT, n_mentions=LONG, n_items=LONG), ["token", "period"])
+    columns = schema(period=DATE, token=TEXT, n_mentions=LONG, n_items=LONG)
+    vocabulary = lake.table("vocabulary", columns, ["token", "period"])
     _keep_counted(lake.items, vocabulary, terms.count_tokens)
     return vocabulary
 
@@ -42,7 +43,8 @@ def add_to_totals(totals: Table, increments: DataFrame, mark: Mark) -> None:
         totals.append(increments, mark)
         return
     measures = [name for name in totals.columns.names if name not in totals.key]
-    before = totals.read().select(*totals.key, F.struct(*measures).alias("before"))
+    increments = materialize(increments)
+    before = totals.read_matching(increments).select(*totals.key, F.struct(*measures).alias("before"))
     sums = {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in measures}
     totals.upsert(increments.join(before, list(totals.key), "left").withColumns(sums), mark)
 

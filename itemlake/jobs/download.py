@@ -71,7 +71,9 @@ def download(lake: Lake, feed: Feed, reset: bool = False, ids_per_write: int | N
         log.info("fetched the ids up to %d of %d", last, span.last)
         first = last + 1
     added = _replace_items(lake, job) if reset else load_new_items(lake)
-    return Download(added, report_progress(lake, span))
+    reached = progress(lake, span).collect()[0]
+    log.info("progress: %s", reached.asDict())
+    return Download(added, reached)
 
 
 def catch_up(lake: Lake, feed: Feed) -> CatchUp:
@@ -148,15 +150,13 @@ def load_new_items(lake: Lake, order: Sequence[str] = RESPONSE_ORDER) -> DataFra
     """Store, for each id that is absent, the first good response in ``order`` among those not loaded yet."""
     accepted, mark = lake.unloaded_responses(lake.items)
     first = first_per_key(accepted.select("id", "payload", *order), ["id"], order)
-    return lake.items.append(items_of(absent_from(first, lake.items.read_near(accepted), ["id"])), mark)
+    return lake.items.append(items_of(absent_from(first, lake.items.read_matching(accepted), ["id"])), mark)
 
 
-def report_progress(lake: Lake, span: IdSpan) -> Row:
-    """Log and return how much of ``span`` the stored data accounts for."""
+def progress(lake: Lake, span: IdSpan) -> DataFrame:
+    """One row that says how much of ``span`` the stored items and the empty answers account for."""
     empty = lake.fetch_log.read().where((F.col("shelf") == QUARANTINE) & (F.col("reason") == "empty"))
-    progress = coverage.overall_progress(coverage.chunk_coverage(lake.items.read(), *span, empty)).first()
-    log.info("%(completed_chunks)d of %(total_chunks)d chunks are complete; %(remaining_ids)d ids remain", progress.asDict())
-    return progress
+    return coverage.overall_progress(coverage.chunk_coverage(lake.items.read(), *span, empty))
 
 
 def _replace_items(lake: Lake, job: str) -> DataFrame:

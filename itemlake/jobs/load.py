@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from itemlake.operators import admission, changes, normalize
 from itemlake.operators.keys import absent_from
 from itemlake.schemas import ITEM, LONG, TEXT, schema
-from itemlake.scratch import materialize, materialize_measured
+from itemlake.scratch import materialize
 from itemlake.sources.lake import ACCEPTED, QUARANTINE, Lake
 from itemlake.sources.table import Table
 
@@ -42,7 +42,8 @@ def append_batches(lake: Lake, incoming: DataFrame, raise_on_reject: bool = True
     ``batch_outcomes``; rejected batches raise :class:`BatchesRejected` or, if that is off, are logged as an error.
     """
     accepted = F.col("outcome") == admission.ACCEPTED
-    outcomes = lake.publish_report("batch_outcomes", admission.judge_batches(incoming, lake.items.read_near(incoming)))
+    stored = lake.items.read_matching(incoming)
+    outcomes = lake.publish_report("batch_outcomes", admission.judge_batches(incoming, stored))
     lake.items.append(changes.first_arrivals(incoming.join(outcomes.where(accepted), "batch_id", "left_semi")))
     if rejected := dict(outcomes.where(~accepted).groupBy("outcome").count().collect()):
         message = f"rejected batches: {rejected}; each is listed in {lake.path('reports/batch_outcomes')}"
@@ -57,7 +58,8 @@ def refresh_items(lake: Lake, incoming: DataFrame) -> DataFrame:
 
     Only rows that differ are written, and the stored ones stay in place until that write is complete.
     """
-    differing = materialize(changes.differing_snapshots(changes.last_arrivals(incoming), lake.items.read_near(incoming)))
+    stored = lake.items.read_matching(incoming)
+    differing = materialize(changes.differing_snapshots(changes.last_arrivals(incoming), stored))
     lake.items.upsert(differing)
     return differing.select("id", "action")
 
@@ -77,7 +79,7 @@ def load_json_lines(lake: Lake, folder: str) -> Load:
     )
     rejected_lines = lake.table("rejected_lines", schema(payload=TEXT, reason=TEXT), ["payload"])
     rejected_lines.insert_absent(chosen.where(~good))
-    new = absent_from(chosen.where(good), lake.items.read_near(chosen), ["id"])
+    new = absent_from(chosen.where(good), lake.items.read_matching(chosen), ["id"])
     return Load(lake.items.append(normalize.items_of(new)), rejected_lines.read())
 
 
@@ -86,7 +88,7 @@ def merge_sql_rows(lake: Lake, rows: DataFrame) -> Load:
 
     A row whose kids cannot be decoded is added without them, and its text is kept in the table ``undecodable_kids``.
     """
-    new = materialize(absent_from(rows, lake.items.read_near(rows), ["id"]))
+    new = materialize(absent_from(rows, lake.items.read_matching(rows), ["id"]))
     undecodable = lake.table("undecodable_kids", schema(id=LONG, kids=TEXT), ["id"])
     undecodable.insert_absent(normalize.undecodable_kids(new))
     empty_lists = lake.items.read().where(F.size("kids") == 0)

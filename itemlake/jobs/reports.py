@@ -24,7 +24,8 @@ def publish_yearly_reports(lake: Lake, aliases: DataFrame) -> DataFrame:
     items = lake.items.read().where(is_visible() & F.col("time").isNotNull())
     scored = posts.select_posts(items)
     best_posts = posts.top_posts(scored.select("id", "time", "author", "title", "url", "score"), REPORT_LENGTH, "year")
-    best_authors = top_k(authors.yearly_scores(scored), REPORT_LENGTH, [F.desc("year_score"), F.asc("author")], ["year"])
+    by_score = [F.desc("year_score"), F.asc("author")]
+    best_authors = top_k(authors.yearly_scores(scored), REPORT_LENGTH, by_score, ["year"])
 
     by_language = lake.publish_report("yearly_languages", languages.language_popularity(items, aliases))
     by_post = lake.publish_report("yearly_posts", best_posts)

@@ -42,8 +42,9 @@ def resolve_ambiguous_mentions(
         .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("log_odds"))
     )
     covered = F.explode(F.sequence("offset", F.col("offset") + F.col("length") - 1)).alias("offset")
-    settled = certain.select("id", "language", covered).groupBy("id", "offset").agg(F.collect_set("language").alias("meant"))
-    probability = F.coalesce(F.array_contains("meant", F.col("language")).cast("double"), 1 / (1 + F.exp(-F.col("log_odds"))))
+    aliased = certain.select("id", "language", covered)
+    settled = aliased.groupBy("id", "offset").agg(F.collect_set("language").alias("meant"))
+    probability = F.expr("coalesce(double(array_contains(meant, language)), 1 / (1 + exp(-log_odds)))")
     matched = occurrences.where(~F.col("candidate")).select("id", "language", F.lit(True).alias("matched_by_alias"))
     return (
         evidence.join(settled, ["id", "offset"], "left")
@@ -60,7 +61,8 @@ def _occurrences(items: DataFrame, aliases: DataFrame, ambiguous: Mapping[str, s
     words = F.map_from_arrays(F.lit(list(ambiguous)), F.lit(list(ambiguous.values())))
     candidates = items.sparkSession.range(1).select(F.explode(words)).select(F.array("key"), "value", F.lit(True))
     phrases = language_phrases(aliases).withColumn("candidate", F.lit(False)).union(candidates)
-    phrases = phrases.withColumns({"length": F.size("phrase"), "ambiguous": F.array_join("phrase", " ").isin(*ambiguous)})
+    is_ambiguous = F.array_join("phrase", " ").isin(*ambiguous)
+    phrases = phrases.withColumns({"length": F.size("phrase"), "ambiguous": is_ambiguous})
     found = find_mentions(
         items.withColumn("spellings", _spellings()),
         phrases,
@@ -88,11 +90,12 @@ def _clue_weights(certain: DataFrame, items: DataFrame) -> DataFrame:
         n_words=F.sum(F.when(F.col("clue").isin(_CAPITALISED, _LOWER_CASE), F.col("n_anywhere"))),
     )
     seen = certain.select(F.inline("clues")).groupBy("slot", "clue").agg(F.count("*").alias("n_seen"))
-    slot_sizes = seen.groupBy("slot").agg(F.sum("n_seen").alias("n_filled")).agg(F.collect_list(F.struct("slot", "n_filled")))
+    slot_sizes = seen.groupBy("slot").agg(F.sum("n_seen").alias("n_filled"))
+    slots = slot_sizes.agg(F.collect_list(F.struct("slot", "n_filled"))).scalar()
     expected = F.col("n_filled") * (F.col("n_anywhere") / (measured["n_words"] or 1))
     weight = F.log((F.coalesce("n_seen", F.lit(0)) + SMOOTHING) / (expected + SMOOTHING))
     return (
-        background.select("*", F.inline(slot_sizes.scalar()))
+        background.select("*", F.inline(slots))
         .join(seen, ["slot", "clue"], "left")
         .select("slot", "clue", weight.alias("weight"))
     )

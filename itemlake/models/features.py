@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from itemlake.functions.items import link_host
 from itemlake.functions.text import tokens
 
-HASHED_FEATURES = 2**16
+MAX_FEATURES = 2**16
 POPULAR_SCORE = 10
 
 

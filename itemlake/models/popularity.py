@@ -7,14 +7,14 @@ from datetime import datetime, timezone
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.functions.items import SECONDS_PER_HOUR, utc_date
 from itemlake.functions.numbers import floor_div
-from itemlake.models.features import HASHED_FEATURES, POPULAR_SCORE, host_feature, tagged, words
+from itemlake.models.features import MAX_FEATURES, POPULAR_SCORE, host_feature, tagged, words
 from itemlake.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ def _with_terms(posts: DataFrame) -> DataFrame:
 
 def _train(training: DataFrame, n_posts: int) -> PipelineModel:
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_FEATURES, binary=True),
         LogisticRegression(regParam=PENALTY / n_posts, standardization=False, maxIter=30, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(_with_label(training))

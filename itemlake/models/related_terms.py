@@ -15,11 +15,13 @@ from itemlake.scratch import materialize, materialize_measured
 WINDOW = 4
 
 # The most frequent words are the dimensions of the vectors. Every word, however rare, gets a vector.
-DIMENSIONS = 2000
+DIMENSIONS = 1000
 
-# A neighbour counts if it comes at least this often, and this many standard deviations more often than by chance.
-MIN_TOGETHER = 3
-MIN_SURPRISE = 2.0
+# One meeting of two words is no evidence.
+MIN_TOGETHER = 2
+
+# Added to a vector's squared length, so that a word about which little is known resembles nothing much.
+DOUBT = 25.0
 
 
 def related_terms(items: DataFrame, key_terms: DataFrame, k: int = 10) -> DataFrame:
@@ -30,7 +32,7 @@ def related_terms(items: DataFrame, key_terms: DataFrame, k: int = 10) -> DataFr
         vectors.where(~F.col("is_term"))
         .join(terms, "neighbour")
         .groupBy("term", "word")
-        .agg(F.sum(F.col("weight") * F.col("term_weight")).alias("similarity"), F.count("*").alias("n_shared_neighbours"))
+        .agg(F.expr("sum(weight * term_weight) AS similarity"), F.count("*").alias("n_shared_neighbours"))
         .where(~F.array_contains(F.split("term", " "), F.col("word")))
         .withColumn("similarity", F.round("similarity", 9))
     )
@@ -61,12 +63,12 @@ def _unit_vectors(counts: DataFrame) -> DataFrame:
     dimensions = per_neighbour.orderBy(F.desc("n_neighbour"), "neighbour").limit(DIMENSIONS)
     expected = F.col("n_word") * (F.col("n_neighbour") / (measured["total"] or 1))
     # A word has at most DIMENSIONS rows in this window.
-    length = F.sqrt(F.sum(F.col("surprise") ** 2).over(Window.partitionBy("is_term", "word")))
+    length = F.sqrt(F.sum(F.col("surprise") ** 2).over(Window.partitionBy("is_term", "word")) + DOUBT)
     return (
         counts.where(F.col("n") >= MIN_TOGETHER)
         .join(dimensions, "neighbour")
         .join(per_word, ["is_term", "word"])
         .withColumn("surprise", (F.col("n") - expected) / F.sqrt(expected + 1))
-        .where(F.col("surprise") >= MIN_SURPRISE)
+        .where(F.col("surprise") > 0)
         .select("is_term", "word", "neighbour", (F.col("surprise") / length).alias("weight"))
     )

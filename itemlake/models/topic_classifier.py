@@ -1,6 +1,6 @@
 """Assigns a topic to every post, learned from hand labels.
 
-Naive Bayes on hashed words trains in one pass, and the model's size does not depend on the vocabulary.
+Naive Bayes needs only counts, so it trains in one pass, and the vocabulary's limit bounds the model's size.
 """
 
 import logging
@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlake.models.features import HASHED_FEATURES, host_feature, words
+from itemlake.models.features import MAX_FEATURES, host_feature, words
 from itemlake.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,8 @@ def predict_topics(posts: DataFrame, model_path: str) -> DataFrame:
 def _split(posts: DataFrame, labels: DataFrame) -> DataFrame:
     undisputed = F.when(F.min("topic") == F.max("topic"), F.min("topic"))
     topics = labels.groupBy(F.col("item_id").alias("id")).agg(undisputed.alias("topic"))
-    split = F.when(F.col("topic").isNull(), "unlabelled").when(F.col("id") % TEST_ONE_IN == 0, "test").otherwise("train")
+    held_out = F.col("id") % TEST_ONE_IN == 0
+    split = F.when(F.col("topic").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     return posts.join(topics, "id", "left").withColumn("split", split)
 
 
@@ -67,7 +68,7 @@ def _with_terms(posts: DataFrame) -> DataFrame:
 
 def _train(training: DataFrame, topics: list[str]) -> PipelineModel:
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_FEATURES, binary=True),
         NaiveBayes(smoothing=0.2),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics),
     ]

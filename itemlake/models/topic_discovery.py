@@ -1,14 +1,87 @@
-"""Discovers the categories of popular posts without labels, by clustering posts on their words."""
+"""Discovers the categories of popular posts without labels, by clustering all posts on their words."""
 
-from pyspark.ml import Pipeline
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from itemlake.functions.text import item_tokens
 from itemlake.models.features import POPULAR_SCORE
+from itemlake.operators.posts import select_posts
+from itemlake.scratch import materialize, materialize_measured
 
+N_TOPICS = 10
+N_WORDS = 8
+VOCABULARY_SIZE = 20_000
+MIN_POSTS_PER_WORD = 3
+SEED = 7
 
-def discover_topics(posts: DataFrame, n_topics: int = 8) -> DataFrame:
-    raise NotImplementedError
+# Posts without any word of the vocabulary form a topic of their own.
+_WORDLESS = {"cluster": -1, "typical_words": ""}
+
+
+def discover_topics(
+    items: DataFrame, n_topics: int = N_TOPICS, n_words: int = N_WORDS, popular_score: int = POPULAR_SCORE
+) -> DataFrame:
+    """One row per topic of the popular posts, numbered by its share of their score, with its best post."""
+    popular = assign_topics(items, n_topics, n_words).where(F.col("score") >= popular_score)
+    topics = popular.groupBy("cluster", "typical_words").agg(
+        F.count("*").alias("n_posts"),
+        F.sum("score").alias("total_score"),
+        F.expr("min_by(id, (-bigint(score), id)) AS best_post_id"),
+    )
+    return topics.selectExpr(
+        "row_number() OVER (ORDER BY total_score DESC, best_post_id) AS topic",
+        "typical_words",
+        "n_posts",
+        "total_score",
+        "try_divide(total_score, sum(total_score) OVER ()) AS score_share",
+        "best_post_id",
+    )
+
+
+def assign_topics(items: DataFrame, n_topics: int = N_TOPICS, n_words: int = N_WORDS) -> DataFrame:
+    """Each post's ``id`` and ``score``, its k-means ``cluster`` by TF-IDF, and the cluster's ``typical_words``."""
+    posts = select_posts(items).select("id", "score")
+    words = materialize(_post_words(items, posts))
+    counted = words.groupBy("word").count().where(F.col("count") >= MIN_POSTS_PER_WORD)
+    vocabulary = materialize(counted.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE))
+    entries = sorted(vocabulary.collect())
+    if not entries:
+        return posts.withColumns({name: F.lit(value) for name, value in _WORDLESS.items()})
+
+    # However many replies a post has, the vocabulary bounds its list of words.
+    bags = words.join(vocabulary, "word", "left_semi").groupBy("id").agg(F.collect_list("word").alias("words"))
+    documents, measured = materialize_measured(bags, n_posts=F.count("*"))
+    vectors = _tf_idf(documents, entries, measured["n_posts"])
+    model = KMeans(k=n_topics, distanceMeasure="cosine", seed=SEED, predictionCol="cluster").fit(vectors)
+    descriptions = _describe(np.array(model.clusterCenters()), [entry.word for entry in entries], n_words)
+    typical_words = F.get(F.lit(descriptions), "cluster").alias("typical_words")
+    clusters = model.transform(vectors).select("id", "cluster", typical_words)
+    return posts.join(clusters, "id", "left").fillna(_WORDLESS)
+
+
+def _post_words(items: DataFrame, posts: DataFrame) -> DataFrame:
+    """The distinct words of each post and of its direct replies, because a title alone says too little."""
+    about = items.selectExpr("explode(array(id, parent)) AS id", "title", "text").join(posts, "id", "left_semi")
+    tokenised = about.select("id", F.explode(F.array_distinct(item_tokens())).alias("word"))
+    return tokenised.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))).distinct()
+
+
+def _tf_idf(documents: DataFrame, entries: list[Row], n_posts: int) -> DataFrame:
+    rarity = Vectors.dense(np.log((n_posts + 1) / np.array([entry["count"] for entry in entries])))
+    stages = [
+        CountVectorizerModel.from_vocabulary([entry.word for entry in entries], "words", "counts"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    return PipelineModel(stages).transform(documents)
+
+
+def _describe(centres: np.ndarray, vocabulary: list[str], n_words: int) -> list[str]:
+    """For each cluster, the words in which its centre exceeds the average of all centres most."""
+    distinctive = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")[:, :n_words]
+    return [", ".join(vocabulary[index] for index in indexes) for indexes in distinctive]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from itemlake.functions.items import null_if_empty
 from itemlake.operators.keys import first_per_key, last_per_key
-from itemlake.operators.normalize import distinct_responses, good_items, with_default_flags
+from itemlake.operators.normalize import distinct_responses, good_items, items_of, with_default_flags
 from itemlake.operators.ordering import running, slice_by_sample
 from itemlake.schemas import ITEM_COLUMNS, RESPONSE_ORDER
 from itemlake.scratch import materialize
@@ -56,27 +56,30 @@ def store_drift(items: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def version_history(responses: DataFrame) -> DataFrame:
-    """One row per item and run of equal good responses: its ``version`` number, validity period and item columns."""
-    fetches = distinct_responses(good_items(responses, *RESPONSE_ORDER)).select(
-        "id", *RESPONSE_ORDER, _whole_item().alias("item"), F.sha2(F.to_json(_whole_item()), 256).alias("digest")
-    )
+    """One row per item and run of equal good responses: its ``version`` number, validity period and item columns.
+
+    The runs are found from digests of the items. Only one payload per version is then shuffled and parsed again.
+    """
+    digest = F.unhex(F.sha2(F.to_json(_whole_item()), 256)).alias("digest")
+    runs = _runs(good_items(responses, *RESPONSE_ORDER).select("id", *RESPONSE_ORDER, digest).distinct())
+    payloads = distinct_responses(responses.where(F.col("error").isNull()).select("response_id", "payload"))
+    return items_of(payloads.join(runs, "response_id"), "version", "valid_from", "valid_to", "n_responses")
+
+
+def _runs(fetches: DataFrame) -> DataFrame:
+    """Each id's runs of fetches with the same digest, with the ``response_id`` of one of them."""
+    sliced = slice_by_sample(fetches, "id", *RESPONSE_ORDER)
     next_fetch = {"next": (F.min, F.struct(*RESPONSE_ORDER, "digest"))}
-    followed = running(slice_by_sample(fetches, "id", *RESPONSE_ORDER), ["id"], RESPONSE_ORDER, next_fetch, descending=True)
-    # Only the last fetch of a version keeps the item, so counting the items before a fetch tells its version.
-    ends_version = ~F.col("digest").eqNullSafe(F.col("next.digest"))
-    marked = materialize(
-        followed.withColumns(
-            {"item": F.when(ends_version, F.col("item")), "valid_to": F.when(ends_version, F.col("next.finished_at"))}
-        ).drop("digest", "next")
-    )
-    numbered = running(marked, ["id"], RESPONSE_ORDER, {"n_ended": (F.sum, F.col("item").isNotNull().cast("int"))})
-    versions = numbered.groupBy("id", (F.coalesce("n_ended", F.lit(0)) + 1).cast("int").alias("version")).agg(
+    superseded_at = F.when(F.col("digest") != F.col("next.digest"), F.col("next.finished_at"))
+    marked = running(sliced, ["id"], RESPONSE_ORDER, next_fetch, descending=True).withColumn("valid_to", superseded_at)
+    ended_runs = {"n_ended": (F.sum, F.col("valid_to").isNotNull().cast("int"))}
+    numbered = running(materialize(marked.drop("digest", "next")), ["id"], RESPONSE_ORDER, ended_runs)
+    return numbered.groupBy("id", F.expr("int(ifnull(n_ended, 0) + 1) AS version")).agg(
         F.min("finished_at").alias("valid_from"),
         F.max("valid_to").alias("valid_to"),
         F.count("*").alias("n_responses"),
-        F.any_value("item", True).alias("item"),
+        F.min("response_id").alias("response_id"),
     )
-    return versions.select(*versions.columns[:-1], *(f"item.{name}" for name in ITEM_COLUMNS if name != "id"))
 
 
 def _whole_item() -> Column:

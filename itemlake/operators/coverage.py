@@ -9,12 +9,14 @@ Ids are packed into 64-bit words before the shuffle, which removes repeats and s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemlake.functions.numbers import CHUNK_SIZE, chunk_start
+from itemlake.functions.numbers import CHUNK_SIZE, chunk_start, id_bit, id_word
 from itemlake.functions.payloads import is_empty_body
 from itemlake.operators.ordering import running, slice_by_value
 from itemlake.operators.ranges import gaps
 from itemlake.scratch import materialize
 
+_KINDS = ("stored", "accounted")
+
 
 def resume_point(items: DataFrame) -> DataFrame:
     """One row with ``next_id``: the highest stored id plus one, or 1 for an empty store."""
@@ -34,7 +36,7 @@ def chunk_coverage(
     counts = (
         _pack(ids.withColumn("start_id", chunk_start(F.col("id"), size, first)), "start_id")
         .groupBy("start_id")
-        .agg(F.sum(F.bit_count("stored")).alias("stored"), F.sum(F.bit_count("accounted")).alias("accounted"))
+        .agg(*(F.sum(F.bit_count(kind)).alias(kind) for kind in _KINDS))
     )
     chunks = items.sparkSession.range(first, last + 1, size).toDF("start_id")
     chunks = chunks.withColumn("end_id", F.least(F.col("start_id") + (size - 1), F.lit(last)))
@@ -81,9 +83,9 @@ def audit_jobs(jobs: DataFrame, items: DataFrame, responses: DataFrame | None =
         F.greatest(F.col("end_id") - F.col("start_id") + 1, F.lit(0)).alias("expected"),
         F.inline(F.array(_boundary("start_id", inclusive=False, sign=-1), _boundary("end_id", inclusive=True, sign=1))),
     )
-    blank_words = ends.select("word", F.lit(0).alias("stored"), F.lit(0).alias("accounted"))
-    words = _merge_words(_bits(_accounted_ids(items, responses)).unionByName(blank_words))
-    totals = {f"{kind}_before": (F.sum, F.bit_count(kind)) for kind in ("stored", "accounted")}
+    # Every boundary needs its word, even if no id is accounted for there.
+    words = _pack(_accounted_ids(items, responses).union(ends.selectExpr("word * 64", "false", "false")))
+    totals = {f"{kind}_before": (F.sum, F.bit_count(kind)) for kind in _KINDS}
     counted = running(slice_by_value(materialize(words), "word"), [], ["word"], totals).fillna(0)
 
     def in_range(kind: str) -> Column:
@@ -99,28 +101,20 @@ def audit_jobs(jobs: DataFrame, items: DataFrame, responses: DataFrame | None =
 
 
 def _accounted_ids(items: DataFrame, responses: DataFrame | None) -> DataFrame:
-    stored = items.select("id", F.lit(True).alias("is_stored"))
+    stored = items.selectExpr("id", "true AS stored", "true AS accounted")
     if responses is None:
         return stored
-    empty = responses.where(F.col("error").isNull() & is_empty_body(F.col("payload")))
-    return stored.union(empty.select("request_id", F.lit(False)))
-
-
-def _bits(ids: DataFrame, *keep: str) -> DataFrame:
-    bit = F.expr("shiftleft(1L, int(id & 63))")
-    stored = F.when(F.col("is_stored"), bit).otherwise(0)
-    return ids.select(*keep, F.shiftright("id", 6).alias("word"), stored.alias("stored"), bit.alias("accounted"))
-
-
-def _merge_words(bits: DataFrame, *group: str) -> DataFrame:
-    return bits.groupBy(*group, "word").agg(*(F.bit_or(kind).alias(kind) for kind in ("stored", "accounted")))
+    empty = responses.where(F.col("error").isNull() & is_empty_body())
+    return stored.union(empty.selectExpr("request_id", "false", "true"))
 
 
 def _pack(ids: DataFrame, *group: str) -> DataFrame:
-    return _merge_words(_bits(ids, *group), *group)
+    """Per ``word``, the bits of its ``stored`` and of its ``accounted`` ids."""
+    bits = (F.bit_or(F.when(F.col(kind), id_bit("id")).otherwise(0)).alias(kind) for kind in _KINDS)
+    return ids.groupBy(*group, id_word("id")).agg(*bits)
 
 
 def _boundary(column: str, inclusive: bool, sign: int) -> Column:
     """The word of an id, and the mask of the ids below it in that word, itself included or not."""
     mask = F.expr(f"~shiftleft({-2 if inclusive else -1}L, int({column} & 63))")
-    return F.struct(F.shiftright(column, 6).alias("word"), mask.alias("mask"), F.lit(sign).alias("sign"))
+    return F.struct(id_word(column), mask.alias("mask"), F.lit(sign).alias("sign"))

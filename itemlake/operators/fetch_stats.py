@@ -60,8 +60,9 @@ def outages(responses: DataFrame) -> DataFrame:
     )
     # Along a run, the minute and the number of bad minutes before it rise in step.
     numbered = running(slice_by_value(bad_minutes, "minute"), [], ["minute"], {"n_earlier": (F.sum, F.lit(1))})
-    runs = numbered.withColumn("run", minute - F.coalesce("n_earlier", F.lit(0)))
-    affected = timed.where(failed).join(runs, "minute").groupBy("run").agg(F.count_distinct("request_id").alias("n_ids"))
+    runs = materialize(numbered.withColumn("run", minute - F.coalesce("n_earlier", F.lit(0))))
+    failures = timed.where(failed).select(minute, "request_id").distinct().join(runs, "minute")
+    affected = failures.groupBy("run").agg(F.count_distinct("request_id").alias("n_ids"))
     spans = runs.groupBy("run").agg(
         slot_start(F.min(minute), MINUTE).alias("outage_start"),
         slot_start(F.max(minute) + 1, MINUTE).alias("outage_end"),

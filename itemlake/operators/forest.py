@@ -1,11 +1,12 @@
 """Pointer jumping on a forest of any depth, given as rows ``id, up`` with ``up`` null at the roots.
 
-Each pass follows the current pointers ``HOPS`` times, which makes them ``HOPS + 1`` times as long, and only
-unfinished rows go on to the next. Depth d thus takes about log4(d) passes. Nothing is grouped by tree and no
-ancestor lists are built, so one huge or very deep tree is no harder than many small ones. Every pass is written
+Each pass follows the current pointers at least three times, which makes them four times as long, and only
+unfinished rows go on to the next. Depth d thus takes at most about log4(d) passes. Nothing is grouped by tree and
+no ancestor lists are built, so one huge or very deep tree is no harder than many small ones. Every pass is written
 to the scratch folder, where it survives the loss of executors. Ids may be of any orderable type.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from itemlake.scratch import materialize_measured
 
-HOPS = 3
+# Below this many unfinished rows, the fixed cost of a pass outweighs its shuffles, and it pays to take more hops.
+FEW_ROWS = 200_000
 
 
 def climb(nodes: DataFrame, weights: Sequence[str] = (), inherit: Sequence[str] = ()) -> DataFrame:
@@ -23,41 +25,26 @@ def climb(nodes: DataFrame, weights: Sequence[str] = (), inherit: Sequence[str]
     A node's weight is that of its link, so the root's own does not count. Every ``up`` must be the id of a node.
     Nodes that never reach a root, because they lead into a cycle, have only nulls.
     """
-    is_root = F.col("up").isNull()
-    start = nodes.select(
+    start = nodes.selectExpr(
         "id",
-        F.coalesce("up", "id").alias("root"),
-        is_root.alias("arrived"),
-        *(F.when(is_root, 0).otherwise(F.col(name)).alias(name) for name in weights),
+        "coalesce(up, id) AS root",
+        *(f"if(up IS NULL, 0, {name}) AS {name}" for name in weights),
         *inherit,
+        "if(up IS NULL, 0, NULL) AS arrival",
     )
-    under_way = ~F.col("arrived")
-    moving, measured = materialize_measured(start, n_under_way=F.count_if(under_way))
-    settled, advancing = [], True
-    while measured["n_under_way"] and advancing:
-        pointers = _union([*settled, moving])
-        settled.append(moving.where("arrived"))
-        moving = moving.where(under_way)
-        for _ in range(HOPS):
-            moving = (
-                moving.alias("node")
-                .join(pointers.alias("above"), F.expr("node.root = above.id"))
-                .selectExpr(
-                    "node.id",
-                    "above.root",
-                    "above.arrived",
-                    *(f"node.{name} + above.{name} AS {name}" for name in weights),
-                    *(f"above.{name}" for name in inherit),
-                    "above.arrived AND NOT node.arrived AS just_arrived",
-                )
-            )
-        moving, measured = materialize_measured(
-            moving, n_under_way=F.count_if(under_way), n_just_arrived=F.count_if("just_arrived")
-        )
-        # A tree has nodes at every depth, so once a hop brings nobody to a root, only cycles are left.
-        moving, advancing = moving.drop("just_arrived"), measured["n_just_arrived"] > 0
-    results = (F.when(F.col("arrived"), F.col(name)).alias(name) for name in ("root", *weights, *inherit))
-    return _union([*settled, moving]).select("id", *results)
+    measures = {"n_moving": F.expr("count_if(arrival IS NULL)"), "last_arrival": F.max("arrival")}
+    pointers, measured = materialize_measured(start, **measures)
+    finished, hop = [pointers.where("arrival = 0")], 0
+    # A tree has nodes at every depth, so once a hop brings nobody to a root, only cycles are left.
+    while measured["n_moving"] and measured["last_arrival"] == hop:
+        moving, first_hop = pointers.where("arrival IS NULL"), hop + 1
+        still_needed = pointers.where("arrival IS NOT NULL").join(_targets(moving, "root"), "id", "left_semi")
+        for hop in range(first_hop, first_hop + _hops(measured["n_moving"])):
+            moving = _climb_once(moving, pointers, hop, weights, inherit)
+        pointers, measured = materialize_measured(moving.union(still_needed), **measures)
+        finished.append(pointers.where(f"arrival >= {first_hop}"))
+    endless = pointers.where("arrival IS NULL").select("id")
+    return _union(finished).drop("arrival").unionByName(endless, allowMissingColumns=True)
 
 
 def subtree_sums(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -65,15 +52,12 @@ def subtree_sums(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
 
     An ``up`` that is no node's id gets a row as well.
     """
-    sums, cyclic = _push_up(nodes, weights)
-    if cyclic is None:
+    sums, endless = _push_up(nodes, weights)
+    if endless is None:
         return sums
-    members = _cycle_members(nodes.join(cyclic, "id", "left_semi"))
-    opened = (
-        nodes.join(cyclic, "id", "left_semi")
-        .join(members, "id", "left")
-        .withColumn("up", F.when(F.col("cycle").isNull(), F.col("up")))
-    )
+    cyclic, measured = materialize_measured(nodes.join(endless, "id", "left_semi"), n_nodes=F.count("*"))
+    members = _cycle_members(cyclic, measured["n_nodes"])
+    opened = cyclic.join(members, "id", "left").withColumn("up", F.when(F.col("cycle").isNull(), F.col("up")))
     hanging = _push_up(opened, weights)[0]
     # The members of a cycle reach each other, so each has below it all that hangs from any of them.
     per_cycle = hanging.join(members, "id").groupBy("cycle").agg(*_sums(weights))
@@ -96,6 +80,22 @@ def ancestor_pairs(nodes: DataFrame) -> DataFrame:
         reach *= 2
 
 
+def _climb_once(
+    moving: DataFrame, pointers: DataFrame, hop: int, weights: Sequence[str], inherit: Sequence[str]
+) -> DataFrame:
+    """Follow the pointers once. ``arrival`` is the number of the hop with which a node reached its root."""
+    # A node that has arrived looks up its own id, so that a large tree does not pile up on its root's key.
+    lookup = F.expr("if(node.arrival IS NULL, node.root, node.id) = above.id")
+    updates = {
+        "root": "above.root",
+        **{name: f"node.{name} + above.{name}" for name in weights},
+        **{name: f"above.{name}" for name in inherit},
+        "arrival": f"if(above.arrival IS NULL, NULL, {hop})",
+    }
+    columns = (f"if(node.arrival IS NULL, {value}, node.{name}) AS {name}" for name, value in updates.items())
+    return moving.alias("node").join(pointers.alias("above"), lookup, "left").selectExpr("node.id", *columns)
+
+
 def _push_up(nodes: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Subtree sums for the proper trees, and the ids that lead into cycles, if there are any.
 
@@ -105,11 +105,12 @@ def _push_up(nodes: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, DataF
     """
     has_ancestor = F.col("up").isNotNull()
     nodes = nodes.select("id", "up", *weights)
-    shares, moving, n_moving = [nodes.where(~has_ancestor)], nodes.where(has_ancestor), None
+    shares, moving, n_moving = [nodes.where(~has_ancestor)], nodes.where(has_ancestor), math.inf
     while True:
-        receivers = [f"named_struct('id', hop_{hop}, 'up', NULL)" for hop in range(HOPS)]
-        handed = _with_hops(moving).selectExpr(
-            f"inline(array(named_struct('id', id, 'up', hop_{HOPS}), {', '.join(receivers)}))", *weights
+        hops = _hops(n_moving)
+        receivers = [f"named_struct('id', hop_{hop}, 'up', NULL)" for hop in range(hops)]
+        handed = _with_hops(moving, hops).selectExpr(
+            f"inline(array(named_struct('id', id, 'up', hop_{hops}), {', '.join(receivers)}))", *weights
         )
         merged = handed.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("up").alias("up"), *_sums(weights))
         merged, measured = materialize_measured(merged, n_moving=F.count("up"))
@@ -121,10 +122,10 @@ def _push_up(nodes: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, DataF
         n_moving = measured["n_moving"]
 
 
-def _with_hops(moving: DataFrame) -> DataFrame:
-    """Add the next ancestors along the pointers as ``hop_0`` to ``hop_3``, null beyond the root."""
+def _with_hops(moving: DataFrame, hops: int) -> DataFrame:
+    """Add the next ancestors along the pointers as ``hop_0``, ``hop_1`` and so on, null beyond the root."""
     walked = moving.withColumnRenamed("up", "hop_0")
-    for hop in range(HOPS):
+    for hop in range(hops):
         # A walk that has ended looks up its own id, so that null keys do not pile up in one task.
         lookup = F.expr(f"coalesce(node.hop_{hop}, node.id) = above.id")
         walked = (
@@ -135,22 +136,31 @@ def _with_hops(moving: DataFrame) -> DataFrame:
     return walked
 
 
-def _cycle_members(cyclic: DataFrame) -> DataFrame:
+def _cycle_members(cyclic: DataFrame, n_nodes: int) -> DataFrame:
     """Of nodes that all lead into cycles, those that lie on one, each with the lowest id of its ``cycle``."""
     walks, length = cyclic.select("id", "up", F.col("id").alias("cycle")), 1
-    while True:
+    # Walks as long as there are nodes end on a cycle, and those that start on one have gone all around it.
+    while length < n_nodes:
+        hops = _hops(n_nodes)
         # A node on a cycle is always the end of some walk, so the others can be left behind.
-        longer = walks.join(walks.select(F.col("up").alias("id")).distinct(), "id", "left_semi")
-        for _ in range(HOPS):
+        longer = walks.join(_targets(walks, "up"), "id", "left_semi")
+        for _ in range(hops):
             longer = (
                 longer.alias("node")
                 .join(walks.alias("above"), F.expr("node.up = above.id"))
                 .selectExpr("node.id", "above.up", "least(node.cycle, above.cycle) AS cycle")
             )
         walks, measured = materialize_measured(longer, n_left=F.count("*"))
-        length *= HOPS + 1
-        if length >= measured["n_left"]:
-            return walks.join(walks.select(F.col("up").alias("id")).distinct(), "id", "left_semi").drop("up")
+        length, n_nodes = length * (hops + 1), measured["n_left"]
+    return walks.join(_targets(walks, "up"), "id", "left_semi").drop("up")
+
+
+def _targets(rows: DataFrame, pointer: str) -> DataFrame:
+    return rows.selectExpr(f"{pointer} AS id").distinct()
+
+
+def _hops(n_rows: float) -> int:
+    return 7 if n_rows < FEW_ROWS else 3
 
 
 def _sums(weights: Sequence[str]) -> list:

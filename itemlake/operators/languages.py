@@ -41,18 +41,23 @@ def forecast_shares(items: DataFrame, aliases: DataFrame) -> DataFrame:
     sums and need no rows.
     """
     counts = materialize(_count_items(items, aliases, utc_year()))
-    year, n_items = F.col("year"), F.col("n_items")
-    weight, mean_year, last_year = counts.agg(F.sum(n_items), F.sum(n_items * year) / F.sum(n_items), F.max(year)).first()
-    offset = year - F.lit(mean_year).cast("double")
-    spread = counts.agg(F.sum(n_items * offset * offset)).scalar()
-    slope = F.try_divide("moment", spread)
-    projected = F.col("mentions") / F.lit(weight) + slope * (F.lit(last_year) + 1 - F.lit(mean_year))
-    forecast = F.when(projected < 0, 0.0).when(projected > 1, 1.0).otherwise(projected)
-    return (
-        counts.groupBy("language")
-        .agg(F.sum(n_items).alias("mentions"), F.sum(n_items * offset).alias("moment"))
-        .select("language", slope.alias("slope"), forecast.alias("forecast"))
+    overall = counts.selectExpr(
+        "struct(sum(n_items) AS weight, sum(n_items * year) / sum(n_items) AS mean_year, max(year) AS last_year)"
+    )
+    moments = (
+        counts.withColumn("overall", overall.scalar())
+        .selectExpr("language", "n_items", "overall.*", "year - overall.mean_year AS offset")
+        .groupBy("language", "weight", F.expr("last_year + 1 - mean_year AS horizon"))
+        .agg(
+            F.expr("sum(n_items) AS mentions"),
+            F.expr("sum(n_items * offset) AS moment"),
+            F.expr("sum(n_items * offset * offset) AS spread"),
+        )
     )
+    projected = F.col("mentions") / F.col("weight") + F.col("slope") * F.col("horizon")
+    forecast = F.when(projected < 0, 0.0).when(projected > 1, 1.0).otherwise(projected)
+    slope = F.expr("try_divide(moment, sum(spread) OVER ())")
+    return moments.withColumn("slope", slope).select("language", "slope", forecast.alias("forecast"))
 
 
 def co_mentions(items: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -32,14 +32,15 @@ def find_mentions(items: DataFrame, phrases: DataFrame, *keep: Column | str, con
     starts_here = F.col("token") == F.col("phrase")[0]
     continues = F.slice("ahead", 1, F.size("phrase")) == F.col("phrase")
     found = places.join(phrases, starts_here & continues)
-    found = found.withColumn("after", F.slice("ahead", F.size("phrase") + 1, context)) if context else found.drop("before")
-    return found.drop("token", "ahead", "phrase")
+    found = found.withColumn("after", F.slice("ahead", F.size("phrase") + 1, context)).drop("token", "ahead", "phrase")
+    return found if context else found.drop("before", "after")
 
 
 def token_places(items: DataFrame) -> DataFrame:
     """One row per ``token`` of every item, with its 0-based ``offset`` in the item's ``tokens``."""
+    tokenised = items.withColumn("tokens", item_tokens())
     # With the inner generator, Spark would add an emptiness filter that tokenises every text a second time.
-    places = items.withColumn("tokens", item_tokens()).select("*", F.posexplode_outer("tokens").alias("offset", "token"))
+    places = tokenised.select("*", F.posexplode_outer("tokens").alias("offset", "token"))
     return places.where(F.col("token").isNotNull())
 
 

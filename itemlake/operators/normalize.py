@@ -31,7 +31,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def judge_payloads(payloads: DataFrame) -> DataFrame:
     """Like :func:`judge_responses`, for a ``payload`` that came without a request, such as a line of a dump."""
-    return _judge(payloads, F.when(is_empty_body(F.col("payload")), "empty").otherwise("ok"))
+    return _judge(payloads, F.when(is_empty_body(), "empty").otherwise("ok"))
 
 
 def good_items(responses: DataFrame, *keep: str) -> DataFrame:
@@ -41,7 +41,7 @@ def good_items(responses: DataFrame, *keep: str) -> DataFrame:
 
 def items_of(accepted: DataFrame, *keep: str) -> DataFrame:
     """Like :func:`good_items`, for rows whose ``payload`` is already known to be good."""
-    return accepted.withColumn("item", evaluated_once(parse_item(F.col("payload")))).select("item.*", *keep)
+    return accepted.withColumn("item", evaluated_once(parse_item())).select("item.*", *keep)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -54,17 +54,24 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Each response with its ``status``; only those that are ``ok`` keep their payload."""
     payload = F.when(F.col("status") == "ok", F.col("payload")).alias("payload")
-    return responses.withColumn("status", response_status()).select("response_id", "request_id", "status", payload, "error")
+    outcomes = responses.withColumn("status", response_status())
+    return outcomes.select("response_id", "request_id", "status", payload, "error")
 
 
 def count_payload_keys(responses: DataFrame) -> DataFrame:
-    """How often each top-level key comes with each JSON type, and whether the item schema knows the key."""
+    """How often each top-level key comes with each JSON type, and whether the item schema knows the key.
+
+    Of a key that one payload repeats, only the last value counts.
+    """
     answered = responses.where(F.col("error").isNull())
-    shapes = answered.select("response_id", "request_id", top_level_keys(F.col("payload")).alias("keys")).distinct()
+    shapes = answered.select("response_id", "request_id", top_level_keys().alias("keys")).distinct()
+    repeated_later = F.expr("array_contains(slice(names, offset + 2, size(names)), key.json_key)")
     return (
-        shapes.select("request_id", F.inline_outer("keys"))
-        .where(F.col("json_key").isNotNull())
-        .groupBy("json_key", "json_type")
+        shapes.selectExpr("request_id", "keys", "keys.json_key AS names")
+        .withColumn("has_repeats", F.size(F.array_distinct("names")) < F.size("names"))
+        .select("*", F.posexplode_outer("keys").alias("offset", "key"))
+        .where(F.col("key").isNotNull() & ~(F.col("has_repeats") & repeated_later))
+        .groupBy("key.json_key", "key.json_type")
         .agg(F.count("*").alias("n_responses"), F.count_distinct("request_id").alias("n_ids"))
         .withColumn("known", F.col("json_key").isin(*FEED_KEYS.values()))
     )
@@ -86,12 +93,12 @@ def to_sql_rows(items: DataFrame) -> DataFrame:
 
 def from_sql_rows(rows: DataFrame) -> DataFrame:
     """Decode the ``kids`` text. An empty list, or text that is no list of integers, becomes null."""
-    return rows.withColumn("kids", parse_id_list(F.col("kids"))).withColumn("kids", null_if_empty(F.col("kids")))
+    return rows.withColumn("kids", parse_id_list("kids")).withColumn("kids", null_if_empty(F.col("kids")))
 
 
 def undecodable_kids(rows: DataFrame) -> DataFrame:
     """The ids whose ``kids`` text :func:`from_sql_rows` cannot read, with that text."""
-    return rows.where(F.col("kids").isNotNull() & parse_id_list(F.col("kids")).isNull()).select("id", "kids")
+    return rows.where(F.col("kids").isNotNull() & parse_id_list("kids").isNull()).select("id", "kids")
 
 
 def _judge(rows: DataFrame, status: Column) -> DataFrame:
@@ -103,7 +110,7 @@ def _judge(rows: DataFrame, status: Column) -> DataFrame:
     )
     return (
         rows.withColumn("body_status", status)
-        .withColumn("item", evaluated_once(F.when(has_body, parse_item(F.col("payload")))))
+        .withColumn("item", evaluated_once(F.when(has_body, parse_item())))
         .withColumn("reason", reason)
         .drop("body_status")
     )

@@ -12,23 +12,26 @@ from pyspark.sql import functions as F
 from itemlake.scratch import materialize
 
 SLICE = "slice"
-VALUE_BITS_PER_SLICE = 18
+
+# A slice holds up to 2**15 rows of a group, so even one of 100 billion rows has only three million slices.
+SLICE_BITS = 15
 
 # A function that can be applied to its own partial results (sum, min or max), and its argument.
 Aggregate = tuple[Callable[[str], Column], Column]
 
 
 def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
-    """Slice on an integer column whose values barely repeat within a group, which bounds the size of a slice."""
-    return rows.withColumn(SLICE, F.shiftright(column, VALUE_BITS_PER_SLICE))
+    """Slice on an integer column whose values do not repeat within a group."""
+    return rows.withColumn(SLICE, F.shiftright(column, SLICE_BITS))
 
 
 def slice_by_sample(rows: DataFrame, *order: str) -> DataFrame:
-    """Cut rows into slices of even size along ``order`` (the group columns first), however they are distributed.
+    """Slice along any ``order`` that starts with the group columns and has no ties, however rows are distributed.
 
-    The cuts come from a sample, so the result is written down to keep them the same for every reader.
+    The cuts come from a sampled range partitioning, so the result is written down to fix them for every reader.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)))
 
 
 def running(
@@ -78,7 +81,7 @@ def running(
 
 
 def cumulative_counts(histogram: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Add ``n_below``, ``n_above`` and ``n_total`` to a histogram: one row per group and value, with its count ``n``."""
+    """Add ``n_below``, ``n_above`` and ``n_total`` to a histogram: a count ``n`` per group and integer value."""
     count = (F.sum, F.col("n"))
     counted = running(slice_by_value(histogram, value), group, [value], {"n_below": count}, {"n_total": count})
     return (

@@ -7,77 +7,80 @@ pushes that leaves the least residual (reduced rank extrapolation; Sidi, 2008).
 which slow plain power iteration to a crawl, cost this next to nothing.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlake.scratch import materialize, materialize_measured
+from itemlake.operators.skew import aggregate_for_join
+from itemlake.scratch import materialize
 
 DAMPING = 0.85
-PUSHES_PER_PASS = 12
+PUSHES_PER_PASS = 10
+
+# Push 0 is the residual itself. Adding a push to y lowers the residual by that push minus the next.
+_PUSHES = [f"push_{number}" for number in range(PUSHES_PER_PASS + 1)]
+_EFFECTS = [f"({push} - {following})" for push, following in zip(_PUSHES, _PUSHES[1:])]
 
 
-def pagerank(reply_counts: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(reply_counts: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7) -> DataFrame:
     """Each ``author`` of the weighted edges with their ``influence``; ``tolerance`` bounds the relative errors."""
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    counts = materialize(reply_counts)
-    sent = materialize(
-        counts.selectExpr("stack(2, from_author, n_replies, to_author, 0L) AS (author, n_sent)")
-        .groupBy("author")
-        .agg(F.sum("n_sent").alias("n_sent"))
-    )
-    edges = materialize(
-        counts.withColumnRenamed("from_author", "author")
-        .join(sent, "author")
-        .select("author", "to_author", (damping * F.col("n_replies") / F.col("n_sent")).alias("part"))
-    )
-    state, worst = sent.selectExpr("author", "0D AS y", "1D AS residual"), 1.0
-    while worst > tolerance:
-        state, worst = _improve(state, edges, damping)
+    edges = _edges(reply_counts, damping)
+    state = edges.where("is_loop").selectExpr("author", "0D AS y", "1D AS push_0")
+    total, worst = _residual_size(state)
+    while worst > tolerance / 2:
+        pushes = materialize(_push(state, edges))
+        # Weights of one are power iteration, which is sure to converge. It steps in where extrapolation does worse.
+        promised = total * damping**PUSHES_PER_PASS
+        for weights in (_best_weights(pushes), [1.0] * PUSHES_PER_PASS):
+            added, effect = _weighted(weights, _PUSHES), _weighted(weights, _EFFECTS)
+            state = pushes.selectExpr("author", f"y + {added} AS y", f"push_0 - {effect} AS push_0")
+            total, worst = _residual_size(state)
+            if total <= promised:
+                break
     return state.select("author", (F.col("y") / state.agg(F.sum("y")).scalar()).alias("influence"))
 
 
-def _improve(state: DataFrame, edges: DataFrame, damping: float) -> tuple[DataFrame, float]:
-    """One pass: the new ``y`` and ``residual`` per author, and the largest residual, which bounds relative errors."""
-    steps = range(PUSHES_PER_PASS)
-    # Adding push k to y lowers the residual by push k minus push k + 1. Push 0 is the residual itself.
-    vectors = [*(f"(push_{k} - push_{k + 1})" for k in steps), "push_0"]
-    upper = np.triu_indices(len(vectors))
-    products = F.expr(f"array({', '.join(f'sum({vectors[i]} * {vectors[j]})' for i, j in zip(*upper))})")
-    pushes, measured = materialize_measured(_push(state, edges), products=products, total=F.sum(F.abs("push_0")))
-    if not measured["total"]:
-        return state, 0.0
-    gram = np.zeros((len(vectors), len(vectors)))
-    gram[upper] = gram.T[upper] = measured["products"]
-
-    # Weights of one are power iteration, which is sure to converge. It steps in where extrapolation does worse.
-    for weights in (_least_squares(gram), [1.0] * PUSHES_PER_PASS):
-        state = pushes.selectExpr(
-            "author",
-            f"y + {' + '.join(f'{weights[k]:.17e} * push_{k}' for k in steps)} AS y",
-            f"push_0 - ({' + '.join(f'{weights[k]:.17e} * {vectors[k]}' for k in steps)}) AS residual",
-        )
-        total, worst = state.selectExpr("sum(abs(residual))", "max(abs(residual))").first()
-        if total <= measured["total"] * damping**PUSHES_PER_PASS:
-            break
-    return state, worst
+def _edges(reply_counts: DataFrame, damping: float) -> DataFrame:
+    """The ``part`` of an author's value that each edge passes on, and for every author a loop that passes none."""
+    counts = materialize(reply_counts)
+    ends = counts.selectExpr("stack(2, from_author, n_replies, to_author, 0L) AS (from_author, n_sent)")
+    sent = materialize(ends.groupBy("from_author").agg(F.sum("n_sent").alias("n_sent")))
+    loops = sent.selectExpr("from_author AS author", "from_author AS to_author", "0D AS part", "true AS is_loop")
+    part = damping * F.col("n_replies") / F.col("n_sent")
+    replies = counts.join(sent, "from_author").select("from_author", "to_author", part, F.lit(False))
+    return materialize(loops.union(replies))
 
 
 def _push(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row per author with ``y`` and the residual after 0, 1, 2, ... pushes along the edges."""
-    pushed = state.selectExpr("author", "residual AS value")
-    history = state.selectExpr("author", "stack(2, 'y', y, 'push_0', residual) AS (name, value)")
-    names = ["y", *(f"push_{k}" for k in range(PUSHES_PER_PASS + 1))]
-    for name in names[2:]:
-        pushed = edges.join(pushed, "author").groupBy("to_author").agg(F.expr("sum(part * value)")).toDF("author", "value")
-        history = history.union(pushed.selectExpr("author", f"'{name}'", "value"))
-    return history.dropna().groupBy("author").agg(*(F.expr(f"sum(if(name = '{name}', value, 0)) AS {name}") for name in names))
-
-
-def _least_squares(gram: np.ndarray) -> np.ndarray:
-    """The combination of the other vectors that comes closest to the last, given all their inner products."""
+    """Add the columns ``push_1``, ``push_2`` and so on. An author's earlier columns travel along their loop."""
+    for number, push in enumerate(_PUSHES[1:], start=1):
+        kept = (f"sum(if(is_loop, {name}, 0D)) AS {name}" for name in ("y", *_PUSHES[:number]))
+        sums = F.expr(f"struct({', '.join(kept)}, sum(part * {_PUSHES[number - 1]}) AS {push}) AS sums")
+        arrived = aggregate_for_join(edges.join(state, "author"), ["to_author"], sums)
+        state = arrived.selectExpr("to_author AS author", "sums.*")
+    return state
+
+
+def _best_weights(pushes: DataFrame) -> np.ndarray:
+    """The weights of the pushes whose effects come closest to the residual, from the inner products of these."""
+    vectors = f"array({', '.join(_EFFECTS)}, push_0)"
+    products = pushes.selectExpr(f"{vectors} AS vectors", f"posexplode({vectors}) AS (line, factor)")
+    line = F.expr(f"array({', '.join(f'sum(factor * vectors[{column}])' for column in range(len(_PUSHES)))})")
+    gram = np.array([values for _, values in sorted(products.groupBy("line").agg(line).collect())])
     lengths = np.sqrt(np.diag(gram)[:-1])
     lengths[lengths == 0] = 1
     scaled = gram[:-1, :-1] / np.outer(lengths, lengths)
     return np.linalg.lstsq(scaled, gram[:-1, -1] / lengths, rcond=1e-14)[0] / lengths
+
+
+def _residual_size(state: DataFrame) -> tuple[float, float]:
+    """The sum and the largest of the absolute residuals. The latter bounds the relative error of every ``y``."""
+    return state.selectExpr("ifnull(sum(abs(push_0)), 0)", "ifnull(max(abs(push_0)), 0)").collect()[0]
+
+
+def _weighted(weights: Sequence[float], terms: Sequence[str]) -> str:
+    return "(" + " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, terms)) + ")"

@@ -12,6 +12,7 @@ from itemlake.operators.ordering import (
     top_k,
     with_rank,
 )
+from itemlake.operators.skew import aggregate_for_join
 from itemlake.scratch import materialize
 
 # Up to this many rules become one expression, which needs no shuffle; more are matched by a join.
@@ -105,14 +106,9 @@ def first_reply_delays(items: DataFrame) -> DataFrame:
     stories = dated.where((F.col("type") == "story") & is_visible()).select("id", "time", utc_year())
     comments = dated.where(F.col("type") == "comment").selectExpr("parent", "time AS reply_time")
     delay = F.col("reply_time") - F.col("time")
-    # Grouping on a struct rather than on the join key leaves Spark free to split a much-answered story.
-    histogram = (
-        comments.join(stories, (F.col("parent") == F.col("id")) & (delay >= 0))
-        .groupBy(F.struct("id", "year").alias("story"))
-        .agg(F.min(delay).alias("delay"))
-        .groupBy("story.year", "delay")
-        .agg(F.count("*").alias("n"))
-    )
+    replies = comments.join(stories, (F.col("parent") == F.col("id")) & (delay >= 0))
+    first_replies = aggregate_for_join(replies, ["id", "year"], F.min(delay).alias("delay"))
+    histogram = first_replies.groupBy("year", "delay").agg(F.count("*").alias("n"))
     answered = (
         cumulative_counts(materialize(histogram), ["year"], "delay")
         .groupBy("year")

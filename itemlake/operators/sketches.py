@@ -69,7 +69,8 @@ def latency_quantiles(responses: DataFrame, percentiles: Sequence[int] = PERCENT
 def shared_audiences(items: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each pair of languages, the estimated authors who mention either and both, from one theta sketch each."""
     mentions = find_mentions(items.where(F.col("author").isNotNull()), language_phrases(aliases), "author")
-    audiences = materialize(mentions.groupBy("language").agg(F.theta_sketch_agg(F.xxhash64("author"), LOG2_SKETCH_SLOTS)))
+    sketch = F.theta_sketch_agg(F.xxhash64("author"), LOG2_SKETCH_SLOTS)
+    audiences = materialize(mentions.groupBy("language").agg(sketch.alias("audience")))
     pairs = language_pairs(audiences.agg(F.sort_array(F.collect_list("language")).alias("languages")))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", LOG2_SKETCH_SLOTS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))

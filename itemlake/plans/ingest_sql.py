@@ -72,7 +72,8 @@ items AS (SELECT {ITEM}, {YEAR} AS year FROM (FROM good {_EARLIEST_PER_ID}) WHER
 languages AS (SELECT year, language, count(DISTINCT id) AS n FROM mentions GROUP BY ALL),
 authors AS (SELECT year, author, sum(score) AS n FROM items WHERE {IS_POST} AND author IS NOT NULL GROUP BY ALL)
 FROM (SELECT year, count(*) AS n_items FROM items GROUP BY ALL)
-LEFT JOIN (SELECT year, first(language ORDER BY n DESC, language) AS top_language FROM languages GROUP BY ALL) USING (year)
+LEFT JOIN (SELECT year, first(language ORDER BY n DESC, language) AS top_language FROM languages GROUP BY ALL)
+    USING (year)
 LEFT JOIN (SELECT year, first(id ORDER BY score DESC, id) AS top_post_id FROM items WHERE {IS_POST} GROUP BY ALL)
     USING (year)
 LEFT JOIN (SELECT year, first(author ORDER BY n DESC, author) AS top_author FROM authors GROUP BY ALL) USING (year)

@@ -23,7 +23,7 @@ def popular_post_model(spark: SparkSession, data_dir: str, model_path: str | Non
 
 def post_topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of popular posts, found without labels, each with its typical words and share of score."""
-    return topic_discovery.discover_topics(select_posts(load(spark, data_dir, "forum_items")))
+    return topic_discovery.discover_topics(visible_texts(spark, data_dir))
 
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:

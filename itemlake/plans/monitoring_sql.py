@@ -118,3 +118,9 @@ SELECT id, version, min(finished_at) AS valid_from,
     count(*) AS n_responses, title, score, deleted, dead
 FROM numbered GROUP BY id, version, title, score, deleted, dead
 """
+
+HOURLY_LATENCIES = f"""
+WITH {RESPONSES}
+SELECT to_timestamp(floor(epoch_us(finished_at) / 36e8) * 3600), list(epoch_us(finished_at) - epoch_us(started_at))
+FROM responses GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemlake.functions.items import is_visible
 from itemlake.operators import authors, posts, sketches
+from itemlake.scratch import materialize
 from itemlake.sources.dataset import empty_lake, load
 
 _POST_DETAILS = ("type", "author", "title", "url", "score")
@@ -21,7 +22,7 @@ def top_posts_by_month(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def top_post_categories(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The categories of the most popular posts, by ordered rules on type, title and link host."""
-    best = posts.top_posts(_posts(spark, data_dir), k)
+    best = materialize(posts.top_posts(_posts(spark, data_dir).drop("text", "kids"), k))
     return posts.summarize_categories(best, load(spark, data_dir, "category_rules"))
 
 
@@ -42,7 +43,8 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_influence(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The authors with the highest cumulative post score."""
-    return authors.top_authors(_posts(spark, data_dir), k).select("author", "rank", "total_score", "n_posts", "best_score")
+    leaders = authors.top_authors(_posts(spark, data_dir), k)
+    return leaders.select("author", "rank", "total_score", "n_posts", "best_score")
 
 
 def user_influence_by_year(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -85,7 +85,9 @@ FROM placed GROUP BY year, n
 """
 
 USER_PROFILES = f"""
-WITH signed AS (SELECT *, if({IS_POST}, score, NULL) AS points FROM forum_items WHERE author IS NOT NULL AND {IS_VISIBLE}),
+WITH signed AS (
+    SELECT *, if({IS_POST}, score, NULL) AS points FROM forum_items WHERE author IS NOT NULL AND {IS_VISIBLE}
+),
 placed AS (SELECT *, row_number() OVER (PARTITION BY author ORDER BY points DESC NULLS LAST) AS place FROM signed)
 SELECT author, count(*) AS n_items, count(*) FILTER (type = 'comment') AS n_comments, count(points) AS n_posts,
     coalesce(sum(points), 0)::BIGINT AS total_score, min(time) AS first_time, max(time) AS last_time,
@@ -102,13 +104,15 @@ FROM active JOIN members USING (author) GROUP BY cohort_year, year, size
 """
 
 ACTIVITY_BY_MONTH = f"""
-SELECT {MONTH} AS period, coalesce(type, 'unknown') AS type, count(*) AS n_items, count(*) FILTER (deleted) AS n_deleted,
-    count(*) FILTER (dead) AS n_dead, count(DISTINCT author) AS n_authors
+SELECT {MONTH} AS period, coalesce(type, 'unknown') AS type, count(*) AS n_items,
+    count(*) FILTER (deleted) AS n_deleted, count(*) FILTER (dead) AS n_dead, count(DISTINCT author) AS n_authors
 FROM forum_items WHERE time IS NOT NULL GROUP BY 1, 2
 """
 
 ACTIVE_AUTHORS = f"""
-WITH signed AS (SELECT author, {MONTH} AS day FROM forum_items WHERE author IS NOT NULL AND time IS NOT NULL AND {IS_VISIBLE})
+WITH signed AS (
+    SELECT author, {MONTH} AS day FROM forum_items WHERE author IS NOT NULL AND time IS NOT NULL AND {IS_VISIBLE}
+)
 SELECT grain, period, count(*) AS n_items, count(DISTINCT author) AS n_authors
 FROM (
     SELECT author, unnest(['month', 'year', 'all']) AS grain,
@@ -116,3 +120,5 @@ FROM (
     FROM signed
 ) GROUP BY ALL
 """
+
+YEARLY_POST_SCORES = f"WITH {_POSTS} SELECT year, type, list(score) FROM posts WHERE year IS NOT NULL GROUP BY ALL"

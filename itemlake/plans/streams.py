@@ -30,7 +30,8 @@ def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every item, kept current from re-fetches that arrive out of order."""
     lake = empty_lake(spark)
-    replay(load(spark, data_dir, "feed_responses"), "response_id", lambda stream: ingest.keep_items_current(stream, lake))
+    responses = load(spark, data_dir, "feed_responses")
+    replay(responses, "response_id", lambda stream: ingest.keep_items_current(stream, lake))
     return with_kids_text(ingest.current_items_table(lake).read()).drop("response_id")
 
 

@@ -55,8 +55,9 @@ FROM compared QUALIFY rank <= 20
 PHRASE_COUNTS = f"""
 WITH {_VISIBLE}, texts AS (SELECT {ITEM_TOKENS} AS words FROM visible)
 SELECT phrase, count(*) AS n
-FROM (SELECT unnest(list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) AS phrase FROM texts)
-GROUP BY ALL
+FROM (
+    SELECT unnest(list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) AS phrase FROM texts
+) GROUP BY ALL
 """
 
 VOCABULARY_UPDATE = f"""

@@ -9,6 +9,9 @@ from itemlake.scratch import scratch_path
 from itemlake.sources.files import SharedPath
 from itemlake.sources.lake import Lake
 
+# Spark's default limits on the part of a file that one task reads.
+SMALLEST_SPLIT_BYTES, LARGEST_SPLIT_BYTES = 4 * 2**20, 128 * 2**20
+
 TABLES = {
     "forum_items": schemas.ITEM,
     "feed_responses": schemas.RESPONSE,
@@ -36,13 +39,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table for parsing or tokenising, which cost far more than the scan.
 
-    A table with fewer splits than the cluster has cores is dealt out first. Larger ones are not shuffled.
+    A single small file has fewer splits than there are cores, so its rows are dealt out first. Any other table
+    is left as it is.
     """
-    rows = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    small = min(cores * SMALLEST_SPLIT_BYTES, LARGEST_SPLIT_BYTES)
+    return rows.repartition(cores) if SharedPath(spark, f"{data_dir}/{name}.parquet").is_file_under(small) else rows
 
 
 def visible_texts(spark: SparkSession, data_dir: str) -> DataFrame:

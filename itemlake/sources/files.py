@@ -11,12 +11,19 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._name = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file_under(self, n_bytes: int) -> bool:
+        return self._files.isFile(self._path) and self._files.getFileStatus(self._path).getLen() < n_bytes
+
+    def matches(self) -> list[str]:
+        """Read this path as a glob and return all its matches."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._path) or []]
+
     def last_match(self) -> "SharedPath | None":
         """Read this path as a glob and return the match whose name sorts last."""
         matches = self._files.globStatus(self._path)

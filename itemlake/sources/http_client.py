@@ -3,6 +3,7 @@
 A feed serves its highest id at ``maxitem.json`` and each item at ``item/ID.json`` below a base URL.
 """
 
+import secrets
 import sys
 import time
 from collections.abc import Iterable, Iterator
@@ -13,7 +14,6 @@ from datetime import datetime, timezone
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from itertools import islice
 from queue import LifoQueue
-from secrets import randbits
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -80,7 +80,7 @@ class FeedClient:
         started_at = datetime.now(timezone.utc)
         payload, error = self._get(connection, f"item/{item_id}.json")
         return {
-            "response_id": randbits(63),
+            "response_id": secrets.randbits(63),
             "request_id": item_id,
             "payload": payload,
             "error": error,

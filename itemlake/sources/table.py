@@ -27,6 +27,10 @@ from itemlake.sources.files import SharedPath
 
 VERSION_DIGITS = 10
 
+# A bucket is dealt out to its writers in runs of keys.
+WRITERS_PER_BUCKET = 100
+KEYS_PER_RUN = 500
+
 # After this many upserts, the next one folds their folders into its own.
 MAX_CHANGE_FOLDERS = 16
 
@@ -44,13 +48,18 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """The table is the rows in ``folders``, overridden by key with those in ``changes``."""
+    """The table is the rows in ``folders``, overridden by key with those in ``changes``.
+
+    ``positions`` holds each source's latest mark, and ``last_appends`` the folder that came with it.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     last_rewrite: int = 0
     positions: dict[str, int] = field(default_factory=dict)
+    last_appends: dict[str, str] = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)
 
     def has_applied(self, mark: Mark | None) -> bool:
         return mark is not None and mark.source in self.positions and self.positions[mark.source] >= mark.position
@@ -60,8 +69,9 @@ class Version:
 class Table:
     """A table for one writer at a time and any number of readers. Before its first write it reads as empty.
 
-    With ``bucket_size``, rows lie in one folder per range of that many values of the first key column. A write
-    that is given a :class:`Mark` is skipped if the table has already got that far.
+    Files are sorted by ``key``, so that lookups skip most of them. With ``bucket_size``, rows also lie in one folder
+    per range of that many values of the first key column. A write that is given a :class:`Mark` is skipped if the
+    table has already got that far.
     """
 
     spark: SparkSession
@@ -71,6 +81,14 @@ class Table:
     bucket_size: int | None = None
     partition_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """A table that has been written, as its last writer declared it."""
+        layout = cls(spark, path, StructType()).version().layout
+        if not layout:
+            raise FileNotFoundError(f"no table at {path}")
+        return cls(spark, path, **layout | {"columns": StructType.fromJson(layout["columns"])})
+
     @property
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
@@ -83,7 +101,7 @@ class Table:
         return self.version().positions.get(source)
 
     def read(self) -> DataFrame:
-        return self._current(F.lit(True)).select(self.columns.names)
+        return self._current(F.lit(True)).to(self.columns)
 
     def read_versioned(self) -> DataFrame:
         """The table with one more column, ``version``: the number of the write that stored the row."""
@@ -97,14 +115,19 @@ class Table:
             wanted &= (F.col("bucket") >= low // self.bucket_size) & (F.col(self.key[0]) >= low)
         if high is not None:
             wanted &= (F.col("bucket") <= high // self.bucket_size) & (F.col(self.key[0]) <= high)
-        return self._current(wanted).select(self.columns.names)
+        return self._current(wanted).to(self.columns)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with one of ``rows``.
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that can share a key with ``rows``: the buckets that they fall into."""
-        if not self.bucket_size or not self.version().number:
+        Only the buckets that these keys fall into are opened, and while the keys are few, nothing stored is shuffled.
+        """
+        if not self.version().number:
             return self.read()
-        buckets = [row.bucket for row in rows.select(self._bucket()).distinct().collect()]
-        return self._current(F.col("bucket").isin(buckets)).select(self.columns.names)
+        keys, wanted = rows.select(*self.key), F.lit(True)
+        if self.bucket_size:
+            wanted = F.col("bucket").isin([row.bucket for row in keys.select(self._bucket()).distinct().collect()])
+        return self._current(wanted).join(keys.distinct(), list(self.key), "left_semi").to(self.columns)
 
     def read_unseen_by(self, follower: "Table") -> tuple[DataFrame, Mark]:
         """The rows appended since ``follower`` last saved this table's mark, and the mark to save next.
@@ -115,20 +138,22 @@ class Table:
         if version.last_rewrite > seen:
             raise TableRewritten(f"{self.path} was rewritten after version {seen}")
         newer = [folder for folder in version.folders if int(folder[:VERSION_DIGITS]) > seen]
-        return self._scan(newer).select(self.columns.names), Mark(self.name, version.number)
+        return self._scan(newer).to(self.columns), Mark(self.name, version.number)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        """Add ``rows``, whose keys must be new, and return them as read back."""
+        """Add ``rows``, whose keys must be new, and return them as read back, also when the write is a repeat."""
         version = self.version()
-        written = []
-        if not version.has_applied(mark):
-            written = [self._write(rows, version)]
-            self._publish(replace(version, folders=version.folders + written), mark)
-        return self._scan(written).select(self.columns.names)
+        if version.has_applied(mark):
+            folder = version.last_appends.get(mark.source)
+        else:
+            folder = self._write(rows, version.number + 1)
+            last_appends = version.last_appends | ({mark.source: folder} if mark else {})
+            self._publish(replace(version, folders=[*version.folders, folder], last_appends=last_appends), mark)
+        return self._scan([folder] if folder else []).to(self.columns)
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Append those of ``rows``, one per key, whose key is not stored yet, and return them as read back."""
-        return self.append(absent_from(rows, self.read_near(rows), self.key))
+        return self.append(absent_from(rows, self.read_matching(rows), self.key))
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Let ``rows``, one per key, stand in for the stored rows of their keys. No other row is rewritten."""
@@ -138,20 +163,30 @@ class Table:
         changes = version.changes
         if len(changes) >= MAX_CHANGE_FOLDERS:
             kept = absent_from(self._latest(self._scan(changes)), rows, self.key)
-            rows, changes = rows.select(self.columns.names).union(kept.select(self.columns.names)), []
-        changes = [*changes, self._write(rows, version)]
+            rows, changes = rows.to(self.columns).union(kept.to(self.columns)), []
+        changes = [*changes, self._write(rows, version.number + 1)]
         self._publish(replace(version, changes=changes, last_rewrite=version.number + 1), mark)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the last new one is written."""
         version = self.version()
         if not version.has_applied(mark):
-            folders = [self._write(rows, version)]
+            folders = [self._write(rows, version.number + 1)]
             self._publish(replace(version, folders=folders, changes=[], last_rewrite=version.number + 1), mark)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reads no longer merge upserts or open many small files."""
-        self.replace(self.read())
+        # The folder bears the number of the version that it restates, so followers who have seen that can go on.
+        version = self.version()
+        folders = [self._write(self.read(), version.number)]
+        self._publish(replace(version, folders=folders, changes=[], last_rewrite=version.number), None)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and failed writes, which an operator may delete while no job uses the table."""
+        version = self.version()
+        used = {*version.folders, *version.changes, *version.last_appends.values()}
+        written = SharedPath(self.spark, f"{self.path}/write=*").matches()
+        return [path for path in written if path.rsplit("=", 1)[1] not in used]
 
     def _current(self, wanted: Column) -> DataFrame:
         version = self.version()
@@ -175,19 +210,26 @@ class Table:
     def _bucket(self) -> Column:
         return floor_div(F.col(self.key[0]), self.bucket_size).alias("bucket")
 
-    def _write(self, rows: DataFrame, base: Version) -> str:
-        folder = f"{base.number + 1:0{VERSION_DIGITS}}-{uuid4().hex[:8]}"
-        rows, partitions = rows.select(self.columns.names).to(self.columns), list(self.partition_by)
+    def _write(self, rows: DataFrame, number: int) -> str:
+        folder = f"{number:0{VERSION_DIGITS}}-{uuid4().hex[:8]}"
+        rows, partitions = rows.to(self.columns), list(self.partition_by)
         if self.bucket_size:
             partitions.append("bucket")
-            # Rebalancing splits a large bucket over several tasks; sorting lets scans skip row groups.
-            rows = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+            lane = F.expr(f"pmod({self.key[0]} div {KEYS_PER_RUN}, {WRITERS_PER_BUCKET}) AS lane")
+            rows = rows.select("*", self._bucket(), lane).hint("rebalance", "bucket", "lane").drop("lane")
+        if self.key:
             rows = rows.sortWithinPartitions(*partitions, *self.key)
         rows.write.partitionBy(*partitions).parquet(f"{self.path}/write={folder}")
         return folder
 
     def _publish(self, version: Version, mark: Mark | None) -> None:
         positions = version.positions | dict([mark] if mark else [])
-        version = replace(version, number=version.number + 1, positions=positions)
+        layout = {
+            "columns": self.columns.jsonValue(),
+            "key": self.key,
+            "bucket_size": self.bucket_size,
+            "partition_by": self.partition_by,
+        }
+        version = replace(version, number=version.number + 1, positions=positions, layout=layout)
         version_file = SharedPath(self.spark, f"{self.path}/_versions/{version.number:0{VERSION_DIGITS}}.json")
         version_file.publish_text(json.dumps(asdict(version)))

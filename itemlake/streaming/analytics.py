@@ -12,14 +12,15 @@ from itemlake.functions.items import is_post, is_visible
 from itemlake.jobs.derive import add_to_totals, update_term_counts
 from itemlake.jobs.load import append_new_items
 from itemlake.operators.changes import first_arrivals, last_arrivals
-from itemlake.operators.keys import absent_from
 from itemlake.schemas import INT, LONG, TEXT, schema
 from itemlake.sources.lake import Lake
 from itemlake.sources.table import Mark, Table
 from itemlake.streaming.batches import start_job
 
 
-def track_term_counts(incoming: DataFrame, lake: Lake, key_terms: DataFrame, every: str | None = None) -> StreamingQuery:
+def track_term_counts(
+    incoming: DataFrame, lake: Lake, key_terms: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Store the first arrival of each id and keep ``term_counts`` in step, so that no item is counted twice."""
 
     def write(batch: DataFrame, _: Mark) -> None:
@@ -43,7 +44,7 @@ def track_author_scores(incoming: DataFrame, lake: Lake, every: str | None = Non
     credits = lake.table_by_id("post_credits", schema(id=LONG, arrival_id=LONG, author=TEXT, score=INT))
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        before = credits.read_near(batch).select("id", F.struct("arrival_id", "author", "score").alias("old"))
+        before = credits.read_matching(batch).select("id", F.struct("arrival_id", "author", "score").alias("old"))
         is_newer = F.col("old").isNull() | (F.col("arrival_id") > F.col("old.arrival_id"))
         newer = last_arrivals(batch).join(before, "id", "left").where(is_newer)
         increments = (
@@ -68,22 +69,26 @@ def reply_pairs_table(lake: Lake) -> Table:
 def pair_replies(incoming: DataFrame, lake: Lake, stored: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each new item to ``reply_pairs`` as soon as its parent is known, however much later that arrives.
 
-    ``stored`` holds the items from before the stream. New ones are kept in ``arrived_items``, where replies wait
-    for their parents across restarts. A pair is made by the batch that brings the later of its two items.
+    ``known_items`` starts as ``stored``, the items from before the stream, and ``earlier_replies`` holds the new
+    ones by parent, where they wait across restarts. A pair is made by the batch that brings the later of its two
+    items, through a lookup in one table or the other.
     """
     pairs = reply_pairs_table(lake)
-    arrived = lake.table_by_id("arrived_items", schema(id=LONG, parent=LONG, author=TEXT, time=LONG))
-    stored = stored.select(arrived.columns.names)
+    known = lake.table_by_id("known_items", schema(id=LONG, parent=LONG, author=TEXT, time=LONG))
+    earlier_replies = lake.table_by_id("earlier_replies", schema(parent=LONG, id=LONG, author=TEXT, time=LONG))
+    # Stored items only serve as parents.
+    known.append(stored.withColumn("parent", F.lit(None)), Mark("stored", 0))
 
     def write(batch: DataFrame, _: Mark) -> None:
-        # Narrowing the known items to the batch's ids first keeps them out of the shuffle while batches are small.
-        repeated = stored.union(arrived.read_near(batch)).join(batch, "id", "left_semi")
-        arrived.append(absent_from(first_arrivals(batch), repeated, ["id"]))
-        new, mark = arrived.read_unseen_by(pairs)
-        earlier = absent_from(arrived.read(), new, ["id"])
-        pairs.append(_pair(new, stored.union(arrived.read())).union(_pair(earlier, new)), mark)
-
-    return start_job(incoming.select("arrival_id", *arrived.columns.names), lake, "reply_pairs", write, every)
+        known.insert_absent(first_arrivals(batch))
+        new, paired = known.read_unseen_by(pairs)
+        parents = known.read_matching(new.selectExpr("parent AS id"))
+        waiting = earlier_replies.read_matching(new.selectExpr("id AS parent"))
+        pairs.append(_pair(new, parents).union(_pair(waiting, new)), paired)
+        unlisted, listed = known.read_unseen_by(earlier_replies)
+        earlier_replies.append(unlisted.where(F.col("parent").isNotNull()), listed)
+
+    return start_job(incoming.select("arrival_id", *known.columns.names), lake, "reply_pairs", write, every)
 
 
 def _score_totals(lake: Lake) -> Table:

@@ -59,7 +59,7 @@ def keep_items_current(responses: DataFrame, lake: Lake, every: str | None = Non
         recency = F.struct("fetched_at", "response_id")
         newer = (
             latest.withColumnRenamed("finished_at", "fetched_at")
-            .join(current.read_near(accepted).select("id", recency.alias("stored")), "id", "left")
+            .join(current.read_matching(accepted).select("id", recency.alias("stored")), "id", "left")
             .where(F.col("stored").isNull() | (recency > F.col("stored")))
         )
         current.upsert(items_of(newer, "fetched_at", "response_id"), loaded)

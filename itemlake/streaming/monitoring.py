@@ -37,7 +37,7 @@ def track_fetch_health(
 ) -> StreamingQuery:
     """Keep the outcomes, the error rate and the items per minute of every five-minute window in ``fetch_health``.
 
-    By default no response is too late, so the state holds every response id; use the RocksDB state store. With
+    By default no response is too late, so the state holds every response id in order to recognise copies. With
     ``max_lateness``, such as ``"1 day"``, older state is dropped, and so are responses that come later than that.
     """
     n_ok, n_empty, n_errors = (F.count_if(F.col("status") == status) for status in ("ok", "empty", "error"))
@@ -110,7 +110,7 @@ def track_chunk_progress(
     def write(batch: DataFrame, mark: Mark) -> None:
         answers.append(earliest_answers(batch), mark)
         news, counted = answers.read_unseen_by(progress)
-        touched = answers.read_near(news).join(news.select("start_id").distinct(), "start_id", "left_semi")
+        touched = answers.read_matching(news)
         n_answered = F.count("answered_at")
         chunks = earliest_answers(touched).groupBy("start_id").agg(
             n_answered.alias("n_answered"),
