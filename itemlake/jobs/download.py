@@ -147,8 +147,13 @@ def log_responses(lake: Lake, responses: DataFrame, job: str, mark: Mark | None
 
 
 def load_new_items(lake: Lake, order: Sequence[str] = RESPONSE_ORDER) -> DataFrame:
-    """Store, for each id that is absent, the first good response in ``order`` among those not loaded yet."""
+    """Store, for each id that is absent, the first good response in ``order`` among those not loaded yet.
+
+    Returns the added rows.
+    """
     accepted, mark = lake.unloaded_responses(lake.items)
+    if lake.items.version().has_applied(mark):
+        return lake.items.read().limit(0)
     first = first_per_key(accepted.select("id", "payload", *order), ["id"], order)
     return lake.items.append(items_of(absent_from(first, lake.items.read_matching(accepted), ["id"])), mark)
 
@@ -156,7 +161,7 @@ def load_new_items(lake: Lake, order: Sequence[str] = RESPONSE_ORDER) -> DataFra
 def progress(lake: Lake, span: IdSpan) -> DataFrame:
     """One row that says how much of ``span`` the stored items and the empty answers account for."""
     empty = lake.fetch_log.read().where((F.col("shelf") == QUARANTINE) & (F.col("reason") == "empty"))
-    return coverage.overall_progress(coverage.chunk_coverage(lake.items.read(), *span, empty))
+    return coverage.overall_progress(lake.items.read(), *span, empty)
 
 
 def _replace_items(lake: Lake, job: str) -> DataFrame:

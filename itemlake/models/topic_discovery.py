@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from itemlake.functions.text import item_tokens
 from itemlake.models.features import POPULAR_SCORE
 from itemlake.operators.posts import select_posts
+from itemlake.operators.skew import distinct_for_join
 from itemlake.scratch import materialize, materialize_measured
 
 N_TOPICS = 10
@@ -68,7 +69,8 @@ def _post_words(items: DataFrame, posts: DataFrame) -> DataFrame:
     """The distinct words of each post and of its direct replies, because a title alone says too little."""
     about = items.selectExpr("explode(array(id, parent)) AS id", "title", "text").join(posts, "id", "left_semi")
     tokenised = about.select("id", F.explode(F.array_distinct(item_tokens())).alias("word"))
-    return tokenised.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))).distinct()
+    telling = tokenised.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    return distinct_for_join(telling)
 
 
 def _tf_idf(documents: DataFrame, entries: list[Row], n_posts: int) -> DataFrame:

@@ -32,23 +32,15 @@ def chunk_coverage(
     items: DataFrame, first: int, last: int, responses: DataFrame | None = None, size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Expected, stored and missing ids, and a status, for the chunks that tile ``first`` to ``last``."""
-    ids = _accounted_ids(items, responses).where(F.col("id").between(first, last))
-    counts = (
-        _pack(ids.withColumn("start_id", chunk_start(F.col("id"), size, first)), "start_id")
-        .groupBy("start_id")
-        .agg(*(F.sum(F.bit_count(kind)).alias(kind) for kind in _KINDS))
-    )
     chunks = items.sparkSession.range(first, last + 1, size).toDF("start_id")
-    chunks = chunks.withColumn("end_id", F.least(F.col("start_id") + (size - 1), F.lit(last)))
-    expected = F.col("end_id") - F.col("start_id") + 1
-    accounted = F.col("accounted")
+    expected, accounted = _chunk_length(last, size), F.col("accounted")
     status = F.when(accounted == expected, "completed").when(accounted == 0, "pending").otherwise("in_progress")
     return (
-        chunks.join(counts, "start_id", "left")
+        chunks.join(_count_per_chunk(_accounted_ids(items, responses), first, last, size), "start_id", "left")
         .fillna(0)
         .select(
             "start_id",
-            "end_id",
+            (F.col("start_id") + expected - 1).alias("end_id"),
             expected.alias("expected"),
             "stored",
             (expected - accounted).alias("missing"),
@@ -57,12 +49,15 @@ def chunk_coverage(
     )
 
 
-def overall_progress(coverage: DataFrame) -> DataFrame:
+def overall_progress(
+    items: DataFrame, first: int, last: int, responses: DataFrame | None = None, size: int = CHUNK_SIZE
+) -> DataFrame:
     """One row that sums up :func:`chunk_coverage`; ``percent`` is null when there is nothing to fetch."""
-    totals = coverage.agg(
-        F.count("*").alias("total_chunks"),
-        F.count_if(F.col("status") == "completed").alias("completed_chunks"),
-        F.coalesce(F.sum("missing"), F.lit(0)).alias("remaining_ids"),
+    n_ids = max(last - first + 1, 0)
+    totals = _count_per_chunk(_accounted_ids(items, responses), first, last, size).agg(
+        F.lit((n_ids + size - 1) // size).cast("long").alias("total_chunks"),
+        F.count_if(F.col("accounted") == _chunk_length(last, size)).alias("completed_chunks"),
+        (n_ids - F.coalesce(F.sum("accounted"), F.lit(0))).alias("remaining_ids"),
     )
     # Decimal arithmetic decides halves exactly.
     percent = F.try_divide(F.col("completed_chunks").cast("decimal(19)") * 100, "total_chunks")
@@ -108,6 +103,16 @@ def _accounted_ids(items: DataFrame, responses: DataFrame | None) -> DataFrame:
     return stored.union(empty.selectExpr("request_id", "false", "true"))
 
 
+def _count_per_chunk(ids: DataFrame, first: int, last: int, size: int) -> DataFrame:
+    """The number of ``stored`` and of ``accounted`` ids, for the chunks that have any."""
+    chunked = ids.where(F.col("id").between(first, last)).withColumn("start_id", chunk_start(F.col("id"), size, first))
+    return _pack(chunked, "start_id").groupBy("start_id").agg(*(F.sum(F.bit_count(n)).alias(n) for n in _KINDS))
+
+
+def _chunk_length(last: int, size: int) -> Column:
+    return F.least(last - F.col("start_id") + 1, F.lit(size))
+
+
 def _pack(ids: DataFrame, *group: str) -> DataFrame:
     """Per ``word``, the bits of its ``stored`` and of its ``accounted`` ids."""
     bits = (F.bit_or(F.when(F.col(kind), id_bit("id")).otherwise(0)).alias(kind) for kind in _KINDS)

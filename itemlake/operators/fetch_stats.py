@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from itemlake.functions.numbers import CHUNK_SIZE, chunk_start, seconds_between, slot_number, slot_start
 from itemlake.functions.payloads import response_status
 from itemlake.operators.ordering import running, slice_by_sample, slice_by_value
+from itemlake.operators.skew import distinct_for_join
 from itemlake.schemas import RESPONSE_ORDER
 from itemlake.scratch import materialize
 
@@ -32,7 +33,8 @@ def throughput_by_worker(responses: DataFrame, size: int = CHUNK_SIZE) -> DataFr
 
 def failure_recoveries(responses: DataFrame) -> DataFrame:
     """Each failed request with the next successful one for the same id, if any, and the wait until then."""
-    attempts = once_each(responses, "request_id", "error", "finished_at")
+    troubled = distinct_for_join(responses.where(F.col("error").isNotNull()).select("request_id"))
+    attempts = once_each(responses, "request_id", "error", "finished_at").join(troubled, "request_id")
     success = F.when(F.col("error").isNull(), F.struct(*RESPONSE_ORDER))
     sliced = slice_by_sample(attempts, "request_id", *RESPONSE_ORDER)
     return (

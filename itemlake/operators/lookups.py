@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.operators.ordering import top_k
+from itemlake.operators.skew import distinct_for_join
 
 PAGE_SIZE = 500
 
@@ -42,7 +43,4 @@ def page_after(items: DataFrame, cursor: int, size: int = PAGE_SIZE) -> DataFram
 def _having(items: DataFrame, column: str, ids: Ids) -> DataFrame:
     if not isinstance(ids, DataFrame):
         return items.where(F.col(column).isin(list(ids)))
-    # Repeats cannot multiply the rows of a semi-join. Dropping them pays only where they are the sole possible
-    # skew; against a column that can be hot itself, the aggregate would keep Spark from splitting the join.
-    wanted = ids.toDF("wanted").distinct() if column == "id" else ids.toDF("wanted")
-    return items.join(wanted, F.col(column) == F.col("wanted"), "left_semi")
+    return items.join(distinct_for_join(ids.toDF("wanted")), F.col(column) == F.col("wanted"), "left_semi")

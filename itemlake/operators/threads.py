@@ -93,14 +93,12 @@ def outline_threads(items: DataFrame, watched_ids: DataFrame) -> DataFrame:
 def _members(items: DataFrame, watched_ids: DataFrame) -> DataFrame:
     """One row per watched item and item at or below it, with the item's parent ``up`` and ``place`` in its kids."""
     watched = watched_ids.toDF("id").distinct().withColumn("watched", F.lit(True))
-    links = materialize(_stored_links(items).join(watched, "id", "left"))
+    # With the links above the watched items cut, an item's root is its nearest watched ancestor.
+    links = _stored_links(items).join(watched, "id", "left")
     cut = links.withColumn("up", F.when(F.col("watched").isNull(), F.col("up")))
-    nearest = materialize(
-        forest.climb(cut, inherit=["watched"])
-        .where("watched")
-        .select("id", F.col("root").alias("nearest"))
-        .join(links.select("id", "up"), "id")
-    )
+    covered = forest.climb(cut, inherit=["watched"]).where("watched").selectExpr("id", "root AS nearest")
+    nearest = materialize(covered.join(items.selectExpr("id", "parent AS up"), "id"))
+    # The watched items form a forest of their own, which tells who else lies above that ancestor.
     above = nearest.select(F.col("id").alias("up"), F.col("nearest").alias("next_watched"))
     nested = nearest.where(F.col("id") == F.col("nearest")).join(above, "up", "left")
     enclosing = forest.ancestor_pairs(nested.select("id", F.col("next_watched").alias("up")))

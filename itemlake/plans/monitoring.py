@@ -26,7 +26,8 @@ def chunk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress of the whole download in one row."""
-    return coverage.overall_progress(chunk_coverage(spark, data_dir))
+    items, responses = load(spark, data_dir, "forum_items"), load(spark, data_dir, "feed_responses")
+    return coverage.overall_progress(items, *RecordedFeed(responses).span(), responses)
 
 
 def completed_chunk_audit(spark: SparkSession, data_dir: str) -> DataFrame:

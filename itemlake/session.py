@@ -9,7 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression slows the planning of iterative jobs.
+    # Iterative and streaming jobs plan many similar queries: keep their generated code, and skip recording the
+    # Python call site of every expression.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

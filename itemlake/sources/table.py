@@ -10,9 +10,10 @@ write goes to a new folder, and a small version file then lists the folders that
 Files are never changed or removed, so a DataFrame keeps seeing the version that it was read from.
 """
 
+import dataclasses
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -50,7 +51,8 @@ class Mark(NamedTuple):
 class Version:
     """The table is the rows in ``folders``, overridden by key with those in ``changes``.
 
-    ``positions`` holds each source's latest mark, and ``last_appends`` the folder that came with it.
+    ``last_rewrite`` is the latest version that did more than append. ``positions`` holds each source's latest mark,
+    and ``last_appends`` the folder that came with it. ``layout`` is how the writer declared the table.
     """
 
     number: int = 0
@@ -148,7 +150,7 @@ class Table:
         else:
             folder = self._write(rows, version.number + 1)
             last_appends = version.last_appends | ({mark.source: folder} if mark else {})
-            self._publish(replace(version, folders=[*version.folders, folder], last_appends=last_appends), mark)
+            self._publish(version, mark, folders=[*version.folders, folder], last_appends=last_appends)
         return self._scan([folder] if folder else []).to(self.columns)
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
@@ -165,21 +167,21 @@ class Table:
             kept = absent_from(self._latest(self._scan(changes)), rows, self.key)
             rows, changes = rows.to(self.columns).union(kept.to(self.columns)), []
         changes = [*changes, self._write(rows, version.number + 1)]
-        self._publish(replace(version, changes=changes, last_rewrite=version.number + 1), mark)
+        self._publish(version, mark, changes=changes, last_rewrite=version.number + 1)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the last new one is written."""
         version = self.version()
         if not version.has_applied(mark):
             folders = [self._write(rows, version.number + 1)]
-            self._publish(replace(version, folders=folders, changes=[], last_rewrite=version.number + 1), mark)
+            self._publish(version, mark, folders=folders, changes=[], last_rewrite=version.number + 1)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reads no longer merge upserts or open many small files."""
         # The folder bears the number of the version that it restates, so followers who have seen that can go on.
         version = self.version()
         folders = [self._write(self.read(), version.number)]
-        self._publish(replace(version, folders=folders, changes=[], last_rewrite=version.number), None)
+        self._publish(version, None, folders=folders, changes=[], last_rewrite=version.number)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes, which an operator may delete while no job uses the table."""
@@ -211,6 +213,8 @@ class Table:
         return floor_div(F.col(self.key[0]), self.bucket_size).alias("bucket")
 
     def _write(self, rows: DataFrame, number: int) -> str:
+        if missing := set(self.columns.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
         folder = f"{number:0{VERSION_DIGITS}}-{uuid4().hex[:8]}"
         rows, partitions = rows.to(self.columns), list(self.partition_by)
         if self.bucket_size:
@@ -222,14 +226,15 @@ class Table:
         rows.write.partitionBy(*partitions).parquet(f"{self.path}/write={folder}")
         return folder
 
-    def _publish(self, version: Version, mark: Mark | None) -> None:
-        positions = version.positions | dict([mark] if mark else [])
+    def _publish(self, base: Version, mark: Mark | None, **updates: object) -> None:
+        """Write the version after ``base``. This fails if another writer got there first."""
+        positions = base.positions | dict([mark] if mark else [])
         layout = {
             "columns": self.columns.jsonValue(),
             "key": self.key,
             "bucket_size": self.bucket_size,
             "partition_by": self.partition_by,
         }
-        version = replace(version, number=version.number + 1, positions=positions, layout=layout)
+        version = dataclasses.replace(base, number=base.number + 1, positions=positions, layout=layout, **updates)
         version_file = SharedPath(self.spark, f"{self.path}/_versions/{version.number:0{VERSION_DIGITS}}.json")
-        version_file.publish_text(json.dumps(asdict(version)))
+        version_file.publish_text(json.dumps(dataclasses.asdict(version)))

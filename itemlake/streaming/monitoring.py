@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from itemlake.functions.numbers import CHUNK_SIZE, chunk_start, micros_between, to_micros
 from itemlake.functions.payloads import response_status
 from itemlake.jobs.download import STALE_AFTER
+from itemlake.operators.skew import thin_out_copies
 from itemlake.schemas import DOUBLE, LONG, TIMESTAMP, schema
 from itemlake.sources.lake import Lake
 from itemlake.sources.table import Mark, Table
@@ -128,7 +129,7 @@ def track_chunk_progress(
 
 
 def _once_each(responses: DataFrame, max_lateness: str | None, *columns: Column) -> DataFrame:
-    rows = responses.select("response_id", "finished_at", *columns)
+    rows = thin_out_copies(responses.select("response_id", "finished_at", *columns))
     if max_lateness:
         rows = rows.withWatermark("finished_at", max_lateness)
     return rows.dropDuplicates(["response_id", "finished_at"])

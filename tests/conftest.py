@@ -71,9 +71,9 @@ def crash_once(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     publish = Table._publish
 
     def arrange(name: str, after: bool = False) -> None:
-        def crashing(table: Table, *arguments) -> None:
+        def crashing(table: Table, *arguments, **updates) -> None:
             if table.name != name or after:
-                publish(table, *arguments)
+                publish(table, *arguments, **updates)
             if table.name == name:
                 monkeypatch.setattr(Table, "_publish", publish)
                 raise OSError("simulated crash")

@@ -1,12 +1,14 @@
 """Every named query that SQL can state returns what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from itemlake.cli import named_queries
 from itemlake.plans import learning
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_duckdb
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -17,7 +19,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, datasets, request):
+    """The selected queries, run a few at a time, because on such small data one alone leaves most cores idle."""
+
+    def run(name, dataset):
+        return QUERIES[name](spark.newSession(), datasets[dataset]).toArrow()
+
+    # The session does this by itself for the first stream, but not safely from several threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {(case["name"], case["dataset"]): threads.submit(run, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, datasets, name, dataset):
-    assert_matches_sql(QUERIES[name](spark, datasets[dataset]), STATEMENTS[name], datasets[dataset])
+def test_query_matches_its_statement(results, datasets, name, dataset):
+    assert_same_table(results[name, dataset].result(), run_duckdb(STATEMENTS[name], datasets[dataset]))
