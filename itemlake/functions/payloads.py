@@ -51,11 +51,6 @@ def top_level_keys(payload: str = "payload") -> Column:
     return _strict_json(tagged, "map<string, string>", described)
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a column that later filters cannot be pushed through, which would compute it again for each."""
-    return F.explode(F.array(value))
-
-
 def _strict_json(text: str, data_type: str, result: str) -> Column:
     """The SQL ``result`` of the one non-null JSON ``value`` that ``text`` holds, or null if it holds anything else.
 

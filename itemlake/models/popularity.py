@@ -12,8 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlake.functions.items import SECONDS_PER_HOUR, utc_date
-from itemlake.functions.numbers import floor_div
+from itemlake.functions.items import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
 from itemlake.models.features import MAX_FEATURES, POPULAR_SCORE, host_feature, tagged, words
 from itemlake.scratch import materialize, materialize_measured
 
@@ -71,7 +70,7 @@ def _with_terms(posts: DataFrame) -> DataFrame:
         tagged("type", "type"),
         tagged("author", "author"),
         tagged("opening", F.get(words("title"), 0)),
-        tagged("hour", F.pmod(floor_div(F.col("time"), SECONDS_PER_HOUR), F.lit(24))),
+        tagged("hour", F.floor(F.pmod("time", F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR)),
         tagged("weekday", F.weekday(utc_date())),
         tagged("has_text", F.col("text").isNotNull()),
     )

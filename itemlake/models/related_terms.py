@@ -5,10 +5,10 @@ two words are alike if these descriptions point the same way. Such count vectors
 Goldberg and Dagan, 2015), and they need only aggregations, so no machine ever holds the vocabulary.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemlake.operators.mentions import find_mentions, term_phrases, token_places, tokens_before
+from itemlake.operators.mentions import find_mentions, term_phrases, token_places
 from itemlake.operators.ordering import top_k
 from itemlake.scratch import materialize, materialize_measured
 
@@ -42,18 +42,16 @@ def related_terms(items: DataFrame, key_terms: DataFrame, k: int = 10) -> DataFr
 
 def _neighbour_counts(items: DataFrame, key_terms: DataFrame) -> DataFrame:
     """How often each ``neighbour`` stands near each token, and near each key term, which may be a phrase."""
-
-    def neighbours(before: Column, after: Column) -> Column:
-        return F.explode(F.concat(before, after)).alias("neighbour")
-
-    near_words = token_places(items).select(
-        F.lit(False).alias("is_term"),
-        F.col("token").alias("word"),
-        neighbours(tokens_before(WINDOW), F.slice("tokens", F.col("offset") + 2, WINDOW)),
+    # Nearness is mutual, so tokens are paired only with their followers, and the counts are then mirrored.
+    followers = token_places(items).selectExpr("token", f"explode(slice(tokens, offset + 2, {WINDOW})) AS follower")
+    near_words = (
+        followers.groupBy("token", "follower")
+        .count()
+        .selectExpr("false AS is_term", "stack(2, token, follower, follower, token) AS (word, neighbour)", "count")
     )
     mentions = find_mentions(items, term_phrases(key_terms), context=WINDOW)
-    near_terms = mentions.select(F.lit(True), "term", neighbours(F.col("before"), F.col("after")))
-    return near_words.union(near_terms).groupBy("is_term", "word", "neighbour").agg(F.count("*").alias("n"))
+    near_terms = mentions.selectExpr("true", "term", "explode(concat(before, after))", "1L")
+    return near_words.union(near_terms).groupBy("is_term", "word", "neighbour").agg(F.sum("count").alias("n"))
 
 
 def _unit_vectors(counts: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from itemlake.functions.numbers import CHUNK_SIZE, chunk_start, id_bit, id_word
 from itemlake.functions.payloads import is_empty_body
+from itemlake.operators.keys import absent_from
+from itemlake.operators.normalize import distinct_responses, judge_responses
 from itemlake.operators.ordering import running, slice_by_value
 from itemlake.operators.ranges import gaps
 from itemlake.scratch import materialize
@@ -95,6 +97,32 @@ def audit_jobs(jobs: DataFrame, items: DataFrame, responses: DataFrame | None =
     )
 
 
+def lost_items(items: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ids that were asked for but are not accounted for, with the ``cause``: how far their best attempt got.
+
+    That is ``not_written`` (a good response is in the log, so no new request is needed), ``misdirected`` (the feed
+    sent another item), ``unusable`` (a corrupt body, or one without id) or ``failed``.
+    """
+    unstored = absent_from(responses, items.selectExpr("id AS request_id"), ["request_id"])
+    attempts = judge_responses(distinct_responses(unstored))
+    cause = F.expr("""
+        CASE WHEN any(reason IS NULL AND item.id = request_id) THEN 'not_written'
+             WHEN any(reason IS NULL) THEN 'misdirected'
+             WHEN any(reason <> 'error') THEN 'unusable'
+             ELSE 'failed' END""")
+    return (
+        attempts.groupBy(F.col("request_id").alias("id"))
+        .agg(
+            cause.alias("cause"),
+            F.count("*").alias("n_attempts"),
+            F.max("finished_at").alias("last_attempt_at"),
+            F.count_if(F.col("reason") == "empty").alias("n_empty"),
+        )
+        .where(F.col("n_empty") == 0)
+        .drop("n_empty")
+    )
+
+
 def _accounted_ids(items: DataFrame, responses: DataFrame | None) -> DataFrame:
     stored = items.selectExpr("id", "true AS stored", "true AS accounted")
     if responses is None:

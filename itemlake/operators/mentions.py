@@ -23,15 +23,17 @@ def find_mentions(items: DataFrame, phrases: DataFrame, *keep: Column | str, con
     ``keep`` may use the phrase's token ``offset``. With ``context``, that many tokens ``before`` and ``after`` the
     phrase come along as well.
 
-    Each text is tokenised once, whatever the size of the dictionary, and joined on the phrase's first token. A
-    token takes along only as many followers as the longest phrase needs, never the whole text.
+    Each text is tokenised once, whatever the size of the dictionary, and joined on the hash of the phrase's
+    first token. A token takes along only as many followers as the longest phrase needs, never the whole text.
     """
     longest = phrases.agg(F.max(F.size("phrase"))).scalar()
     ahead = F.slice("tokens", F.col("offset") + 1, longest + context)
-    places = token_places(items).select(*keep, "token", ahead.alias("ahead"), tokens_before(context).alias("before"))
-    starts_here = F.col("token") == F.col("phrase")[0]
-    continues = F.slice("ahead", 1, F.size("phrase")) == F.col("phrase")
-    found = places.join(phrases, starts_here & continues)
+    before = F.expr(f"slice(tokens, greatest(offset - {context}, 0) + 1, least(offset, {context}))")
+    places = token_places(items).select(*keep, "token", ahead.alias("ahead"), before.alias("before"))
+    may_start_here = F.xxhash64("token") == F.xxhash64(F.col("phrase")[0])
+    # With a plain comparison, Spark would add a null check that cuts out the followers of every token.
+    occurs = F.slice("ahead", 1, F.size("phrase")).eqNullSafe(F.col("phrase"))
+    found = places.join(phrases, may_start_here & occurs)
     found = found.withColumn("after", F.slice("ahead", F.size("phrase") + 1, context)).drop("token", "ahead", "phrase")
     return found if context else found.drop("before", "after")
 
@@ -44,12 +46,6 @@ def token_places(items: DataFrame) -> DataFrame:
     return places.where(F.col("token").isNotNull())
 
 
-def tokens_before(count: int) -> Column:
-    """Up to ``count`` tokens in front of a row of :func:`token_places`."""
-    available = F.least("offset", F.lit(count))
-    return F.slice("tokens", F.col("offset") - available + 1, available)
-
-
 def item_languages(items: DataFrame, aliases: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per item ``id`` and ``language`` that it mentions, however often and under however many aliases."""
     return find_mentions(items, language_phrases(aliases), "id", *keep).distinct()

@@ -3,15 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemlake.functions.evaluation import evaluated_once
 from itemlake.functions.items import null_if_empty
-from itemlake.functions.payloads import (
-    evaluated_once,
-    is_empty_body,
-    parse_id_list,
-    parse_item,
-    response_status,
-    top_level_keys,
-)
+from itemlake.functions.payloads import is_empty_body, parse_id_list, parse_item, response_status, top_level_keys
 from itemlake.schemas import FEED_KEYS
 
 

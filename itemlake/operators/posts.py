@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemlake.functions.evaluation import evaluated_once
 from itemlake.functions.items import POST_TYPES, SECONDS_PER_HOUR, is_post, is_visible, link_host, utc_period, utc_year
 from itemlake.operators.ordering import (
     cumulative_counts,
@@ -87,7 +88,7 @@ def category_lift(posts: DataFrame, rules: DataFrame, one_in: int = 10) -> DataF
 def rank_hosts(posts: DataFrame) -> DataFrame:
     """Every linked site with its posts, their authors, its best post and its rank by total score."""
     hosts = (
-        posts.withColumn("host", link_host())
+        posts.withColumn("host", evaluated_once(link_host()))
         .where(F.col("host").isNotNull())
         .groupBy("host")
         .agg(
@@ -105,7 +106,7 @@ def first_reply_delays(items: DataFrame) -> DataFrame:
     dated = items.where(F.col("time").isNotNull())
     stories = dated.where((F.col("type") == "story") & is_visible()).select("id", "time", utc_year())
     comments = dated.where(F.col("type") == "comment").selectExpr("parent", "time AS reply_time")
-    delay = F.col("reply_time") - F.col("time")
+    delay = F.try_subtract("reply_time", "time")
     replies = comments.join(stories, (F.col("parent") == F.col("id")) & (delay >= 0))
     first_replies = aggregate_for_join(replies, ["id", "year"], F.min(delay).alias("delay"))
     histogram = first_replies.groupBy("year", "delay").agg(F.count("*").alias("n"))

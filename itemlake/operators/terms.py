@@ -1,6 +1,6 @@
 """How often words and key terms are used over time. All given items that have a time count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemlake.functions.items import utc_period, utc_year
@@ -32,6 +32,27 @@ def term_frequency(items: DataFrame, key_terms: DataFrame, grain: str = "month")
     )
 
 
+def term_bursts(
+    monthly_frequency: DataFrame, months: int = 12, min_surprise: float = 3.0, min_items: int = 5
+) -> DataFrame:
+    """The months of :func:`term_frequency` in which a term was mentioned far more than in the ``months`` before.
+
+    ``surprise`` is the excess over ``expected_items`` in binomial standard deviations. Half a mention is added to
+    the past, so that a term's first appearance has a finite value.
+    """
+    month_number = F.year("period") * 12 + F.month("period")
+    past = Window.partitionBy("term").orderBy(month_number).rangeBetween(-months, -1)
+    past_share = (F.sum("n_items").over(past) + 0.5) / (F.sum("total_items").over(past) + 1)
+    usual, expected = F.col("usual_share"), F.col("expected_items")
+    return (
+        monthly_frequency.withColumn("usual_share", past_share)
+        .withColumn("expected_items", usual * F.col("total_items"))
+        .withColumn("surprise", (F.col("n_items") - expected) / F.sqrt(expected * (1 - usual)))
+        .where((F.col("surprise") >= min_surprise) & (F.col("n_items") >= min_items))
+        .select("period", "term", "n_items", "expected_items", "surprise")
+    )
+
+
 def count_tokens(items: DataFrame, grain: str = "month") -> DataFrame:
     """Occurrences and holding items per period, for every token.
 

@@ -63,7 +63,7 @@ def summarize_threads(items: DataFrame) -> DataFrame:
         roots.select(F.col("id").alias("root_id"), "time")
         .join(shapes, "root_id", "left")
         .fillna(0, counts)
-        .select("root_id", *counts, (F.col("last_time") - F.col("time")).alias("lifetime_seconds"))
+        .select("root_id", *counts, F.try_subtract("last_time", "time").alias("lifetime_seconds"))
     )
 
 

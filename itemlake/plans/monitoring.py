@@ -36,6 +36,11 @@ def completed_chunk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.audit_jobs(load(spark, data_dir, "job_chunks"), items, responses)
 
 
+def lost_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each id that was asked for is still missing, which tells whether to ask again or only to load again."""
+    return coverage.lost_items(load(spark, data_dir, "forum_items"), load(spark, data_dir, "feed_responses"))
+
+
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download rate and outcomes per range of 1,000 ids."""
     return fetch_stats.throughput_by_chunk(load(spark, data_dir, "feed_responses"))

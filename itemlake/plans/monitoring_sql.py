@@ -1,6 +1,6 @@
 """DuckDB statements of the queries on coverage, speed, failures and changes."""
 
-from itemlake.plans.common_sql import CHUNK, GOOD_RESPONSES, ITEM, RESPONSES
+from itemlake.plans.common_sql import CHUNK, GOOD_RESPONSES, ITEM, PARSE, RESPONSES
 
 # "ids" has every id of the feed, and says whether it is stored and whether it is accounted for.
 _IDS = f"""{RESPONSES},
@@ -54,6 +54,18 @@ counted AS (
 SELECT *, status = 'completed' AND missing > 0 AS silent_loss FROM counted
 """
 
+LOST_ITEMS = f"""
+WITH {_IDS}, {PARSE},
+graded AS (
+    SELECT *,
+        CASE WHEN id = request_id THEN 1 WHEN id <> request_id THEN 2 WHEN status = 'ok' THEN 3 ELSE 4 END AS grade
+    FROM parsed WHERE request_id NOT IN (FROM accounted)
+)
+SELECT request_id AS id, ['not_written', 'misdirected', 'unusable', 'failed'][min(grade)] AS cause,
+    count(*) AS n_attempts, max(finished_at) AS last_attempt_at
+FROM graded GROUP BY request_id
+"""
+
 INGEST_THROUGHPUT = f"WITH {RESPONSES} SELECT {CHUNK} AS start_id, {_THROUGHPUT} FROM responses GROUP BY start_id"
 
 WORKER_THROUGHPUT = f"""

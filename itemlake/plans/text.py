@@ -14,6 +14,11 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.term_frequency(visible_texts(spark, data_dir), load(spark, data_dir, "key_terms"))
 
 
+def term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a key term was mentioned far more often than in the year before."""
+    return terms.term_bursts(term_frequency(spark, data_dir))
+
+
 def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty words whose use grew most in each year."""
     return terms.rising_terms(visible_texts(spark, data_dir))

@@ -32,6 +32,19 @@ SELECT period, label AS term, count(id) AS n_mentions, count(DISTINCT id) AS n_i
 FROM grid LEFT JOIN mentions USING (period, label) GROUP BY period, label, total_items
 """
 
+TERM_BURSTS = f"""
+WITH monthly AS ({TERM_FREQUENCY}),
+compared AS (
+    SELECT now.period, term, now.n_items, now.total_items,
+        (sum(past.n_items)::DOUBLE + 0.5) / (sum(past.total_items) + 1) AS usual
+    FROM monthly AS now JOIN monthly AS past USING (term)
+    WHERE past.period >= now.period - INTERVAL 12 MONTH AND past.period < now.period GROUP BY ALL
+)
+SELECT period, term, n_items, usual * total_items AS expected_items,
+    (n_items - expected_items) / sqrt(expected_items * (1 - usual)) AS surprise
+FROM compared WHERE surprise >= 3 AND n_items >= 5
+"""
+
 RISING_TERMS = f"""
 WITH {_VISIBLE},
 volumes AS (SELECT year, count(*) AS volume FROM visible GROUP BY ALL),

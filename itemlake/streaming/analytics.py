@@ -99,5 +99,5 @@ def _pair(replies: DataFrame, parents: DataFrame) -> DataFrame:
     return (
         replies.selectExpr("id AS reply_id", "parent AS parent_id", "author AS reply_author", "time AS reply_time")
         .join(parents.selectExpr("id AS parent_id", "author AS parent_author", "time AS parent_time"), "parent_id")
-        .withColumn("delay_seconds", F.col("reply_time") - F.col("parent_time"))
+        .withColumn("delay_seconds", F.try_subtract("reply_time", "parent_time"))
     )
