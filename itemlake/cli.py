@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("itemlake").setLevel(logging.WARNING if args.quiet else logging.INFO)
     try:
         result = args.run(Lake(spark or get_session(), args.lake), args)
-    except (FeedUnavailable, load.BatchesRejected) as failure:
+    except (FeedUnavailable, FileNotFoundError, load.BatchesRejected) as failure:
         log.error("%s", failure)
         return 1
     if result is not None:
@@ -79,7 +79,7 @@ def _download(lake: Lake, args: argparse.Namespace) -> None:
 
 def _catch_up(lake: Lake, args: argparse.Namespace) -> None:
     """Download everything above the highest stored id."""
-    download.catch_up(lake, _feed(lake, args))
+    download.catch_up(lake, _feed(lake, args), args.ids_per_write)
 
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -89,7 +89,7 @@ def _backfill(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _resume(lake: Lake, args: argparse.Namespace) -> None:
     """Finish the pending and stale jobs of a table of id ranges."""
-    download.resume(lake, _feed(lake, args), _read(lake, args.jobs, schemas.JOB_CHUNK))
+    download.resume(lake, _feed(lake, args), _read(lake, args.jobs, schemas.JOB_CHUNK), args.ids_per_write)
 
 
 def _fetch(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -161,10 +161,11 @@ def _vocabulary(lake: Lake, _: argparse.Namespace) -> DataFrame:
     return derive.update_vocabulary(lake).read()
 
 
-def _compact(lake: Lake, _: argparse.Namespace) -> None:
-    """Rewrite the item table after many small writes or upserts, and list the folders that it no longer uses."""
-    lake.items.compact()
-    print(*lake.items.unused_folders(), sep="\n")
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Rewrite a table after many small writes or upserts, and list the paths that it no longer uses."""
+    table = Table.open(lake.spark, lake.path(args.table))
+    table.compact()
+    print(*table.unused_paths(), sep="\n")
 
 
 def _children(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -253,9 +254,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("download", _download, history).add_argument("--reset", action="store_true", help="replace all items")
-    command("catch-up", _catch_up, feed)
+    command("catch-up", _catch_up, history)
     command("backfill", _backfill, feed).add_argument("--skip-empty", action="store_true", help="trust empty answers")
-    command("resume", _resume, feed).add_argument("jobs", help="Parquet table of jobs")
+    command("resume", _resume, history).add_argument("jobs", help="Parquet table of jobs")
     fetch = command("fetch", _fetch, feed)
     fetch.add_argument("--first-id", type=int)
     fetch.add_argument("--last-id", type=int)
@@ -274,7 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     command("export-sql", _export_sql, database)
     command("repair-kids", _repair_kids)
     command("vocabulary", _vocabulary)
-    command("compact", _compact)
+    command("compact", _compact).add_argument("--table", default="items")
     command("children", _children).add_argument("parent_id", type=int)
     page = command("page", _page)
     page.add_argument("cursor", help="file that holds the last id handed out")

@@ -3,17 +3,20 @@
 All of them work in two steps. Responses are first written to the fetch log, where those that give no item are
 quarantined with a reason. Items are then loaded from the part of the log that the item table has not seen yet.
 So a failed request never fails a job, a failed write does, and a stop between the steps costs no request.
+
+Long downloads take ``ids_per_write``. The log is then written after every so many ids, and a stopped job continues
+after the last of these writes.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from itemlake.functions.numbers import micros_between, to_micros
+from itemlake.functions.numbers import floor_div, micros_between, to_micros
 from itemlake.operators import coverage
 from itemlake.operators.keys import absent_from, first_per_key
 from itemlake.operators.normalize import items_of, judge_responses
@@ -30,12 +33,16 @@ STALE_AFTER = timedelta(minutes=15)
 
 @dataclass(frozen=True)
 class Download:
+    """The items that a download stored, and the row of :func:`progress` afterwards."""
+
     added: DataFrame
     progress: Row
 
 
 @dataclass(frozen=True)
 class CatchUp:
+    """The items that catching up stored, the id at which it began and how many ids lay ahead."""
+
     added: DataFrame
     resume_point: int
     n_requested: int
@@ -43,12 +50,16 @@ class CatchUp:
 
 @dataclass(frozen=True)
 class Backfill:
+    """The recovered items, and the id ranges that are missing even so."""
+
     added: DataFrame
     still_missing: DataFrame
 
 
 @dataclass(frozen=True)
 class Resumption:
+    """The items that resuming stored, the number of open jobs and how many of these had gone stale."""
+
     added: DataFrame
     n_open_jobs: int
     n_stale_jobs: int
@@ -57,31 +68,23 @@ class Resumption:
 def download(lake: Lake, feed: Feed, reset: bool = False, ids_per_write: int | None = None) -> Download:
     """Fetch the feed's whole history and store the items that the lake lacks.
 
-    With ``ids_per_write``, the log is written after every so many ids, and a stopped download continues after
-    the last of these writes. With ``reset``, all ids are fetched anew, and only when that has finished do the
-    answers replace the whole item table.
+    With ``reset``, all ids are fetched anew, and only when that has finished do the answers replace the whole
+    item table.
     """
     span = feed.span()
-    job = f"reload-{lake.items.version().number}" if reset else "download"
-    done = lake.fetch_log.position(job)
-    first = span.first if done is None else done + 1
-    while first <= span.last:
-        last = min(first + ids_per_write - 1, span.last) if ids_per_write else span.last
-        log_responses(lake, feed.fetch_span(IdSpan(first, last)), job, Mark(job, last))
-        log.info("fetched the ids up to %d of %d", last, span.last)
-        first = last + 1
+    job = _job_name(lake, "reload") if reset else "download"
+    _log_span(lake, feed, span, job, ids_per_write)
     added = _replace_items(lake, job) if reset else load_new_items(lake)
     reached = progress(lake, span).collect()[0]
     log.info("progress: %s", reached.asDict())
     return Download(added, reached)
 
 
-def catch_up(lake: Lake, feed: Feed) -> CatchUp:
+def catch_up(lake: Lake, feed: Feed, ids_per_write: int | None = None) -> CatchUp:
     """Fetch everything above the highest stored id. Holes below it are left to :func:`backfill`."""
     wanted = IdSpan(coverage.resume_point(lake.items.read()).first().next_id, feed.span().last)
     log.info("resuming at id %d with %d ids to fetch", wanted.first, wanted.size)
-    if wanted.size:
-        log_responses(lake, feed.fetch_span(wanted), "catch-up")
+    _log_span(lake, feed, wanted, _job_name(lake, "catch-up"), ids_per_write)
     return CatchUp(load_new_items(lake), wanted.first, wanted.size)
 
 
@@ -102,7 +105,12 @@ def backfill(lake: Lake, feed: Feed, retry_empty: bool = True) -> Backfill:
 
 
 def resume(
-    lake: Lake, feed: Feed, jobs: DataFrame, now: datetime | None = None, stale_after: timedelta = STALE_AFTER
+    lake: Lake,
+    feed: Feed,
+    jobs: DataFrame,
+    ids_per_write: int | None = None,
+    now: datetime | None = None,
+    stale_after: timedelta = STALE_AFTER,
 ) -> Resumption:
     """Finish a download that a table of id-range jobs describes: its pending jobs, and those gone stale in progress.
 
@@ -118,9 +126,12 @@ def resume(
         n_stale=F.count_if(F.col("status") != "pending"),
     )
     log.info("took back %d stale jobs; %d jobs are open", counted["n_stale"], counted["n_open"])
-    log_responses(lake, feed.fetch_ranges(open_jobs), "resume")
-    added = load_new_items(lake)
-    finished.append(open_jobs)
+    version_before = lake.items.version().number
+    for portion in _portions(open_jobs, ids_per_write):
+        log_responses(lake, feed.fetch_ranges(portion), "resume")
+        load_new_items(lake)
+        finished.append(portion)
+    added = lake.items.read_versioned().where(F.col("version") > version_before).drop("version")
     return Resumption(added, counted["n_open"], counted["n_stale"])
 
 
@@ -134,8 +145,9 @@ def fetch(
     if ids is not None:
         return log_responses(lake, feed.fetch_ids(ids), "fetch")
     if first_id is None or last_id is None:
-        span = feed.span()
-        first_id, last_id = span.first if first_id is None else first_id, span.last if last_id is None else last_id
+        whole = feed.span()
+        first_id = whole.first if first_id is None else first_id
+        last_id = whole.last if last_id is None else last_id
     return log_responses(lake, feed.fetch_span(IdSpan(first_id, last_id)), "fetch")
 
 
@@ -164,6 +176,32 @@ def progress(lake: Lake, span: IdSpan) -> DataFrame:
     return coverage.overall_progress(lake.items.read(), *span, empty)
 
 
+def _job_name(lake: Lake, kind: str) -> str:
+    """A name that a restarted job finds again, and that is used up once the job has stored its items."""
+    return f"{kind}-{lake.items.version().number}"
+
+
+def _log_span(lake: Lake, feed: Feed, span: IdSpan, job: str, ids_per_write: int | None) -> None:
+    """Fetch the part of ``span`` that ``job`` has not logged yet."""
+    done = lake.fetch_log.position(job)
+    first = span.first if done is None else done + 1
+    while first <= span.last:
+        last = min(first + ids_per_write - 1, span.last) if ids_per_write else span.last
+        log_responses(lake, feed.fetch_span(IdSpan(first, last)), job, Mark(job, last))
+        log.info("fetched the ids up to %d of %d", last, span.last)
+        first = last + 1
+
+
+def _portions(jobs: DataFrame, ids_per_write: int | None) -> Iterator[DataFrame]:
+    """The jobs in rising stretches of that many ids, or all at once."""
+    if not ids_per_write:
+        yield jobs
+        return
+    stretch = floor_div(F.col("start_id"), ids_per_write)
+    for (number,) in sorted(jobs.select(stretch).distinct().collect()):
+        yield jobs.where(stretch == number)
+
+
 def _replace_items(lake: Lake, job: str) -> DataFrame:
     accepted, mark = lake.unloaded_responses(lake.items)
     answers = accepted.where(F.col("job") == job).select("id", "payload", *RESPONSE_ORDER)

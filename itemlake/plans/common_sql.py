@@ -7,7 +7,7 @@ IS_VISIBLE = "deleted IS NOT TRUE AND dead IS NOT TRUE"
 IS_POST = f"type IN ('story', 'job', 'poll') AND score IS NOT NULL AND {IS_VISIBLE}"
 YEAR = "year(make_timestamp(time * 1000000))::INT"
 MONTH = "date_trunc('month', make_timestamp(time * 1000000))::DATE"
-CHUNK = "(floor((request_id - 1) / 1000)::BIGINT * 1000 + 1)"
+CHUNK = "(request_id - ((request_id - 1) % 1000 + 1000) % 1000)"
 
 STATUS = r"""CASE WHEN error IS NOT NULL THEN 'error'
     WHEN payload IS NULL OR regexp_full_match(payload, '\s*(null|\{\s*\})?\s*') THEN 'empty' ELSE 'ok' END"""

@@ -11,7 +11,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.types import StructType
 
 from itemlake.schemas import RESPONSE
-from itemlake.sources.http_client import FeedClient
+from itemlake.sources.http_client import FeedClient, new_run_key
 from itemlake.sources.live_feed import LiveFeed
 
 # Tasks carry this module with them, so executors need no installed copy of the package.
@@ -27,6 +27,7 @@ class FeedStreamReader(DataSourceStreamReader):
         self.last_id = last_id
         self.ids_per_task = ids_per_task
         self.offset = None
+        self.run_key = new_run_key()
 
     def initialOffset(self) -> dict:
         return {"id": self.after_id}
@@ -47,7 +48,7 @@ class FeedStreamReader(DataSourceStreamReader):
         return [InputPartition(ids[first : first + self.ids_per_task]) for first in firsts]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return self.client.fetch(partition.value)
+        return self.client.fetch(partition.value, self.run_key)
 
 
 def follow_feed(feed: LiveFeed, after_id: int = 0, last_id: int | None = None) -> DataFrame:

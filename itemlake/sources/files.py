@@ -21,7 +21,7 @@ class SharedPath:
         return self._files.isFile(self._path) and self._files.getFileStatus(self._path).getLen() < n_bytes
 
     def matches(self) -> list[str]:
-        """Read this path as a glob and return all its matches."""
+        """Read this path as a glob and return all its matches, sorted by name."""
         return [match.getPath().toString() for match in self._files.globStatus(self._path) or []]
 
     def last_match(self) -> "SharedPath | None":

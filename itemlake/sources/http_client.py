@@ -29,6 +29,11 @@ RESPONSES_PER_BATCH = 1000
 REQUEST_ERRORS = (OSError, HTTPException)
 
 
+def new_run_key() -> int:
+    """A random number that keeps the response ids of one run apart from those of all others."""
+    return secrets.randbits(63)
+
+
 @dataclass(frozen=True)
 class FeedClient:
     """Each task keeps up to ``concurrency`` connections open and rests ``delay`` seconds after a request on each.
@@ -51,8 +56,11 @@ class FeedClient:
             body, error = self._get(connection, "maxitem.json")
         return int(body) if error is None and body.strip().isdecimal() else None
 
-    def fetch(self, ids: Iterable[int]) -> Iterator[pa.RecordBatch]:
-        """One response per id, in order. A failed request becomes a response with an error."""
+    def fetch(self, ids: Iterable[int], run_key: int) -> Iterator[pa.RecordBatch]:
+        """One response per id, in order. A failed request becomes a response with an error.
+
+        Responses are numbered from the id and a :func:`new_run_key`, so a task that runs again repeats its numbers.
+        """
         idle, remaining = LifoQueue(), iter(ids)
         task = TaskContext.get()
         worker_id = task.partitionId() if task else 0
@@ -60,7 +68,7 @@ class FeedClient:
         def request(item_id: int) -> dict:
             connection = idle.get()
             try:
-                return self._response(connection, item_id) | {"worker_id": worker_id}
+                return self._response(connection, item_id) | {"response_id": run_key ^ item_id, "worker_id": worker_id}
             finally:
                 time.sleep(self.delay)
                 idle.put(connection)
@@ -80,7 +88,6 @@ class FeedClient:
         started_at = datetime.now(timezone.utc)
         payload, error = self._get(connection, f"item/{item_id}.json")
         return {
-            "response_id": secrets.randbits(63),
             "request_id": item_id,
             "payload": payload,
             "error": error,

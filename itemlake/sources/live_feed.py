@@ -9,7 +9,7 @@ from itemlake.operators.ranges import expand_ranges
 from itemlake.schemas import RESPONSE
 from itemlake.scratch import materialize_measured
 from itemlake.sources.feed import FeedUnavailable, IdSpan
-from itemlake.sources.http_client import FeedClient
+from itemlake.sources.http_client import FeedClient, new_run_key
 
 IDS_PER_TASK = 10_000
 
@@ -42,9 +42,9 @@ class LiveFeed:
         return max(-(-n_ids // self.ids_per_task), 1)
 
     def _request(self, ids: DataFrame) -> DataFrame:
-        client = self.client
+        client, run_key = self.client, new_run_key()
 
         def fetch_partition(batches):
-            return client.fetch(item_id for batch in batches for item_id in batch["id"].to_pylist())
+            return client.fetch((item_id for batch in batches for item_id in batch["id"].to_pylist()), run_key)
 
         return ids.mapInArrow(fetch_partition, RESPONSE)

@@ -96,7 +96,7 @@ class Table:
         return self.path.rsplit("/", 1)[-1]
 
     def version(self) -> Version:
-        latest = SharedPath(self.spark, f"{self.path}/_versions/*.json").last_match()
+        latest = self._version_files().last_match()
         return Version(**json.loads(latest.read_text())) if latest else Version()
 
     def position(self, source: str) -> int | None:
@@ -183,12 +183,15 @@ class Table:
         folders = [self._write(self.read(), version.number)]
         self._publish(version, None, folders=folders, changes=[], last_rewrite=version.number)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of superseded and failed writes, which an operator may delete while no job uses the table."""
+    def unused_paths(self) -> list[str]:
+        """What superseded and failed writes left behind, which may be deleted while no job uses the table."""
         version = self.version()
         used = {*version.folders, *version.changes, *version.last_appends.values()}
         written = SharedPath(self.spark, f"{self.path}/write=*").matches()
-        return [path for path in written if path.rsplit("=", 1)[1] not in used]
+        return [path for path in written if path.rsplit("=", 1)[1] not in used] + self._version_files().matches()[:-1]
+
+    def _version_files(self) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_versions/*.json")
 
     def _current(self, wanted: Column) -> DataFrame:
         version = self.version()

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from itemlake import schemas
 from itemlake.jobs import download
 from itemlake.operators.normalize import fetch_outcomes
-from itemlake.sources.feed import FeedUnavailable
+from itemlake.sources.feed import FeedUnavailable, IdSpan
 from itemlake.sources.feed_stream import FeedStreamReader, follow_feed
 from itemlake.sources.http_client import FeedClient
 from itemlake.sources.live_feed import LiveFeed
@@ -41,6 +41,13 @@ def test_each_id_is_requested_once_however_often_the_log_is_read(lake, client, f
     assert client.requested_ids() == [1, 2, 3, 4, 5]
 
 
+def test_a_repeated_task_keeps_its_response_ids_and_a_new_run_gets_others(feed):
+    run = feed.fetch_span(IdSpan(1, 9))
+    numbers = values(run, "response_id")
+    assert values(run, "response_id") == numbers
+    assert set(numbers).isdisjoint(values(feed.fetch_span(IdSpan(1, 9)), "response_id"))
+
+
 def test_overlapping_ranges_are_requested_once(spark, client, feed):
     ranges = [{"start_id": start, "end_id": end} for start, end in [(5, 9), (8, 11), (20, 20), (31, 30)]]
     fetched = feed.fetch_ranges(frame(spark, schemas.ID_RANGE, ranges)).collect()
@@ -57,7 +64,7 @@ def test_a_feed_without_a_maximum_id_is_unavailable(client, feed, answer):
 
 def test_concurrency_and_delay_bound_the_request_rate(client):
     began = time.monotonic()
-    batches = list(replace(client, concurrency=2, delay=0.1).fetch(range(10, 18)))
+    batches = list(replace(client, concurrency=2, delay=0.1).fetch(range(10, 18), run_key=0))
     assert time.monotonic() - began >= 0.4
     assert batches[0]["request_id"].to_pylist() == list(range(10, 18))
 
