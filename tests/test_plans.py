@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from itemlake import schemas
 from itemlake.operators import forest, links, lookups, normalize, pagerank, reply_graph, terms
 from itemlake.operators.keys import first_per_key
-from itemlake.operators.skew import aggregate_for_join
+from itemlake.operators.skew import aggregate_for_join, thin_out_copies
 from itemlake.plans import monitoring, rankings, store, text
 from itemlake.scratch import materialize
 from itemlake.sources.dataset import load
@@ -51,6 +51,12 @@ def test_copies_of_a_key_are_combined_before_the_shuffle(spark, sample):
     assert plan.index("Exchange") < plan.index("partial_min_by")
 
 
+def test_a_flood_of_copies_is_thinned_out_without_a_shuffle(spark):
+    thinned = thin_out_copies(spark.range(0, 100_000, 1, 2).selectExpr("if(id < 10, id, NULL) AS response_id"))
+    assert "Exchange" not in final_plan(thinned)
+    assert thinned.distinct().count() == 11 and thinned.count() < 100
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -40,6 +40,15 @@ def test_the_end_of_a_very_long_text_counts(spark):
     assert values(terms.count_tokens(stored), "token", "n_mentions") == [("big", 1), ("data", 1), ("filler", 200_000)]
 
 
+def test_a_burst_is_judged_against_the_twelve_months_before(spark):
+    texts = {0: ["calm"] * 50, 40: ["rust"] * 5 + ["calm"] * 5, 800: ["rust"] * 10}
+    rows = [
+        {"id": day * 100 + n, "time": day * DAY, "text": text} for day in texts for n, text in enumerate(texts[day])
+    ]
+    bursts = terms.term_bursts(terms.term_frequency(items(spark, *rows), key_terms(spark, "rust", "calm")))
+    assert values(bursts, "period", "term", "n_items") == [(date(1970, 2, 1), "rust", 5)]
+
+
 def test_share_change_looks_at_the_calendar_period_before(spark):
     texts = {0: "c", 40: "c rust", 130: "rust"}
     stored = items(spark, *({"id": day, "time": day * DAY, "text": text} for day, text in texts.items()))

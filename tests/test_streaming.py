@@ -1,5 +1,7 @@
 """Streaming jobs across restarts, with a crash between a batch's writes and its checkpoint."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -67,6 +69,13 @@ def test_fetch_health_counts_late_rows_and_no_copies(spark, lake, deliver):
     assert values(monitoring.fetch_health_table(lake).read(), "n_ok", "n_empty", "n_errors") == [(1, 0, 0), (1, 1, 1)]
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, lake, deliver):
+    before = spark.conf.getAll
+    deliver(monitoring.track_fetch_health, responses(spark, answer(1)))
+    assert "RocksDB" in Path(lake.path("checkpoints/fetch_health/offsets/0")).read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_lateness_limit_drops_what_comes_after_it(spark, lake, deliver):
     for number, finished_at in enumerate([at(), at(days=9), at(days=9), at()]):
         batch = responses(spark, answer(1) | {"finished_at": finished_at}, first_number=number)
