@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -10,6 +11,7 @@ from itemlake.sources.files import SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_written_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -31,7 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written_copies[written] = path
+    return written
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
@@ -41,6 +45,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return written, written.agg(*(value.alias(name) for name, value in measures.items())).collect()[0]
 
 
+def release(*superseded: DataFrame) -> None:
+    """Free the files of results of :func:`materialize` that nothing will read again. Other frames are ignored."""
+    for rows in superseded:
+        if path := _written_copies.pop(rows, None):
+            SharedPath(rows.sparkSession, path).remove_folder()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
