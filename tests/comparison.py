@@ -7,14 +7,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from itemlake.sources.dataset import TABLES
-
 
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
