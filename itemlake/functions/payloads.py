@@ -1,11 +1,18 @@
 """Strict decoding of the feed's JSON bodies. The functions take the name of the column that holds the text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from itemlake.schemas import FEED_KEYS, ITEM, schema
+from itemlake.schemas import FEED_KEYS, FLAG, ITEM, TEXT, schema
+
+_SECRET = secrets.randbits(63)
+_SECRET_KEY = f"key{_SECRET}"
 
-_PAYLOAD = schema(**{FEED_KEYS[field.name]: field.dataType for field in ITEM})
+_PAYLOAD = schema(**{FEED_KEYS[field.name]: field.dataType for field in ITEM}, **{_SECRET_KEY: FLAG})
+_TEXT_KEYS = "|".join(field.name for field in _PAYLOAD if field.dataType == TEXT)
+_NUMBER_AS_TEXT = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 _NO_ITEM = r"\A\s*+(?:null|\{\s*+\})?\s*+\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
@@ -27,12 +34,16 @@ def parse_item(payload: str = "payload") -> Column:
     fields = {name: f"value.{key}" for name, key in FEED_KEYS.items()}
     fields["kids"] = "if(size(value.kids) > 0, value.kids, NULL)"
     item = ", ".join(f"{expression} AS {name}" for name, expression in fields.items())
-    return _strict_json(payload, _PAYLOAD.simpleString(), f"struct({item})")
+    # Spark would respell a number under a text key, 1.50 as 1.5, so it is quoted first.
+    quoted = f"""regexp_replace({payload}, r'{_NUMBER_AS_TEXT}', '$1"$2"')"""
+    marker = f'{{"{_SECRET_KEY}":true}}', f"{{second}}.{_SECRET_KEY}"
+    return _strict_json(quoted, _PAYLOAD.simpleString(), *marker, f"struct({item})")
 
 
 def parse_id_list(text: str) -> Column:
     """A JSON array of 64-bit integers as a list, or null for any other text."""
-    return _strict_json(text, "array<bigint>", "if(forall(value, element -> element IS NOT NULL), value, NULL)")
+    marker = f"[{_SECRET}]", f"get({{second}}, 0) = {_SECRET}"
+    return _strict_json(text, "array<bigint>", *marker, "if(forall(value, element -> element IS NOT NULL), value, NULL)")
 
 
 def top_level_keys(payload: str = "payload") -> Column:
@@ -48,20 +59,22 @@ def top_level_keys(payload: str = "payload") -> Column:
             WHEN 's' THEN 'string' WHEN '[' THEN 'array' WHEN '{' THEN 'object' WHEN 'n' THEN 'null'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
         END AS json_type))"""
-    return _strict_json(tagged, "map<string, string>", described)
+    marker = f'{{"{_SECRET_KEY}":true}}', f"map_contains_key({{second}}, '{_SECRET_KEY}')"
+    return _strict_json(tagged, "map<string, string>", *marker, described)
 
 
-def _strict_json(text: str, data_type: str, result: str) -> Column:
+def _strict_json(text: str, data_type: str, marker: str, is_marker: str, result: str) -> Column:
     """The SQL ``result`` of the one non-null JSON ``value`` that ``text`` holds, or null if it holds anything else.
 
-    ``from_json`` stops after the first value and ignores what follows. Inside an envelope, trailing text either
-    breaks the document, lengthens the array or keeps the parser from reaching the closing flag.
+    ``from_json`` stops after the first value and ignores what follows. So the text is put first in an array whose
+    ``second`` element is the ``marker``. Trailing text either breaks the document or displaces the marker, and a
+    payload can forge neither that nor the array's key.
     """
-    document = f"""concat('{{"envelope":[', {text}, ',null],"closed":true}}')"""
-    envelope = f"envelope array<{data_type}>, closed boolean, malformed string"
+    document = f"""concat('{{"{_SECRET_KEY}":[', {text}, ',{marker}]}}')"""
+    envelope = f"{_SECRET_KEY} array<{data_type}>, malformed string"
     parsed = f"from_json({document}, '{envelope}', map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'malformed'))"
-    intact = "parsed.malformed IS NULL AND parsed.closed AND size(parsed.envelope) = 2"
-    value = _let("parsed", parsed, f"if({intact}, parsed.envelope[0], NULL)")
+    intact = f"parsed.malformed IS NULL AND {is_marker.format(second=f'get(parsed.{_SECRET_KEY}, 1)')}"
+    value = _let("parsed", parsed, f"if({intact}, parsed.{_SECRET_KEY}[0], NULL)")
     return F.expr(_let("value", value, f"if(value IS NULL, NULL, {result})"))
 
 

@@ -22,7 +22,8 @@ REASONS = {
         *('{"id":1,"kids":5}', '{"id":1,"kids":["2"]}', '{"id":1,"kids":[[2]]}', '{"id":1,"kids":{}}'),
         *('{"id":1', '{"id":1,}', "{'id':1}", '{"id":1,"x":NaN}', '{"id":1,"x":"a\nb"}', "<html>", "nullnull"),
         *('{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1},null]} x', '{"id":1}],"x":[2'),
-        *('[{"id":1}]', "[]", "5", '"text"', '""', "true"),
+        *('{"id":1},{"id":2}],"x":[0', '{"id":1},null],"closed":true} junk', '0],"envelope":[{"id":1}'),
+        *('[{"id":1}]', '{"id":1,"by":01}', "[]", "5", '"text"', '""', "true"),
     ],
 }
 
@@ -57,6 +58,13 @@ def test_empty_kids_become_null_and_a_numeric_author_becomes_text(spark):
     assert values(parsed, "kids", "author") == [(None, "42")]
 
 
+def test_numbers_under_text_keys_keep_their_spelling(spark):
+    payload = r'{"id":1,"by":1.50,"title" : -1e3,"url":0.12345678901234567890123,"text":"say \"by\":1.50"}'
+    parsed = normalize.good_items(responses(spark, {"payload": payload}))
+    assert values(parsed, "author", "title", "url") == [("1.50", "-1e3", "0.12345678901234567890123")]
+    assert values(parsed, "text") == ['say "by":1.50']
+
+
 def test_a_corrupt_body_keeps_none_of_its_fields(spark):
     payload = '{"id":1,"by":"ann","score":"x"}'
     parsed = normalize.parse_responses(responses(spark, {"payload": payload}))
@@ -88,7 +96,7 @@ def test_key_census_reads_a_very_long_string_full_of_escapes(spark):
 
 
 def test_only_text_that_is_no_list_of_integers_is_undecodable(spark):
-    texts = ["[2, 1, 2]", "[]", None, "NaN", "[1", "[1, null]", "[1] 2"]
+    texts = ["[2, 1, 2]", "[]", None, "NaN", "[1", "[1, null]", "[1] 2", '[1],[2]],"x":[0']
     rows = frame(spark, schemas.SQL_ITEM, [{"id": number, "kids": text} for number, text in enumerate(texts)])
     assert values(normalize.from_sql_rows(rows).dropna(subset="kids"), "id", "kids") == [(0, [2, 1, 2])]
-    assert values(normalize.undecodable_kids(rows), "id") == [3, 4, 5, 6]
+    assert values(normalize.undecodable_kids(rows), "id") == [3, 4, 5, 6, 7]
