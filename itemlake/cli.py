@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from itemlake import schemas
-from itemlake.jobs import browse, derive, download, load, reports
+from itemlake.jobs import browse, derive, download, load, queued_download, reports, thread_download
 from itemlake.operators.coverage import resume_point
 from itemlake.operators.normalize import fetch_outcomes
 from itemlake.plans import conversations, ingest, learning, monitoring, rankings, store, streams, text
 from itemlake.session import get_session
-from itemlake.sources import dataset
+from itemlake.sources import dataset, sql_dump
 from itemlake.sources.cursor import read_cursor, save_cursor
 from itemlake.sources.feed import Feed, FeedUnavailable, RecordedFeed
 from itemlake.sources.feed_stream import follow_feed
@@ -84,7 +84,7 @@ def _catch_up(lake: Lake, args: argparse.Namespace) -> None:
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Ask again for the holes below the highest stored id, and list those that remain."""
-    return download.backfill(lake, _feed(lake, args), retry_empty=not args.skip_empty).still_missing
+    return download.backfill(lake, _feed(lake, args), not args.skip_empty, args.ids_per_write).still_missing
 
 
 def _resume(lake: Lake, args: argparse.Namespace) -> None:
@@ -92,10 +92,21 @@ def _resume(lake: Lake, args: argparse.Namespace) -> None:
     download.resume(lake, _feed(lake, args), _read(lake, args.jobs, schemas.JOB_CHUNK), args.ids_per_write)
 
 
+def _queue(lake: Lake, args: argparse.Namespace) -> None:
+    """Start or continue a download that records the status of every range in the table download_queue."""
+    queued_download.download_by_queue(lake, _feed(lake, args), args.size, args.ranges_per_write, args.max_ranges)
+
+
+def _threads(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Download the whole discussions under some ids, and list the reached ids that have no item."""
+    ids = _read(lake, args.ids, schemas.WATCHED_ID).toDF("id")
+    return thread_download.download_threads(lake, _feed(lake, args), ids).missing
+
+
 def _fetch(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Request some ids into the fetch log, without storing items yet."""
     ids = _read(lake, args.ids, schemas.WATCHED_ID).toDF("id") if args.ids else None
-    return fetch_outcomes(download.fetch(lake, _feed(lake, args), args.first_id, args.last_id, ids))
+    return fetch_outcomes(download.fetch(lake, _feed(lake, args), args.first_id, args.last_id, ids, args.ids_per_write))
 
 
 def _follow(lake: Lake, args: argparse.Namespace) -> None:
@@ -151,6 +162,11 @@ def _export_sql(lake: Lake, args: argparse.Namespace) -> None:
     _database(lake, args).export_items(lake.items.read())
 
 
+def _export_dump(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Write the items as PostgreSQL load files, and list the ids whose strings lost a NUL."""
+    return sql_dump.export_dump(lake.items.read(), args.folder)
+
+
 def _repair_kids(lake: Lake, _: argparse.Namespace) -> DataFrame:
     """Bring the kids lists in line with the parent pointers."""
     return derive.repair_kids(lake)
@@ -170,7 +186,7 @@ def _compact(lake: Lake, args: argparse.Namespace) -> None:
 
 def _children(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Show the direct children of an item."""
-    return browse.children_of(lake.items.read(), args.parent_id)
+    return browse.children_of(lake.items.read_range, args.parent_id)
 
 
 def _page(lake: Lake, args: argparse.Namespace) -> None:
@@ -193,7 +209,10 @@ def _sql(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _query(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a lake or a dataset folder."""
-    return named_queries()[args.name](lake.spark, lake.root)
+    query = named_queries()[args.name]
+    if args.model_path and "model_path" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} has no model to keep")
+    return query(lake.spark, lake.root, **({"model_path": args.model_path} if args.model_path else {}))
 
 
 def _deliver(result: DataFrame, output: str | None, n_shown: int) -> None:
@@ -255,9 +274,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("download", _download, history).add_argument("--reset", action="store_true", help="replace all items")
     command("catch-up", _catch_up, history)
-    command("backfill", _backfill, feed).add_argument("--skip-empty", action="store_true", help="trust empty answers")
+    backfill = command("backfill", _backfill, history)
+    backfill.add_argument("--skip-empty", action="store_true", help="trust empty answers")
     command("resume", _resume, history).add_argument("jobs", help="Parquet table of jobs")
-    fetch = command("fetch", _fetch, feed)
+    queue = command("queue", _queue, feed)
+    queue.add_argument("--size", type=int, default=queued_download.CHUNK_SIZE, help="ids in a range")
+    queue.add_argument("--ranges-per-write", type=int, default=queued_download.RANGES_PER_WRITE)
+    queue.add_argument("--max-ranges", type=int, help="stop after completing this many")
+    command("threads", _threads, feed).add_argument("ids", help="Parquet table with the column item_id")
+    fetch = command("fetch", _fetch, history)
     fetch.add_argument("--first-id", type=int)
     fetch.add_argument("--last-id", type=int)
     fetch.add_argument("--ids", help="Parquet table with the column item_id")
@@ -273,6 +298,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load-json", _load_json).add_argument("folder")
     command("import-sql", _import_sql, database)
     command("export-sql", _export_sql, database)
+    command("export-dump", _export_dump).add_argument("folder")
     command("repair-kids", _repair_kids)
     command("vocabulary", _vocabulary)
     command("compact", _compact).add_argument("--table", default="items")
@@ -282,5 +308,7 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("--size", type=int, default=browse.PAGE_SIZE)
     command("show", _show).add_argument("table")
     command("sql", _sql).add_argument("statement")
-    command("query", _query).add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--model-path", help="new folder in which to keep the model that the query trains")
     return parser

@@ -28,3 +28,12 @@ def item_text() -> Column:
 
 def item_tokens() -> Column:
     return tokens(item_text())
+
+
+def item_spellings() -> Column:
+    """The item's tokens in their original case."""
+    return F.regexp_extract_all(without_markup(item_text()), F.lit(f"(?i){TOKEN}"), 0)
+
+
+def letter_case(spelling: Column) -> Column:
+    return F.when(spelling != F.lower(spelling), "#capitalised").otherwise("#lower case")

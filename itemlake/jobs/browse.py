@@ -1,5 +1,6 @@
 """Ways for people and other programs to read the store: ad-hoc SQL and pages."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,6 @@ from itemlake.operators.lookups import PAGE_SIZE, page_after
 
 ITEMS_VIEW = "items"
 
-_CHILDREN = f"""
-    SELECT child.*
-    FROM {ITEMS_VIEW} AS child
-    LEFT SEMI JOIN (SELECT explode(kids) AS id FROM {ITEMS_VIEW} WHERE id = :parent_id) AS listed USING (id)
-"""
-
 
 @dataclass(frozen=True)
 class Page:
@@ -22,15 +17,25 @@ class Page:
     next_cursor: int
 
 
-def run_sql(items: DataFrame, statement: str, **parameters: object) -> DataFrame:
-    """Run Spark SQL with ``items`` as a temporary view of that name, which stays available to the session."""
+def expose(items: DataFrame) -> None:
+    """Make the items available to the session's SQL as the temporary view ``items``."""
     items.createOrReplaceTempView(ITEMS_VIEW)
+
+
+def run_sql(items: DataFrame, statement: str, **parameters: object) -> DataFrame:
+    """Run Spark SQL on the view of :func:`expose`."""
+    expose(items)
     return items.sparkSession.sql(statement, args=parameters)
 
 
-def children_of(items: DataFrame, parent_id: int) -> DataFrame:
-    """The stored items that one item lists as its kids."""
-    return run_sql(items, _CHILDREN, parent_id=parent_id)
+def children_of(read_range: Callable[[int, int], DataFrame], parent_id: int) -> DataFrame:
+    """The stored items that one item lists as its kids, from a reader of inclusive id ranges.
+
+    The parent is looked up first, so whole rows are read only from the range of ids that its kids lie in.
+    """
+    kids = read_range(parent_id, parent_id).where(F.col("id") == parent_id).select(F.explode("kids").alias("id"))
+    lowest, highest = kids.selectExpr("ifnull(min(id), 1)", "ifnull(max(id), 0)").collect()[0]
+    return read_range(lowest, highest).join(kids, "id", "left_semi")
 
 
 def next_page(items: DataFrame, cursor: int | None, size: int = PAGE_SIZE) -> Page:

@@ -2,15 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.functions.items import is_visible
 from itemlake.operators import links, terms
+from itemlake.operators.mentions import term_phrases
 from itemlake.schemas import DATE, LONG, TEXT, schema
-from itemlake.scratch import materialize
+from itemlake.scratch import materialize, release
 from itemlake.sources.lake import Lake
-from itemlake.sources.table import Mark, Table, TableRewritten
+from itemlake.sources.table import Mark, Table
+
+RECIPE = "recipe"
 
 
 def repair_kids(lake: Lake) -> DataFrame:
@@ -22,38 +25,45 @@ def repair_kids(lake: Lake) -> DataFrame:
 
 def update_vocabulary(lake: Lake) -> Table:
     """Bring ``vocabulary``, the monthly counts of every token in the visible items, up to date."""
-    columns = schema(period=DATE, token=TEXT, n_mentions=LONG, n_items=LONG)
-    vocabulary = lake.table("vocabulary", columns, ["token", "period"])
+    vocabulary = _monthly_counts(lake, "vocabulary", "token")
     _keep_counted(lake.items, vocabulary, terms.count_tokens)
     return vocabulary
 
 
 def term_counts_table(lake: Lake) -> Table:
-    return lake.table("term_counts", schema(period=DATE, term=TEXT, n_mentions=LONG, n_items=LONG), ["term", "period"])
+    return _monthly_counts(lake, "term_counts", "term")
 
 
-def update_term_counts(lake: Lake, key_terms: DataFrame) -> None:
-    """Bring the monthly counts of the key terms up to date. A term added later is counted from then on."""
-    _keep_counted(lake.items, term_counts_table(lake), lambda items: terms.count_terms(items, key_terms))
+def update_term_counts(lake: Lake, items: Table, key_terms: DataFrame) -> None:
+    """Bring the monthly counts of the key terms in ``items`` up to date. Changed terms get their whole history."""
+    digest = term_phrases(key_terms).selectExpr("ifnull(bit_xor(xxhash64(term)), 0)").collect()[0][0]
+    _keep_counted(items, term_counts_table(lake), lambda rows: terms.count_terms(rows, key_terms), digest)
 
 
-def add_to_totals(totals: Table, increments: DataFrame, mark: Mark) -> None:
-    """Add ``increments``, one row per key, to a table of sums, once per mark. Untouched keys are not rewritten."""
-    if not totals.version().number:
-        totals.append(increments, mark)
+def add_to_totals(totals: Table, increments: DataFrame, mark: Mark, **aggregates: Column) -> None:
+    """Fold ``increments`` into the stored rows of their keys, once per mark, by sums or the named ``aggregates``."""
+    if totals.version().has_applied(mark):
         return
-    measures = [name for name in totals.columns.names if name not in totals.key]
     increments = materialize(increments)
-    before = totals.read_matching(increments).select(*totals.key, F.struct(*measures).alias("before"))
-    sums = {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in measures}
-    totals.upsert(increments.join(before, list(totals.key), "left").withColumns(sums), mark)
-
-
-def _keep_counted(items: Table, totals: Table, count: Callable[[DataFrame], DataFrame]) -> None:
-    """Count only the items appended since the last call, or all of them if stored items were changed meanwhile."""
-    try:
-        new_items, mark = items.read_unseen_by(totals)
-    except TableRewritten:
-        totals.replace(count(items.read().where(is_visible())), Mark(items.name, items.version().number))
-    else:
+    measures = (aggregates.get(name, F.sum(name)).alias(name) for name in totals.columns.names if name not in totals.key)
+    both = increments.union(totals.read_matching(increments).select(increments.columns))
+    totals.upsert(both.groupBy(*totals.key).agg(*measures), mark)
+    release(increments)
+
+
+def _monthly_counts(lake: Lake, name: str, counted: str) -> Table:
+    columns = schema(period=DATE, **{counted: TEXT}, n_mentions=LONG, n_items=LONG)
+    return lake.table(name, columns, [counted, "period"], place="year(period)", bucket_size=1)
+
+
+def _keep_counted(items: Table, totals: Table, count: Callable[[DataFrame], DataFrame], recipe: int = 0) -> None:
+    """Count only the items added since the last call, or all if stored ones or the ``recipe`` changed meanwhile."""
+    new_items, mark = items.read_unseen_by(totals)
+    positions = totals.version().positions
+    if positions.get(RECIPE) == recipe and items.version().last_rewrite <= positions[mark.source]:
         add_to_totals(totals, count(new_items.where(is_visible())), mark)
+        return
+    # The recipe is saved last, so a stop in between leads to another full count.
+    totals.save_positions({RECIPE: None, mark.source: None})
+    totals.replace(count(items.read().where(is_visible())), mark)
+    totals.save_positions({RECIPE: recipe})

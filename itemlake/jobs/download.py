@@ -1,11 +1,11 @@
 """Downloads from a feed into a lake.
 
-All of them work in two steps. Responses are first written to the fetch log, where those that give no item are
-quarantined with a reason. Items are then loaded from the part of the log that the item table has not seen yet.
-So a failed request never fails a job, a failed write does, and a stop between the steps costs no request.
+All of them work in two steps. Responses are first written to the fetch log, where they are parsed and those that give
+no item are quarantined with a reason. Items are then loaded from the part of the log that the item table has not seen
+yet. So a failed request never fails a job, a failed write does, and a stop between the steps costs no request.
 
-Long downloads take ``ids_per_write``. The log is then written after every so many ids, and a stopped job continues
-after the last of these writes.
+With ``ids_per_write``, both steps are taken after every so many ids. Items can then be queried while the job runs, and
+a stopped job repeats no logged request. The table that results is the same for any portion size.
 """
 
 import logging
@@ -16,19 +16,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from itemlake.functions.numbers import floor_div, micros_between, to_micros
+from itemlake.functions.numbers import micros_between, to_micros
 from itemlake.operators import coverage
 from itemlake.operators.keys import absent_from, first_per_key
-from itemlake.operators.normalize import items_of, judge_responses
+from itemlake.operators.normalize import judge_responses
 from itemlake.schemas import ID_RANGE, RESPONSE_ORDER
-from itemlake.scratch import materialize, materialize_measured
+from itemlake.scratch import materialize_measured, release
 from itemlake.sources.feed import Feed, IdSpan
-from itemlake.sources.lake import ACCEPTED, QUARANTINE, Lake
+from itemlake.sources.lake import ACCEPTED, QUARANTINE, Lake, logged_items
 from itemlake.sources.table import Mark
 
 log = logging.getLogger(__name__)
 
 STALE_AFTER = timedelta(minutes=15)
+BACKFILL_CEILING = "backfill ceiling"
 
 
 @dataclass(frozen=True)
@@ -65,43 +66,89 @@ class Resumption:
     n_stale_jobs: int
 
 
+class Run:
+    """One run of a job, which lasts across stops until it is finished.
+
+    All that is saved is the versions of the two tables when the run began. What it has to do follows from the items
+    stored by then, and what it has done from the responses that it has logged since.
+    """
+
+    def __init__(self, lake: Lake, job: str):
+        self.lake, self.job = lake, job
+        log_version, self._items_at_call = lake.fetch_log.version(), lake.items.version().number
+        now = {f"{job} began at items": self._items_at_call, f"{job} began at log": log_version.number}
+        self._began = {name: log_version.positions.get(name, number) for name, number in now.items()}
+        self._items_at_start, self._log_at_start = self._began.values()
+        lake.fetch_log.save_positions(self._began)
+
+    def stored_before(self) -> DataFrame:
+        return self.lake.items.read_versioned().where(F.col("version") <= self._items_at_start).select("id")
+
+    def logged(self) -> DataFrame:
+        return self.lake.fetch_log.read_versioned(after=self._log_at_start).where(F.col("job") == self.job)
+
+    def requested(self) -> DataFrame:
+        return self.logged().select(F.col("request_id").alias("id"))
+
+    def fetch(
+        self, feed: Feed, span: IdSpan, ids_per_write: int | None, skip: DataFrame | None = None, store: bool = True
+    ) -> None:
+        """Log the ids of ``span``, but for those in ``skip`` or logged before a stop, and ``store`` their items."""
+        skip = self.requested() if skip is None else self.requested().union(skip)
+        for portion in span.portions(ids_per_write):
+            log_responses(self.lake, feed.fetch_span(portion, skip), self.job)
+            if store:
+                load_settled_items(self.lake, feed, IdSpan(portion.last + 1, span.last))
+            log.info("fetched the ids up to %d of %d", portion.last, span.last)
+
+    def finish(self) -> DataFrame:
+        """End the run, and return the items stored since it was last started."""
+        self.lake.fetch_log.save_positions(dict.fromkeys(self._began))
+        return self.lake.items.read_versioned(after=self._items_at_call).drop("version")
+
+
 def download(lake: Lake, feed: Feed, reset: bool = False, ids_per_write: int | None = None) -> Download:
-    """Fetch the feed's whole history and store the items that the lake lacks.
+    """Fetch every id of the feed's history that is neither stored nor known to be empty, and store the items.
 
     With ``reset``, all ids are fetched anew, and only when that has finished do the answers replace the whole
     item table.
     """
     span = feed.span()
-    job = _job_name(lake, "reload") if reset else "download"
-    _log_span(lake, feed, span, job, ids_per_write)
-    added = _replace_items(lake, job) if reset else load_new_items(lake)
-    reached = progress(lake, span).collect()[0]
+    run = Run(lake, "reload" if reset else "download")
+    if reset:
+        run.fetch(feed, span, ids_per_write, store=False)
+        whole_log = Mark(lake.fetch_log.name, lake.fetch_log.version().number)
+        lake.items.replace(first_per_key(logged_items(run.logged()), ["id"], RESPONSE_ORDER), whole_log)
+    else:
+        unloaded = logged_items(lake.fetch_log.read_unseen_by(lake.items)[0])
+        answered = unloaded.select("request_id").union(lake.empty_answers().select("request_id"))
+        run.fetch(feed, span, ids_per_write, skip=run.stored_before().union(answered))
+    added, reached = run.finish(), progress(lake, span).collect()[0]
     log.info("progress: %s", reached.asDict())
     return Download(added, reached)
 
 
 def catch_up(lake: Lake, feed: Feed, ids_per_write: int | None = None) -> CatchUp:
     """Fetch everything above the highest stored id. Holes below it are left to :func:`backfill`."""
-    wanted = IdSpan(coverage.resume_point(lake.items.read()).first().next_id, feed.span().last)
+    last_id = feed.span().last
+    run = Run(lake, "catch-up")
+    wanted = IdSpan(coverage.resume_point(run.stored_before()).first().next_id, last_id)
     log.info("resuming at id %d with %d ids to fetch", wanted.first, wanted.size)
-    _log_span(lake, feed, wanted, _job_name(lake, "catch-up"), ids_per_write)
-    return CatchUp(load_new_items(lake), wanted.first, wanted.size)
+    run.fetch(feed, wanted, ids_per_write)
+    return CatchUp(run.finish(), wanted.first, wanted.size)
 
 
-def backfill(lake: Lake, feed: Feed, retry_empty: bool = True) -> Backfill:
-    """Ask again for the ids below the highest stored one that are not stored.
+def backfill(lake: Lake, feed: Feed, retry_empty: bool = True, ids_per_write: int | None = None) -> Backfill:
+    """Ask again for the ids that are not stored, up to the highest stored one that no backfill added.
 
     An id that was empty may have been filled since, so these are included unless ``retry_empty`` is off. What is
     missing afterwards is published as the report ``missing_ranges``.
     """
-    highest = coverage.resume_point(lake.items.read()).first().next_id - 1
-
-    def holes() -> DataFrame:
-        return coverage.missing_ranges(lake.items.read(), 1, highest, None if retry_empty else lake.fetch_log.read())
-
-    log_responses(lake, feed.fetch_ranges(materialize(holes())), "backfill")
-    added = load_new_items(lake)
-    return Backfill(added, lake.publish_report("missing_ranges", holes()))
+    run = Run(lake, "backfill")
+    ceiling, empty = _backfill_ceiling(run), lake.empty_answers().where(F.lit(not retry_empty))
+    run.fetch(feed, IdSpan(1, ceiling), ids_per_write, skip=run.stored_before().union(empty.select("request_id")))
+    holes = coverage.missing_ranges(lake.items.read(), 1, ceiling, empty)
+    return Backfill(run.finish(), lake.publish_report("missing_ranges", holes))
 
 
 def resume(
@@ -114,8 +161,8 @@ def resume(
 ) -> Resumption:
     """Finish a download that a table of id-range jobs describes: its pending jobs, and those gone stale in progress.
 
-    ``now`` defaults to the last sign of life in the job table. A range is recorded in the lake's
-    ``finished_ranges`` once its rows are written, and is not fetched again.
+    ``now`` defaults to the last sign of life in the job table. An id is requested once even where jobs overlap. A
+    range is recorded in the lake's ``finished_ranges`` once its rows are written, and is not fetched again.
     """
     finished = lake.table("finished_ranges", ID_RANGE)
     present = F.lit(now) if now else jobs.agg(F.max("updated_at")).scalar()
@@ -126,84 +173,98 @@ def resume(
         n_stale=F.count_if(F.col("status") != "pending"),
     )
     log.info("took back %d stale jobs; %d jobs are open", counted["n_stale"], counted["n_open"])
-    version_before = lake.items.version().number
-    for portion in _portions(open_jobs, ids_per_write):
-        log_responses(lake, feed.fetch_ranges(portion), "resume")
-        load_new_items(lake)
-        finished.append(portion)
-    added = lake.items.read_versioned().where(F.col("version") > version_before).drop("version")
-    return Resumption(added, counted["n_open"], counted["n_stale"])
+    run = Run(lake, "resume")
+    requested = run.requested()
+    for portion, rest in _occupied_portions(open_jobs, ids_per_write):
+        clipped = open_jobs.withColumns(
+            {"start_id": F.greatest("start_id", F.lit(portion.first)), "end_id": F.least("end_id", F.lit(portion.last))}
+        )
+        log_responses(lake, feed.fetch_ranges(clipped, requested), run.job)
+        if load_settled_items(lake, feed, rest):
+            finished.append(absent_from(open_jobs, finished.read(), ID_RANGE.names).where(f"end_id <= {portion.last}"))
+    release(open_jobs)
+    return Resumption(run.finish(), counted["n_open"], counted["n_stale"])
 
 
 def fetch(
-    lake: Lake, feed: Feed, first_id: int | None = None, last_id: int | None = None, ids: DataFrame | None = None
+    lake: Lake,
+    feed: Feed,
+    first_id: int | None = None,
+    last_id: int | None = None,
+    ids: DataFrame | None = None,
+    ids_per_write: int | None = None,
 ) -> DataFrame:
     """Only log the responses for a table of ``ids`` or an inclusive range, whose open ends are the feed's own.
 
     The result is read from the log, so using it requests nothing. The next download stores its items.
     """
-    if ids is not None:
-        return log_responses(lake, feed.fetch_ids(ids), "fetch")
-    if first_id is None or last_id is None:
-        whole = feed.span()
-        first_id = whole.first if first_id is None else first_id
-        last_id = whole.last if last_id is None else last_id
-    return log_responses(lake, feed.fetch_span(IdSpan(first_id, last_id)), "fetch")
+    if ids is None:
+        whole = feed.span() if first_id is None or last_id is None else None
+        span = IdSpan(whole.first if first_id is None else first_id, whole.last if last_id is None else last_id)
+        run = Run(lake, f"fetch {first_id} to {last_id}")
+        run.fetch(feed, span, ids_per_write, store=False)
+    else:
+        run = Run(lake, f"fetch set {ids.selectExpr('bit_xor(DISTINCT xxhash64(id))').first()[0]}")
+        wanted = absent_from(ids, run.requested(), ["id"])
+        for portion, _ in _occupied_portions(wanted.selectExpr("id AS start_id", "id AS end_id"), ids_per_write):
+            log_responses(lake, feed.fetch_ids(wanted.where(F.col("id").between(*portion))), run.job)
+    run.finish()
+    return run.logged().drop("version")
 
 
 def log_responses(lake: Lake, responses: DataFrame, job: str, mark: Mark | None = None) -> DataFrame:
-    """Validate responses and append them to the fetch log. This is the one action that runs their requests."""
+    """Validate responses and append them to the fetch log. This is the one action that requests and parses them."""
     shelf = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINE)
-    judged = judge_responses(responses).withColumns({"job": F.lit(job), "item_id": F.col("item.id"), "shelf": shelf})
-    return lake.fetch_log.append(judged, mark)
+    return lake.fetch_log.append(judge_responses(responses).withColumns({"job": F.lit(job), "shelf": shelf}), mark)
 
 
-def load_new_items(lake: Lake, order: Sequence[str] = RESPONSE_ORDER) -> DataFrame:
+def load_new_items(lake: Lake, order: Sequence[str] = RESPONSE_ORDER, before: int | None = None) -> None:
     """Store, for each id that is absent, the first good response in ``order`` among those not loaded yet.
 
-    Returns the added rows.
+    With ``before``, in epoch microseconds, only responses that finished earlier are taken; the others stay unloaded.
     """
-    accepted, mark = lake.unloaded_responses(lake.items)
-    if lake.items.version().has_applied(mark):
-        return lake.items.read().limit(0)
-    first = first_per_key(accepted.select("id", "payload", *order), ["id"], order)
-    return lake.items.append(items_of(absent_from(first, lake.items.read_matching(accepted), ["id"])), mark)
+    unseen, mark = lake.fetch_log.read_unseen_by(lake.items)
+    answers = logged_items(unseen)
+    if before is not None:
+        answers, mark = answers.where(F.col("finished_at") < F.timestamp_micros(F.lit(before))), None
+    absent = absent_from(answers, lake.items.read_matching(answers), ["id"])
+    lake.items.append(first_per_key(absent, ["id"], order), mark)
+
+
+def load_settled_items(lake: Lake, feed: Feed, unfetched: IdSpan) -> bool:
+    """Load the logged items that no response for the ``unfetched`` ids can precede, and tell whether that was all."""
+    horizon = feed.earliest_finish(unfetched) if unfetched.size else None
+    load_new_items(lake, before=horizon)
+    if horizon is None:
+        return True
+    unseen, mark = lake.fetch_log.read_unseen_by(lake.items)
+    if is_complete := logged_items(unseen).where(F.unix_micros("finished_at") >= horizon).isEmpty():
+        lake.items.save_positions(dict([mark]))
+    return is_complete
 
 
 def progress(lake: Lake, span: IdSpan) -> DataFrame:
     """One row that says how much of ``span`` the stored items and the empty answers account for."""
-    empty = lake.fetch_log.read().where((F.col("shelf") == QUARANTINE) & (F.col("reason") == "empty"))
-    return coverage.overall_progress(lake.items.read(), *span, empty)
-
-
-def _job_name(lake: Lake, kind: str) -> str:
-    """A name that a restarted job finds again, and that is used up once the job has stored its items."""
-    return f"{kind}-{lake.items.version().number}"
-
-
-def _log_span(lake: Lake, feed: Feed, span: IdSpan, job: str, ids_per_write: int | None) -> None:
-    """Fetch the part of ``span`` that ``job`` has not logged yet."""
-    done = lake.fetch_log.position(job)
-    first = span.first if done is None else done + 1
-    while first <= span.last:
-        last = min(first + ids_per_write - 1, span.last) if ids_per_write else span.last
-        log_responses(lake, feed.fetch_span(IdSpan(first, last)), job, Mark(job, last))
-        log.info("fetched the ids up to %d of %d", last, span.last)
-        first = last + 1
-
-
-def _portions(jobs: DataFrame, ids_per_write: int | None) -> Iterator[DataFrame]:
-    """The jobs in rising stretches of that many ids, or all at once."""
-    if not ids_per_write:
-        yield jobs
-        return
-    stretch = floor_div(F.col("start_id"), ids_per_write)
-    for (number,) in sorted(jobs.select(stretch).distinct().collect()):
-        yield jobs.where(stretch == number)
-
-
-def _replace_items(lake: Lake, job: str) -> DataFrame:
-    accepted, mark = lake.unloaded_responses(lake.items)
-    answers = accepted.where(F.col("job") == job).select("id", "payload", *RESPONSE_ORDER)
-    lake.items.replace(items_of(first_per_key(answers, ["id"], RESPONSE_ORDER)), mark)
-    return lake.items.read()
+    return coverage.overall_progress(lake.items.read(), *span, lake.empty_answers())
+
+
+def _backfill_ceiling(run: Run) -> int:
+    """A hole may be answered with an item far above it, which must not open new holes for the next backfill."""
+    fetch_log = run.lake.fetch_log
+    ceiling = fetch_log.position(BACKFILL_CEILING) or 0
+    own = logged_items(fetch_log.read().where(F.col("job") == run.job))
+    higher = absent_from(run.stored_before().where(F.col("id") > ceiling), own, ["id"])
+    ceiling = higher.agg(F.max("id")).first()[0] or ceiling
+    fetch_log.save_positions({BACKFILL_CEILING: ceiling})
+    return ceiling
+
+
+def _occupied_portions(ranges: DataFrame, ids_per_write: int | None) -> Iterator[tuple[IdSpan, IdSpan]]:
+    """Rising stretches of that many ids that cover the ranges, each with the span that is left after it."""
+    first, last = ranges.agg(F.min("start_id"), F.max("end_id")).first()
+    while first is not None and first <= last:
+        portion = next(IdSpan(first, last).portions(ids_per_write))
+        yield portion, IdSpan(portion.last + 1, last)
+        if portion.last == last:
+            return
+        first = max(ranges.where(F.col("end_id") > portion.last).agg(F.min("start_id")).first()[0], portion.last + 1)

@@ -11,7 +11,6 @@ from itemlake.operators.keys import absent_from
 from itemlake.schemas import ITEM, LONG, TEXT, schema
 from itemlake.scratch import materialize
 from itemlake.sources.lake import ACCEPTED, QUARANTINE, Lake
-from itemlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +55,7 @@ def append_batches(lake: Lake, incoming: DataFrame, raise_on_reject: bool = True
 def refresh_items(lake: Lake, incoming: DataFrame) -> DataFrame:
     """Upsert the last arrival of every id, and return the ids that changed with their ``action``.
 
-    Only rows that differ are written, and the stored ones stay in place until that write is complete.
+    Only folders with a row that differs are rewritten, and the stored ones stay in place until that is complete.
     """
     stored = lake.items.read_matching(incoming)
     differing = materialize(changes.differing_snapshots(changes.last_arrivals(incoming), stored))
@@ -112,7 +111,7 @@ def split_responses(lake: Lake, responses: DataFrame) -> Load:
     )
     origin, fault = schema(response_id=LONG, request_id=LONG), schema(reason=TEXT, payload=TEXT, error=TEXT)
     columns = schema(origin, fault, ITEM, shelf=TEXT)
-    table = Table(lake.spark, lake.path("validated_responses"), columns, partition_by=["shelf"])
+    table = lake.table("validated_responses", columns, partition_by=["shelf"])
     table.replace(judged.select("*", "item.*"))
     return Load(
         table.read().where(F.col("shelf") == ACCEPTED).select(*origin.names, *ITEM.names),

@@ -1,17 +1,14 @@
 """From the feed to the yearly reports in one run."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.functions.items import is_visible, utc_year
 from itemlake.jobs.download import download
 from itemlake.operators import authors, languages, posts
-from itemlake.operators.ordering import top_k
 from itemlake.sources.feed import Feed
 from itemlake.sources.lake import Lake
 
-REPORT_LENGTH = 100
-
 
 def download_and_report(lake: Lake, feed: Feed, aliases: DataFrame, ids_per_write: int | None = None) -> DataFrame:
     """Download what the lake lacks, then :func:`publish_yearly_reports`."""
@@ -20,25 +17,23 @@ def download_and_report(lake: Lake, feed: Feed, aliases: DataFrame, ids_per_writ
 
 
 def publish_yearly_reports(lake: Lake, aliases: DataFrame) -> DataFrame:
-    """Replace the yearly reports on languages, posts and authors, and return their digest: each year's leaders."""
+    """Replace the yearly reports on all languages, posts and authors, and return their digest: each year's leaders."""
     items = lake.items.read().where(is_visible() & F.col("time").isNotNull())
     scored = posts.select_posts(items)
-    best_posts = posts.top_posts(scored.select("id", "time", "author", "title", "url", "score"), REPORT_LENGTH, "year")
-    by_score = [F.desc("year_score"), F.asc("author")]
-    best_authors = top_k(authors.yearly_scores(scored), REPORT_LENGTH, by_score, ["year"])
-
+    dated_posts = scored.select(utc_year(), "id", "time", "author", "title", "url", "score")
     by_language = lake.publish_report("yearly_languages", languages.language_popularity(items, aliases))
-    by_post = lake.publish_report("yearly_posts", best_posts)
-    by_author = lake.publish_report("yearly_authors", best_authors)
+    by_post = lake.publish_report("yearly_posts", dated_posts)
+    by_author = lake.publish_report("yearly_authors", authors.yearly_scores(scored))
+    by_language = by_language.withColumn("year", F.year("period"))
     digest = (
         items.groupBy(utc_year())
         .agg(F.count("*").alias("n_items"))
-        .join(_leaders(by_language, F.year("period"), "language", "top_language"), "year", "left")
-        .join(_leaders(by_post, F.year("period"), "id", "top_post_id"), "year", "left")
-        .join(_leaders(by_author, F.col("year"), "author", "top_author"), "year", "left")
+        .join(_leaders(by_language, "n_items", "language", "top_language"), "year", "left")
+        .join(_leaders(by_post, "score", "id", "top_post_id"), "year", "left")
+        .join(_leaders(by_author, "year_score", "author", "top_author"), "year", "left")
     )
     return lake.publish_report("yearly_digest", digest)
 
 
-def _leaders(report: DataFrame, year: Column, column: str, name: str) -> DataFrame:
-    return report.where(F.col("rank") == 1).groupBy(year.alias("year")).agg(F.min(column).alias(name))
+def _leaders(report: DataFrame, measure: str, column: str, name: str) -> DataFrame:
+    return report.groupBy("year").agg(F.expr(f"min_by({column}, (-bigint({measure}), {column})) AS {name}"))

@@ -1,55 +1,53 @@
 """Decides from context whether "Go", "R" or "C" means the programming language.
 
-No hand labels are needed. The unambiguous aliases show what the surroundings of a language's name look like,
-and all other text shows what those of an ordinary word look like. Naive Bayes weighs the two against each other.
+A logistic regression weighs the words and pairs of words around each occurrence, and its capitals. It learns from hand
+verdicts. Without those, it learns what tells the surroundings of the unambiguous aliases from those of the ambiguous
+words, so that a context which is common for one of these but never holds a sure alias counts against the language.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemlake.functions.text import TOKEN, item_text, without_markup
+from itemlake.functions.text import item_spellings, letter_case
+from itemlake.models.features import fit_logistic_regression, tagged
 from itemlake.operators.mentions import find_mentions, language_phrases
 from itemlake.scratch import materialize, materialize_measured
 
 AMBIGUOUS_WORDS = {"go": "Go", "r": "R", "c": "C"}
-WINDOW = 3
 
-# Made-up sightings on both sides, which keep a rare clue from counting for much.
-SMOOTHING = 5.0
-
-_CAPITALISED, _LOWER_CASE = "#capitalised", "#lower case"
+# The L2 penalty on the summed loss.
+PENALTY = 1.0
 
 
 def resolve_ambiguous_mentions(
-    items: DataFrame, aliases: DataFrame, ambiguous: Mapping[str, str] = AMBIGUOUS_WORDS
+    items: DataFrame,
+    aliases: DataFrame,
+    verdicts: DataFrame | None = None,
+    ambiguous: Mapping[str, str] = AMBIGUOUS_WORDS,
 ) -> DataFrame:
     """One row per item and ``language`` whose ambiguous word the item holds.
 
-    ``probability`` is that of the likeliest occurrence, and ``is_language`` the verdict. ``matched_by_alias`` tells
-    whether the plain alias table counts the item, so where the two differ it misses or overcounts. A word inside a
-    longer alias, like the "C" of "Objective-C", means the language of that alias.
+    ``verdicts`` says whether the ``occurrence`` (from 1) of a ``word`` in ``item_id`` ``is_language``; disputed ones
+    are left out. ``probability`` is that of the item's likeliest occurrence, and one half if there is nothing to learn
+    from. ``matched_by_alias`` tells whether the plain alias table counts the item, so where that differs from
+    ``is_language`` it misses or overcounts. A word inside a longer alias means the language of that alias.
     """
     occurrences = materialize(_occurrences(items, aliases, ambiguous))
-    certain = occurrences.where(~F.col("ambiguous"))
-    candidates = occurrences.where(F.col("candidate"))
-
-    evidence = (
-        candidates.select("id", "language", "offset", F.inline("clues"))
-        .join(_clue_weights(certain, items), ["slot", "clue"], "left")
-        .groupBy("id", "language", "offset")
-        .agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("log_odds"))
-    )
+    certain = occurrences.where(~F.col("word").isin(*ambiguous))
+    candidates = _rate(occurrences.where("candidate"), certain, verdicts)
+
     covered = F.explode(F.sequence("offset", F.col("offset") + F.col("length") - 1)).alias("offset")
     aliased = certain.select("id", "language", covered)
     settled = aliased.groupBy("id", "offset").agg(F.collect_set("language").alias("meant"))
-    probability = F.expr("coalesce(double(array_contains(meant, language)), 1 / (1 + exp(-log_odds)))")
+    probability = F.expr("coalesce(double(array_contains(meant, language)), probability)")
     matched = occurrences.where(~F.col("candidate")).select("id", "language", F.lit(True).alias("matched_by_alias"))
     return (
-        evidence.join(settled, ["id", "offset"], "left")
+        candidates.join(settled, ["id", "offset"], "left")
         .groupBy("id", "language")
-        .agg(F.count("*").alias("n_occurrences"), F.round(F.max(probability), 9).alias("probability"))
+        .agg(F.count("*").alias("n_occurrences"), F.round(F.max(probability), 6).alias("probability"))
         .withColumn("is_language", F.col("probability") > 0.5)
         .join(matched.distinct(), ["id", "language"], "left")
         .fillna(False, ["matched_by_alias"])
@@ -57,58 +55,40 @@ def resolve_ambiguous_mentions(
 
 
 def _occurrences(items: DataFrame, aliases: DataFrame, ambiguous: Mapping[str, str]) -> DataFrame:
-    """Every alias and every ambiguous word (a ``candidate``) in the texts, with the ``clues`` around it."""
+    """Every alias and every ambiguous word (a ``candidate``) in the texts, with the clues around it as ``terms``."""
     words = F.map_from_arrays(F.lit(list(ambiguous)), F.lit(list(ambiguous.values())))
     candidates = items.sparkSession.range(1).select(F.explode(words)).select(F.array("key"), "value", F.lit(True))
     phrases = language_phrases(aliases).withColumn("candidate", F.lit(False)).union(candidates)
-    is_ambiguous = F.array_join("phrase", " ").isin(*ambiguous)
-    phrases = phrases.withColumns({"length": F.size("phrase"), "ambiguous": is_ambiguous})
-    found = find_mentions(
-        items.withColumn("spellings", _spellings()),
-        phrases,
-        "id",
-        "offset",
-        _shape(F.get("spellings", "offset")).alias("shape"),
-        context=WINDOW,
-    )
-    slots = {
-        "shape": F.array("shape"),
-        "previous": F.slice(F.reverse("before"), 1, 1),
-        "next": F.slice("after", 1, 1),
-        "nearby": F.concat(F.slice(F.reverse("before"), 2, WINDOW), F.slice("after", 2, WINDOW)),
-    }
-    clues = F.concat(*(_in_slot(slot, values) for slot, values in slots.items()))
-    return found.select("id", "language", "offset", "length", "candidate", "ambiguous", clues.alias("clues"))
-
-
-def _clue_weights(certain: DataFrame, items: DataFrame) -> DataFrame:
-    """The log of how much more often a clue fills a slot around a language's name than around any word."""
-    spelled = items.select(F.explode(_spellings()).alias("spelling")).groupBy("spelling").count()
-    clue = F.explode(F.array(F.lower("spelling"), _shape(F.col("spelling")))).alias("clue")
-    background, measured = materialize_measured(
-        spelled.select(clue, "count").groupBy("clue").agg(F.sum("count").alias("n_anywhere")),
-        n_words=F.sum(F.when(F.col("clue").isin(_CAPITALISED, _LOWER_CASE), F.col("n_anywhere"))),
-    )
-    seen = certain.select(F.inline("clues")).groupBy("slot", "clue").agg(F.count("*").alias("n_seen"))
-    slot_sizes = seen.groupBy("slot").agg(F.sum("n_seen").alias("n_filled"))
-    slots = slot_sizes.agg(F.collect_list(F.struct("slot", "n_filled"))).scalar()
-    expected = F.col("n_filled") * (F.col("n_anywhere") / (measured["n_words"] or 1))
-    weight = F.log((F.coalesce("n_seen", F.lit(0)) + SMOOTHING) / (expected + SMOOTHING))
-    return (
-        background.select("*", F.inline(slots))
-        .join(seen, ["slot", "clue"], "left")
-        .select("slot", "clue", weight.alias("weight"))
-    )
-
-
-def _spellings() -> Column:
-    """The item's tokens in their original case."""
-    return F.regexp_extract_all(without_markup(item_text()), F.lit(f"(?i){TOKEN}"), 0)
-
-
-def _shape(spelling: Column) -> Column:
-    return F.when(spelling != F.lower(spelling), _CAPITALISED).otherwise(_LOWER_CASE)
-
-
-def _in_slot(slot: str, clues: Column) -> Column:
-    return F.transform(clues, lambda clue: F.struct(F.lit(slot).alias("slot"), clue.alias("clue")))
+    phrases = phrases.withColumns({"length": F.size("phrase"), "word": F.array_join("phrase", " ")})
+    case = letter_case(F.get("spellings", "offset")).alias("case")
+    found = find_mentions(items.withColumn("spellings", item_spellings()), phrases, "id", "offset", case, context=2)
+    sides = {"after": F.reverse("before"), "before": F.col("after")}
+    clues = (tagged(side, F.slice(tokens, 1, n)) for side, tokens in sides.items() for n in (1, 2))
+    return found.select("id", "language", "word", "offset", "length", "candidate", F.array("case", *clues).alias("terms"))
+
+
+def _rate(candidates: DataFrame, certain: DataFrame, verdicts: DataFrame | None) -> DataFrame:
+    """Add ``probability``, from the first source of examples that has both kinds."""
+    sources = [(candidates, certain.select("terms", _label(True)).union(candidates.select("terms", _label(False))))]
+    if verdicts is not None:
+        # Hand verdicts also show what a clue means for one word in particular.
+        own_clues = F.transform("terms", lambda clue: F.concat("word", clue))
+        detailed = candidates.withColumn("terms", F.concat("terms", own_clues))
+        sources.insert(0, (detailed, _judged(detailed, verdicts)))
+    for rows, examples in sources:
+        examples, seen = materialize_measured(examples, n_examples=F.count("*"), n_kinds=F.count_distinct("label"))
+        if seen["n_kinds"] == 2:
+            rated = fit_logistic_regression(examples, PENALTY / seen["n_examples"]).transform(rows)
+            return rated.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    return candidates.withColumn("probability", F.lit(0.5))
+
+
+def _judged(candidates: DataFrame, verdicts: DataFrame) -> DataFrame:
+    key = ["id", "word", "occurrence"]
+    undisputed = verdicts.withColumnRenamed("item_id", "id").groupBy(key).agg(F.expr("avg(int(is_language)) AS label"))
+    numbered = candidates.withColumn("occurrence", F.row_number().over(Window.partitionBy(key[:2]).orderBy("offset")))
+    return numbered.join(undisputed.where("label IN (0, 1)"), key).select("terms", "label")
+
+
+def _label(is_language: bool) -> Column:
+    return F.lit(float(is_language)).alias("label")

@@ -1,12 +1,16 @@
-"""Features that the models share."""
+"""Features and training that the models share. Terms are hashed, so every word, author and host counts."""
 
-from pyspark.sql import Column
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.functions.items import link_host
 from itemlake.functions.text import tokens
 
-MAX_FEATURES = 2**16
+N_FEATURES = 2**18
+MAX_ITERATIONS = 1000
 POPULAR_SCORE = 10
 
 
@@ -22,3 +26,17 @@ def tagged(kind: str, value: Column | str) -> Column:
 
 def host_feature() -> Column:
     return tagged("host", link_host())
+
+
+def hashed_terms(output: str = "features") -> HashingTF:
+    """The stage that turns the list ``terms`` into a vector of flags."""
+    return HashingTF(inputCol="terms", outputCol=output, numFeatures=N_FEATURES, binary=True)
+
+
+def fit_logistic_regression(examples: DataFrame, penalty: float) -> PipelineModel:
+    """Learn ``label`` from ``terms`` with this L2 penalty on the mean loss. Raises unless the fit converges."""
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
+    model = Pipeline(stages=[hashed_terms(), regression]).fit(examples)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
+    return model

@@ -4,16 +4,14 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.functions.items import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
-from itemlake.models.features import MAX_FEATURES, POPULAR_SCORE, host_feature, tagged, words
+from itemlake.models.features import POPULAR_SCORE, fit_logistic_regression, host_feature, tagged, words
 from itemlake.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -51,7 +49,7 @@ def rate_newer_posts(
     )
     if not seen["can_train"]:
         return Ratings(examples.where(~older).select("id", "popular", F.lit(0.5).alias("probability")), None)
-    model = _train(examples.where(older), seen["n_older"])
+    model = fit_logistic_regression(_with_label(examples.where(older)), PENALTY / seen["n_older"])
     model.save(model_path)
     ratings = materialize(_rate(model, examples.where(~older), "popular"))
     area = _area_under_roc(ratings) if seen["can_evaluate"] else None
@@ -77,14 +75,6 @@ def _with_terms(posts: DataFrame) -> DataFrame:
     return posts.withColumn("terms", F.concat(words("title"), circumstances))
 
 
-def _train(training: DataFrame, n_posts: int) -> PipelineModel:
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_FEATURES, binary=True),
-        LogisticRegression(regParam=PENALTY / n_posts, standardization=False, maxIter=30, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(_with_label(training))
-
-
 def _rate(model: PipelineModel, examples: DataFrame, *keep: str) -> DataFrame:
     return model.transform(examples).select("id", *keep, vector_to_array("probability")[1].alias("probability"))
 

@@ -1,72 +1,86 @@
 """Finds the words that are used like each key term.
 
-A word is described by the words around it, weighted by how much more often than by chance they occur there, and
-two words are alike if these descriptions point the same way. Such count vectors rival trained embeddings (Levy,
-Goldberg and Dagan, 2015), and they need only aggregations, so no machine ever holds the vocabulary.
+A word is described by all its contexts: the words to its left, those to its right, and whether it is capitalised
+inside a text. Each is weighted by its positive pointwise mutual information, and two words are alike if these
+descriptions point the same way. Such count vectors rival trained embeddings (Levy, Goldberg and Dagan, 2015), and they
+need only aggregations, so no machine ever holds the vocabulary.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemlake.functions.text import item_spellings, letter_case
 from itemlake.operators.mentions import find_mentions, term_phrases, token_places
 from itemlake.operators.ordering import top_k
+from itemlake.operators.skew import aggregate_for_join
 from itemlake.scratch import materialize, materialize_measured
 
 WINDOW = 4
 
-# The most frequent words are the dimensions of the vectors. Every word, however rare, gets a vector.
-DIMENSIONS = 1000
-
-# One meeting of two words is no evidence.
-MIN_TOGETHER = 2
+# Made-up sightings, added to both the observed and the expected count, so that a rare meeting counts for little.
+SMOOTHING = 2.0
 
 # Added to a vector's squared length, so that a word about which little is known resembles nothing much.
-DOUBT = 25.0
+DOUBT = 10.0
+
+# The words that share a context meet the key terms in this many parts.
+SALTS = 16
+
+_WORD = ["is_term", "word"]
 
 
 def related_terms(items: DataFrame, key_terms: DataFrame, k: int = 10) -> DataFrame:
     """For each key term in use, the ``k`` words with the highest cosine ``similarity``, apart from its own."""
-    vectors = materialize(_unit_vectors(_neighbour_counts(items, key_terms)))
-    terms = vectors.where("is_term").selectExpr("word AS term", "neighbour", "weight AS term_weight")
+    vectors = materialize(_weigh(_context_counts(items, key_terms)))
+    lengths = aggregate_for_join(vectors, _WORD, F.sqrt(F.sum(F.col("weight") ** 2) + DOUBT).alias("length"))
     similarities = (
-        vectors.where(~F.col("is_term"))
-        .join(terms, "neighbour")
-        .groupBy("term", "word")
-        .agg(F.expr("sum(weight * term_weight) AS similarity"), F.count("*").alias("n_shared_neighbours"))
+        _dot_products(vectors)
         .where(~F.array_contains(F.split("term", " "), F.col("word")))
-        .withColumn("similarity", F.round("similarity", 9))
+        .join(lengths.where("NOT is_term"), "word")
+        .join(lengths.where("is_term").selectExpr("word AS term", "length AS term_length"), "term")
+        .withColumn("similarity", F.expr("round(product / length / term_length, 9)"))
     )
     best = top_k(similarities, k, [F.desc("similarity"), F.asc("word")], ["term"])
-    return best.select("term", "rank", F.col("word").alias("related_term"), "similarity", "n_shared_neighbours")
+    return best.select("term", "rank", F.col("word").alias("related_term"), "similarity", "n_shared_contexts")
 
 
-def _neighbour_counts(items: DataFrame, key_terms: DataFrame) -> DataFrame:
-    """How often each ``neighbour`` stands near each token, and near each key term, which may be a phrase."""
+def _context_counts(items: DataFrame, key_terms: DataFrame) -> DataFrame:
+    """How often each token, and each key term, which may be a phrase, stands in each ``context``."""
     # Nearness is mutual, so tokens are paired only with their followers, and the counts are then mirrored.
     followers = token_places(items).selectExpr("token", f"explode(slice(tokens, offset + 2, {WINDOW})) AS follower")
-    near_words = (
-        followers.groupBy("token", "follower")
-        .count()
-        .selectExpr("false AS is_term", "stack(2, token, follower, follower, token) AS (word, neighbour)", "count")
-    )
-    mentions = find_mentions(items, term_phrases(key_terms), context=WINDOW)
-    near_terms = mentions.selectExpr("true", "term", "explode(concat(before, after))", "1L")
-    return near_words.union(near_terms).groupBy("is_term", "word", "neighbour").agg(F.sum("count").alias("n"))
+    mirrored = "stack(2, token, 'before ' || follower, follower, 'after ' || token) AS (word, context)"
+    near_words = followers.groupBy("token", "follower").count().selectExpr("false AS is_term", mirrored, "count")
+
+    spelled = items.withColumn("spellings", item_spellings())
+    inner_words = spelled.selectExpr("posexplode_outer(spellings) AS (offset, spelling)").where("offset > 0")
+    word_cases = inner_words.select(F.lit(False), F.lower("spelling"), letter_case(F.col("spelling")), F.lit(1))
 
+    case = F.when(F.col("offset") > 0, letter_case(F.get("spellings", "offset"))).alias("case")
+    around = "concat(transform(before, w -> 'after ' || w), transform(after, w -> 'before ' || w), array(case))"
+    mentions = find_mentions(spelled, term_phrases(key_terms), case, context=WINDOW)
+    near_terms = mentions.selectExpr("true", "term", f"explode(array_compact({around}))", "1L")
+    return near_words.union(word_cases).union(near_terms).groupBy(*_WORD, "context").agg(F.sum("count").alias("n"))
 
-def _unit_vectors(counts: DataFrame) -> DataFrame:
+
+def _weigh(counts: DataFrame) -> DataFrame:
     counts, measured = materialize_measured(counts, total=F.sum("n"))
-    per_word = counts.groupBy("is_term", "word").agg(F.sum("n").alias("n_word"))
-    per_neighbour = counts.groupBy("neighbour").agg(F.sum("n").alias("n_neighbour"))
-    dimensions = per_neighbour.orderBy(F.desc("n_neighbour"), "neighbour").limit(DIMENSIONS)
-    expected = F.col("n_word") * (F.col("n_neighbour") / (measured["total"] or 1))
-    # A word has at most DIMENSIONS rows in this window.
-    length = F.sqrt(F.sum(F.col("surprise") ** 2).over(Window.partitionBy("is_term", "word")) + DOUBT)
+    expected = F.col("n_word") * (F.col("n_context") / (measured["total"] or 1))
+    return (
+        counts.join(aggregate_for_join(counts, ["context"], F.sum("n").alias("n_context")), "context")
+        .join(aggregate_for_join(counts, _WORD, F.sum("n").alias("n_word")), _WORD)
+        .select(*_WORD, "context", F.log((F.col("n") + SMOOTHING) / (expected + SMOOTHING)).alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+
+
+def _dot_products(vectors: DataFrame) -> DataFrame:
+    """The products of key terms and words. A frequent context is shared by most words, so the join is salted."""
+    terms = vectors.where("is_term").groupBy("context").agg(F.expr("collect_list((word, weight)) AS terms"))
     return (
-        counts.where(F.col("n") >= MIN_TOGETHER)
-        .join(dimensions, "neighbour")
-        .join(per_word, ["is_term", "word"])
-        .withColumn("surprise", (F.col("n") - expected) / F.sqrt(expected + 1))
-        .where(F.col("surprise") > 0)
-        .select("is_term", "word", "neighbour", (F.col("surprise") / length).alias("weight"))
+        vectors.where("NOT is_term")
+        .withColumn("salt", F.pmod(F.hash("word"), F.lit(SALTS)))
+        .join(terms.withColumn("salt", F.explode(F.lit(list(range(SALTS))))), ["context", "salt"])
+        .selectExpr("word", "weight", "inline(terms) AS (term, term_weight)")
+        .groupBy("term", "word")
+        .agg(F.expr("sum(weight * term_weight) AS product"), F.count("*").alias("n_shared_contexts"))
     )

@@ -1,6 +1,6 @@
 """Assigns a topic to every post, learned from hand labels.
 
-Naive Bayes needs only counts, so it trains in one pass, and the vocabulary's limit bounds the model's size.
+Naive Bayes needs only counts, so it trains in one pass. Its complement form does not favour the common topics.
 """
 
 import logging
@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlake.models.features import MAX_FEATURES, host_feature, words
+from itemlake.models.features import hashed_terms, host_feature, words
 from itemlake.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -68,8 +68,8 @@ def _with_terms(posts: DataFrame) -> DataFrame:
 
 def _train(training: DataFrame, topics: list[str]) -> PipelineModel:
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_FEATURES, binary=True),
-        NaiveBayes(smoothing=0.2),
+        hashed_terms(),
+        NaiveBayes(modelType="complement", smoothing=0.05),
         IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics),
     ]
     return Pipeline(stages=stages).fit(StringIndexerModel.from_labels(topics, "topic", "label").transform(training))

@@ -1,26 +1,23 @@
 """Discovers the categories of popular posts without labels, by clustering all posts on their words."""
 
-import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.functions.text import item_tokens
-from itemlake.models.features import POPULAR_SCORE
+from itemlake.models.features import N_FEATURES, POPULAR_SCORE, hashed_terms
+from itemlake.operators.ordering import top_k
 from itemlake.operators.posts import select_posts
-from itemlake.operators.skew import distinct_for_join
+from itemlake.operators.skew import aggregate_for_join, distinct_for_join
 from itemlake.scratch import materialize, materialize_measured
 
 N_TOPICS = 10
 N_WORDS = 8
-VOCABULARY_SIZE = 20_000
-MIN_POSTS_PER_WORD = 3
 SEED = 7
 
-# Posts without any word of the vocabulary form a topic of their own.
+# Posts with nothing but stop words form a topic of their own.
 _WORDLESS = {"cluster": -1, "typical_words": ""}
 
 
@@ -48,21 +45,17 @@ def assign_topics(items: DataFrame, n_topics: int = N_TOPICS, n_words: int = N_W
     """Each post's ``id`` and ``score``, its k-means ``cluster`` by TF-IDF, and the cluster's ``typical_words``."""
     posts = select_posts(items).select("id", "score")
     words = materialize(_post_words(items, posts))
-    counted = words.groupBy("word").count().where(F.col("count") >= MIN_POSTS_PER_WORD)
-    vocabulary = materialize(counted.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE))
-    entries = sorted(vocabulary.collect())
-    if not entries:
+    # However many replies a post has, the number of hash values bounds its list of terms.
+    term = F.pmod(F.xxhash64("word"), F.lit(16 * N_FEATURES))
+    bags, measured = materialize_measured(words.groupBy("id").agg(F.collect_set(term).alias("terms")), n=F.count("*"))
+    if not measured["n"]:
         return posts.withColumns({name: F.lit(value) for name, value in _WORDLESS.items()})
 
-    # However many replies a post has, the vocabulary bounds its list of words.
-    bags = words.join(vocabulary, "word", "left_semi").groupBy("id").agg(F.collect_list("word").alias("words"))
-    documents, measured = materialize_measured(bags, n_posts=F.count("*"))
-    vectors = _tf_idf(documents, entries, measured["n_posts"])
+    vectors = _tf_idf(bags)
     model = KMeans(k=n_topics, distanceMeasure="cosine", seed=SEED, predictionCol="cluster").fit(vectors)
-    descriptions = _describe(np.array(model.clusterCenters()), [entry.word for entry in entries], n_words)
-    typical_words = F.get(F.lit(descriptions), "cluster").alias("typical_words")
-    clusters = model.transform(vectors).select("id", "cluster", typical_words)
-    return posts.join(clusters, "id", "left").fillna(_WORDLESS)
+    clusters = materialize(model.transform(vectors).select("id", "cluster"))
+    described = clusters.join(_typical_words(words, clusters, measured["n"], n_words), "cluster")
+    return posts.join(described, "id", "left").fillna(_WORDLESS)
 
 
 def _post_words(items: DataFrame, posts: DataFrame) -> DataFrame:
@@ -73,17 +66,25 @@ def _post_words(items: DataFrame, posts: DataFrame) -> DataFrame:
     return distinct_for_join(telling)
 
 
-def _tf_idf(documents: DataFrame, entries: list[Row], n_posts: int) -> DataFrame:
-    rarity = Vectors.dense(np.log((n_posts + 1) / np.array([entry["count"] for entry in entries])))
+def _tf_idf(bags: DataFrame) -> DataFrame:
     stages = [
-        CountVectorizerModel.from_vocabulary([entry.word for entry in entries], "words", "counts"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
+        hashed_terms("flags"),
+        IDF(inputCol="flags", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
     ]
-    return PipelineModel(stages).transform(documents)
+    # One more post without words gives some weight even to a word that all others have.
+    blank = bags.sparkSession.range(1).withColumn("terms", F.array())
+    return Pipeline(stages=stages).fit(bags.union(blank)).transform(bags)
 
 
-def _describe(centres: np.ndarray, vocabulary: list[str], n_words: int) -> list[str]:
-    """For each cluster, the words in which its centre exceeds the average of all centres most."""
-    distinctive = np.argsort(centres.mean(axis=0) - centres, axis=1, kind="stable")[:, :n_words]
-    return [", ".join(vocabulary[index] for index in indexes) for indexes in distinctive]
+def _typical_words(words: DataFrame, clusters: DataFrame, n_posts: int, n_words: int) -> DataFrame:
+    """For each cluster, the words that add most to its divergence from all posts."""
+    counts = materialize(words.join(clusters, "id").groupBy("cluster", "word").count())
+    share, overall_share = F.col("count") / F.col("size"), F.col("n_anywhere") / n_posts
+    scored = (
+        counts.join(aggregate_for_join(counts, ["word"], F.sum("count").alias("n_anywhere")), "word")
+        .join(aggregate_for_join(clusters, ["cluster"], F.count("*").alias("size")), "cluster")
+        .withColumn("divergence", share * F.log(share / overall_share))
+    )
+    best = top_k(scored, n_words, [F.desc("divergence"), F.asc("word")], ["cluster"]).groupBy("cluster")
+    return best.agg(F.expr("array_join(sort_array(collect_list((rank, word))).word, ', ') AS typical_words"))

@@ -1,18 +1,17 @@
 """Which write batches a primary key admits when they take effect one after the other, each wholly or not at all."""
 
+from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemlake.operators.reply_graph import connected_components
 from itemlake.scratch import materialize, materialize_measured
 
 ACCEPTED = "accepted"
 
-# How many claims one task may settle in order when batches block each other in a long chain.
-MAX_SEQUENTIAL_CLAIMS = 1_000_000
-
 
 def judge_batches(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per ``batch_id`` with its ``outcome``, ``n_rows`` and ``n_written``; ``arrivals`` may hold copies.
@@ -46,8 +45,8 @@ def _outrun_batches(claims: DataFrame) -> DataFrame:
     """The batches that lose one of their ids to an earlier batch that is itself accepted.
 
     Each pass accepts, in parallel, every batch that is the earliest claimant of all its ids, and rejects their
-    rivals. If that does not halve the open claims, batches wait for each other in chains, and the earliest claims
-    are also settled in order, a bounded number at a time.
+    rivals. If that does not halve the open claims, batches wait for each other in chains, which no number of
+    machines can shorten. What is left is then settled in order, but each group of rivals apart from all others.
     """
     losers, n_before = [claims.select("batch_id").limit(0)], None
     while True:
@@ -56,29 +55,33 @@ def _outrun_batches(claims: DataFrame) -> DataFrame:
         if not measured["n_open"]:
             return reduce(DataFrame.union, losers)
         claims = materialize(claims.join(contested, "id"))
+        if n_before and 2 * measured["n_open"] > n_before:
+            return reduce(DataFrame.union, losers).union(_outrun_in_order(claims))
         unopposed = claims.groupBy("batch_id").agg(F.min("earliest").alias("earliest"))
         winners = unopposed.where(F.col("earliest") == F.col("batch_id")).select("batch_id")
-        if n_before and 2 * measured["n_open"] > n_before:
-            winners = winners.union(_sequential_winners(claims))
         taken = claims.join(materialize(winners), "batch_id", "left_semi").selectExpr("id", "batch_id AS owner")
         beaten = claims.join(taken, "id").where(F.col("batch_id") != F.col("owner"))
         losers.append(materialize(beaten.select("batch_id").distinct()))
         claims, n_before = claims.join(losers[-1], "batch_id", "left_anti").select("batch_id", "id"), measured["n_open"]
 
 
-def _sequential_winners(claims: DataFrame) -> DataFrame:
-    """The accepted batches among the earliest ones, whose fate no later batch can affect."""
-    limit = MAX_SEQUENTIAL_CLAIMS
+def _outrun_in_order(claims: DataFrame) -> DataFrame:
+    """The losers of every connected group of rivals. A task streams a group and remembers only its taken ids."""
 
-    def settle(earliest: pd.DataFrame) -> pd.DataFrame:
-        if len(earliest) == limit:
-            earliest = earliest[earliest["batch_id"] < earliest["batch_id"].max()]
-        taken, winners = set(), []
-        for batch_id, ids in earliest.groupby("batch_id")["id"]:
-            if taken.isdisjoint(ids):
-                taken.update(ids)
-                winners.append(batch_id)
-        return pd.DataFrame({"batch_id": winners}, dtype="int64")
+    def settle(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_group, taken = None, set()
+        for rows in record_batches:
+            lost = []
+            for group, ids in zip(rows["group"].to_pylist(), rows["ids"].to_pylist()):
+                if group != current_group:
+                    current_group, taken = group, set()
+                lost.append(not taken.isdisjoint(ids))
+                taken.update(() if lost[-1] else ids)
+            yield rows.select(["batch_id"]).filter(lost)
 
-    earliest_claims = claims.select("batch_id", "id").orderBy("batch_id").limit(limit)
-    return earliest_claims.groupBy().applyInPandas(settle, "batch_id long")
+    rivalries = claims.where("earliest < batch_id").selectExpr("earliest AS low", "batch_id AS high").distinct()
+    groups = connected_components(rivalries).toDF("batch_id", "group")
+    batches = claims.groupBy("batch_id").agg(F.collect_list("id").alias("ids")).join(groups, "batch_id")
+    return materialize(
+        batches.repartition("group").sortWithinPartitions("group", "batch_id").mapInArrow(settle, "batch_id long")
+    )

@@ -36,13 +36,11 @@ def top_authors_by_year(posts: DataFrame, k: int) -> DataFrame:
         .withColumn("cumulative_score", F.sum("year_score").over(career))
         .withColumn("next_active_year", F.lead("active_year").over(career))
     )
-    years = _signed_and_dated(posts).agg(F.collect_set(utc_year())).scalar()
-    year = F.col("year")
-    stands = (year >= F.col("active_year")) & F.coalesce(year < F.col("next_active_year"), F.lit(True))
-    yearly = (
-        standings.withColumn("year", F.explode(years))
-        .where(stands)
-        .withColumn("year_score", F.when(year == F.col("active_year"), F.col("year_score")).otherwise(0))
+    years = _signed_and_dated(posts).agg(F.sort_array(F.collect_set(utc_year()))).scalar()
+    since = F.array_position(years, F.col("active_year"))
+    until = F.coalesce(F.array_position(years, F.col("next_active_year")), F.size(years) + 1)
+    yearly = standings.withColumn("year", F.explode(F.slice(years, since, until - since))).withColumn(
+        "year_score", F.when(F.col("year") == F.col("active_year"), F.col("year_score")).otherwise(0)
     )
     leaders = top_k(yearly, k, [F.desc("cumulative_score"), F.asc("author")], ["year"])
     return leaders.select("year", "rank", "author", "cumulative_score", "year_score")

@@ -1,6 +1,6 @@
 """Pointer jumping on a forest of any depth, given as rows ``id, up`` with ``up`` null at the roots.
 
-Each pass follows the current pointers at least three times, which makes them four times as long, and only
+Each pass follows the current pointers three times, which makes them four times as long, and only
 unfinished rows go on to the next. Depth d thus takes at most about log4(d) passes. Nothing is grouped by tree and
 no ancestor lists are built, so one huge or very deep tree is no harder than many small ones. Every pass is written
 to the scratch folder, where it survives the loss of executors. Ids may be of any orderable type.
@@ -13,10 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlake.scratch import materialize_measured
+from itemlake.scratch import materialize_measured, release
 
-# Below this many unfinished rows, the fixed cost of a pass outweighs its shuffles, and it pays to take more hops.
-FEW_ROWS = 200_000
+HOPS = 3
 
 
 def climb(nodes: DataFrame, weights: Sequence[str] = (), inherit: Sequence[str] = ()) -> DataFrame:
@@ -39,7 +38,7 @@ def climb(nodes: DataFrame, weights: Sequence[str] = (), inherit: Sequence[str]
     while measured["n_moving"] and measured["last_arrival"] == hop:
         moving, first_hop = pointers.where("arrival IS NULL"), hop + 1
         still_needed = pointers.where("arrival IS NOT NULL").join(_targets(moving, "root"), "id", "left_semi")
-        for hop in range(first_hop, first_hop + _hops(measured["n_moving"])):
+        for hop in range(first_hop, first_hop + HOPS):
             moving = _climb_once(moving, pointers, hop, weights, inherit)
         pointers, measured = materialize_measured(moving.union(still_needed), **measures)
         finished.append(pointers.where(f"arrival >= {first_hop}"))
@@ -67,16 +66,17 @@ def subtree_sums(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
 def ancestor_pairs(nodes: DataFrame) -> DataFrame:
     """One row per node and ``ancestor``, itself included, with their ``distance``; cycles are walked only once."""
     itself = nodes.select("id", F.col("id").alias("ancestor"), F.lit(0).alias("distance"))
-    pairs, reach = itself.union(nodes.where(F.col("up").isNotNull()).select("id", "up", F.lit(1))), 1
+    pairs = found = itself.union(nodes.where(F.col("up").isNotNull()).select("id", "up", F.lit(1)))
+    reach = 1
     while True:
-        pairs, measured = materialize_measured(
-            pairs.groupBy("id", "ancestor").agg(F.min("distance").alias("distance")), farthest=F.max("distance")
-        )
+        nearest = found.groupBy("id", "ancestor").agg(F.min("distance").alias("distance"))
+        superseded, (pairs, measured) = pairs, materialize_measured(nearest, farthest=F.max("distance"))
+        release(superseded)
         if measured["farthest"] != reach:
             return pairs
         frontier = pairs.where(F.col("distance") == reach).alias("node")
         beyond = frontier.join(pairs.alias("above"), F.expr("node.ancestor = above.id"))
-        pairs = pairs.union(beyond.selectExpr("node.id", "above.ancestor", "node.distance + above.distance"))
+        found = pairs.union(beyond.selectExpr("node.id", "above.ancestor", "node.distance + above.distance"))
         reach *= 2
 
 
@@ -107,10 +107,9 @@ def _push_up(nodes: DataFrame, weights: Sequence[str]) -> tuple[DataFrame, DataF
     nodes = nodes.select("id", "up", *weights)
     shares, moving, n_moving = [nodes.where(~has_ancestor)], nodes.where(has_ancestor), math.inf
     while True:
-        hops = _hops(n_moving)
-        receivers = [f"named_struct('id', hop_{hop}, 'up', NULL)" for hop in range(hops)]
-        handed = _with_hops(moving, hops).selectExpr(
-            f"inline(array(named_struct('id', id, 'up', hop_{hops}), {', '.join(receivers)}))", *weights
+        receivers = [f"named_struct('id', hop_{hop}, 'up', NULL)" for hop in range(HOPS)]
+        handed = _with_hops(moving, HOPS).selectExpr(
+            f"inline(array(named_struct('id', id, 'up', hop_{HOPS}), {', '.join(receivers)}))", *weights
         )
         merged = handed.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("up").alias("up"), *_sums(weights))
         merged, measured = materialize_measured(merged, n_moving=F.count("up"))
@@ -141,17 +140,17 @@ def _cycle_members(cyclic: DataFrame, n_nodes: int) -> DataFrame:
     walks, length = cyclic.select("id", "up", F.col("id").alias("cycle")), 1
     # Walks as long as there are nodes end on a cycle, and those that start on one have gone all around it.
     while length < n_nodes:
-        hops = _hops(n_nodes)
         # A node on a cycle is always the end of some walk, so the others can be left behind.
         longer = walks.join(_targets(walks, "up"), "id", "left_semi")
-        for _ in range(hops):
+        for _ in range(HOPS):
             longer = (
                 longer.alias("node")
                 .join(walks.alias("above"), F.expr("node.up = above.id"))
                 .selectExpr("node.id", "above.up", "least(node.cycle, above.cycle) AS cycle")
             )
-        walks, measured = materialize_measured(longer, n_left=F.count("*"))
-        length, n_nodes = length * (hops + 1), measured["n_left"]
+        superseded, (walks, measured) = walks, materialize_measured(longer, n_left=F.count("*"))
+        release(superseded)
+        length, n_nodes = length * (HOPS + 1), measured["n_left"]
     return walks.join(_targets(walks, "up"), "id", "left_semi").drop("up")
 
 
@@ -159,10 +158,6 @@ def _targets(rows: DataFrame, pointer: str) -> DataFrame:
     return rows.selectExpr(f"{pointer} AS id").distinct()
 
 
-def _hops(n_rows: float) -> int:
-    return 7 if n_rows < FEW_ROWS else 3
-
-
 def _sums(weights: Sequence[str]) -> list:
     return [F.sum(name).alias(name) for name in weights]
 

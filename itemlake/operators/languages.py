@@ -18,18 +18,18 @@ def language_popularity(items: DataFrame, aliases: DataFrame, grain: str = "year
 
     The change is against the calendar period before, and null if no language was mentioned then.
     """
-    period = Window.partitionBy("period")
-    shares = materialize(_count_items(items, aliases, utc_period(grain))).withColumn(
-        "share", F.col("n_items") / F.sum("n_items").over(period)
+    period, history = Window.partitionBy("period"), Window.partitionBy("language").orderBy("period")
+    previous = F.trunc(F.date_sub("period", 1), grain)
+    all_earlier = Window.orderBy(F.unix_date("period")).rangeBetween(Window.unboundedPreceding, -1)
+    previous_share = (
+        F.when(F.lag("period").over(history) == previous, F.lag("share").over(history))
+        .when(F.max("period").over(all_earlier) == previous, 0.0)
     )
-    earlier = shares.selectExpr("period AS previous", "language", "share AS previous_share")
-    compared = earlier.select("previous", F.lit(0.0).alias("unmentioned")).distinct()
     return (
-        shares.withColumn("rank", F.rank().over(period.orderBy(F.desc("n_items"))))
-        .withColumn("previous", F.trunc(F.date_sub("period", 1), grain))
-        .join(earlier, ["previous", "language"], "left")
-        .join(compared, "previous", "left")
-        .withColumn("share_change", F.col("share") - F.coalesce("previous_share", "unmentioned"))
+        _count_items(items, aliases, utc_period(grain))
+        .withColumn("share", F.col("n_items") / F.sum("n_items").over(period))
+        .withColumn("rank", F.rank().over(period.orderBy(F.desc("n_items"))))
+        .withColumn("share_change", F.col("share") - previous_share)
         .select("period", "language", "n_items", "share", "rank", "share_change")
     )
 

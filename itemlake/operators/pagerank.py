@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.operators.skew import aggregate_for_join
-from itemlake.scratch import materialize
+from itemlake.scratch import materialize, release
 
 DAMPING = 0.85
 PUSHES_PER_PASS = 10
@@ -29,10 +29,11 @@ def pagerank(reply_counts: DataFrame, damping: float = DAMPING, tolerance: float
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = _edges(reply_counts, damping)
-    state = edges.where("is_loop").selectExpr("author", "0D AS y", "1D AS push_0")
+    state = pushes = edges.where("is_loop").selectExpr("author", "0D AS y", "1D AS push_0")
     total, worst = _residual_size(state)
     while worst > tolerance / 2:
-        pushes = materialize(_push(state, edges))
+        superseded, pushes = pushes, materialize(_push(state, edges))
+        release(superseded)
         # Weights of one are power iteration, which is sure to converge. It steps in where extrapolation does worse.
         promised = total * damping**PUSHES_PER_PASS
         for weights in (_best_weights(pushes), [1.0] * PUSHES_PER_PASS):

@@ -16,9 +16,6 @@ from itemlake.operators.ordering import (
 from itemlake.operators.skew import aggregate_for_join
 from itemlake.scratch import materialize
 
-# Up to this many rules become one expression, which needs no shuffle; more are matched by a join.
-MAX_INLINE_RULES = 200
-
 
 def select_posts(items: DataFrame, types: tuple[str, ...] = POST_TYPES, include_hidden: bool = False) -> DataFrame:
     """The scored items of these types, by default without the deleted and dead ones."""
@@ -37,18 +34,21 @@ def categorize(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``category`` of the matching rule with the lowest ``rule_id``, or else the post's type.
 
     Patterns are literal and ignore case: a ``title`` rule matches a prefix, a ``host`` rule a domain with its
-    subdomains, and a ``type`` rule the whole type.
+    subdomains, and a ``type`` rule the whole type. Each post offers its prefix or suffix of every length that a
+    pattern has to an equi-join, so there may be any number of rules.
     """
-    rules = rules.withColumn("pattern", F.lower("pattern"))
-    few_rules = rules.limit(MAX_INLINE_RULES + 1).collect()
-    if len(few_rules) > MAX_INLINE_RULES:
-        matched = posts.join(_first_matches(posts, rules), "id", "left")
-        return matched.withColumn("category", F.coalesce("category", "type"))
-    category = F.when(F.lit(False), None)
-    for rule in sorted(few_rules, key=lambda rule: rule.rule_id):
-        category = category.when(_matches(rule.field, rule.pattern), rule.category)
-    compared = posts.withColumn("compared", _compared_values())
-    return compared.withColumn("category", category.otherwise(F.col("type"))).drop("compared")
+    pattern = F.lower(F.when(F.col("field") == "host", F.concat(F.lit("."), "pattern")).otherwise(F.col("pattern")))
+    shapes = rules.agg(F.collect_set(F.struct("field", F.length(pattern).alias("length")))).scalar()
+    rules = rules.groupBy("field", pattern.alias("pattern")).agg(F.min(F.struct("rule_id", "category")).alias("rule"))
+    offered = (
+        F.when(F.col("field") == "title", F.left("compared.title", "length"))
+        .when(F.col("field") == "host", F.right("compared.host", "length"))
+        .when(F.col("field") == "type", F.col("compared.type"))
+    )
+    offers = posts.select("id", _compared_values().alias("compared")).select("*", F.inline(shapes))
+    matches = offers.select("id", "field", offered.alias("pattern")).join(rules, ["field", "pattern"])
+    first_matches = matches.groupBy("id").agg(F.min("rule")["category"].alias("category"))
+    return posts.join(first_matches, "id", "left").withColumn("category", F.coalesce("category", "type"))
 
 
 def summarize_categories(posts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -127,27 +127,3 @@ def _compared_values() -> Column:
     """What the rules look at. The dot before the host lets one suffix test cover a domain and its subdomains."""
     dotted_host = F.concat(F.lit("."), link_host())
     return F.struct(F.lower("title").alias("title"), dotted_host.alias("host"), F.lower("type").alias("type"))
-
-
-def _matches(field: str, pattern: str) -> Column:
-    if field == "title":
-        return F.col("compared.title").startswith(pattern)
-    if field == "host":
-        return F.col("compared.host").endswith(f".{pattern}")
-    return F.lit(field == "type") & (F.col("compared.type") == pattern)
-
-
-def _first_matches(posts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Match any number of rules: each post offers its prefix or suffix of every pattern length to an equi-join."""
-    pattern = F.when(F.col("field") == "host", F.concat(F.lit("."), "pattern")).otherwise(F.col("pattern"))
-    rules = rules.groupBy("field", pattern.alias("pattern")).agg(F.min(F.struct("rule_id", "category")).alias("rule"))
-    rules = materialize(rules)
-    shapes = rules.agg(F.collect_set(F.struct("field", F.length("pattern").alias("length")))).scalar()
-    offered = (
-        F.when(F.col("field") == "title", F.left("compared.title", "length"))
-        .when(F.col("field") == "host", F.right("compared.host", "length"))
-        .when(F.col("field") == "type", F.col("compared.type"))
-    )
-    offers = posts.select("id", _compared_values().alias("compared")).select("*", F.inline(shapes))
-    matches = offers.select("id", "field", offered.alias("pattern")).join(rules, ["field", "pattern"])
-    return matches.groupBy("id").agg(F.min("rule")["category"].alias("category"))

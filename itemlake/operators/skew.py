@@ -1,8 +1,5 @@
 """Help for shuffles in which one key may hold a large share of the rows."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +17,3 @@ def aggregate_for_join(rows: DataFrame, key: list[str], *aggregates: Column) ->
 def distinct_for_join(rows: DataFrame) -> DataFrame:
     """``rows.distinct()`` in the manner of :func:`aggregate_for_join`."""
     return rows.select(F.struct(*rows.columns).alias("key")).distinct().select("key.*")
-
-
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together, without a shuffle.
-
-    On a stream, ``dropDuplicates`` has no such step of its own and would send every copy of a row to one task.
-    """
-
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_per_batch, rows.schema)

@@ -1,15 +1,20 @@
 """Getting items into the store: parsing, downloads and loads."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemlake.jobs import download, reports
+from itemlake.functions.numbers import CHUNK_SIZE, chunk_start
+from itemlake.jobs import download, reports, thread_download
 from itemlake.jobs import load as loads
+from itemlake.jobs.queued_download import download_by_queue, queue_table
 from itemlake.operators import changes, normalize
 from itemlake.operators.keys import absent_from
 from itemlake.operators.normalize import with_kids_text
-from itemlake.sources.dataset import empty_lake, load, load_spread, with_added_flag, working_copy
+from itemlake.sources.dataset import empty_lake, load, with_added_flag, working_copy
 from itemlake.sources.feed import RecordedFeed
+from itemlake.sources.lake import logged_items
 
 
 def fetch_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +66,26 @@ def backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_kids_text(download.backfill(working_copy(spark, data_dir), _feed(spark, data_dir)).added)
 
 
+def queued_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader finds in each queued range when the download is stopped halfway, and after it has finished."""
+    lake, feed = empty_lake(spark), RecordedFeed(load(spark, data_dir, "feed_responses"), answers="first")
+    span = feed.span()
+    download_by_queue(lake, feed, max_ranges=math.ceil(span.size / CHUNK_SIZE / 2))
+    ranges, stored_at_stop = queue_table(lake).read().withColumnRenamed("status", "status_at_stop"), lake.items.read()
+    download_by_queue(lake, feed)
+    answered = logged_items(lake.fetch_log.read()).selectExpr("request_id AS id")
+    for name, ids in {"n_good": answered, "stored_at_stop": stored_at_stop, "stored_at_end": lake.items.read()}.items():
+        per_range = ids.groupBy(chunk_start(F.col("id"), first_id=span.first).alias("start_id"))
+        ranges = ranges.join(per_range.agg(F.count("*").alias(name)), "start_id", "left")
+    return ranges.fillna(0)
+
+
+def download_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items downloaded by following kids from the watched ids, each with its distance from the nearest of these."""
+    watched = load(spark, data_dir, "watched_ids").toDF("id")
+    return with_kids_text(thread_download.download_threads(empty_lake(spark), _feed(spark, data_dir), watched).items)
+
+
 def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's leading language, post and author, straight from the raw responses."""
     aliases = load(spark, data_dir, "language_aliases")
@@ -107,4 +132,4 @@ def merge_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> RecordedFeed:
-    return RecordedFeed(load_spread(spark, data_dir, "feed_responses"))
+    return RecordedFeed(load(spark, data_dir, "feed_responses"))

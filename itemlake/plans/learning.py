@@ -6,7 +6,7 @@ from itemlake.models import ambiguous_mentions, popularity, topic_classifier, to
 from itemlake.models import related_terms as word_usage
 from itemlake.operators.posts import select_posts
 from itemlake.scratch import scratch_path
-from itemlake.sources.dataset import load, visible_texts
+from itemlake.sources.dataset import has_table, load, visible_texts
 
 
 def post_topic_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -32,6 +32,7 @@ def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ambiguous_language_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each item that says Go, R or C, whether it means the programming language."""
+    """For each item that says Go, R or C, whether it means the language, learned from hand verdicts if any."""
     aliases = load(spark, data_dir, "language_aliases")
-    return ambiguous_mentions.resolve_ambiguous_mentions(visible_texts(spark, data_dir), aliases)
+    verdicts = load(spark, data_dir, "mention_labels") if has_table(spark, data_dir, "mention_labels") else None
+    return ambiguous_mentions.resolve_ambiguous_mentions(visible_texts(spark, data_dir), aliases, verdicts)

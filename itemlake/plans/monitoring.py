@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from itemlake.operators import changes, coverage, fetch_stats, normalize, sketches
-from itemlake.sources.dataset import empty_lake, load, load_spread
+from itemlake.sources.dataset import empty_lake, load
 from itemlake.sources.feed import RecordedFeed
 
 
@@ -68,16 +68,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the feed sends, including those that the item schema drops."""
-    return normalize.count_payload_keys(load_spread(spark, data_dir, "feed_responses"))
+    return normalize.count_payload_keys(load(spark, data_dir, "feed_responses"))
 
 
 def store_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a refresh from the feed's latest answers would change in the store."""
-    return changes.store_drift(load(spark, data_dir, "forum_items"), load_spread(spark, data_dir, "feed_responses"))
+    return changes.store_drift(load(spark, data_dir, "forum_items"), load(spark, data_dir, "feed_responses"))
 
 
 def item_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's versions and their validity periods, from a written history that has all item columns."""
-    versions = changes.version_history(load_spread(spark, data_dir, "feed_responses"))
+    versions = changes.version_history(load(spark, data_dir, "feed_responses"))
     history = empty_lake(spark).publish_report("item_history", versions)
     return history.select("id", "version", "valid_from", "valid_to", "n_responses", "title", "score", "deleted", "dead")

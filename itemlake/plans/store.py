@@ -1,17 +1,22 @@
 """Reading the item store: lookups, children, pages and the links between items."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemlake.jobs import browse, derive
 from itemlake.operators import links, lookups
 from itemlake.operators.normalize import with_default_flags, with_kids_text
-from itemlake.sources.dataset import load, working_copy
+from itemlake.scratch import scratch_path
+from itemlake.sources import sql_dump
+from itemlake.sources.dataset import load, load_id_range, working_copy
 
 
 def story_children(spark: SparkSession, data_dir: str, parent_id: int = 363) -> DataFrame:
-    """The direct children of one story, through ad-hoc SQL on the view ``items``."""
-    return with_kids_text(browse.children_of(load(spark, data_dir, "forum_items"), parent_id))
+    """The direct children of one story. All items stay available to ad-hoc SQL as the view ``items``."""
+    browse.expose(load(spark, data_dir, "forum_items"))
+    return with_kids_text(browse.children_of(partial(load_id_range, spark, data_dir), parent_id))
 
 
 def children_by_kids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +61,13 @@ def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_kids_text(table.read_range(lowest + (highest - lowest) // 4, lowest + (highest - lowest) // 2))
 
 
+def export_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's line in the PostgreSQL load files, as read back from an export."""
+    folder = scratch_path(spark, "dump")
+    sql_dump.export_dump(load(spark, data_dir, "forum_items"), folder)
+    return sql_dump.read_dump(spark, folder)
+
+
 def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links where kids and parent dangle or disagree."""
     return links.faulty_links(load(spark, data_dir, "forum_items"))

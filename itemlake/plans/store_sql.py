@@ -61,3 +61,19 @@ SELECT id, to_json(repaired)::VARCHAR AS kids, coalesce(len(repaired) - n_kept,
     coalesce(len(forum_items.kids), 0) - coalesce(n_kept, 0) AS n_removed
 FROM forum_items LEFT JOIN lists USING (id)
 """
+
+
+def _escaped(column: str) -> str:
+    for code, written in {0: "", 92: r"\\", 9: r"\t", 10: r"\n", 13: r"\r"}.items():
+        column = f"replace({column}, chr({code}), '{written}')"
+    return column
+
+
+EXPORT_SQL_DUMP = rf"""
+SELECT id, array_to_string([coalesce(field, '\N') FOR field IN [
+    id::VARCHAR, {_escaped("type")}, {_escaped("author")}, time::VARCHAR, {_escaped("text")}, {_escaped("url")},
+    {_escaped("title")}, score::VARCHAR, descendants::VARCHAR, parent::VARCHAR,
+    if(len(kids) > 0, to_json(kids)::VARCHAR, NULL), left(deleted::VARCHAR, 1), left(dead::VARCHAR, 1)
+]], chr(9)) AS line
+FROM forum_items
+"""

@@ -6,7 +6,7 @@ from itemlake.jobs.derive import update_vocabulary
 from itemlake.jobs.load import append_new_items
 from itemlake.operators import languages, sketches, terms
 from itemlake.operators.posts import select_posts
-from itemlake.sources.dataset import load, load_spread, visible_texts, working_copy
+from itemlake.sources.dataset import load, visible_texts, working_copy
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def language_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_thread_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language popularity counted in whole threads, so that one long argument does not dominate."""
-    return languages.thread_reach(load_spread(spark, data_dir, "forum_items"), _aliases(spark, data_dir))
+    return languages.thread_reach(load(spark, data_dir, "forum_items"), _aliases(spark, data_dir))
 
 
 def approx_language_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,7 @@ ID_RANGE = schema(start_id=LONG, end_id=LONG)
 JOB_CHUNK = schema(schema(id=LONG), ID_RANGE, status=TEXT, worker_id=LONG, created_at=TIMESTAMP, updated_at=TIMESTAMP)
 WATCHED_ID = schema(item_id=LONG)
 POST_LABEL = schema(item_id=LONG, topic=TEXT)
+MENTION_LABEL = schema(item_id=LONG, word=TEXT, occurrence=INT, is_language=FLAG)
 KEY_TERM = schema(term=TEXT)
 LANGUAGE_ALIAS = schema(alias=TEXT, language=TEXT)
 CATEGORY_RULE = schema(rule_id=LONG, category=TEXT, field=TEXT, pattern=TEXT)

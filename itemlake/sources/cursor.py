@@ -8,11 +8,12 @@ from itemlake.sources.files import SharedPath
 
 def read_cursor(spark: SparkSession, path: str) -> int:
     """The saved id. A missing or unreadable cursor counts as 0: starting over repeats work but skips nothing."""
+    file = SharedPath(spark, path)
     try:
-        return int(SharedPath(spark, path).read_text())
+        return int(file.read_text()) if file.exists() else 0
     except (Py4JJavaError, ValueError):
         return 0
 
 
 def save_cursor(spark: SparkSession, path: str, last_id: int) -> None:
-    SharedPath(spark, path).write_text(f"{last_id}\n")
+    SharedPath(spark, path).replace_text(f"{last_id}\n")

@@ -9,9 +9,6 @@ from itemlake.scratch import scratch_path
 from itemlake.sources.files import SharedPath
 from itemlake.sources.lake import Lake
 
-# Spark's default limits on the part of a file that one task reads.
-SMALLEST_SPLIT_BYTES, LARGEST_SPLIT_BYTES = 4 * 2**20, 128 * 2**20
-
 TABLES = {
     "forum_items": schemas.ITEM,
     "feed_responses": schemas.RESPONSE,
@@ -20,6 +17,7 @@ TABLES = {
     "job_chunks": schemas.JOB_CHUNK,
     "watched_ids": schemas.WATCHED_ID,
     "post_labels": schemas.POST_LABEL,
+    "mention_labels": schemas.MENTION_LABEL,
     "key_terms": schemas.KEY_TERM,
     "language_aliases": schemas.LANGUAGE_ALIAS,
     "category_rules": schemas.CATEGORY_RULE,
@@ -36,20 +34,21 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for parsing or tokenising, which cost far more than the scan.
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return SharedPath(spark, f"{data_dir}/{name}.parquet").exists()
+
 
-    A single small file has fewer splits than there are cores, so its rows are dealt out first. Any other table
-    is left as it is.
-    """
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    small = min(cores * SMALLEST_SPLIT_BYTES, LARGEST_SPLIT_BYTES)
-    return rows.repartition(cores) if SharedPath(spark, f"{data_dir}/{name}.parquet").is_file_under(small) else rows
+def load_id_range(spark: SparkSession, data_dir: str, low: int, high: int) -> DataFrame:
+    """The items from id ``low`` to ``high``. Of a lake, only the folders that hold such ids are opened."""
+    items = Lake(spark, data_dir).items
+    if SharedPath(spark, items.path).exists():
+        return items.read_range(low, high)
+    return load(spark, data_dir, "forum_items").where(F.col("id").between(low, high))
 
 
 def visible_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are neither deleted nor dead, ready to be tokenised."""
-    return load_spread(spark, data_dir, "forum_items").where(is_visible())
+    return load(spark, data_dir, "forum_items").where(is_visible())
 
 
 def empty_lake(spark: SparkSession) -> Lake:

@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A path resolved through the session's Hadoop configuration, so HDFS and object stores work like local disks."""
+    """A path resolved through the session's Hadoop configuration.
+
+    Files are published by renaming. HDFS refuses a name that is taken; on object stores and local disks, two writers
+    that publish the same name at the same instant may both succeed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -21,18 +25,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file_under(self, n_bytes: int) -> bool:
-        return self._files.isFile(self._path) and self._files.getFileStatus(self._path).getLen() < n_bytes
-
     def matches(self) -> list[str]:
         """Read this path as a glob and return all its matches, sorted by name."""
         return [match.getPath().toString() for match in self._files.globStatus(self._path) or []]
 
-    def last_match(self) -> "SharedPath | None":
-        """Read this path as a glob and return the match whose name sorts last."""
-        matches = self._files.globStatus(self._path)
-        return SharedPath(self._spark, matches[-1].getPath().toString()) if matches else None
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -53,6 +49,16 @@ class SharedPath:
         draft.write_text(text)
         draft.move_to(self)
 
+    def replace_text(self, text: str) -> None:
+        """Write a new file and rename it over this one, so that a stop never leaves half a text."""
+        draft = SharedPath(self._spark, f"{self._name}.{uuid4().hex}.draft")
+        draft.write_text(text)
+        option = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        contexts = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(self._files.getUri(), self._files.getConf()).rename(draft._path, self._path, overwrite)
+
     def move_to(self, target: "SharedPath") -> None:
         if target.exists():
             raise FileExistsError(target._name)

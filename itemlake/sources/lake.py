@@ -6,49 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from itemlake.schemas import ITEM, LONG, RESPONSE, TEXT, schema
-from itemlake.sources.table import Mark, Table
+from itemlake.schemas import ITEM, RESPONSE, RESPONSE_ORDER, TEXT, schema
+from itemlake.sources.table import Table
 
-IDS_PER_BUCKET = 10_000_000
+IDS_PER_BUCKET = 1_000_000
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
-LOGGED_RESPONSE = schema(RESPONSE, job=TEXT, item_id=LONG, reason=TEXT, shelf=TEXT)
+LOGGED_RESPONSE = schema(RESPONSE, job=TEXT, item=ITEM, reason=TEXT, shelf=TEXT)
 
 
 class Lake:
     """The tables below ``root``.
 
-    ``items`` has one row per id. ``fetch_log`` keeps every raw response in one of two partitions, ``accepted`` or
-    ``quarantine``, so a single write both logs a batch and sets its rejects aside.
+    ``items`` has one row per id. ``fetch_log`` keeps every raw response in one of two partitions: ``accepted``, with
+    its parsed item, or ``quarantine``. So a single write both logs a batch and sets its rejects aside.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.items = self.table_by_id("items", ITEM)
-        self.fetch_log = Table(spark, self.path("fetch_log"), LOGGED_RESPONSE, partition_by=["shelf"])
+        self.fetch_log = self.table("fetch_log", LOGGED_RESPONSE, partition_by=["shelf"])
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, columns: StructType, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), columns, key)
+    def table(self, name: str, columns: StructType, key: Sequence[str] = (), **layout: object) -> Table:
+        return Table(self.spark, self.path(name), columns, key, **layout)
 
     def table_by_id(self, name: str, columns: StructType) -> Table:
         """A table keyed by its first column, an item id, and laid out in id ranges."""
-        return Table(self.spark, self.path(name), columns, columns.names[:1], IDS_PER_BUCKET)
+        return self.table(name, columns, columns.names[:1], bucket_size=IDS_PER_BUCKET)
 
     def quarantine(self) -> DataFrame:
         """The responses that gave no item, each once, with its raw payload and the reason."""
-        return self.fetch_log.read().where(F.col("shelf") == QUARANTINE).dropDuplicates(["response_id"])
+        return self.fetch_log.read().where(F.col("shelf") == QUARANTINE).drop("item").dropDuplicates(["response_id"])
 
-    def unloaded_responses(self, target: Table) -> tuple[DataFrame, Mark]:
-        """The good responses that ``target`` has not seen, with their item ``id``, and the mark to save with them."""
-        responses, mark = self.fetch_log.read_unseen_by(target)
-        return responses.where(F.col("shelf") == ACCEPTED).withColumnRenamed("item_id", "id"), mark
+    def empty_answers(self) -> DataFrame:
+        """The responses by which the feed said that there is no such item."""
+        return self.fetch_log.read().where((F.col("shelf") == QUARANTINE) & (F.col("reason") == "empty"))
 
     def publish_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the report ``name`` with ``rows`` and return it as read back."""
         report = self.table(f"reports/{name}", schema(rows.schema))
         report.replace(rows)
         return report.read()
+
+
+def logged_items(log_rows: DataFrame) -> DataFrame:
+    """The items of the good responses among rows of a fetch log, each with its request and place in time."""
+    return log_rows.where(F.col("shelf") == ACCEPTED).select("item.*", "request_id", *RESPONSE_ORDER)

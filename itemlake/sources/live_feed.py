@@ -3,12 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from itemlake.operators.ranges import expand_ranges
 from itemlake.schemas import RESPONSE
-from itemlake.scratch import materialize_measured
-from itemlake.sources.feed import FeedUnavailable, IdSpan
+from itemlake.sources.feed import FeedUnavailable, IdSpan, without
 from itemlake.sources.http_client import FeedClient, new_run_key
 
 IDS_PER_TASK = 10_000
@@ -16,7 +14,7 @@ IDS_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class LiveFeed:
-    """Spreads the requests over tasks of at most ``ids_per_task`` ids: all that a lost executor has to ask again."""
+    """Spreads the requests over tasks of about ``ids_per_task`` ids: all that a lost executor has to ask again."""
 
     spark: SparkSession
     client: FeedClient
@@ -28,23 +26,24 @@ class LiveFeed:
             raise FeedUnavailable(f"{self.client.base_url} did not tell its maximum id")
         return IdSpan(1, max_id)
 
-    def fetch_span(self, span: IdSpan) -> DataFrame:
-        return self._request(self.spark.range(span.first, span.last + 1, numPartitions=self._tasks(span.size)))
+    def fetch_span(self, span: IdSpan, skip: DataFrame | None = None) -> DataFrame:
+        # The filter lets Spark read only this range of the ids to skip.
+        ids = self.spark.range(span.first, span.last + 1).where(f"id BETWEEN {span.first} AND {span.last}")
+        return self._request(without(ids, skip))
 
-    def fetch_ranges(self, ranges: DataFrame) -> DataFrame:
-        return self.fetch_ids(expand_ranges(ranges))
+    def fetch_ranges(self, ranges: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+        return self.fetch_ids(without(expand_ranges(ranges), skip))
 
     def fetch_ids(self, ids: DataFrame) -> DataFrame:
-        wanted, measured = materialize_measured(ids.select("id").dropna().distinct(), n_ids=F.count("id"))
-        return self._request(wanted.repartitionByRange(self._tasks(measured["n_ids"]), "id"))
+        return self._request(ids.select("id").dropna().distinct())
 
-    def _tasks(self, n_ids: int) -> int:
-        return max(-(-n_ids // self.ids_per_task), 1)
+    def earliest_finish(self, span: IdSpan) -> None:
+        return None
 
     def _request(self, ids: DataFrame) -> DataFrame:
-        client, run_key = self.client, new_run_key()
+        client, run_key, n_tasks = self.client, new_run_key(), max(-(-ids.count() // self.ids_per_task), 1)
 
         def fetch_partition(batches):
             return client.fetch((item_id for batch in batches for item_id in batch["id"].to_pylist()), run_key)
 
-        return ids.mapInArrow(fetch_partition, RESPONSE)
+        return ids.repartition(n_tasks, "id").mapInArrow(fetch_partition, RESPONSE)

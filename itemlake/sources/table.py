@@ -7,12 +7,12 @@ write goes to a new folder, and a small version file then lists the folders that
     items/write=0000000001-5f3a9c1e/bucket=0/part-....parquet
     items/write=0000000002-b7d04e62/bucket=0/part-....parquet
 
-Files are never changed or removed, so a DataFrame keeps seeing the version that it was read from.
+A read is a plain scan of those folders. Files are never changed or removed, so a DataFrame keeps its version.
 """
 
 import dataclasses
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,23 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemlake.functions.numbers import floor_div
-from itemlake.operators.keys import absent_from, last_per_key
+from itemlake.operators.keys import absent_from
 from itemlake.schemas import LONG, TEXT, schema
+from itemlake.scratch import materialize, release
+from itemlake.sources.cursor import read_cursor
 from itemlake.sources.files import SharedPath
 
-VERSION_DIGITS = 10
-
-# A bucket is dealt out to its writers in runs of keys.
-WRITERS_PER_BUCKET = 100
-KEYS_PER_RUN = 500
-
-# After this many upserts, the next one folds their folders into its own.
-MAX_CHANGE_FOLDERS = 16
-
-
-class TableRewritten(RuntimeError):
-    """A table changed in other ways than by appends, so what is derived from it has to be built anew."""
-
 
 class Mark(NamedTuple):
     """How far a source has been applied. It is saved with the rows, which makes a repeated write recognisable."""
@@ -47,20 +36,24 @@ class Mark(NamedTuple):
     position: int
 
 
+class Folder(NamedTuple):
+    """What the write of one ``version`` left in one bucket: rows whose places lie from ``low`` to ``high``."""
+
+    write: str
+    version: int
+    bucket: int | None = None
+    low: int | None = None
+    high: int | None = None
+
+
 @dataclass(frozen=True)
 class Version:
-    """The table is the rows in ``folders``, overridden by key with those in ``changes``.
-
-    ``last_rewrite`` is the latest version that did more than append. ``positions`` holds each source's latest mark,
-    and ``last_appends`` the folder that came with it. ``layout`` is how the writer declared the table.
-    """
+    """``last_rewrite`` is the latest version that changed a stored row. ``layout`` is how the table was declared."""
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
+    folders: list[Folder] = field(default_factory=list)
     last_rewrite: int = 0
     positions: dict[str, int] = field(default_factory=dict)
-    last_appends: dict[str, str] = field(default_factory=dict)
     layout: dict = field(default_factory=dict)
 
     def has_applied(self, mark: Mark | None) -> bool:
@@ -71,9 +64,9 @@ class Version:
 class Table:
     """A table for one writer at a time and any number of readers. Before its first write it reads as empty.
 
-    Files are sorted by ``key``, so that lookups skip most of them. With ``bucket_size``, rows also lie in one folder
-    per range of that many values of the first key column. A write that is given a :class:`Mark` is skipped if the
-    table has already got that far.
+    Files are sorted by ``key``. With ``bucket_size``, rows also lie in one folder per range of that many places. A
+    row's place is its first key column, or the integer that the SQL expression ``place`` makes of its key. A write
+    that is given a :class:`Mark` is skipped if the table has already got that far.
     """
 
     spark: SparkSession
@@ -81,6 +74,7 @@ class Table:
     columns: StructType
     key: Sequence[str] = ()
     bucket_size: int | None = None
+    place: str | None = None
     partition_by: Sequence[str] = ()
 
     @classmethod
@@ -96,148 +90,153 @@ class Table:
         return self.path.rsplit("/", 1)[-1]
 
     def version(self) -> Version:
-        latest = self._version_files().last_match()
-        return Version(**json.loads(latest.read_text())) if latest else Version()
+        # The pointer spares a listing of all versions. It may lag behind or be lost, but is never ahead.
+        number = read_cursor(self.spark, f"{self.path}/_versions/latest")
+        if not number and (listed := self._version_file("*").matches()):
+            number = int(listed[-1].rsplit("/", 1)[1].removesuffix(".json"))
+        while self._version_file(f"{number + 1:010}").exists():
+            number += 1
+        if not number:
+            return Version()
+        saved = json.loads(self._version_file(f"{number:010}").read_text())
+        return Version(**saved | {"folders": [Folder(*folder) for folder in saved["folders"]]})
 
     def position(self, source: str) -> int | None:
         return self.version().positions.get(source)
 
     def read(self) -> DataFrame:
-        return self._current(F.lit(True)).to(self.columns)
+        return self.read_versioned().drop("version")
 
-    def read_versioned(self) -> DataFrame:
-        """The table with one more column, ``version``: the number of the write that stored the row."""
-        number = F.substring("write", 1, VERSION_DIGITS).cast("long")
-        return self._current(F.lit(True)).select(*self.columns.names, number.alias("version"))
+    def read_versioned(self, after: int = 0) -> DataFrame:
+        """The rows stored by the writes ``after`` that version, with the number of their write as ``version``."""
+        rows = self._scan(folder for folder in self.version().folders if folder.version > after)
+        return rows.where(F.col("version") > after).select(*self.columns.names, "version")
+
+    def read_unseen_by(self, follower: "Table") -> tuple[DataFrame, Mark]:
+        """The rows stored since ``follower`` last saved this table's mark, and the mark to save next."""
+        mark = Mark(self.name, self.version().number)
+        rows = self.read_versioned(after=follower.position(self.name) or 0)
+        return rows.where(F.col("version") <= mark.position).drop("version"), mark
 
     def read_range(self, low: int | None = None, high: int | None = None) -> DataFrame:
-        """The rows of a bucketed table from ``low`` to ``high``, inclusive; either end may be left open."""
-        wanted = F.lit(True)
-        if low is not None:
-            wanted &= (F.col("bucket") >= low // self.bucket_size) & (F.col(self.key[0]) >= low)
-        if high is not None:
-            wanted &= (F.col("bucket") <= high // self.bucket_size) & (F.col(self.key[0]) <= high)
-        return self._current(wanted).to(self.columns)
+        """The rows of a bucketed table from place ``low`` to ``high``, inclusive; either end may be left open."""
+        low, high = -(2**63) if low is None else low, 2**63 - 1 if high is None else high
+        rows = self._scan(folder for folder in self.version().folders if folder.low <= high and folder.high >= low)
+        in_buckets = F.col("bucket").between(low // self.bucket_size, high // self.bucket_size)
+        return rows.where(in_buckets & self._place().between(low, high)).to(self.columns)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share their key with one of ``rows``.
-
-        Only the buckets that these keys fall into are opened, and while the keys are few, nothing stored is shuffled.
-        """
-        if not self.version().number:
-            return self.read()
-        keys, wanted = rows.select(*self.key), F.lit(True)
-        if self.bucket_size:
-            wanted = F.col("bucket").isin([row.bucket for row in keys.select(self._bucket()).distinct().collect()])
-        return self._current(wanted).join(keys.distinct(), list(self.key), "left_semi").to(self.columns)
-
-    def read_unseen_by(self, follower: "Table") -> tuple[DataFrame, Mark]:
-        """The rows appended since ``follower`` last saved this table's mark, and the mark to save next.
-
-        Raises :class:`TableRewritten` if rows that the follower has seen may have changed since.
-        """
-        version, seen = self.version(), follower.position(self.name) or 0
-        if version.last_rewrite > seen:
-            raise TableRewritten(f"{self.path} was rewritten after version {seen}")
-        newer = [folder for folder in version.folders if int(folder[:VERSION_DIGITS]) > seen]
-        return self._scan(newer).to(self.columns), Mark(self.name, version.number)
+        """The stored rows that share their key with one of ``rows``. Only folders that overlap these are opened."""
+        return self._matching(self.version(), rows).to(self.columns)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        """Add ``rows``, whose keys must be new, and return them as read back, also when the write is a repeat."""
-        version = self.version()
-        if version.has_applied(mark):
-            folder = version.last_appends.get(mark.source)
-        else:
-            folder = self._write(rows, version.number + 1)
-            last_appends = version.last_appends | ({mark.source: folder} if mark else {})
-            self._publish(version, mark, folders=[*version.folders, folder], last_appends=last_appends)
-        return self._scan([folder] if folder else []).to(self.columns)
+        """Add ``rows``, whose keys must be new, and return them as read back. A repeated write returns none."""
+        version, written = self.version(), []
+        if not version.has_applied(mark):
+            written = self._write(version, self._stamped(version, rows))
+            self._publish(version, mark, folders=version.folders + written)
+        return self._scan(written).to(self.columns)
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Append those of ``rows``, one per key, whose key is not stored yet, and return them as read back."""
         return self.append(absent_from(rows, self.read_matching(rows), self.key))
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Let ``rows``, one per key, stand in for the stored rows of their keys. No other row is rewritten."""
+        """Let ``rows``, one per key, stand in for the stored rows of their keys. Only their folders are rewritten."""
         version = self.version()
         if version.has_applied(mark):
             return
-        changes = version.changes
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            kept = absent_from(self._latest(self._scan(changes)), rows, self.key)
-            rows, changes = rows.to(self.columns).union(kept.to(self.columns)), []
-        changes = [*changes, self._write(rows, version.number + 1)]
-        self._publish(version, mark, changes=changes, last_rewrite=version.number + 1)
+        rows = materialize(self._stamped(version, rows))
+        holders = set(map(tuple, self._matching(version, rows).select("write", "bucket").distinct().collect()))
+        stale = [folder for folder in version.folders if (folder.write, folder.bucket) in holders]
+        others = [folder for folder in version.folders if (folder.write, folder.bucket) not in holders]
+        written = self._write(version, rows.union(absent_from(self._scan(stale), rows, self.key).select(rows.columns)))
+        last_rewrite = version.number + 1 if stale else version.last_rewrite
+        self._publish(version, mark, folders=others + written, last_rewrite=last_rewrite)
+        release(rows)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the last new one is written."""
         version = self.version()
         if not version.has_applied(mark):
-            folders = [self._write(rows, version.number + 1)]
-            self._publish(version, mark, folders=folders, changes=[], last_rewrite=version.number + 1)
+            written = self._write(version, self._stamped(version, rows))
+            self._publish(version, mark, folders=written, last_rewrite=version.number + 1)
+
+    def save_positions(self, positions: dict[str, int | None]) -> None:
+        """Set positions without writing rows; None forgets one."""
+        version = self.version()
+        merged = {source: at for source, at in (version.positions | positions).items() if at is not None}
+        self._publish(dataclasses.replace(version, positions=merged), None)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, so that reads no longer merge upserts or open many small files."""
-        # The folder bears the number of the version that it restates, so followers who have seen that can go on.
+        """Rewrite the table as one folder per bucket. Rows keep their version, so no reader or job notices."""
         version = self.version()
-        folders = [self._write(self.read(), version.number)]
-        self._publish(version, None, folders=folders, changes=[], last_rewrite=version.number)
+        self._publish(version, None, folders=self._write(version, self.read_versioned()))
 
     def unused_paths(self) -> list[str]:
         """What superseded and failed writes left behind, which may be deleted while no job uses the table."""
-        version = self.version()
-        used = {*version.folders, *version.changes, *version.last_appends.values()}
+        used = {folder.write for folder in self.version().folders}
         written = SharedPath(self.spark, f"{self.path}/write=*").matches()
-        return [path for path in written if path.rsplit("=", 1)[1] not in used] + self._version_files().matches()[:-1]
+        return [path for path in written if path.rsplit("=", 1)[1] not in used] + self._version_file("*").matches()[:-1]
 
-    def _version_files(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_versions/*.json")
+    def _version_file(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_versions/{name}.json")
 
-    def _current(self, wanted: Column) -> DataFrame:
-        version = self.version()
-        rows = self._scan(version.folders).where(wanted)
-        if not version.changes:
-            return rows
-        changes = self._scan(version.changes).where(wanted)
-        latest = self._latest(changes) if len(version.changes) > 1 else changes
-        return absent_from(rows, changes, self.key).unionByName(latest)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self.key, ["write"])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        stored = schema(self.columns, write=TEXT, bucket=LONG)
-        if not folders:
-            return self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in stored.names)).to(stored).limit(0)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/write={folder}" for folder in folders))
+    def _place(self) -> Column:
+        return F.expr(self.place or self.key[0])
 
     def _bucket(self) -> Column:
-        return floor_div(F.col(self.key[0]), self.bucket_size).alias("bucket")
+        return floor_div(self._place(), self.bucket_size)
+
+    def _extents(self, bucketed: DataFrame) -> dict[int, tuple[int, int]]:
+        found = bucketed.groupBy("bucket").agg(F.min(self._place()), F.max(self._place()))
+        return {bucket: (low, high) for bucket, low, high in found.collect()}
+
+    def _matching(self, version: Version, rows: DataFrame) -> DataFrame:
+        keys, folders = rows.select(*self.key), version.folders
+        if self.bucket_size and folders:
+            stored_buckets = ", ".join({str(folder.bucket) for folder in folders})
+            near = self._extents(keys.withColumn("bucket", self._bucket()).where(f"bucket IN ({stored_buckets})"))
+            folders = [
+                folder
+                for folder in folders
+                if (extent := near.get(folder.bucket)) and folder.low <= extent[1] and folder.high >= extent[0]
+            ]
+        return self._scan(folders).join(keys.distinct(), list(self.key), "left_semi")
+
+    def _scan(self, folders: Iterable[Folder]) -> DataFrame:
+        stored = schema(self.columns, version=LONG, write=TEXT, bucket=LONG)
+        paths = [
+            f"{self.path}/write={folder.write}" + ("" if folder.bucket is None else f"/bucket={folder.bucket}")
+            for folder in folders
+        ]
+        if not paths:
+            return self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in stored.names)).to(stored).limit(0)
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
 
-    def _write(self, rows: DataFrame, number: int) -> str:
+    def _stamped(self, base: Version, rows: DataFrame) -> DataFrame:
         if missing := set(self.columns.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
-        folder = f"{number:0{VERSION_DIGITS}}-{uuid4().hex[:8]}"
-        rows, partitions = rows.to(self.columns), list(self.partition_by)
+        return rows.to(self.columns).withColumn("version", F.lit(base.number + 1).cast("long"))
+
+    def _write(self, base: Version, rows: DataFrame) -> list[Folder]:
+        whole = Folder(f"{base.number + 1:010}-{uuid4().hex[:8]}", base.number + 1)
+        partitions = list(self.partition_by)
         if self.bucket_size:
-            partitions.append("bucket")
-            lane = F.expr(f"pmod({self.key[0]} div {KEYS_PER_RUN}, {WRITERS_PER_BUCKET}) AS lane")
-            rows = rows.select("*", self._bucket(), lane).hint("rebalance", "bucket", "lane").drop("lane")
+            partitions.insert(0, "bucket")
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         if self.key:
             rows = rows.sortWithinPartitions(*partitions, *self.key)
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/write={folder}")
-        return folder
+        rows.write.partitionBy(*partitions).parquet(f"{self.path}/write={whole.write}")
+        if not self.bucket_size:
+            return [whole]
+        return [Folder(*whole[:2], bucket, *extent) for bucket, extent in self._extents(self._scan([whole])).items()]
 
     def _publish(self, base: Version, mark: Mark | None, **updates: object) -> None:
         """Write the version after ``base``. This fails if another writer got there first."""
         positions = base.positions | dict([mark] if mark else [])
-        layout = {
-            "columns": self.columns.jsonValue(),
-            "key": self.key,
-            "bucket_size": self.bucket_size,
-            "partition_by": self.partition_by,
-        }
+        layout = {name: getattr(self, name) for name in ("key", "bucket_size", "place", "partition_by")}
+        layout["columns"] = self.columns.jsonValue()
         version = dataclasses.replace(base, number=base.number + 1, positions=positions, layout=layout, **updates)
-        version_file = SharedPath(self.spark, f"{self.path}/_versions/{version.number:0{VERSION_DIGITS}}.json")
-        version_file.publish_text(json.dumps(dataclasses.asdict(version)))
+        self._version_file(f"{version.number:010}").publish_text(json.dumps(vars(version)))
+        SharedPath(self.spark, f"{self.path}/_versions/latest").write_text(f"{version.number}\n")

@@ -10,24 +10,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from itemlake.functions.items import is_post, is_visible
 from itemlake.jobs.derive import add_to_totals, update_term_counts
-from itemlake.jobs.load import append_new_items
 from itemlake.operators.changes import first_arrivals, last_arrivals
-from itemlake.schemas import INT, LONG, TEXT, schema
+from itemlake.schemas import FLAG, INT, LONG, TEXT, schema
 from itemlake.sources.lake import Lake
 from itemlake.sources.table import Mark, Table
 from itemlake.streaming.batches import start_job
 
+AUTHOR_BUCKETS = 32
+
 
 def track_term_counts(
     incoming: DataFrame, lake: Lake, key_terms: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Store the first arrival of each id and keep ``term_counts`` in step, so that no item is counted twice."""
+    """Keep ``term_counts`` current over the first arrival of each id.
+
+    These are kept in ``counted_items``, so no item is counted twice and a term added later gets its whole history.
+    """
+    counted = lake.table_by_id("counted_items", schema(id=LONG, time=LONG, title=TEXT, text=TEXT, deleted=FLAG, dead=FLAG))
 
     def write(batch: DataFrame, _: Mark) -> None:
-        append_new_items(lake, batch)
-        update_term_counts(lake, key_terms)
+        counted.insert_absent(first_arrivals(batch))
+        update_term_counts(lake, counted, key_terms)
 
-    return start_job(incoming, lake, "term_counts", write, every)
+    return start_job(incoming.select("arrival_id", *counted.columns.names), lake, "term_counts", write, every)
 
 
 def author_scores(lake: Lake) -> DataFrame:
@@ -92,7 +97,8 @@ def pair_replies(incoming: DataFrame, lake: Lake, stored: DataFrame, every: str
 
 
 def _score_totals(lake: Lake) -> Table:
-    return lake.table("author_scores", schema(author=TEXT, total_score=LONG, n_posts=LONG), ["author"])
+    columns = schema(author=TEXT, total_score=LONG, n_posts=LONG)
+    return lake.table("author_scores", columns, ["author"], place="crc32(author)", bucket_size=2**32 // AUTHOR_BUCKETS)
 
 
 def _pair(replies: DataFrame, parents: DataFrame) -> DataFrame:

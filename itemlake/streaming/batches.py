@@ -1,25 +1,18 @@
 """Runs a stream into tables, one micro-batch at a time, so that a repeated batch changes nothing."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from itemlake.sources.lake import Lake
-from itemlake.sources.table import Mark, Table
+from itemlake.sources.table import Mark
 
 _QUERY_ID = "sql.streaming.queryId"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_job(
-    stream: DataFrame,
-    lake: Lake,
-    name: str,
-    write: Callable[[DataFrame, Mark], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, lake: Lake, name: str, write: Callable[[DataFrame, Mark], None], every: str | None = None
 ) -> StreamingQuery:
     """Call ``write`` for each micro-batch, with a mark that lets tables recognise the batch if it comes again.
 
@@ -33,36 +26,5 @@ def start_job(
         write(batch, Mark(f"{name}-{query_id}", batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
-        return writer.option("checkpointLocation", lake.path(f"checkpoints/{name}")).start()
-
-
-def upsert_state(table: Table, changed: DataFrame, mark: Mark) -> None:
-    """Upsert the output of a stateful query. A replayed batch is still computed, because that saves its state."""
-    if table.version().has_applied(mark):
-        changed.write.format("noop").mode("append").save()
-    else:
-        table.upsert(changed, mark)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the queries started inside, where the session has none of its own.
-
-    State is kept on disk, so that it may outgrow the heap, and in one partition per core, because every partition
-    costs a commit in every batch.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", lake.path(f"checkpoints/{name}")).start()

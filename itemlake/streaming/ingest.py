@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from itemlake.jobs.download import load_new_items, log_responses
 from itemlake.operators.keys import last_per_key
-from itemlake.operators.normalize import distinct_responses, items_of
+from itemlake.operators.normalize import distinct_responses
 from itemlake.schemas import ITEM, LONG, RESPONSE_ORDER, TIMESTAMP, schema
 from itemlake.sources.cursor import read_cursor, save_cursor
-from itemlake.sources.lake import Lake
+from itemlake.sources.lake import Lake, logged_items
 from itemlake.sources.table import Mark, Table
 from itemlake.streaming.batches import start_job
 
@@ -35,9 +35,10 @@ def store_new_items(responses: DataFrame, lake: Lake, every: str | None = None)
     """
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        logged = log_responses(lake, batch, "follow", mark)
+        log_responses(lake, batch, "follow", mark)
         load_new_items(lake, order=("request_id", *RESPONSE_ORDER))
-        last_id = logged.agg(F.max("request_id")).first()[0]
+        latest_write = lake.fetch_log.read_versioned(after=lake.fetch_log.version().number - 1)
+        last_id = latest_write.where(F.col("job") == "follow").agg(F.max("request_id")).first()[0]
         if last_id is not None and last_id > feed_cursor(lake):
             save_cursor(lake.spark, lake.path("feed_cursor"), last_id)
 
@@ -54,14 +55,15 @@ def keep_items_current(responses: DataFrame, lake: Lake, every: str | None = Non
 
     def write(batch: DataFrame, mark: Mark) -> None:
         log_responses(lake, batch, "refresh", mark)
-        accepted, loaded = lake.unloaded_responses(current)
-        latest = last_per_key(accepted.select("id", "payload", *RESPONSE_ORDER), ["id"], RESPONSE_ORDER)
+        unseen, loaded = lake.fetch_log.read_unseen_by(current)
+        accepted = logged_items(unseen)
+        latest = last_per_key(accepted, ["id"], RESPONSE_ORDER)
         recency = F.struct("fetched_at", "response_id")
         newer = (
             latest.withColumnRenamed("finished_at", "fetched_at")
             .join(current.read_matching(accepted).select("id", recency.alias("stored")), "id", "left")
             .where(F.col("stored").isNull() | (recency > F.col("stored")))
         )
-        current.upsert(items_of(newer, "fetched_at", "response_id"), loaded)
+        current.upsert(newer, loaded)
 
     return start_job(responses, lake, "current_items", write, every)

@@ -1,31 +1,39 @@
-"""Live views of a running download, from a stream of its responses in any order."""
+"""Live views of a running download, from a stream of its responses in any order.
+
+No response is too late to count. Copies are therefore recognised in tables of the lake, of which a batch opens only
+the folders that overlap it, rather than in a state store that could never forget anything.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from itemlake.functions.numbers import CHUNK_SIZE, chunk_start, micros_between, to_micros
+from itemlake.functions.items import SECONDS_PER_DAY
+from itemlake.functions.numbers import CHUNK_SIZE, chunk_start, micros_between, slot_number, slot_start, to_micros
 from itemlake.functions.payloads import response_status
+from itemlake.jobs.derive import add_to_totals
 from itemlake.jobs.download import STALE_AFTER
-from itemlake.operators.skew import thin_out_copies
-from itemlake.schemas import DOUBLE, LONG, TIMESTAMP, schema
+from itemlake.schemas import DOUBLE, FLAG, LONG, TEXT, TIMESTAMP, schema
 from itemlake.sources.lake import Lake
 from itemlake.sources.table import Mark, Table
-from itemlake.streaming.batches import start_job, upsert_state
+from itemlake.streaming.batches import start_job
 
 HEALTH_WINDOW = timedelta(minutes=5)
 
+_SEEN = schema(finished_at=TIMESTAMP, response_id=LONG)
+
 
 def fetch_health_table(lake: Lake) -> Table:
     counts = schema(window_start=TIMESTAMP, n_ok=LONG, n_empty=LONG, n_errors=LONG)
-    return lake.table("fetch_health", schema(counts, error_rate=DOUBLE, items_per_min=DOUBLE), ["window_start"])
+    return _by_day(lake, "fetch_health", schema(counts, error_rate=DOUBLE, items_per_min=DOUBLE), ["window_start"])
 
 
 def chunk_progress_table(lake: Lake) -> Table:
     columns = schema(start_id=LONG, n_answered=LONG, n_failing=LONG, completed_at=TIMESTAMP)
-    return lake.table("chunk_progress", columns, ["start_id"])
+    return lake.table_by_id("chunk_progress", columns)
 
 
 def worker_runs_table(lake: Lake) -> Table:
@@ -33,66 +41,52 @@ def worker_runs_table(lake: Lake) -> Table:
     return lake.table("worker_runs", columns)
 
 
-def track_fetch_health(
-    responses: DataFrame, lake: Lake, every: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
-    """Keep the outcomes, the error rate and the items per minute of every five-minute window in ``fetch_health``.
-
-    By default no response is too late, so the state holds every response id in order to recognise copies. With
-    ``max_lateness``, such as ``"1 day"``, older state is dropped, and so are responses that come later than that.
-    """
-    n_ok, n_empty, n_errors = (F.count_if(F.col("status") == status) for status in ("ok", "empty", "error"))
-    windows = (
-        _once_each(responses, max_lateness, response_status().alias("status"))
-        .groupBy(_window(HEALTH_WINDOW))
-        .agg(
-            n_ok.alias("n_ok"),
-            n_empty.alias("n_empty"),
-            n_errors.alias("n_errors"),
-            (n_errors / F.count("*")).alias("error_rate"),
-            (n_ok / (HEALTH_WINDOW / timedelta(minutes=1))).alias("items_per_min"),
+def track_fetch_health(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep the outcomes, the error rate and the items per minute of every five-minute window in ``fetch_health``."""
+    health = fetch_health_table(lake)
+    seen = _by_day(lake, "fetch_health_seen", schema(_SEEN, status=TEXT), _SEEN.names)
+    statuses = {"n_ok": "ok", "n_empty": "empty", "n_errors": "error"}
+
+    def write(batch: DataFrame, _: Mark) -> None:
+        seen.insert_absent(batch.distinct())
+        new, mark = seen.read_unseen_by(health)
+        counts = (F.count_if(F.col("status") == status).alias(name) for name, status in statuses.items())
+        add_to_totals(
+            health,
+            new.groupBy(_slot(HEALTH_WINDOW).alias("window_start")).agg(*counts),
+            mark,
+            error_rate=F.expr("sum(n_errors) / sum(n_ok + n_empty + n_errors)"),
+            items_per_min=F.sum("n_ok") / (HEALTH_WINDOW / timedelta(minutes=1)),
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-
-    def write(changed: DataFrame, mark: Mark) -> None:
-        upsert_state(fetch_health_table(lake), changed, mark)
 
-    return start_job(windows, lake, "fetch_health", write, every, "update")
+    outcomes = responses.select(*_SEEN.names, response_status().alias("status"))
+    return start_job(outcomes, lake, "fetch_health", write, every)
 
 
 def track_worker_runs(
-    responses: DataFrame,
-    lake: Lake,
-    every: str | None = None,
-    max_lateness: str | None = None,
-    stale_after: timedelta = STALE_AFTER,
+    responses: DataFrame, lake: Lake, every: str | None = None, stale_after: timedelta = STALE_AFTER
 ) -> StreamingQuery:
     """Keep ``worker_runs``: each worker's activity, split wherever it paused for more than ``stale_after``.
 
     A session window would send all of a worker's responses to one task. Instead they are summed up in slots of
-    that length, within which no run can end, and the runs are joined together from these few slots.
-    ``max_lateness`` is as in :func:`track_fetch_health`.
+    that length, within which no run can end, and these are joined to the runs so far.
     """
     runs = worker_runs_table(lake)
-    slots = lake.table("worker_slots", schema(runs.columns, slot_start=TIMESTAMP), ["worker_id", "slot_start"])
-    activity = (
-        _once_each(responses, max_lateness, F.col("worker_id"), F.col("error").isNotNull().alias("failed"))
-        .groupBy("worker_id", _window(stale_after))
-        .agg(
+    seen = _by_day(lake, "worker_runs_seen", schema(_SEEN, worker_id=LONG, failed=FLAG), _SEEN.names)
+
+    def write(batch: DataFrame, _: Mark) -> None:
+        seen.insert_absent(batch.distinct())
+        new, mark = seen.read_unseen_by(runs)
+        slots = new.groupBy("worker_id", _slot(stale_after)).agg(
             F.min("finished_at").alias("run_start"),
             F.max("finished_at").alias("run_end"),
             F.count("*").alias("n_responses"),
             F.count_if("failed").alias("n_errors"),
         )
-        .withColumn("slot_start", F.col("window.start"))
-    )
-
-    def write(changed: DataFrame, mark: Mark) -> None:
-        upsert_state(slots, changed, mark)
-        runs.replace(_join_slots(slots.read(), stale_after), mark)
+        runs.replace(_join_runs(runs.read().union(slots.select(runs.columns.names)), stale_after), mark)
 
-    return start_job(activity, lake, "worker_runs", write, every, "update")
+    activity = responses.select(*_SEEN.names, "worker_id", F.col("error").isNotNull().alias("failed"))
+    return start_job(activity, lake, "worker_runs", write, every)
 
 
 def track_chunk_progress(
@@ -128,22 +122,20 @@ def track_chunk_progress(
     return start_job(attempts, lake, "chunk_progress", write, every)
 
 
-def _once_each(responses: DataFrame, max_lateness: str | None, *columns: Column) -> DataFrame:
-    rows = thin_out_copies(responses.select("response_id", "finished_at", *columns))
-    if max_lateness:
-        rows = rows.withWatermark("finished_at", max_lateness)
-    return rows.dropDuplicates(["response_id", "finished_at"])
+def _by_day(lake: Lake, name: str, columns: StructType, key: list[str]) -> Table:
+    """A table whose key begins with an instant, laid out in days."""
+    return lake.table(name, columns, key, place=f"unix_seconds({key[0]})", bucket_size=SECONDS_PER_DAY)
 
 
-def _window(length: timedelta) -> Column:
-    return F.window("finished_at", f"{to_micros(length)} microseconds")
+def _slot(length: timedelta) -> Column:
+    return slot_start(slot_number(F.col("finished_at"), length), length)
 
 
-def _join_slots(slots: DataFrame, stale_after: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("worker_id").orderBy("slot_start")
-    pause = micros_between(F.lag("run_end").over(in_order), F.col("run_start"))
+def _join_runs(runs: DataFrame, stale_after: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("worker_id").orderBy("run_start")
+    active_until = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("resumes", pause > to_micros(stale_after))
+        runs.withColumn("resumes", micros_between(active_until, F.col("run_start")) > to_micros(stale_after))
         .withColumn("run", F.count_if("resumes").over(in_order))
         .groupBy("worker_id", "run")
         .agg(

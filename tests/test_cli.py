@@ -3,6 +3,7 @@ import pytest
 from itemlake import cli, schemas
 from itemlake.sources.http_client import FeedClient
 from itemlake.sources.lake import Lake
+from itemlake.sources.sql_dump import read_dump
 from tests.builders import answer, arrivals, frame, items, responses, values
 
 
@@ -53,6 +54,13 @@ def test_each_way_of_continuing_a_download(spark, lake, run, feed, saved):
         assert values(lake.items.read(), "id") == expected
 
 
+def test_threads_then_the_queue_then_a_dump(lake, run, feed, saved, tmp_path):
+    run("threads", feed, saved("watched", frame(lake.spark, schemas.WATCHED_ID, [{"item_id": 1}])))
+    assert values(lake.items.read(), "id") == [1, 2]
+    assert run("queue", feed, "--size", 3) == run("export-dump", tmp_path / "dump") == 0
+    assert values(read_dump(lake.spark, str(tmp_path / "dump")), "id") == [1, 2, 3, 4]
+
+
 def test_fetch_follow_and_report(spark, lake, run, feed, saved, capsys):
     run("fetch", feed, "--first-id", 4)
     assert (values(lake.fetch_log.read(), "request_id"), lake.items.read().count()) == ([4], 0)

@@ -41,6 +41,17 @@ def test_each_id_is_requested_once_however_often_the_log_is_read(lake, client, f
     assert client.requested_ids() == [1, 2, 3, 4, 5]
 
 
+def test_a_stopped_download_shows_its_items_and_true_progress(lake, client, feed, crash_once):
+    client.set_max_id(9)
+    crash_once("items", after=True)
+    with pytest.raises(OSError):
+        download.download(lake, feed, ids_per_write=6)
+    assert values(lake.items.read(), "id") == [1, 5, 6]
+    assert download.progress(lake, feed.span()).first().remaining_ids == 5
+    assert download.download(lake, feed).progress.remaining_ids == 2
+    assert client.requested_ids() == list(range(1, 10))
+
+
 def test_a_repeated_task_keeps_its_response_ids_and_a_new_run_gets_others(feed):
     run = feed.fetch_span(IdSpan(1, 9))
     numbers = values(run, "response_id")

@@ -36,12 +36,12 @@ def test_strict_append_equals_applying_the_batches_one_by_one(spark, datasets, n
     assert values(append_items_strict(spark, datasets[name])) == outcomes_one_by_one(rows, stored_ids)
 
 
-@pytest.mark.parametrize("shape", ["chain", "tangle", "one hot id"])
-def test_batches_that_block_each_other_are_settled_in_order(spark, monkeypatch, shape):
-    monkeypatch.setattr(admission, "MAX_SEQUENTIAL_CLAIMS", 251)
+@pytest.mark.parametrize("shape", ["chain", "many chains", "tangle", "one hot id"])
+def test_batches_that_block_each_other_are_settled_in_order(spark, shape):
     random = Random(3)
     ids_of = {
         "chain": lambda batch: [batch, batch + 1],
+        "many chains": lambda batch: [batch, batch + 12],
         "tangle": lambda batch: random.sample(range(400), 3),
         "one hot id": lambda batch: [-1, batch],
     }[shape]

@@ -1,6 +1,7 @@
 """Models are judged on held-out rows. The generated texts are made up for the tests."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -95,6 +96,38 @@ def test_words_from_the_same_slot_are_related(spark):
     ]
 
 
+def test_languages_are_related_to_languages_and_topic_words_to_their_topic(spark, large):
+    found = defaultdict(set)
+    for term, related in values(learning.related_terms(spark, large), "term", "related_term"):
+        found[term].add(related)
+    languages = set(values(load(spark, large, "language_aliases"), "alias"))
+    assert all(len(found[term] & languages) >= 5 for term in ("java", "python", "rust"))
+    assert {"syntax", "debugger", "parser"} <= found["compiler"] and {"orbit", "genome", "telescope"} <= found["quantum"]
+
+
+def test_capitals_alone_do_not_make_a_language(spark, large):
+    found = learning.ambiguous_language_mentions(spark, large).where("n_occurrences = 1")
+    texts = visible_texts(spark, large).selectExpr("id", "concat_ws(' ', title, text) AS text")
+    rows = values(found.join(texts, "id"), "language", "text", "is_language")
+    for phrase, language, meant in [("R and D", "R", False), ("plan C", "C", False), ("plain C", "C", True), ("ANSI C", "C", True)]:
+        verdicts = [verdict for name, text, verdict in rows if name == language and re.search(f"{phrase}( |$)", text)]
+        assert len(verdicts) > 50 and verdicts.count(meant) >= 0.9 * len(verdicts), phrase
+
+
+def test_the_rarest_word_or_author_still_affects_a_prediction(spark, tmp_path):
+    common = " ".join(f"word{number}" for number in range(70_000))
+    titles = {1: common, 2: common, 3: "rare", 4: "scarce", 6: "rare", 7: "scarce"}
+    posts = items(spark, *({"id": n, "title": title} for n, title in titles.items()))
+    labels = frame(spark, schemas.POST_LABEL, [{"item_id": n, "topic": "ba"[n % 2]} for n in (1, 2, 3, 4)])
+    topics = topic_classifier.classify_topics(posts, labels, str(tmp_path / "topics")).predictions
+    assert values(topics.where("id > 5"), "id", "predicted_topic") == [(6, "a"), (7, "b")]
+
+    authored = posts.withColumns({"author": F.col("title"), "time": F.expr("if(id > 5, 2000000000, 0)"), "score": F.expr("id % 2 * 50")})
+    authored = authored.withColumn("title", F.expr("if(id < 3, title, NULL)"))
+    ratings = dict(values(popularity.rate_newer_posts(authored, str(tmp_path / "ratings")).ratings, "id", "probability"))
+    assert ratings[6] > ratings[7]
+
+
 def test_context_tells_the_language_from_the_ordinary_word(spark):
     random = Random(9)
 

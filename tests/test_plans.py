@@ -5,14 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from itemlake import schemas
+from itemlake import schemas, scratch
+from itemlake.jobs.download import download
 from itemlake.operators import forest, links, lookups, normalize, pagerank, reply_graph, terms
 from itemlake.operators.keys import first_per_key
-from itemlake.operators.skew import aggregate_for_join, thin_out_copies
+from itemlake.operators.skew import aggregate_for_join
 from itemlake.plans import monitoring, rankings, store, text
 from itemlake.scratch import materialize
 from itemlake.sources.dataset import load
-from tests.builders import frame
+from itemlake.sources.feed import RecordedFeed
+from itemlake.sources.table import Table
+from tests.builders import frame, items, values
 
 
 def final_plan(rows):
@@ -33,6 +36,15 @@ def test_the_child_query_pushes_its_id_into_a_two_column_scan(spark, sample):
     assert re.search(r"EqualTo\(id,363\).*ReadSchema: struct<id:bigint,kids:array<bigint>>", plan)
 
 
+def test_the_child_query_reads_whole_rows_only_from_the_id_range_of_the_kids(spark, sample, lake):
+    child_scan = r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(id,\d+\), LessThanOrEqual\(id,\d+\).*text:string"
+    assert re.search(child_scan, final_plan(store.story_children(spark, sample)))
+    lake.items.append(items(spark, {"id": 363, "kids": [2_000_007, 2_000_005]}, {"id": 2_000_005}, {"id": 9_000_000}))
+    children = store.story_children(spark, lake.root)
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+L >= 2\).*" + child_scan, final_plan(children))
+    assert values(children, "id") == [2_000_005] and len(children.inputFiles()) == 2
+
+
 def test_top_lists_are_cut_before_the_shuffle_and_read_no_text(spark, sample):
     overall, monthly = (final_plan(query(spark, sample)) for query in (rankings.top_posts, rankings.top_posts_by_month))
     assert "TakeOrderedAndProject" in overall and "Exchange" not in overall
@@ -51,10 +63,29 @@ def test_copies_of_a_key_are_combined_before_the_shuffle(spark, sample):
     assert plan.index("Exchange") < plan.index("partial_min_by")
 
 
-def test_a_flood_of_copies_is_thinned_out_without_a_shuffle(spark):
-    thinned = thin_out_copies(spark.range(0, 100_000, 1, 2).selectExpr("if(id < 10, id, NULL) AS response_id"))
-    assert "Exchange" not in final_plan(thinned)
-    assert thinned.distinct().count() == 11 and thinned.count() < 100
+def test_a_download_parses_each_payload_once_in_all(spark, sample, lake, monkeypatch):
+    plans, write = [], Table._write
+
+    def recording_write(table, base, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(table, base, rows)
+
+    monkeypatch.setattr(Table, "_write", recording_write)
+    download(lake, RecordedFeed(load(spark, sample, "feed_responses")))
+    assert [plan.count("from_json") for plan in plans] == [1, 0]
+
+
+@pytest.mark.parametrize("query", [text.language_popularity, rankings.top_post_categories])
+def test_small_reports_need_no_scratch_folder(spark, sample, monkeypatch, query):
+    monkeypatch.setattr(scratch, "scratch_path", lambda *_: pytest.fail("wrote scratch data"))
+    assert query(spark, sample).collect()
+
+
+def test_the_responses_for_a_hot_id_are_joined_in_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    polled = spark.range(8000).selectExpr("id AS response_id", "1L AS request_id")
+    fetched = RecordedFeed(polled).fetch_ids(spark.range(3))
+    assert max(values(fetched.groupBy(F.spark_partition_id()).count(), "count")) < 2000
 
 
 @pytest.mark.parametrize(

@@ -6,9 +6,7 @@ import pytest
 
 from itemlake import schemas
 from itemlake.operators import languages, posts, terms
-from itemlake.plans import rankings, rankings_sql
 from tests.builders import frame, items, values
-from tests.comparison import assert_matches_sql
 
 DAY = 86_400
 
@@ -81,9 +79,7 @@ def test_an_unknown_period_is_refused(spark):
         posts.top_posts(items(spark), 1, "fortnight")
 
 
-def test_rules_beyond_the_inline_limit_give_the_same_categories(spark, datasets, monkeypatch):
-    monkeypatch.setattr(posts, "MAX_INLINE_RULES", 2)
-    for name in ("sample", "odd"):
-        assert_matches_sql(
-            rankings.category_trends(spark, datasets[name]), rankings_sql.CATEGORY_TRENDS, datasets[name]
-        )
+def test_any_number_of_rules_is_matched(spark):
+    rules = spark.range(5000).selectExpr("id AS rule_id", "string(id) AS category", "'host' AS field", "id || '.test' AS pattern")
+    linking = items(spark, {"id": 1, "url": "http://a.4999.test"}, {"id": 2, "url": "http://5000.test", "type": "job"})
+    assert values(posts.categorize(linking, rules), "category") == ["4999", "job"]

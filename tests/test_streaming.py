@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from itemlake import schemas
 from itemlake.jobs.derive import term_counts_table
+from itemlake.scratch import scratch_path
 from itemlake.streaming import analytics, ingest, monitoring
 from itemlake.streaming.replay import read_folder
 from tests.builders import answer, arrivals, at, frame, items, responses, values
@@ -69,18 +70,13 @@ def test_fetch_health_counts_late_rows_and_no_copies(spark, lake, deliver):
     assert values(monitoring.fetch_health_table(lake).read(), "n_ok", "n_empty", "n_errors") == [(1, 0, 0), (1, 1, 1)]
 
 
-def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, lake, deliver):
-    before = spark.conf.getAll
-    deliver(monitoring.track_fetch_health, responses(spark, answer(1)))
-    assert "RocksDB" in Path(lake.path("checkpoints/fetch_health/offsets/0")).read_text()
-    assert spark.conf.getAll == before
-
-
-def test_a_lateness_limit_drops_what_comes_after_it(spark, lake, deliver):
-    for number, finished_at in enumerate([at(), at(days=9), at(days=9), at()]):
-        batch = responses(spark, answer(1) | {"finished_at": finished_at}, first_number=number)
-        deliver(monitoring.track_fetch_health, batch, max_lateness="1 day")
-    assert values(monitoring.fetch_health_table(lake).read(), "n_ok") == [1, 2]
+@pytest.mark.parametrize("job", [monitoring.track_fetch_health, monitoring.track_worker_runs])
+def test_monitors_keep_no_state_store_and_leave_no_scratch_output(spark, lake, deliver, job):
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    for number in (1, 2):
+        deliver(job, responses(spark, answer(1), first_number=number))
+    assert set(scratch.iterdir()) == before and not list(Path(lake.root).glob("checkpoints/*/state/*"))
 
 
 def test_a_late_response_joins_two_runs(spark, lake, deliver):
@@ -90,7 +86,7 @@ def test_a_late_response_joins_two_runs(spark, lake, deliver):
     deliver(monitoring.track_worker_runs, apart)
     assert values(monitoring.worker_runs_table(lake).read(), "n_responses") == [1, 1, 1]
     bridge = responses(spark, {"finished_at": at(minutes=15), "error": "timeout"}, first_number=4)
-    deliver(monitoring.track_worker_runs, bridge.union(apart), crash_after="worker_slots")
+    deliver(monitoring.track_worker_runs, bridge.union(apart), crash_after="worker_runs_seen")
     assert values(monitoring.worker_runs_table(lake).read(), "n_responses", "n_errors") == [(1, 0), (3, 1)]
 
 
@@ -106,7 +102,7 @@ def test_a_chunk_is_completed_by_the_last_of_its_first_answers(spark, lake, deli
     assert progress() == [(2, 0, 2)]
 
 
-@pytest.mark.parametrize("crash_after", ["items", "term_counts"])
+@pytest.mark.parametrize("crash_after", ["counted_items", "term_counts"])
 def test_term_counts_take_each_item_once(spark, lake, deliver, crash_after):
     key_terms = frame(spark, schemas.KEY_TERM, [{"term": "rust"}])
     first, second = ({"id": item_id, "time": 0, "text": "Rust, rust"} for item_id in (1, 2))
@@ -115,6 +111,16 @@ def test_term_counts_take_each_item_once(spark, lake, deliver, crash_after):
     assert values(term_counts_table(lake).read(), "n_mentions", "n_items") == [(4, 2)]
 
 
+def test_term_counts_ignore_stored_items_and_give_a_later_term_its_history(spark, lake, deliver):
+    first, second = ({"id": item_id, "time": 0, "text": "rust and java"} for item_id in (1, 2))
+    lake.items.append(items(spark, first, first | {"id": 9}))
+    for item, terms in [(first, ["rust"]), (second, ["rust", "java"])]:
+        key_terms = frame(spark, schemas.KEY_TERM, [{"term": term} for term in terms])
+        deliver(analytics.track_term_counts, arrivals(spark, item), key_terms=key_terms)
+    assert values(term_counts_table(lake).read(), "term", "n_items") == [("java", 2), ("rust", 2)]
+    assert values(lake.items.read(), "id") == [1, 9]
+
+
 @pytest.mark.parametrize("crash_after", ["author_scores", "post_credits"])
 def test_scores_follow_the_newest_version_of_each_post(spark, lake, deliver, crash_after):
     def post(arrival_id, item_id, author, score, **flags):
