@@ -16,7 +16,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """All nodes of all trees in flat arrays. A leaf is its own child, so every row takes ``depth`` steps in every tree."""
+    """All nodes of all trees in flat arrays. A leaf is its own child, so every walk takes ``depth`` steps."""
 
     roots: np.ndarray
     feature: np.ndarray
@@ -63,7 +63,8 @@ def fit_boosted_trees(
             return number
         # Under a constraint, no leaf on the lesser side may exceed any leaf on the greater side.
         feature, last_bin, middle = split
-        bounds = {0: [(floor, ceiling)] * 2, 1: [(floor, middle), (middle, ceiling)], -1: [(middle, ceiling), (floor, middle)]}
+        lesser, greater = (floor, middle), (middle, ceiling)
+        bounds = {0: [(floor, ceiling)] * 2, 1: [lesser, greater], -1: [greater, lesser]}
         is_low = bins[feature, rows] <= last_bin
         sides = zip((rows[is_low], rows[~is_low]), bounds[directions[feature]])
         children = [grow(side, slopes, levels_left - 1, *limits) for side, limits in sides]

@@ -76,7 +76,8 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     return (
         benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(ALPHANUMERIC), 0).alias("words"))
         .where(F.size("words") > 0)
-        .select("*", length.alias("length"), F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)).alias("start"))
+        .withColumn("length", length)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)))
         .select(F.col("item_id").cast("string"), "length", text.alias("text"))
         .distinct()
     )

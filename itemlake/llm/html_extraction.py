@@ -25,22 +25,22 @@ MERGE_SALTS = 64
 TEMPLATE_MATCHES = 3
 # A box whose text is at least this much links is a menu.
 MENU_LINK_SHARE = 0.7
-# The search for the article stops at a box whose own paragraphs weigh this much of its heaviest inner box.
+# The search for the article stops at a box whose other text weighs this much of its heaviest inner box.
 OWN_PROSE_SHARE = 0.25
 
 WRAPPERS = "host string, wrapper string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper``, which :meth:`itemlake.llm.wrappers.Term.from_json` reads.
+    """``host``, its ``wrapper`` for :func:`extract_main_text`, and the same as a ``pattern`` for people to read.
 
     Pages are aligned where they lie. Only the partial wrappers are shuffled, and they are merged in two steps so that
     a host with a large share of the pages is spread over tasks.
     """
     partial = pages.select(_host(), F.col("html").cast("string")).mapInArrow(_align_pages, WRAPPERS)
     salt = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))
-    merged = partial.groupBy("host", salt).applyInArrow(_merge_wrappers, WRAPPERS)
-    return merged.groupBy("host").applyInArrow(_merge_wrappers, WRAPPERS)
+    merged = partial.groupBy("host", salt).applyInArrow(_merge_wrappers, f"{WRAPPERS}, pattern string")
+    return merged.drop("pattern").groupBy("host").applyInArrow(_merge_wrappers, merged.schema)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for partial in batch["wrapper"]:
             wrapper.merge(Term.from_json(partial.as_py()))
         wrapper = Term.from_json(bounded := wrapper.to_json())
-    yield pa.record_batch({"host": batch["host"][:1], "wrapper": [bounded]})
+    yield pa.record_batch({"host": batch["host"][:1], "wrapper": [bounded], "pattern": [wrapper.pattern()]})
 
 
 def _parsed(htmls: pa.Array) -> Iterator[Node]:
@@ -91,7 +91,8 @@ class _Profile:
 
     def __init__(self, term: Term, is_text: bool = False):
         self.term = term
-        self.parts = {token: _Profile(part, token == TEXT) for token, part in term.terms.items() if not token.is_furniture}
+        shown = {token: part for token, part in term.terms.items() if not token.is_furniture}
+        self.parts = {token: _Profile(part, token == TEXT) for token, part in shown.items()}
         self.tags = {token.tag for token in self.parts}.union(*(part.tags for part in self.parts.values()))
         self.chars, self.link_chars = term.chars, term.link_chars
         self.slot_chars = term.chars if is_text and term.constant is None else 0
@@ -115,7 +116,8 @@ class _Site:
         region, profile, headlines = page, self.root, []
         while inner := self._inner_region(region, profile, is_page=region is page):
             before = region.children[: region.children.index(inner[0])]
-            headlines = [text for node in before for text in _headlines(node, profile.term, only_slots=True)] or headlines
+            passed = [text for node in before for text in _headlines(node, profile.term, only_slots=True)]
+            headlines = passed or headlines
             region, profile = inner
         has_own_headline = any(_headlines(node, profile.term, only_slots=False) for node in region.children)
         return "\n\n".join([*([] if has_own_headline else headlines), *self._blocks(region, profile, profile)])
@@ -134,13 +136,15 @@ class _Site:
         node, part = best = max(boxes, key=rank)
         if sum(other is part for _, other in boxes) > 1:
             return None
-        if any(rank(best)[:2]):
+        if any(rank(best)[:2]) or node.token.tag == "article":
             return best
-        prose = [(child, other) for child, other in parts if child.token == TEXT or child.token.tag in PROSE]
+        # Paragraphs beside the box, and boxes that alternate with it in a repeated group, continue its text.
+        continuing = {TEXT, *profile.term.repeated_with(node.token)}
+        beside = [(child, other) for child, other in parts if child.token in continuing or child.token.tag in PROSE]
         decisive = 0 if profile.slot_chars else 1
-        has_prose = sum(other.weight[decisive] for _, other in prose) > OWN_PROSE_SHARE * part.weight[decisive]
-        has_headline = not is_page and any(child.token.tag == "h1" for child, _ in prose)
-        return None if has_prose or has_headline or part.term.repeats else best
+        continues = sum(other.weight[decisive] for _, other in beside) > OWN_PROSE_SHARE * part.weight[decisive]
+        has_headline = not is_page and any(child.token.tag == "h1" for child, _ in beside)
+        return None if continues or has_headline else best
 
     def _blocks(self, region: Node, profile: _Profile, article: _Profile) -> Iterator[str]:
         for node in region.children:

@@ -97,7 +97,8 @@ class _Scanner:
             if number < self.n_names:
                 names += [(match.first_word, number) for match in matches]
             else:
-                spans += [(c.first_word, number, c.end_word, c.n_covered) for c in self._covering_chains(matches, number)]
+                chains = self._covering_chains(matches, number)
+                spans += [(chain.first_word, number, chain.end_word, chain.n_covered) for chain in chains]
 
         name_starts, name_numbers = np.array(sorted(names), np.int64).reshape(-1, 2).T
         starts, numbers, ends, n_covered = np.array(sorted(spans), np.int64).reshape(-1, 4).T

@@ -112,7 +112,7 @@ def fit_quality_classifier(
             examples += zip(np.split(buckets, cuts), np.split(values, cuts), part["label"][rows].to_pylist())
         weights = optimizer.run(examples, 1 << ngrams.bits)
         used = np.union1d(np.flatnonzero(weights), INTERCEPT)
-        return pa.table({"bucket": used, "weight": weights[used] * len(part), "n_examples": np.full(len(used), len(part))})
+        return pa.table({"bucket": used, "weight": weights[used] * len(part), "n": np.full(len(used), len(part))})
 
     sample = labelled_sample(docs, labels, max_examples)
     n_parts = math.ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / part_bytes)
@@ -120,12 +120,13 @@ def fit_quality_classifier(
         sample.distinct()
         .withColumn("lot", F.xxhash64("text"))
         .groupBy(F.pmod("lot", F.lit(n_parts)))
-        .applyInArrow(train, "bucket long, weight double, n_examples long")
+        .applyInArrow(train, "bucket long, weight double, n long")
         .groupBy("bucket")
         # Decimals add up to the same in any order.
-        .agg(F.sum(F.col("weight").cast("decimal(24, 9)")).cast("double").alias("weight"), F.sum("n_examples").alias("n"))
+        .agg(F.expr("double(sum(CAST(weight AS decimal(24, 9)))) AS weight"), F.sum("n").alias("n"))
         .toArrow()
     )
+    # Every part reports the intercept, so the largest count is that of all examples.
     weights = np.zeros(1 << ngrams.bits, np.float32)
     weights[sums["bucket"].to_numpy()] = sums["weight"].to_numpy() / sums["n"].to_numpy().max(initial=1)
     return QualityClassifier(ngrams, weights)

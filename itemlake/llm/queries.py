@@ -1,4 +1,4 @@
-"""Reports that apply each operator to a whole dataset: a folder with ``documents``, ``labels``, ``benchmark``, ``pages``."""
+"""Reports that apply each operator to the whole tables of a dataset folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -8,7 +8,8 @@ BENCHMARK_CONTAMINATION = f"""
 WITH items AS (SELECT CAST(item_id AS VARCHAR) AS item_id, {_WORDS} AS words FROM benchmark),
 docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 item_windows AS (
-    SELECT item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
+    SELECT item_id, n,
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM (SELECT *, least(len(words), 10) AS n FROM items WHERE len(words) > 0)
 ),
 positions AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM docs),
@@ -17,7 +18,8 @@ stretches AS (
     FROM positions
 ),
 doc_windows AS (
-    SELECT doc_id, i, n, array_to_string(ahead[1:n], ' ') AS phrase FROM stretches, (SELECT DISTINCT n FROM item_windows)
+    SELECT doc_id, i, n, array_to_string(ahead[1:n], ' ') AS phrase
+    FROM stretches, (SELECT DISTINCT n FROM item_windows)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids

@@ -62,7 +62,7 @@ class Words:
         self.owner = np.repeat(np.arange(len(texts)), self.counts)
 
     def spaced(self) -> pa.Array:
-        """Every word with one space after it. In the array's buffer, consecutive words thus form a normalised phrase."""
+        """Every word with one space after it, so that consecutive words form a normalised phrase in the buffer."""
         data, wanted = self.data.copy(), self.in_word.copy()
         data[self.ends], wanted[self.ends] = ord(" "), True
         return binary_array(data[wanted], offsets_of(self.ends - self.starts + 1))

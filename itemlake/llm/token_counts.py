@@ -51,7 +51,8 @@ class UnigramModel:
         A BPE file has merge ranks where a unigram file has log probabilities. They are converted by Zipf's law, and
         the counts then come near those of the BPE tokenizer without being equal to them.
         """
-        file = sentencepiece.SentencePieceProcessor(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
+        file = sentencepiece.SentencePieceProcessor(path)
         special = (file.is_control, file.is_unknown, file.is_unused, file.is_byte)
         ids = [number for number in range(len(file)) if not any(test(number) for test in special)]
         ids.sort(key=file.get_score, reverse=True)
@@ -79,7 +80,7 @@ def token_totals(docs: DataFrame, model: UnigramModel, by: tuple[str, ...] = ("s
 
 
 class _PieceEndings:
-    """The pieces read backwards, as a trie: its sorted edges ``256 * node + byte``, of which edge i enters node i + 1."""
+    """The pieces read backwards, as a trie of sorted edges ``256 * node + byte``. Edge i enters node i + 1."""
 
     def __init__(self, model: UnigramModel):
         endings = {piece[::-1][:length] for piece in model.pieces for length in range(len(piece) + 1)}

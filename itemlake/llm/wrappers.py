@@ -40,15 +40,17 @@ class Term:
     groups: list[Group] = field(default_factory=list)
     terms: dict[Token, "Term"] = field(default_factory=dict)
 
-    @property
-    def repeats(self) -> bool:
-        return self.count > self.n_parents
+    def repeated_with(self, token: Token) -> list[Token]:
+        """The tokens that recur in the repeated group that holds ``token``, if one does."""
+        members = next((group.tokens for group in self.groups if group.repeated and token in group.tokens), ())
+        return [member for member in members if self.terms[member].count > self.terms[member].n_parents]
 
     def absorb(self, node: Node) -> "Term":
         """Generalise this term until it matches ``node`` as well."""
         if node.text:
             is_candidate = self.constant is not None or not self.count
-            self._add_texts(len(node.text), node.link_chars, xxh64_intdigest(node.text.encode()) if is_candidate else None)
+            digest = xxh64_intdigest(node.text.encode()) if is_candidate else None
+            self._add_texts(len(node.text), node.link_chars, digest)
         else:
             tokens = [child.token for child in node.children]
             self.groups = align(self.groups, fold(tokens))
@@ -79,7 +81,7 @@ class Term:
             shown = text if token == TEXT else f"<{label}>{term.pattern()}</{token.tag}>"
             return f"({shown})?" if is_optional or term.n_parents < self.count else shown
 
-        parts = (("".join(show(token, len(tokens) > 1) for token in tokens), repeated) for tokens, repeated in self.groups)
+        parts = (("".join(show(t, len(tokens) > 1) for t in tokens), repeated) for tokens, repeated in self.groups)
         return "".join(f"({part})+" if repeated else part for part, repeated in parts)
 
     def to_json(self, max_terms: int = MAX_TERMS) -> str:

@@ -60,7 +60,8 @@ def test_spans_are_cut_and_all_other_columns_pass(spark):
 def test_odd_rows_are_judged_one_by_one(spark):
     leak, long_text = prose(1, 12), prose(2, 300_000)
     docs = documents(spark, [f"{long_text} {leak}", "kept", "kept", leak, "nameless"], ids=[1, 2, 2, None, None])
-    kept = decontamination.drop_contaminated(with_clashing_columns(docs), benchmark(spark, [leak, leak], ids=[None, None]))
+    nameless_items = benchmark(spark, [leak, leak], ids=[None, None])
+    kept = decontamination.drop_contaminated(with_clashing_columns(docs), nameless_items)
     assert tuples(kept.select("doc_id", "text")) == [(2, "kept"), (2, "kept"), (None, "nameless")]
 
 

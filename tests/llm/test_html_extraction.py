@@ -25,7 +25,9 @@ LAYOUTS = {
         <div class=k4>{fixed}</div>{rest}<ul>{menu}</ul></div><div class=k5>{comments}</div></div>
         <div class=k6>{advert}</div><div class=k7>{fixed}</div>""",
     "tables": """<table><tr><td>{menu}<td><h1>{title}</h1>{start}{rest}<td>{advert}</table><div>{fixed}</div>""",
-    "split": """<h1>The Daily</h1><div>{menu}</div><div class=top><h1>{title}</h1></div><div class=story>{start}{rest}</div>""",
+    "split": """<h1>The Daily</h1><div>{menu}</div><div class=top><h1>{title}</h1></div>
+        <div class=story>{start}{rest}</div>""",
+    "headline outside": "<main><h1>{title}</h1><article>{start}{rest}</article><div class=k5>{comments}</div></main>",
 }
 
 
@@ -51,9 +53,10 @@ def wrapper_of(htmls):
     return reduce(Term.absorb, map(parse, htmls), Term())
 
 
-def test_mismatches_become_slots_optional_parts_and_repeated_groups():
-    wrapper = wrapper_of(["<h1>Books</h1><h2>Sale</h2><dl><dt>A<dd>1</dl>", "<h1>Books</h1><dl><dt>B<dd>2<dt>C<dd>3</dl>"])
-    assert wrapper.pattern() == "<h1>#constant</h1>(<h2>#constant</h2>)?<dl>((<dt>#slot</dt>)?(<dd>#slot</dd>)?)+</dl>"
+def test_mismatches_become_slots_optional_parts_and_repeated_groups(spark):
+    htmls = ["<h1>Books</h1><h2>Sale</h2><dl><dt>A<dd>1</dl>", "<h1>Books</h1><dl><dt>B<dd>2<dt>C<dd>3</dl>"]
+    (wrapper,) = infer_wrappers(pages(spark, htmls).repartition(2)).collect()
+    assert wrapper.pattern == "<h1>#constant</h1>(<h2>#constant</h2>)?<dl>((<dt>#slot</dt>)?(<dd>#slot</dd>)?)+</dl>"
 
 
 @given(st.lists(st.lists(st.sampled_from(["h1", "h2", "h3", "h4", "p"]), max_size=6), min_size=2, max_size=6))
@@ -69,6 +72,12 @@ def test_the_article_is_found_in_each_layout(spark, layout):
     assert extract(spark, htmls) == list(texts)
 
 
+def test_boxes_that_repeat_around_the_heaviest_one_belong_to_the_article(spark):
+    articles = [(prose(seed, 20), prose(10 + seed, 60), prose(20 + seed, 20)) for seed in range(4)]
+    htmls = ["<div class=t>{}</div><div class=q>{}</div><div class=t>{}</div>".format(*parts) for parts in articles]
+    assert extract(spark, htmls) == ["\n\n".join(parts) for parts in articles]
+
+
 def test_single_pages_copies_and_mixed_layouts(spark):
     cases = [("semantic", 1, "one"), ("named", 2, "two"), *[("semantic", 3, "copies")] * 4]
     cases += [(layout, seed, "mixed") for layout in ("semantic", "named", "tables") for seed in range(4, 9)]
@@ -104,7 +113,8 @@ def test_broken_and_odd_markup(spark):
 
 
 def test_odd_rows_and_no_rows(spark):
-    rows = with_clashing_columns(pages(spark, ["<p>a"] * 3, [None, None, "::"], [1, 1, None])).selectExpr("*", "1 AS text")
+    rows = pages(spark, ["<p>a"] * 3, [None, None, "::"], [1, 1, None])
+    rows = with_clashing_columns(rows).selectExpr("*", "1 AS text", "2 AS host", "3 AS wrapper")
     assert tuples(extract_main_text(rows)) == [(1, None, "a"), (1, None, "a"), (None, "::", "a")]
     assert extract(spark, []) == []
 

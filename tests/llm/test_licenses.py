@@ -79,5 +79,6 @@ def test_the_report_equals_brute_force(spark, sample_dir, sample_texts):
     for row in rows:
         places = named_places(sample_texts[row.doc_id])
         starts, names = [at for _, at in places], {label for label, _ in places}
-        assert (row.n_base, row.first_word, row.last_word) == (len(starts), min(starts, default=None), max(starts, default=None))
+        assert row.n_base == len(starts)
+        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
         assert row.base_labels == ",".join(sorted(names)) and names <= set(row.labels.split(","))

@@ -103,5 +103,6 @@ def test_no_documents(spark):
 
 def test_the_report_meets_its_targets(spark, sample_dir, sample_texts):
     rows = queries.source_mix(spark, sample_dir).collect()
-    assert {row.doc_id: row.size for row in rows} == {key: len(text.encode().split()) for key, text in sample_texts.items()}
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in sample_texts.items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
     assert_meets_targets(rows)

@@ -37,7 +37,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
 def test_the_run_mixes_one_and_a_half_times_what_is_left(spark, data_dir):
     pieces = corpus_pipeline.run(spark, data_dir).collect()
     assert {piece.doc_id for piece in pieces} == {*CLEAN, BORROWING}
-    assert sum(len(piece.text.split()) for piece in pieces) == 1.5 * (sum(len(text.split()) for text in CLEAN.values()) + 90)
+    n_words_left = sum(len(text.split()) for text in CLEAN.values()) + 90
+    assert sum(len(piece.text.split()) for piece in pieces) == 1.5 * n_words_left
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])

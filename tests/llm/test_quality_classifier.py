@@ -43,7 +43,8 @@ def test_training_in_parts_is_repeatable_and_scores_odd_rows(spark):
     assert np.array_equal(model.weights, again.weights)
 
     unseen = [prose(200, 200_000).replace(" ", " the "), prose(201, 30).replace(" ", "$$$ "), None, "", ""]
-    good, junk, *empty = (score for _, score in tuples(score_quality(documents(spark, unseen, [1, 2, None, 3, 3]), model)))
+    scores = tuples(score_quality(documents(spark, unseen, [1, 2, None, 3, 3]), model))
+    good, junk, *empty = (score for _, score in scores)
     assert junk < 0.2 and good > 0.8 and len(empty) == 3 and len(set(empty)) == 1 and 0 < empty[0] < 1
 
 
@@ -55,7 +56,8 @@ def test_no_labels_and_no_documents(spark):
 
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    rows = queries.quality_scores(spark, data_dir).where("held_out").join(load(spark, data_dir, "labels"), "doc_id").collect()
+    held_out = queries.quality_scores(spark, data_dir).where("held_out")
+    rows = held_out.join(load(spark, data_dir, "labels"), "doc_id").collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in rows)
     assert np.mean([row.predicted for row in rows if row.quality]) > 0.99
     assert np.mean([1 - row.predicted for row in rows if not row.quality]) > 0.95

@@ -26,7 +26,8 @@ def components(prints: dict[int, int], max_distance: int = 3) -> dict[int, int]:
 
 
 def joined_components(spark, values, max_distance, **options):
-    points = table(spark, id=pa.array(range(len(values))), fingerprint=pa.array(np.array(values, np.uint64).view(np.int64)))
+    signed = np.array(values, np.uint64).view(np.int64)
+    points = table(spark, id=pa.array(range(len(values))), fingerprint=pa.array(signed))
     lowest = dict(connected_components(spanning_links(points, max_distance, **options)).collect())
     return {point: lowest.get(point, point) for point in range(len(values))}
 
@@ -36,7 +37,8 @@ def test_the_trie_join_finds_all_chains(spark, max_distance):
     draw = random.Random(max_distance)
     values = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(40))]
     for _ in range(1500):
-        values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, max_distance + 2))))
+        flipped = draw.sample(range(64), draw.randint(1, max_distance + 2))
+        values.append(draw.choice(values) ^ sum(1 << bit for bit in flipped))
     values = list(set(values))
     assert joined_components(spark, values, max_distance) == components(dict(enumerate(values)), max_distance)
 
@@ -69,7 +71,8 @@ def test_fingerprints_of_odd_texts_and_ties(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    texts, ids = [text + " more", text.replace("a", "A"), text, other, other, None, "", other], [3, 2, 9, 4, 4, 6, 7, None]
+    texts = [text + " more", text.replace("a", "A"), text, other, other, None, "", other]
+    ids = [3, 2, 9, 4, 4, 6, 7, None]
     docs = with_clashing_columns(documents(spark, texts, ids))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -58,7 +58,8 @@ def test_patchworks_equal_brute_force_however_the_work_is_dealt(spark, options):
 
     texts = ["".join(patch() for _ in range(draw.randint(0, 6))) for _ in range(150)] + ODD_TEXTS
     ids = [draw.choice([None, draw.randint(-40, 40), draw.getrandbits(60)]) for _ in texts]
-    assert found(documents(spark, texts, ids), **options) == tuples(brute_force(ids, texts, options.get("min_bytes", 50)))
+    expected = brute_force(ids, texts, options.get("min_bytes", 50))
+    assert found(documents(spark, texts, ids), **options) == tuples(expected)
 
 
 def test_fifty_bytes_go_but_forty_nine_and_repeats_within_a_document_stay(spark):

@@ -41,7 +41,8 @@ def test_copies_revisit_the_page_with_the_largest_id(spark, tmp_path):
     urls = ["http://a.example/x y\r\nPage-ID: 77", None, "", "u", "u", "u", "u", "u"]
     rows = pages(spark, ["same", "same", "same", None, "", "own", "own", "same"], urls, [1, 9, 5, 2, 3, 4, 4, None])
     listed = records(with_clashing_columns(rows), tmp_path / "out")
-    assert tuples(listed.select("page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "intact")) == [
+    columns = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "intact"]
+    assert tuples(listed.select(columns)) == [
         (1, "revisit", 9, 4, sha1(b"same"), True),
         (2, "revisit", 3, 0, sha1(b""), True),
         (3, "response", None, 0, sha1(b""), True),
@@ -64,9 +65,11 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     (tmp_path / "other.warc").write_bytes(
         b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\nWARC-Target-URI: one\r\n two\r\n"
         b"WARC-Payload-Digest: sha1:WRONG\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\n"
+        b"Content-Length: 0\r\n\r\n\r\n\r\n"
     )
-    listed = warc.list_records(warc.read_chunks(spark, str(tmp_path))).select("record_id", "url", "payload_bytes", "intact")
+    listed = warc.list_records(warc.read_chunks(spark, str(tmp_path)))
+    listed = listed.select("record_id", "url", "payload_bytes", "intact")
     assert tuples(listed) == [("<a>", "one two", 2, False), ("<b>", None, None, None)]
 
 
@@ -93,7 +96,8 @@ def test_no_pages_and_no_overwriting(spark, tmp_path):
 
 
 def test_the_report_returns_every_page(spark, sample_dir):
-    payloads = {row["page_id"]: row["html"].encode() for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()}
+    rows = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    payloads = {row["page_id"]: row["html"].encode() for row in rows}
     expected = [(page_id, len(data), sha1(data)) for page_id, data in payloads.items()]
     report = queries.archived_pages(spark, sample_dir)
     assert tuples(report.select("page_id", "payload_bytes", "payload_digest")) == tuples(expected)
