@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from itemlake import schemas
 from itemlake.jobs import browse, derive, download, load, queued_download, reports, thread_download
-from itemlake.operators.coverage import resume_point
 from itemlake.operators.normalize import fetch_outcomes
 from itemlake.plans import conversations, ingest, learning, monitoring, rankings, store, streams, text
 from itemlake.session import get_session
@@ -113,12 +112,18 @@ def _follow(lake: Lake, args: argparse.Namespace) -> None:
     """Keep storing new items as the feed hands them out."""
     feed = _feed(lake, args)
     if isinstance(feed, LiveFeed):
-        responses = follow_feed(feed, feed_cursor(lake) or resume_point(lake.items.read()).first().next_id - 1)
+        responses = follow_feed(feed, feed_cursor(lake) or _clear_backlog(lake, feed, args.ids_per_write))
     else:
         responses = read_folder(lake.spark, args.feed, schemas.RESPONSE)
     store_new_items(responses, lake, args.every).awaitTermination()
 
 
+def _clear_backlog(lake: Lake, feed: Feed, ids_per_write: int) -> int:
+    """Catch up in portions, which a stream's first batch would not do, and return the last id dealt with."""
+    caught_up = download.catch_up(lake, feed, ids_per_write)
+    return caught_up.resume_point + caught_up.n_requested - 1
+
+
 def _stream(lake: Lake, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that appear in a folder."""
     job, columns = STREAMING_JOBS[args.table]
@@ -286,7 +291,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--first-id", type=int)
     fetch.add_argument("--last-id", type=int)
     fetch.add_argument("--ids", help="Parquet table with the column item_id")
-    command("follow", _follow, feed, repeated)
+    command("follow", _follow, history, repeated)
     stream = command("stream", _stream, repeated)
     stream.add_argument("table", choices=list(STREAMING_JOBS))
     stream.add_argument("folder")

@@ -43,7 +43,8 @@ def parse_item(payload: str = "payload") -> Column:
 def parse_id_list(text: str) -> Column:
     """A JSON array of 64-bit integers as a list, or null for any other text."""
     marker = f"[{_SECRET}]", f"get({{second}}, 0) = {_SECRET}"
-    return _strict_json(text, "array<bigint>", *marker, "if(forall(value, element -> element IS NOT NULL), value, NULL)")
+    without_nulls = "if(forall(value, element -> element IS NOT NULL), value, NULL)"
+    return _strict_json(text, "array<bigint>", *marker, without_nulls)
 
 
 def top_level_keys(payload: str = "payload") -> Column:

@@ -45,7 +45,8 @@ def add_to_totals(totals: Table, increments: DataFrame, mark: Mark, **aggregates
     if totals.version().has_applied(mark):
         return
     increments = materialize(increments)
-    measures = (aggregates.get(name, F.sum(name)).alias(name) for name in totals.columns.names if name not in totals.key)
+    names = (name for name in totals.columns.names if name not in totals.key)
+    measures = (aggregates.get(name, F.sum(name)).alias(name) for name in names)
     both = increments.union(totals.read_matching(increments).select(increments.columns))
     totals.upsert(both.groupBy(*totals.key).agg(*measures), mark)
     release(increments)

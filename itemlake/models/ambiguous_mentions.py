@@ -64,7 +64,7 @@ def _occurrences(items: DataFrame, aliases: DataFrame, ambiguous: Mapping[str, s
     found = find_mentions(items.withColumn("spellings", item_spellings()), phrases, "id", "offset", case, context=2)
     sides = {"after": F.reverse("before"), "before": F.col("after")}
     clues = (tagged(side, F.slice(tokens, 1, n)) for side, tokens in sides.items() for n in (1, 2))
-    return found.select("id", "language", "word", "offset", "length", "candidate", F.array("case", *clues).alias("terms"))
+    return found.withColumn("terms", F.array("case", *clues)).drop("case", "before", "after")
 
 
 def _rate(candidates: DataFrame, certain: DataFrame, verdicts: DataFrame | None) -> DataFrame:

@@ -104,15 +104,18 @@ WITH {GOOD_RESPONSES},
 answers AS (FROM parsed QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY finished_at, response_id) = 1),
 stored AS (SELECT id, min(request_id) AS request_id FROM answers WHERE reason IS NULL GROUP BY id),
 starts AS (
-    SELECT unnest(range(min(request_id), max(request_id) + 1, 1000)) AS start_id, max(request_id) AS last_id FROM responses
+    SELECT unnest(range(min(request_id), max(request_id) + 1, 1000)) AS start_id, max(request_id) AS last_id
+    FROM responses
 ),
 jobs AS (
-    SELECT start_id, least(start_id + 999, last_id) AS end_id, ntile(2) OVER (ORDER BY start_id) = 1 AS early FROM starts
+    SELECT start_id, least(start_id + 999, last_id) AS end_id, ntile(2) OVER (ORDER BY start_id) = 1 AS early
+    FROM starts
 )
 SELECT start_id, end_id, if(early, 'completed', 'pending') AS status_at_stop,
     (SELECT count(*) FROM answers WHERE reason IS NULL AND request_id BETWEEN start_id AND end_id) AS n_good,
     (SELECT count(*) FROM stored
-     WHERE id BETWEEN start_id AND end_id AND request_id <= (SELECT max(end_id) FROM jobs WHERE early)) AS stored_at_stop,
+     WHERE id BETWEEN start_id AND end_id AND request_id <= (SELECT max(end_id) FROM jobs WHERE early)
+    ) AS stored_at_stop,
     (SELECT count(*) FROM stored WHERE id BETWEEN start_id AND end_id) AS stored_at_end
 FROM jobs
 """

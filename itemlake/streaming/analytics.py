@@ -26,7 +26,8 @@ def track_term_counts(
 
     These are kept in ``counted_items``, so no item is counted twice and a term added later gets its whole history.
     """
-    counted = lake.table_by_id("counted_items", schema(id=LONG, time=LONG, title=TEXT, text=TEXT, deleted=FLAG, dead=FLAG))
+    columns = schema(id=LONG, time=LONG, title=TEXT, text=TEXT, deleted=FLAG, dead=FLAG)
+    counted = lake.table_by_id("counted_items", columns)
 
     def write(batch: DataFrame, _: Mark) -> None:
         counted.insert_absent(first_arrivals(batch))

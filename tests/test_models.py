@@ -102,14 +102,16 @@ def test_languages_are_related_to_languages_and_topic_words_to_their_topic(spark
         found[term].add(related)
     languages = set(values(load(spark, large, "language_aliases"), "alias"))
     assert all(len(found[term] & languages) >= 5 for term in ("java", "python", "rust"))
-    assert {"syntax", "debugger", "parser"} <= found["compiler"] and {"orbit", "genome", "telescope"} <= found["quantum"]
+    assert {"syntax", "debugger", "parser"} <= found["compiler"]
+    assert {"orbit", "genome", "telescope"} <= found["quantum"]
 
 
 def test_capitals_alone_do_not_make_a_language(spark, large):
     found = learning.ambiguous_language_mentions(spark, large).where("n_occurrences = 1")
     texts = visible_texts(spark, large).selectExpr("id", "concat_ws(' ', title, text) AS text")
     rows = values(found.join(texts, "id"), "language", "text", "is_language")
-    for phrase, language, meant in [("R and D", "R", False), ("plan C", "C", False), ("plain C", "C", True), ("ANSI C", "C", True)]:
+    cases = [("R and D", "R", False), ("plan C", "C", False), ("plain C", "C", True), ("ANSI C", "C", True)]
+    for phrase, language, meant in cases:
         verdicts = [verdict for name, text, verdict in rows if name == language and re.search(f"{phrase}( |$)", text)]
         assert len(verdicts) > 50 and verdicts.count(meant) >= 0.9 * len(verdicts), phrase
 
@@ -122,9 +124,12 @@ def test_the_rarest_word_or_author_still_affects_a_prediction(spark, tmp_path):
     topics = topic_classifier.classify_topics(posts, labels, str(tmp_path / "topics")).predictions
     assert values(topics.where("id > 5"), "id", "predicted_topic") == [(6, "a"), (7, "b")]
 
-    authored = posts.withColumns({"author": F.col("title"), "time": F.expr("if(id > 5, 2000000000, 0)"), "score": F.expr("id % 2 * 50")})
+    authored = posts.withColumns(
+        {"author": F.col("title"), "time": F.expr("if(id > 5, 2000000000, 0)"), "score": F.expr("id % 2 * 50")}
+    )
     authored = authored.withColumn("title", F.expr("if(id < 3, title, NULL)"))
-    ratings = dict(values(popularity.rate_newer_posts(authored, str(tmp_path / "ratings")).ratings, "id", "probability"))
+    rated = popularity.rate_newer_posts(authored, str(tmp_path / "ratings"))
+    ratings = dict(values(rated.ratings, "id", "probability"))
     assert ratings[6] > ratings[7]
 
 

@@ -80,6 +80,7 @@ def test_an_unknown_period_is_refused(spark):
 
 
 def test_any_number_of_rules_is_matched(spark):
-    rules = spark.range(5000).selectExpr("id AS rule_id", "string(id) AS category", "'host' AS field", "id || '.test' AS pattern")
+    rules = spark.range(5000).selectExpr("id", "string(id)", "'host'", "id || '.test'")
+    rules = rules.toDF(*schemas.CATEGORY_RULE.names)
     linking = items(spark, {"id": 1, "url": "http://a.4999.test"}, {"id": 2, "url": "http://5000.test", "type": "job"})
     assert values(posts.categorize(linking, rules), "category") == ["4999", "job"]

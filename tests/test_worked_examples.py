@@ -69,8 +69,9 @@ def test_user_influence_and_profiles(spark, dataset):
 
 def test_influence_concentration(spark, dataset):
     stored = [story(n, score, author=f"a{n}", time=YEAR - 1) for n, score in enumerate([1, 1, 2, 4])]
-    data = dataset(forum_items=[*stored, story(7, 0, author="a0", time=YEAR), story(8, 9, time=0), story(9, 9, author="x")])
-    assert values(rankings.influence_concentration(spark, data)) == [(1970, 4, 8, 0.5, 10 / 32), (1971, 1, 0, None, None)]
+    stored += [story(7, 0, author="a0", time=YEAR), story(8, 9, time=0), story(9, 9, author="x")]
+    concentration = rankings.influence_concentration(spark, dataset(forum_items=stored))
+    assert values(concentration) == [(1970, 4, 8, 0.5, 10 / 32), (1971, 1, 0, None, None)]
 
 
 def test_chunk_coverage_and_progress(spark, dataset):
@@ -116,12 +117,14 @@ def test_feed_outages(spark, dataset):
     answered = [answer(1) | {"finished_at": at(seconds=second)} for second in (59, 241, 242)]
     outages = monitoring.feed_outages(spark, dataset(feed_responses=failed + answered))
     minutes = (f"unix_seconds({name}) % 3600 DIV 60" for name in ("outage_start", "outage_end"))
-    assert values(outages.selectExpr(*minutes, "n_responses", "n_errors", "n_ids")) == [(0, 2, 3, 2, 1), (3, 4, 1, 1, 1)]
+    outages = outages.selectExpr(*minutes, "n_responses", "n_errors", "n_ids")
+    assert values(outages) == [(0, 2, 3, 2, 1), (3, 4, 1, 1, 1)]
 
 
 def test_store_drift(spark, dataset):
     stored = [{"id": 1, "kids": []}, {"id": 2, "score": 5, "kids": [8, 9]}, {"id": 3}, {"id": 5}]
-    logged = [answer(1, dead=False), answer(2, score=99), answer(2, score=3, kids=[9, 8]), answer(4), answer(5, score=1)]
+    logged = [answer(1, dead=False), answer(2, score=99), answer(2, score=3, kids=[9, 8])]
+    logged += [answer(4), answer(5, score=1)]
     assert values(monitoring.store_drift(spark, dataset(forum_items=stored, feed_responses=logged))) == [
         (2, "changed", "kids,score", -2),
         (3, "only_stored", None, None),
@@ -155,5 +158,6 @@ def test_rising_terms(spark, dataset):
 def test_thread_summary(spark, dataset):
     replies = [(2, 1, "ann", 90), (3, 1, None, None), (4, 3, "ann", 95), (5, 4, "Ann", None), (6, 77, "bob", 500)]
     stored = [dict(zip(("id", "parent", "author", "time"), reply)) for reply in replies]
-    data = dataset(forum_items=[story(1, 1, time=100, dead=True), story(7, None, kids=[6]), story(8, 1, type="job"), *stored])
+    stored += [story(1, 1, time=100, dead=True), story(7, None, kids=[6]), story(8, 1, type="job")]
+    data = dataset(forum_items=stored)
     assert values(conversations.thread_summary(spark, data)) == [(1, 4, 3, 2, 2, -5), (7, 0, 0, 0, 0, None)]
