@@ -36,14 +36,14 @@ def download_threads(lake: Lake, feed: Feed, ids: DataFrame) -> Threads:
     run = Run(lake, "threads")
     lake.items.insert_absent(_answers(logged_items(run.logged())))
     known = lake.items.read().select("id", "kids")
-    if isinstance(feed, RecordedFeed):
+    if can_read_ahead := isinstance(feed, RecordedFeed):
         # A live feed reveals one level per request. A recording can be read ahead, and all levels fetched at once.
         recorded = _answers(good_items(feed.responses, "request_id", *RESPONSE_ORDER).drop("text", "title", "url"))
         known = known.union(absent_from(recorded.select("id", "kids"), known, ["id"]))
 
     reached = materialize(depths_from(ids, child_edges(known)))
     # New items may lead to stored ones, below which others are lacking in turn.
-    while _fetch_downwards(run, feed, reached):
+    while _fetch_downwards(run, feed, reached) and not can_read_ahead:
         release(reached)
         reached = materialize(depths_from(ids, child_edges(lake.items.read())))
     run.finish()
@@ -53,17 +53,17 @@ def download_threads(lake: Lake, feed: Feed, ids: DataFrame) -> Threads:
 
 
 def _fetch_downwards(run: Run, feed: Feed, wanted: DataFrame) -> int:
-    """Fetch the ids that are neither stored nor asked for yet, then their kids, and so on. Returns how many."""
-    items, n_requested = run.lake.items, 0
+    """Fetch the ids that are neither stored nor logged yet, then their kids, and so on. Returns the items added."""
+    items, n_added = run.lake.items, 0
     while True:
         settled = items.read_matching(wanted).select("id").union(run.requested())
-        level, (n_ids,) = materialize_measured(absent_from(wanted.dropna(), settled, ["id"]), n=F.count_distinct("id"))
-        if not n_ids:
-            return n_requested
+        level = materialize(absent_from(wanted.dropna(), settled, ["id"]))
+        if level.isEmpty():
+            return n_added
         added = items.append(_answers(logged_items(log_responses(run.lake, feed.fetch_ids(level), run.job))))
-        wanted, n_requested = added.select(F.explode("kids").alias("id")), n_requested + n_ids
+        wanted, n_added = added.select(F.explode("kids").alias("id")), n_added + added.count()
         release(level)
-        log.info("requested %d ids of the threads", n_requested)
+        log.info("stored %d items of the threads", n_added)
 
 
 def _answers(items: DataFrame) -> DataFrame:
