@@ -25,7 +25,8 @@ from itemlake.llm import arrays
 from itemlake.llm.texts import over_texts
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
-TRIE_BYTES = 4 * 2**20
+SLICE_BYTES = 8 * 2**20
+TRIE_BYTES = 2**18
 # Scores are rounded to this step, which makes their sums exact and ties well defined.
 SCORE_STEP = 2.0**-16
 # How much less likely a byte that no piece covers is than the rarest piece, in nats.
@@ -69,7 +70,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel, keep: tuple[str, ...] = (
     The count and ``best_log_prob`` are those of the likeliest segmentation; ``log_prob`` sums over all of them.
     """
     endings = _PieceEndings(model)
-    counts = over_texts(lambda texts: _count(texts, endings), COUNTS, slice_bytes=TRIE_BYTES)
+    counts = over_texts(lambda texts: _count(texts, endings), COUNTS, slice_bytes=SLICE_BYTES)
     return docs.select(F.struct(*keep).alias("doc"), counts.alias("counts")).select("doc.*", "counts.*")
 
 
@@ -161,18 +162,22 @@ def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.binary_array(data, bounds), np.diff(np.searchsorted(bounds, offsets))
 
 
+def _terminal_values(distinct: pa.Array, endings: _PieceEndings) -> np.ndarray:
+    """The three results of :func:`_forward` for each string. The trie is built a few branches at a time."""
+    order, values = pc.sort_indices(distinct).to_numpy(), np.empty((3, len(distinct)))
+    for first, end in arrays.portions(pc.binary_length(distinct).to_numpy()[order], TRIE_BYTES):
+        trie = _PrefixTrie(distinct.take(order[first:end]))
+        values[:, order[first:end]] = [per_node[trie.terminals] for per_node in _forward(trie, endings)]
+    return values
+
+
 def _count(texts: pa.Array, endings: _PieceEndings) -> pa.Array:
     pre_tokens, n_pre_tokens = _pre_tokens(texts)
-    sums = np.zeros((3, len(texts)))
-    if len(pre_tokens):
-        encoded = pre_tokens.dictionary_encode()
-        order = pc.sort_indices(encoded.dictionary)
-        trie = _PrefixTrie(encoded.dictionary.take(order))
-        terminal_of = np.empty(len(order), np.int64)
-        terminal_of[order] = trie.terminals
-        terminals, filled = terminal_of[encoded.indices], n_pre_tokens > 0
-        starts = arrays.offsets_of(n_pre_tokens)[:-1][filled]
-        sums[:, filled] = [np.add.reduceat(values[terminals], starts) for values in _forward(trie, endings)]
+    encoded, owners = pre_tokens.dictionary_encode(), np.repeat(np.arange(len(texts)), n_pre_tokens)
+    n_tokens, best, total = (
+        np.bincount(owners, values[encoded.indices.to_numpy()], len(texts)).astype(float)
+        for values in _terminal_values(encoded.dictionary, endings)
+    )
     return arrays.struct_array(
-        n_pre_tokens=n_pre_tokens, n_tokens=sums[0].astype(np.int64), best_log_prob=sums[1], log_prob=sums[2]
+        n_pre_tokens=n_pre_tokens, n_tokens=n_tokens.astype(np.int64), best_log_prob=best, log_prob=total
     )
