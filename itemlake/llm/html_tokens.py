@@ -46,6 +46,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number this long.
+ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{4,}")
 
 
@@ -103,7 +105,7 @@ class _OpenElements:
 
     def add_text(self, raw: str) -> None:
         if not self.muted_spans:
-            self.pending.append(text := unescape(raw))
+            self.pending.append(text := unescape(ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
             self.link_chars += len(text) if self.in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:

@@ -106,6 +106,7 @@ def test_broken_and_odd_markup(spark):
         '<script>t = "</p>";</script><!-- <p>no</p> --><p title="a>b">yes<style>p {}</style></p><p hidden>no': "yes",
         "<p>one <span class=ad>buy <span>it</span></span>two</div></p><p>cut <a href=": "one two\n\ncut",
         "<nav>only</nav><header><h1>furniture</h1></header>": "",
+        f"&#{'9' * 5000};": "\ufffd",
         "<div>" * 3000 + "deep": "deep",
         "<article>" + "<p>long</p>" * 100_000: "\n\n".join(["long"] * 100_000),
     }
