@@ -7,12 +7,15 @@ Null, empty and very short texts leave in the first stage. Null ids and sources
 to one in the second stage, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from itemlake.llm import decontamination, mixing, quality_rules, simhash, substring_dedup
 from itemlake.llm.corpus import load
 from itemlake.llm.queries import SOURCE_WEIGHTS
 from itemlake.scratch import materialize, release
+from itemlake.session import get_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(superseded)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a dataset's documents into a training mix.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    run(get_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
