@@ -105,12 +105,12 @@ class Table:
         return self.version().positions.get(source)
 
     def read(self) -> DataFrame:
-        return self.read_versioned().drop("version")
+        return self._scan(self.version().folders).to(self.columns)
 
     def read_versioned(self, after: int = 0) -> DataFrame:
         """The rows stored by the writes ``after`` that version, with the number of their write as ``version``."""
         rows = self._scan(folder for folder in self.version().folders if folder.version > after)
-        return rows.where(F.col("version") > after).select(*self.columns.names, "version")
+        return rows.where(F.col("_version") > after).select(*self.columns.names, F.col("_version").alias("version"))
 
     def read_unseen_by(self, follower: "Table") -> tuple[DataFrame, Mark]:
         """The rows stored since ``follower`` last saved this table's mark, and the mark to save next."""
@@ -171,7 +171,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one folder per bucket. Rows keep their version, so no reader or job notices."""
         version = self.version()
-        self._publish(version, None, folders=self._write(version, self.read_versioned()))
+        self._publish(version, None, folders=self._write(version, self._scan(version.folders).drop("write", "bucket")))
 
     def unused_paths(self) -> list[str]:
         """What superseded and failed writes left behind, which may be deleted while no job uses the table."""
@@ -205,7 +205,7 @@ class Table:
         return self._scan(folders).join(keys.distinct(), list(self.key), "left_semi")
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
-        stored = schema(self.columns, version=LONG, write=TEXT, bucket=LONG)
+        stored = schema(self.columns, _version=LONG, write=TEXT, bucket=LONG)
         paths = [
             f"{self.path}/write={folder.write}" + ("" if folder.bucket is None else f"/bucket={folder.bucket}")
             for folder in folders
@@ -217,7 +217,7 @@ class Table:
     def _stamped(self, base: Version, rows: DataFrame) -> DataFrame:
         if missing := set(self.columns.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
-        return rows.to(self.columns).withColumn("version", F.lit(base.number + 1).cast("long"))
+        return rows.to(self.columns).withColumn("_version", F.lit(base.number + 1).cast("long"))
 
     def _write(self, base: Version, rows: DataFrame) -> list[Folder]:
         whole = Folder(f"{base.number + 1:010}-{uuid4().hex[:8]}", base.number + 1)
