@@ -39,8 +39,9 @@ class HashedNgrams:
         for n in range(1, self.max_n + 1):
             buckets = np.maximum(arrays.scramble(grams) >> np.uint64(64 - self.bits), ECHO + 1).astype(np.int64)
             if n == 2:
-                # All doubled words share a bucket, so that stuttering is recognised in words never seen before.
+                # All doubled tokens and pairs share a bucket, so that stuttering is recognised in unseen words.
                 buckets[tokens[1:] == tokens[:-1]] = ECHO
+                buckets[2:][grams[2:] == grams[:-2]] = ECHO
             first_owner, last_owner = owners[: len(grams)], owners[n - 1 :]
             entries.append((first_owner << self.bits | buckets)[first_owner == last_owner])
             grams = grams[:-1] * arrays.ODD_MULTIPLIER + tokens[n:]
@@ -56,10 +57,11 @@ class HashedNgrams:
 class Ftrl:
     """Follow the regularised leader: per-coordinate rates ``alpha / (beta + root of squared gradients)``, L1 and L2."""
 
-    alpha: float = 2.0
-    beta: float = 1.0
-    l1: float = 0.02
-    l2: float = 0.01
+    # The rate is high because a vector of length one spreads over hundreds of n-grams.
+    alpha: float = 50.0
+    beta: float = 2.0
+    l1: float = 0.2
+    l2: float = 0.001
     epochs: int = 5
 
     def run(self, examples: list[tuple[np.ndarray, np.ndarray, float]], n_buckets: int) -> np.ndarray:
