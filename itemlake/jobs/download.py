@@ -96,7 +96,7 @@ class Run:
         """Log the ids of ``span``, but for those in ``skip`` or logged before a stop, and ``store`` their items."""
         skip = self.requested() if skip is None else self.requested().union(skip)
         for portion in span.portions(ids_per_write):
-            log_responses(self.lake, feed.fetch_span(portion, skip), self.job)
+            log_responses(self.lake, feed.fetch_span(portion, skip.where(F.col("id").between(*portion))), self.job)
             if store:
                 load_settled_items(self.lake, feed, IdSpan(portion.last + 1, span.last))
             log.info("fetched the ids up to %d of %d", portion.last, span.last)
@@ -237,10 +237,13 @@ def load_settled_items(lake: Lake, feed: Feed, unfetched: IdSpan) -> bool:
     load_new_items(lake, before=horizon)
     if horizon is None:
         return True
-    unseen, mark = lake.fetch_log.read_unseen_by(lake.items)
-    if is_complete := logged_items(unseen).where(F.unix_micros("finished_at") >= horizon).isEmpty():
-        lake.items.save_positions(dict([mark]))
-    return is_complete
+    # The next load starts from the first write that still holds a waiting item.
+    unseen = lake.fetch_log.read_versioned(after=lake.items.position(lake.fetch_log.name) or 0)
+    answers = unseen.where(F.col("shelf") == ACCEPTED).select("item.id", "version")
+    waiting_from = absent_from(answers, lake.items.read_matching(answers), ["id"]).agg(F.min("version")).first()[0]
+    loaded_to = waiting_from - 1 if waiting_from else lake.fetch_log.version().number
+    lake.items.save_positions({lake.fetch_log.name: loaded_to})
+    return waiting_from is None
 
 
 def progress(lake: Lake, span: IdSpan) -> DataFrame:

@@ -27,9 +27,7 @@ class LiveFeed:
         return IdSpan(1, max_id)
 
     def fetch_span(self, span: IdSpan, skip: DataFrame | None = None) -> DataFrame:
-        # The filter lets Spark read only this range of the ids to skip.
-        ids = self.spark.range(span.first, span.last + 1).where(f"id BETWEEN {span.first} AND {span.last}")
-        return self._request(without(ids, skip))
+        return self._request(without(self.spark.range(span.first, span.last + 1), skip))
 
     def fetch_ranges(self, ranges: DataFrame, skip: DataFrame | None = None) -> DataFrame:
         return self.fetch_ids(without(expand_ranges(ranges), skip))

@@ -186,10 +186,11 @@ class Table:
         return F.expr(self.place or self.key[0])
 
     def _bucket(self) -> Column:
-        return floor_div(self._place(), self.bucket_size)
+        return F.zeroifnull(floor_div(self._place(), self.bucket_size))
 
     def _extents(self, bucketed: DataFrame) -> dict[int, tuple[int, int]]:
-        found = bucketed.groupBy("bucket").agg(F.min(self._place()), F.max(self._place()))
+        place = F.zeroifnull(self._place())
+        found = bucketed.groupBy("bucket").agg(F.min(place), F.max(place))
         return {bucket: (low, high) for bucket, low, high in found.collect()}
 
     def _matching(self, version: Version, rows: DataFrame) -> DataFrame:
