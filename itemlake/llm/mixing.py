@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemlake.llm.arrays import scramble
+from itemlake.llm.corpus import group_count
 from itemlake.llm.texts import NON_SPACE
 from itemlake.scratch import materialize, materialize_measured
 
 SHARDS_PER_TASK = 64
+SHARDS_PER_PARTITION = 2048
 FEISTEL_STEPS = 4
 
 
@@ -208,7 +210,8 @@ def _draw_slots(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
     )
     draws = F.explode(F.sequence("first_draw", F.col("first_draw") + F.col("n_draws") - 1))
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "draw"), "source_no", "draw")
-    return counts.repartition("shard").withColumn("draw", draws).withColumn("slot", F.row_number().over(shuffled) - 1)
+    spread = counts.repartition(group_count(counts.sparkSession, n_shards, SHARDS_PER_PARTITION), "shard")
+    return spread.withColumn("draw", draws).withColumn("slot", F.row_number().over(shuffled) - 1)
 
 
 def _multinomial_within(random: np.random.Generator, size: int, owed: np.ndarray) -> np.ndarray:
@@ -240,7 +243,8 @@ def _join_blocks(layout: DataFrame, slots: DataFrame, block_words: int) -> DataF
     return (
         layout.where("size > 0")
         .withColumn("block", blocks)
-        .join(slots, ["source_no", "block"])
+        # Spark would take the slots for as few as the sources that they were drawn from, and broadcast them.
+        .join(slots.hint("merge"), ["source_no", "block"])
         .withColumns({"position": start - block_start, "first_word": start - offset, "n_words": end - start})
         .where("n_words > 0")
     )

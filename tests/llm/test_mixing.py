@@ -72,6 +72,10 @@ def test_shards_hold_full_blocks_of_the_right_words_from_mixed_sources(mix, corp
     assert len(sources) > 64 and min(map(len, sources.values())) >= 3
 
 
+def test_slots_grow_with_the_corpus_and_so_are_not_broadcast(mix):
+    assert "Broadcast" not in mix.pieces._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reruns_agree_under_other_partitions_and_differ_by_seed(mix, configure):
     pieces = tuples(mix.texts())
     configure({"spark.sql.shuffle.partitions": "3"})
