@@ -8,7 +8,7 @@ import pytest
 
 from itemlake.llm import queries
 from itemlake.llm.corpus import load
-from itemlake.llm.quality_classifier import Ftrl, HashedNgrams, fit_quality_classifier, score_quality
+from itemlake.llm.quality_classifier import ECHO, Ftrl, HashedNgrams, fit_quality_classifier, score_quality
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, tuples, with_clashing_columns
 
 
@@ -32,8 +32,9 @@ def test_updates_equal_the_rule_applied_one_coordinate_at_a_time():
 
 def test_vectors_hold_the_words_and_pairs_of_their_own_text():
     offsets, buckets, values = HashedNgrams().vectors(pa.array(["A b a b!!", None, "a"]))
-    assert offsets.tolist() == [0, 7, 8, 10]
-    assert sorted(values[1:7] ** 2 * 9) == pytest.approx([1, 1, 1, 2, 2, 2]) and buckets[9] in buckets[1:7]
+    assert offsets.tolist() == [0, 8, 9, 11]
+    assert sorted(values[1:8] ** 2 * 9) == pytest.approx([1, 1, 1, 1, 1, 2, 2]) and buckets[10] in buckets[1:8]
+    assert buckets.tolist().count(ECHO) == 1
 
 
 def test_training_in_parts_is_repeatable_and_scores_odd_rows(spark):
