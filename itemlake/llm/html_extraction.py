@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemlake.llm.html_tokens import CONTAINERS, PROSE, TEXT, Node, parse
+from itemlake.llm.html_tokens import CONTAINERS, PROSE, TEXT, Node, Token, parse
 from itemlake.llm.texts import over_texts
 from itemlake.llm.wrappers import Term
 from itemlake.scratch import materialize
@@ -81,8 +81,8 @@ def _parsed(htmls: pa.Array) -> Iterator[Node]:
 
 def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
     encoded = wrappers.fill_null(Term().to_json()).dictionary_encode()
-    sites = [_Site(Term.from_json(wrapper)) for wrapper in encoded.dictionary.to_pylist()]
-    texts = [sites[site].main_text(page) for site, page in zip(encoded.indices.to_pylist(), _parsed(htmls))]
+    sites = [_Profile(Term.from_json(wrapper)) for wrapper in encoded.dictionary.to_pylist()]
+    texts = [_main_text(page, sites[site]) for site, page in zip(encoded.indices.to_pylist(), _parsed(htmls))]
     return pa.array(texts, pa.string())
 
 
@@ -108,76 +108,82 @@ class _Profile:
             self.weight = tuple(own + times * added for own, added in zip(self.weight, part.weight))
 
 
-class _Site:
-    def __init__(self, wrapper: Term):
-        self.root = _Profile(wrapper)
-
-    def main_text(self, page: Node) -> str:
-        region, profile, headlines = page, self.root, []
-        while inner := self._inner_region(region, profile, is_page=region is page):
-            before = region.children[: region.children.index(inner[0])]
-            passed = [text for node in before for text in _headlines(node, profile.term, only_slots=True)]
-            headlines = passed or headlines
-            region, profile = inner
-        has_own_headline = any(_headlines(node, profile.term, only_slots=False) for node in region.children)
-        return "\n\n".join([*([] if has_own_headline else headlines), *self._blocks(region, profile, profile)])
-
-    def _inner_region(self, region: Node, profile: _Profile, is_page: bool) -> tuple[Node, _Profile] | None:
-        """The one box inside ``region`` that holds the whole article, if there is one."""
-        parts = _match(region, profile) if region.token.tag != "article" else []
-        boxes = [(node, part) for node, part in parts if node.token != TEXT and node.token.tag not in PROSE]
-        if not boxes:
-            return None
-
-        def rank(box: tuple[Node, _Profile]) -> tuple:
-            tags = {box[0].token.tag, *box[1].tags}
-            return "main" in tags, {"article", "h1"} <= tags, box[1].weight
-
-        node, part = best = max(boxes, key=rank)
-        if sum(other is part for _, other in boxes) > 1:
-            return None
-        if any(rank(best)[:2]) or node.token.tag == "article":
-            return best
-        # Paragraphs beside the box, and boxes that alternate with it in a repeated group, continue its text.
-        continuing = {TEXT, *profile.term.repeated_with(node.token)}
-        beside = [(child, other) for child, other in parts if child.token in continuing or child.token.tag in PROSE]
-        decisive = 0 if profile.slot_chars else 1
-        continues = sum(other.weight[decisive] for _, other in beside) > OWN_PROSE_SHARE * part.weight[decisive]
-        has_headline = not is_page and any(child.token.tag == "h1" for child, _ in beside)
-        return None if continues or has_headline else best
-
-    def _blocks(self, region: Node, profile: _Profile, article: _Profile) -> Iterator[str]:
-        for node in region.children:
-            if node.text:
-                yield node.text
-            elif not node.token.is_furniture:
-                part = _profile_of(node, profile)
-                if not _is_boilerplate(node, part, article):
-                    yield from self._blocks(node, part, article)
-            elif article is not self.root and "header" in f"{node.token.tag} {node.token.name}":
-                yield from _headlines(node, profile.term, only_slots=False)
-
-
-def _match(region: Node, profile: _Profile) -> list[tuple[Node, _Profile]]:
-    return [(node, _profile_of(node, profile)) for node in region.children if not node.token.is_furniture]
-
-
-def _profile_of(node: Node, parent: _Profile) -> _Profile:
+def _main_text(page: Node, site: _Profile) -> str:
+    """Descend to the article's region, taking along the last title passed on the way unless the region has its own."""
+    region, profile, title = page, site, []
+    while inner := _inner_region(region, profile, is_page=region is page):
+        passed = region.children[: region.children.index(inner[0])]
+        title = _titles(passed, profile.term)[-1:] or title
+        region, profile = inner
+    has_own_title = bool(_titles(region.children, profile.term, in_article=True))
+    return "\n\n".join([*([] if has_own_title else title), *_blocks(region, profile, profile, region is not page)])
+
+
+def _inner_region(region: Node, profile: _Profile, is_page: bool) -> tuple[Node, _Profile] | None:
+    """The one box inside ``region`` that holds the whole article, if there is one."""
+
+    def rank(box: tuple[Node, _Profile]) -> tuple:
+        tags = {box[0].token.tag, *box[1].tags}
+        return "main" in tags, {"article", "h1"} <= tags, box[1].weight
+
+    parts = [(node, _match(node, profile)) for node in region.children if not node.token.is_furniture]
+    boxes = [(node, part) for node, part in parts if node.token != TEXT and node.token.tag not in PROSE]
+    if not boxes or region.token.tag == "article":
+        return None
+    node, part = best = max(boxes, key=rank)
+    if sum(other.token == node.token for other, _ in boxes) > 1:
+        return None
+    if any(rank(best)[:2]) or node.token.tag == "article":
+        return best
+    # Paragraphs beside the box, and boxes that alternate with it in a repeated group, continue its text.
+    continuing = {TEXT, *profile.term.repeated_with(node.token)}
+    beside = [(child, other) for child, other in parts if child.token in continuing or child.token.tag in PROSE]
+    decisive = 0 if profile.slot_chars else 1
+    continues = sum(other.weight[decisive] for _, other in beside) > OWN_PROSE_SHARE * part.weight[decisive]
+    has_title = not is_page and any(child.token.tag == "h1" for child, _ in beside)
+    return None if continues or has_title or _is_boilerplate(node, part, profile) else best
+
+
+def _blocks(region: Node, profile: _Profile, article: _Profile, in_article: bool) -> Iterator[str]:
+    for node in region.children:
+        if node.text:
+            yield node.text
+        elif node.token.is_furniture:
+            yield from _titles([node], profile.term, in_article)
+        elif not _is_boilerplate(node, part := _match(node, profile), article):
+            yield from _blocks(node, part, article, in_article)
+
+
+def _match(node: Node, parent: _Profile) -> _Profile:
+    """The part of the wrapper that matches ``node``, or else one inferred from the node alone."""
     return parent.parts.get(node.token) or _Profile(Term(n_parents=1).absorb(node), node.token == TEXT)
 
 
-def _is_boilerplate(node: Node, profile: _Profile, article: _Profile) -> bool:
-    """Whether a box inside the article is a menu, or says the same on all pages while the article changes."""
+def _is_boilerplate(node: Node, profile: _Profile, around: _Profile) -> bool:
+    """Whether a box is a menu, or says the same on all pages while the region ``around`` it changes."""
     is_box = node.token.name or node.token.tag in CONTAINERS
     is_menu = (is_box or node.token.tag in ("ul", "ol")) and profile.link_chars >= MENU_LINK_SHARE * profile.chars > 0
-    is_template = is_box and profile.term.n_parents >= TEMPLATE_MATCHES and profile.chars and not profile.slot_chars
-    return bool(is_menu or is_template and article.slot_chars and node.token.tag not in ("tr", "td", "th", "h1"))
+    is_fixed = is_box and profile.term.n_parents >= TEMPLATE_MATCHES and profile.chars and not profile.slot_chars
+    is_template = is_fixed and around.slot_chars and not {node.token.tag, *profile.tags} & {"th", "h1"}
+    return bool(is_menu or is_template)
 
 
-def _headlines(node: Node, parent: Term, only_slots: bool, in_headline: bool = False) -> list[str]:
-    """The texts in ``h1`` elements at or below ``node``. A site's name is no slot, unlike the title of an article."""
-    term = parent.terms.get(node.token) or Term().absorb(node)
-    if node.text:
-        return [node.text] if in_headline and (term.constant is None or not only_slots) else []
-    in_headline = in_headline or node.token.tag == "h1"
-    return [text for child in node.children for text in _headlines(child, term, only_slots, in_headline)]
+def _titles(nodes: list[Node], parent: Term, in_article: bool = False, path: tuple[Token, ...] = ()) -> list[str]:
+    """The texts of ``h1`` elements at or below ``nodes``, of which only headers may be page furniture.
+
+    Outside the article, such a text is taken for the site's name if it never changes, and that on several pages or in
+    a header.
+    """
+    titles = []
+    for node in nodes:
+        token = node.token
+        if token.is_furniture and "header" not in token.tag + token.name:
+            continue
+        term = parent.terms.get(token) or Term().absorb(node)
+        if node.children:
+            titles += _titles(node.children, term, in_article, (*path, token))
+        elif any(outer.tag == "h1" for outer in path):
+            is_suspect = term.count >= TEMPLATE_MATCHES or any(outer.is_furniture for outer in path)
+            if in_article or term.constant is None or not is_suspect:
+                titles.append(node.text)
+    return titles

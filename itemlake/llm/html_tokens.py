@@ -4,11 +4,14 @@ import re
 from html import unescape
 from typing import NamedTuple
 
+# Elements nested deeper than this become siblings. Their text is kept.
 MAX_DEPTH = 100
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 # Elements that hold running text, elements that arrange others, and elements that are never part of an article.
-PROSE = {
-    *("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "address", "figure", "figcaption", "caption"),
+PROSE = HEADINGS | {
+    *("p", "blockquote", "pre", "address", "figure", "figcaption", "caption"),
     *("ul", "ol", "li", "dl", "dt", "dd", "details", "summary", "hgroup"),
 }
 CONTAINERS = {"article", "main", "section", "div", "center", "table", "tr", "td", "th", "fieldset"}
@@ -87,7 +90,7 @@ def parse(html: str | None) -> Node:
     return page.finish()
 
 
-def _token(tag: str, attributes: str, furniture_names: set[str] = FURNITURE_NAMES) -> Token:
+def _token(tag: str, attributes: str, furniture_names: set[str]) -> Token:
     if not attributes:
         return Token(tag, "", tag in FURNITURE)
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
@@ -115,7 +118,8 @@ class _OpenElements:
                 self._close_from(len(self.stack) - 1)
             if tag in IMPLIED_ENDS:
                 self._close_nearest(*IMPLIED_ENDS[tag])
-            node = Node(_token(tag, attributes))
+            # The id of a heading repeats its words, which may be "related work" or "discussion".
+            node = Node(_token(tag, attributes, ADVERT_NAMES if tag in HEADINGS else FURNITURE_NAMES))
             self.stack[-1].children.append(node)
             self.stack.append(node)
             if tag in ("h1", "main"):

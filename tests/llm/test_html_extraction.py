@@ -79,12 +79,17 @@ def test_boxes_that_repeat_around_the_heaviest_one_belong_to_the_article(spark):
 
 
 def test_single_pages_copies_and_mixed_layouts(spark):
-    cases = [("semantic", 1, "one"), ("named", 2, "two"), *[("semantic", 3, "copies")] * 4]
+    cases = [("semantic", 1, "one"), ("named", 2, "two"), ("split", 3, "three"), *[("semantic", 3, "copies")] * 4]
     cases += [(layout, seed, "mixed") for layout in ("semantic", "named", "tables") for seed in range(4, 9)]
     htmls, texts = zip(*(page_and_text(layout, seed) for layout, seed, _ in cases))
     assert extract(spark, htmls, [f"http://{host}.example/" for *_, host in cases]) == list(texts)
 
 
+def test_a_page_with_only_the_template_is_empty(spark):
+    stories = [prose(1, 30), prose(2, 30), prose(3, 30), ""]
+    assert extract(spark, [f"<div class=a>{story}</div><div class=b>Imprint</div>" for story in stories]) == stories
+
+
 def test_stored_wrappers_extract_new_pages_with_unseen_parts(spark):
     wrappers = infer_wrappers(pages(spark, [page_and_text("obscure", seed)[0] for seed in range(1, 9)]))
     html, text = page_and_text("obscure", 20)
@@ -107,6 +112,7 @@ def test_broken_and_odd_markup(spark):
         "<p>one <span class=ad>buy <span>it</span></span>two</div></p><p>cut <a href=": "one two\n\ncut",
         "<nav>only</nav><header><h1>furniture</h1></header>": "",
         f"&#{'9' * 5000};": "\ufffd",
+        "<h2 id=related-work>Related work</h2><aside><h1>no</h1></aside>": "Related work",
         "<div>" * 3000 + "deep": "deep",
         "<article>" + "<p>long</p>" * 100_000: "\n\n".join(["long"] * 100_000),
     }
