@@ -33,8 +33,9 @@ FEISTEL_STEPS = 4
 class Mix:
     """A planned mix. It refers to words by position, so no text has been shuffled to make it.
 
-    ``sources`` has ``source``, ``source_size`` and ``target``. ``pieces`` has one row for each part of a document in
-    a slot: ``shard``, ``slot``, ``position`` in the block, ``doc_id``, ``source``, ``first_word`` and ``n_words``.
+    ``sources`` has ``source``, ``source_size`` and ``target``, and ``layout`` each document's ``offset`` in its source.
+    ``pieces`` has one row for each part of a document in a slot: ``shard``, ``slot``, ``position`` in the block,
+    ``doc_id``, ``source``, ``first_word`` and ``n_words``.
     """
 
     docs: DataFrame
@@ -45,7 +46,7 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
-        place = ["source_no", "offset", "size"]
+        place = ["identity", "offset"]
         taken = self.pieces.groupBy(place).agg(F.sum("n_words").alias("taken"))
         return self.layout.join(taken, place, "left").select(
             "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
