@@ -1,6 +1,7 @@
 """A page as a well-nested stream of block tags and texts, however broken its markup."""
 
 import re
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -153,7 +154,7 @@ class _OpenElements:
             self.stack[-1].children.append(Node(TEXT, text, min(self.link_chars, len(text))))
         self.pending, self.link_chars, self.muted_spans = [], 0, 0
 
-    def _close_nearest(self, tags, barriers) -> None:
+    def _close_nearest(self, tags: Collection[str], barriers: Collection[str]) -> None:
         for level in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[level].token.tag
             if tag in tags:

@@ -24,8 +24,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from itemlake.llm import arrays
@@ -95,13 +96,15 @@ def _cut(docs: DataFrame, width: int, shard_bytes: int, hot_anchor: int, whole_c
         lambda table, wanted: _send_segments(shard_of(table), wanted, hot_anchor), SEGMENTS
     )
     repeats = segments.groupBy("bucket").applyInArrow(lambda table: _later_windows(table, width), WINDOWS)
+    # Spark sends timestamps in the session's zone but takes them back only in UTC, hence the cast.
+    columns = StructType.fromDDL(CUTS).add(rows.schema["others"])
+    arrow_columns = to_arrow_schema(columns)
     return _again(rows).cogroup(repeats.groupBy("shard")).applyInArrow(
-        lambda table, known: _cut_texts(shard_of(table), known, whole_characters),
-        StructType.fromDDL(CUTS).add(rows.schema["others"]),
+        lambda table, known: _cut_texts(shard_of(table), known, whole_characters).cast(arrow_columns), columns
     )
 
 
-def _again(rows: DataFrame):
+def _again(rows: DataFrame) -> GroupedData:
     """The shards under fresh column references, so that they can meet a result that was derived from them."""
     return rows.toDF(*rows.columns).groupBy("shard")
 

@@ -4,6 +4,7 @@ A *window* is a string of ``width`` bytes inside one document. Its *anchor* is t
 it contains, so equal windows have equal anchors wherever they stand. A *segment* is a run of windows with one anchor.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -111,7 +112,7 @@ class TextShard:
         return (arrays.scramble(hashes) % np.uint64(self.n_buckets << 32)).astype(np.int64)
 
 
-def _hash(parts) -> np.ndarray:
+def _hash(parts: Iterable[np.ndarray]) -> np.ndarray:
     hashes = 0
     for part in parts:
         hashes = (hashes + part) * arrays.ODD_MULTIPLIER

@@ -47,7 +47,8 @@ def pages(spark: SparkSession, htmls: list, urls: list | None = None, ids: Itera
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
+    nested = "struct(timestamp_seconds(0) AS at, map('a', array(1.5)) AS more) AS crawl"
+    return rows.selectExpr("*", nested, *(f"'mine' AS `{name}`" for name in CLASHING))
 
 
 def tuples(rows: DataFrame | Iterable) -> list[tuple]:
