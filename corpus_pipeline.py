@@ -17,15 +17,19 @@ from itemlake.llm.queries import SOURCE_WEIGHTS
 from itemlake.scratch import materialize, release
 from itemlake.session import get_session
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, having learned them from the dataset's labelled documents."""
+    _bound_arrow_batches(spark)
     model = quality_rules.fit_quality_rules(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
     return quality_rules.drop_low_quality(docs, model)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose fingerprints chain within three bits."""
+    _bound_arrow_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -36,6 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share a window of ten words with the benchmark."""
+    _bound_arrow_batches(spark)
     return decontamination.drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
@@ -44,6 +49,15 @@ def mix_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS)).texts()
 
 
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session says otherwise.
+
+    Executors and their workers hold on to the buffers of their largest batch, outside the heap, for all later stages.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("quality_rules", keep_good_documents),
     ("simhash_near_dedup", keep_one_of_near_copies),
