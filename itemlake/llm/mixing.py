@@ -6,8 +6,8 @@ pseudorandom permutation, a new one for each pass over the source, and the block
 is taken twice before all have been taken once, and each source gives exactly its target, rounded to a word.
 
 Words are runs of anything but ASCII white space. A null text has none, and nothing is taken from it. A null source is
-a source like any other. Repeated rows and rows without an id are documents of their own. No documents give no rows.
-The result depends on the seed, but not on partitioning or retries.
+a source like any other. Repeated rows and rows without an id are documents of their own, and are scattered like any
+others. No documents give no rows. The result depends on the seed, but not on partitioning or retries.
 """
 
 import math
@@ -27,6 +27,8 @@ from itemlake.scratch import materialize, materialize_measured
 SHARDS_PER_TASK = 64
 SHARDS_PER_PARTITION = 2048
 FEISTEL_STEPS = 4
+# Equal rows are dealt out to tasks in bundles of this many.
+BUNDLE_COPIES = 256
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class Mix:
     """A planned mix. It refers to words by position, so no text has been shuffled to make it.
 
     ``sources`` has ``source``, ``source_size`` and ``target``, and ``layout`` each document's ``offset`` in its source.
+    There, equal rows share an ``identity`` and are numbered by ``copy``.
     ``pieces`` has one row for each part of a document in a slot: ``shard``, ``slot``, ``position`` in the block,
     ``doc_id``, ``source``, ``first_word`` and ``n_words``.
     """
@@ -46,7 +49,7 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
-        place = ["identity", "offset"]
+        place = ["identity", "copy"]
         taken = self.pieces.groupBy(place).agg(F.sum("n_words").alias("taken"))
         return self.layout.join(taken, place, "left").select(
             "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
@@ -55,17 +58,26 @@ class Mix:
     def texts(self) -> DataFrame:
         """The pieces with their ``text``. Ordered by shard, slot and position, they are the training stream."""
         columns = ["shard", "slot", "position", "doc_id", "source", "first_word", "n_words"]
-        wanted = self.pieces.groupBy("identity").agg(F.collect_list(F.struct(*columns)).alias("pieces"))
-        texts = self.docs.groupBy(_identity(self.seed)).agg(F.first(F.col("text").cast("string")).alias("text"))
+        wanted = self.pieces.groupBy("identity", "bundle", "copy").agg(
+            F.collect_list(F.struct(*columns)).alias("pieces")
+        )
         words = F.regexp_extract_all("text", F.lit(NON_SPACE + r"\s*"), 0)
         part = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int"))
         return (
-            texts.join(wanted, "identity")
+            self._with_text(wanted)
             .select(words.alias("words"), "pieces")
             .select("words", F.inline("pieces"))
             .select(*columns, F.array_join(part, "").alias("text"))
         )
 
+    def _with_text(self, wanted: DataFrame) -> DataFrame:
+        """A row's first bundle meets its text in the one shuffle of all texts. Further bundles are sent their own."""
+        docs = self.docs.select(_identity(self.seed), F.col("text").cast("string"))
+        first = docs.dropDuplicates(["identity"]).join(wanted.where("bundle = 0"), "identity")
+        bundles = materialize(self.layout.where("bundle > 0").select("identity", "bundle").distinct())
+        sent = docs.join(bundles, "identity", "left_semi").dropDuplicates(["identity"]).join(bundles, "identity")
+        return first.unionByName(sent.hint("merge").join(wanted.where("bundle > 0"), ["identity", "bundle"]))
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``, repeating ``cycle`` over the sources in code point order, with null last."""
@@ -108,7 +120,7 @@ def mix_sources(
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(NON_SPACE)), F.lit(0)).cast("long")
     sized, corpus = materialize_measured(
-        docs.select("doc_id", _source_key(), _identity(seed), size.alias("size")), n_docs=F.count("*")
+        _number_copies(docs.select("doc_id", _source_key(), _identity(seed), size.alias("size"))), n_docs=F.count("*")
     )
     weighted = (
         sized.groupBy("source_key")
@@ -152,9 +164,25 @@ def _source_key() -> Column:
 
 
 def _identity(seed: int) -> Column:
-    """What tells documents apart. It sorts by ``lot``, a hash, and so gives their pseudorandom order."""
-    lot = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
-    return F.struct(lot.alias("lot"), F.col("doc_id").cast("long").alias("doc_id")).alias("identity")
+    """What tells rows apart without their texts: the id, and a ``digest`` of the row that depends on the seed."""
+    digest = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+    return F.struct(digest.alias("digest"), F.col("doc_id").cast("long").alias("doc_id")).alias("identity")
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0, and its ``bundle``.
+
+    Equal rows are counted before the shuffle and unfolded again bundle by bundle, so they never meet in one task.
+    """
+    last, first = F.col("count") - 1, F.col("bundle") * BUNDLE_COPIES
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("bundle", F.explode(F.expr(f"sequence(0, (count - 1) DIV {BUNDLE_COPIES})")))
+        .repartition("identity", "bundle")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + BUNDLE_COPIES - 1, last))))
+        .drop("count")
+    )
 
 
 def _with_slot_counts(sources: DataFrame, block_words: int) -> DataFrame:
@@ -173,7 +201,8 @@ def _lay_out(sized: DataFrame, sources: DataFrame, n_docs: int) -> DataFrame:
     def sum_before(window: Window) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    docs = sized.withColumn("lane", F.shiftright("identity.lot", 63 - n_docs.bit_length() // 2))
+    lot = F.xxhash64("identity", "copy")
+    docs = sized.withColumn("lane", F.shiftright(lot, 63 - n_docs.bit_length() // 2))
     lanes = (
         docs.groupBy("source_key", "lane")
         .agg(F.sum("size").alias("size"))
@@ -181,7 +210,7 @@ def _lay_out(sized: DataFrame, sources: DataFrame, n_docs: int) -> DataFrame:
         .join(sources, "source_key")
         .select("source_key", "lane", "lane_offset", "source", "source_no", "source_size", "target")
     )
-    in_lane = sum_before(Window.partitionBy("source_key", "lane").orderBy("identity"))
+    in_lane = sum_before(Window.partitionBy("source_key", "lane").orderBy(lot, "identity", "copy"))
     placed = docs.join(lanes, ["source_key", "lane"]).withColumn("offset", F.col("lane_offset") + in_lane)
     return placed.drop("source_key", "lane", "lane_offset")
 
