@@ -79,12 +79,10 @@ def _cut(docs: DataFrame, width: int, shard_bytes: int, hot_anchor: int, whole_c
     text = F.col("text").cast("string").cast("binary")
     n_bytes = docs.agg(F.sum(F.coalesce(F.length(text), F.lit(0)) + width)).first()[0]
     n_groups = group_count(docs.sparkSession, n_bytes, shard_bytes)
-    rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", text), F.lit(n_groups)).alias("shard"),
-        F.col("doc_id").cast("long"),
-        text.alias("text"),
-        F.struct("*").withField("text", F.lit("")).alias("others"),
-    )
+    others = F.struct("*").withField("text", F.lit(""))
+    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), others.alias("others"))
+    # Every column has a say in the shard, so that copies which share an id, or have none, are spread as well.
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("text", F.col("others").cast("string")), F.lit(n_groups)))
 
     def shard_of(table: pa.Table) -> TextShard:
         return TextShard(table, width, n_groups)

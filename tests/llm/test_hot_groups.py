@@ -1,5 +1,7 @@
 """No task gets much more than its share when a third of the rows have one text, line, source or host."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from itemlake.llm import html_extraction, mixing, simhash, substring_dedup
 from itemlake.llm.text_shard import TextShard
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, tuples
 
 N_GROUPS = 32
 
@@ -45,6 +47,25 @@ def test_a_hot_source_is_laid_out_in_many_tasks(spark, many_partitions):
     assert max(row["count"] for row in layout.groupBy(F.input_file_name()).count().collect()) < 900
 
 
+def test_a_row_that_is_repeated_throughout_is_mixed_in_many_tasks(spark, many_partitions):
+    docs = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "if(id % 3 = 0, 'same', string(id)) AS text", "'web' AS source"
+    )
+    mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, (1,)), budget=1)
+    assert max(row["count"] for row in mix.layout.groupBy(F.input_file_name()).count().collect()) < 3000
+    pieces = mix.texts().select("doc_id", "text", "slot", F.spark_partition_id().alias("task")).collect()
+    assert tuples(piece[:2] for piece in pieces) == tuples(docs.select("doc_id", "text"))
+    assert max(Counter(piece.task for piece in pieces).values()) < 3000
+    assert max(Counter(piece.slot for piece in pieces if piece.text == "same").values()) < 256
+
+
+def test_copies_without_an_id_are_cut_in_many_tasks(spark, many_partitions):
+    docs = spark.range(0, 3000, 1, 8).selectExpr(
+        "if(id % 3 = 1, NULL, id) AS doc_id", "sha2(string(if(id % 3 = 1, -1, id)), 256) AS text", "map(1, id) AS crawl"
+    )
+    assert largest_share(substring_dedup.remove_repeats(docs).drop("crawl")) < 0.15
+
+
 def test_the_pages_of_a_hot_host_are_extracted_in_many_tasks(spark, many_partitions):
     pages = spark.range(0, 3000, 1, 8).selectExpr(
         "id AS page_id", "if(id % 3 = 0, 'hot', string(id % 200)) AS url", "'<p>' || md5(string(id)) AS html"
