@@ -38,11 +38,14 @@ FURNITURE_NAMES = ADVERT_NAMES | {
     *("signup", "login", "search", "share", "sharing", "social", "related", "recommended", "widget"),
     *("comment", "comments", "reply", "replies", "respond", "discussion"),
 }
+# Names that tell what a box comes with, or what a post is filed under, and not what it is.
+DESCRIBING_NAME = re.compile(r"(?:(?<!\S)(?:has|with|no)|(?<=\S )(?:category|tag))[-_]\S+")
 
 # A comment, an element whose content is never shown as text, a tag, or a declaration. Any of them may be cut off.
 MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-    |(script|style|title|noscript|template|textarea|select|button|iframe|svg)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
+    |(script|style|title|noscript|template|textarea|select|button|iframe|svg|audio|video|canvas)
+        (?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
     |(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
     |[!?/][^>]*(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -97,7 +100,7 @@ def _token(tag: str, attributes: str, furniture_names: set[str]) -> Token:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", ""))
-    named = not furniture_names.isdisjoint(map(str.lower, NAME_WORD.findall(names)))
+    named = not furniture_names.isdisjoint(map(str.lower, NAME_WORD.findall(DESCRIBING_NAME.sub("", names))))
     return Token(tag, SERIAL_NUMBER.sub("", next(iter(names.split()), "")), bool(tag in FURNITURE or hidden or named))
 
 

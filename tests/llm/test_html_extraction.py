@@ -85,6 +85,19 @@ def test_single_pages_copies_and_mixed_layouts(spark):
     assert extract(spark, htmls, [f"http://{host}.example/" for *_, host in cases]) == list(texts)
 
 
+def test_names_that_only_describe_the_article_do_not_hide_it(spark):
+    names = ["page has-sidebar", "content with_ads", "no-comments", "post category-social tag-search"]
+    furniture = '<div class="sidebar has-title">Links</div><div class=top-category-menu>More</div>'
+    htmls = [f'<div class="{name}"><h2>Title</h2><p>Story.</p>{furniture}</div>' for name in names]
+    htmls.append("<article><h2>Title</h2><p>Story.</p><div class=category-menu>More</div></article>")
+    assert extract(spark, htmls, [f"host{at}.example" for at in range(len(htmls))]) == ["Title\n\nStory."] * len(htmls)
+
+
+def test_the_fallback_text_of_media_is_left_out(spark):
+    html = "<p>Watch <video controls><source src=a>Your browser cannot play this.</video>it.</p><audio>No.</audio>"
+    assert extract(spark, [html]) == ["Watch it."]
+
+
 def test_a_page_with_only_the_template_is_empty(spark):
     stories = [prose(1, 30), prose(2, 30), prose(3, 30), ""]
     assert extract(spark, [f"<div class=a>{story}</div><div class=b>Imprint</div>" for story in stories]) == stories
