@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from itemlake.scratch import materialize
 
 MAX_EXAMPLES = 50_000
+# Equal rows are dealt out to tasks in bundles of this many.
+BUNDLE_COPIES = 256
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +39,20 @@ def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
     return max(math.ceil((total or 0) / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def unfold_copies(counted: DataFrame, key: str) -> DataFrame:
+    """Repeat each row ``count`` times, and add ``copy``, which numbers the repeats from 0, and its ``bundle``.
+
+    Equal rows that are counted before a shuffle, and unfolded bundle by bundle after it, never meet in one task.
+    """
+    last, first = F.col("count") - 1, F.col("bundle") * BUNDLE_COPIES
+    return (
+        counted.withColumn("bundle", F.explode(F.expr(f"sequence(0, (count - 1) DIV {BUNDLE_COPIES})")))
+        .repartition(key, "bundle")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + BUNDLE_COPIES - 1, last))))
+        .drop("count")
+    )
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """``text`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of their ids.
 

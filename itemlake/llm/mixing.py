@@ -20,15 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemlake.llm.arrays import scramble
-from itemlake.llm.corpus import group_count
+from itemlake.llm.corpus import group_count, unfold_copies
 from itemlake.llm.texts import NON_SPACE
 from itemlake.scratch import materialize, materialize_measured
 
 SHARDS_PER_TASK = 64
 SHARDS_PER_PARTITION = 2048
 FEISTEL_STEPS = 4
-# Equal rows are dealt out to tasks in bundles of this many.
-BUNDLE_COPIES = 256
 
 
 @dataclass(frozen=True)
@@ -119,9 +117,9 @@ def mix_sources(
     block, and the one in which it reaches its target, are shorter than ``block_words``.
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(NON_SPACE)), F.lit(0)).cast("long")
-    sized, corpus = materialize_measured(
-        _number_copies(docs.select("doc_id", _source_key(), _identity(seed), size.alias("size"))), n_docs=F.count("*")
-    )
+    rows = docs.select("doc_id", _source_key(), _identity(seed), size.alias("size"))
+    numbered = unfold_copies(rows.groupBy(*rows.columns).count(), "identity")
+    sized, corpus = materialize_measured(numbered, n_docs=F.count("*"))
     weighted = (
         sized.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"))
@@ -169,22 +167,6 @@ def _identity(seed: int) -> Column:
     return F.struct(digest.alias("digest"), F.col("doc_id").cast("long").alias("doc_id")).alias("identity")
 
 
-def _number_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy``, which numbers equal rows from 0, and its ``bundle``.
-
-    Equal rows are counted before the shuffle and unfolded again bundle by bundle, so they never meet in one task.
-    """
-    last, first = F.col("count") - 1, F.col("bundle") * BUNDLE_COPIES
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .withColumn("bundle", F.explode(F.expr(f"sequence(0, (count - 1) DIV {BUNDLE_COPIES})")))
-        .repartition("identity", "bundle")
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + BUNDLE_COPIES - 1, last))))
-        .drop("count")
-    )
-
-
 def _with_slot_counts(sources: DataFrame, block_words: int) -> DataFrame:
     whole_passes, rest = "(quota DIV greatest(source_size, 1))", "(quota % greatest(source_size, 1))"
     return sources.withColumns(

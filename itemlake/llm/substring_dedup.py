@@ -15,7 +15,7 @@ and suffixes into *buckets* by the anchor of their window (see :mod:`itemlake.ll
 A shard and a bucket exchange one row of arrays per step, and all three steps read the same shuffle of the texts.
 
 A null text is empty. Rows that share a ``doc_id`` do not remove from each other, and a null id counts as the largest.
-No documents give no rows.
+A repeated row is returned as often as it came. No documents give no rows.
 """
 
 from itertools import pairwise
@@ -31,13 +31,16 @@ from pyspark.sql.types import StructType
 
 from itemlake.llm import arrays
 from itemlake.llm.bucket_refinement import Q_GRAM, bucket_pointers
-from itemlake.llm.corpus import group_count, replace_text, unused_name
+from itemlake.llm.corpus import group_count, replace_text, unfold_copies, unused_name
 from itemlake.llm.text_shard import Segments, TextShard
+from itemlake.scratch import materialize, materialize_measured, release
 
 MIN_BYTES = 50
 SHARD_BYTES = 4 * 2**20
 HOT_ANCHOR = 16_384
 SORT_BYTES = 2**17
+# Equal rows are dealt out one by one once they would fill this much of a shard.
+CROWD_SHARE = 0.25
 
 ANCHORS = "bucket long, shard long, anchors array<int>, counts array<int>"
 SEGMENTS = (
@@ -76,13 +79,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 def _cut(docs: DataFrame, width: int, shard_bytes: int, hot_anchor: int, whole_characters: bool = False) -> DataFrame:
     if width < 2 * Q_GRAM:
         raise ValueError(f"min_bytes must be at least {2 * Q_GRAM}")
-    text = F.col("text").cast("string").cast("binary")
-    n_bytes = docs.agg(F.sum(F.coalesce(F.length(text), F.lit(0)) + width)).first()[0]
-    n_groups = group_count(docs.sparkSession, n_bytes, shard_bytes)
-    others = F.struct("*").withField("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), others.alias("others"))
-    # Every column has a say in the shard, so that copies which share an id, or have none, are spread as well.
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("text", F.col("others").cast("string")), F.lit(n_groups)))
+    rows, n_groups = _deal(docs, width, shard_bytes)
 
     def shard_of(table: pa.Table) -> TextShard:
         return TextShard(table, width, n_groups)
@@ -102,6 +99,34 @@ def _cut(docs: DataFrame, width: int, shard_bytes: int, hot_anchor: int, whole_c
     )
 
 
+def _deal(docs: DataFrame, width: int, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Rows of ``doc_id``, binary ``text``, the ``others`` columns and a ``shard``, and the number of shards.
+
+    A digest of all its columns places a row. Equal rows that would crowd a shard are numbered first, and the number
+    places them too. Neither depends on the order of the input, so a retried task deals the same rows to each shard.
+    """
+    text, others = F.col("text").cast("string").cast("binary"), F.struct("*").withField("text", F.lit(""))
+    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), others.alias("others"))
+    rows = rows.withColumn("digest", F.xxhash64("text", F.col("others").cast("string")))
+    load = F.sum(F.zeroifnull(F.length("text")) + width).alias("load")
+    loads, corpus = materialize_measured(rows.groupBy("digest").agg(load, F.count("*").alias("n")), load=F.sum("load"))
+    n_shards = group_count(docs.sparkSession, corpus.load, shard_bytes)
+    is_crowd = (F.col("n") > 1) & (F.col("load") > CROWD_SHARE * (corpus.load or 0) / n_shards)
+    crowds = materialize(loads.where(is_crowd).select("digest"))
+    release(loads)
+
+    # The caller's columns are compared as JSON, because not every type can be grouped.
+    counted = (
+        rows.join(crowds, "digest", "left_semi")
+        .groupBy("digest", "doc_id", "text", F.to_json("others").alias("spelling"))
+        .agg(F.any_value("others").alias("others"), F.count("*").alias("count"))
+        .drop("spelling")
+    )
+    numbered = unfold_copies(counted, "digest").withColumn("digest", F.xxhash64("digest", "copy"))
+    dealt = rows.join(crowds, "digest", "left_anti").unionByName(numbered.select(rows.columns))
+    return dealt.select("doc_id", "text", "others", F.pmod("digest", F.lit(n_shards)).alias("shard")), n_shards
+
+
 def _again(rows: DataFrame) -> GroupedData:
     """The shards under fresh column references, so that they can meet a result that was derived from them."""
     return rows.toDF(*rows.columns).groupBy("shard")

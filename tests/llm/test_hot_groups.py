@@ -66,6 +66,14 @@ def test_copies_without_an_id_are_cut_in_many_tasks(spark, many_partitions):
     assert largest_share(substring_dedup.remove_repeats(docs).drop("crawl")) < 0.15
 
 
+def test_a_row_that_is_repeated_throughout_is_cut_in_many_tasks(spark, many_partitions):
+    ids = spark.range(0, 3000, 1, 8).selectExpr("if(id % 3 = 1, 5000, id) AS doc_id")
+    docs = ids.selectExpr("doc_id", "sha2(string(doc_id % 5000), 256) || doc_id AS text")
+    result = substring_dedup.remove_repeats(docs)
+    assert largest_share(result) < 0.15
+    assert tuples(result) == tuples(docs.selectExpr("doc_id", "if(doc_id = 5000, '5000', text)"))
+
+
 def test_the_pages_of_a_hot_host_are_extracted_in_many_tasks(spark, many_partitions):
     pages = spark.range(0, 3000, 1, 8).selectExpr(
         "id AS page_id", "if(id % 3 = 0, 'hot', string(id % 200)) AS url", "'<p>' || md5(string(id)) AS html"

@@ -88,6 +88,12 @@ def test_removal_returns_valid_documents(spark):
     ]
 
 
+def test_repeated_rows_that_print_alike_keep_their_own_columns(spark):
+    docs = documents(spark, [prose(1, 20)] * 600, [7] * 600, [None, "null"] * 300)
+    result = remove_repeats(docs.selectExpr("*", "map('a', 1) AS tags"))
+    assert tuples(result.selectExpr("text", "source", "tags.a")) == tuples(docs.selectExpr("text", "source", "1"))
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
