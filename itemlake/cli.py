@@ -17,14 +17,13 @@ from itemlake.session import get_session
 from itemlake.sources import dataset, sql_dump
 from itemlake.sources.cursor import read_cursor, save_cursor
 from itemlake.sources.feed import Feed, FeedUnavailable, RecordedFeed
-from itemlake.sources.feed_stream import follow_feed
 from itemlake.sources.http_client import FeedClient
 from itemlake.sources.jdbc import SqlItemTable
 from itemlake.sources.lake import Lake
 from itemlake.sources.live_feed import LiveFeed
 from itemlake.sources.table import Table
 from itemlake.streaming.analytics import pair_replies, track_author_scores, track_term_counts
-from itemlake.streaming.ingest import feed_cursor, keep_fetch_log, keep_items_current, store_new_items
+from itemlake.streaming.ingest import follow, keep_fetch_log, keep_items_current, store_new_items
 from itemlake.streaming.monitoring import track_chunk_progress, track_fetch_health, track_worker_runs
 from itemlake.streaming.replay import read_folder
 
@@ -112,16 +111,10 @@ def _follow(lake: Lake, args: argparse.Namespace) -> None:
     """Keep storing new items as the feed hands them out."""
     feed = _feed(lake, args)
     if isinstance(feed, LiveFeed):
-        responses = follow_feed(feed, feed_cursor(lake) or _clear_backlog(lake, feed, args.ids_per_write))
+        query = follow(lake, feed, args.ids_per_write, args.every)
     else:
-        responses = read_folder(lake.spark, args.feed, schemas.RESPONSE)
-    store_new_items(responses, lake, args.every).awaitTermination()
-
-
-def _clear_backlog(lake: Lake, feed: Feed, ids_per_write: int) -> int:
-    """Catch up in portions, which a stream's first batch would not do, and return the last id dealt with."""
-    caught_up = download.catch_up(lake, feed, ids_per_write)
-    return caught_up.resume_point + caught_up.n_requested - 1
+        query = store_new_items(read_folder(lake.spark, args.feed, schemas.RESPONSE), lake, args.every)
+    query.awaitTermination()
 
 
 def _stream(lake: Lake, args: argparse.Namespace) -> None:

@@ -19,13 +19,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class FeedStreamReader(DataSourceStreamReader):
-    """Each micro-batch covers the ids above the last offset, up to the feed's maximum or ``last_id``."""
-
-    def __init__(self, client: FeedClient, after_id: int, last_id: int | None, ids_per_task: int):
+    """Each micro-batch covers the next ``ids_per_batch`` ids, or all, up to the feed's maximum or ``last_id``."""
+
+    def __init__(
+        self,
+        client: FeedClient,
+        after_id: int,
+        last_id: int | None,
+        ids_per_task: int,
+        ids_per_batch: int | None = None,
+    ):
         self.client = client
         self.after_id = after_id
         self.last_id = last_id
         self.ids_per_task = ids_per_task
+        self.ids_per_batch = ids_per_batch
         self.offset = None
         self.run_key = new_run_key()
 
@@ -36,13 +44,16 @@ class FeedStreamReader(DataSourceStreamReader):
         """A stream does not start without the feed's maximum id; once it runs, an outage only makes it wait."""
         max_id = self.client.max_id()
         if max_id is not None:
-            reachable = max_id if self.last_id is None else min(max_id, self.last_id)
-            self.offset = max(self.offset or self.after_id, reachable)
+            reached = self.offset or self.after_id
+            batch_end = reached + self.ids_per_batch if self.ids_per_batch else None
+            self.offset = max(reached, min(end for end in (max_id, self.last_id, batch_end) if end is not None))
         if self.offset is None:
             raise ConnectionError(f"{self.client.base_url} did not tell its maximum id")
         return {"id": self.offset}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        # A batch that is repeated after a restart may end beyond the id at which this reader was told to begin.
+        self.offset = max(self.offset or self.after_id, end["id"])
         ids = range(start["id"] + 1, end["id"] + 1)
         firsts = range(0, max(len(ids), 1), self.ids_per_task)
         return [InputPartition(ids[first : first + self.ids_per_task]) for first in firsts]
@@ -51,13 +62,15 @@ class FeedStreamReader(DataSourceStreamReader):
         return self.client.fetch(partition.value, self.run_key)
 
 
-def follow_feed(feed: LiveFeed, after_id: int = 0, last_id: int | None = None) -> DataFrame:
+def follow_feed(
+    feed: LiveFeed, after_id: int = 0, last_id: int | None = None, ids_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the responses for all ids above ``after_id``, as the feed hands them out.
 
-    ``after_id`` only places the first batch; a restarted query continues from its checkpoint. A batch has no
-    size limit, so download a long backlog with the batch jobs and start the stream where they ended.
+    ``after_id`` only places the first batch; a restarted query continues from its checkpoint. Spark does not tell a
+    source where that is, so with ``ids_per_batch`` a restart must pass the last id dealt with as ``after_id``.
     """
-    reader = FeedStreamReader(feed.client, after_id, last_id, feed.ids_per_task)
+    reader = FeedStreamReader(feed.client, after_id, last_id, feed.ids_per_task, ids_per_batch)
     source_name = f"item_feed_{uuid4().hex}"
 
     class FeedSource(DataSource):

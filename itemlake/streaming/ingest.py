@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itemlake.jobs.download import load_new_items, log_responses
+from itemlake.operators.coverage import resume_point
 from itemlake.operators.keys import last_per_key
 from itemlake.operators.normalize import distinct_responses
 from itemlake.schemas import ITEM, LONG, RESPONSE_ORDER, TIMESTAMP, schema
 from itemlake.sources.cursor import read_cursor, save_cursor
+from itemlake.sources.feed import IdSpan
+from itemlake.sources.feed_stream import follow_feed
 from itemlake.sources.lake import Lake, logged_items
+from itemlake.sources.live_feed import LiveFeed
 from itemlake.sources.table import Mark, Table
 from itemlake.streaming.batches import start_job
 
@@ -45,6 +49,24 @@ def store_new_items(responses: DataFrame, lake: Lake, every: str | None = None)
     return start_job(responses, lake, "new_items", write, every)
 
 
+def follow(lake: Lake, feed: LiveFeed, ids_per_write: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Store a live feed's items above the cursor, or at first above the highest stored id, and keep following it.
+
+    No batch has more than ``ids_per_write`` ids, however long the stream or the feed was down, so a failure repeats
+    at most that many requests. The backlog is worked off batch after batch before the interval ``every`` applies.
+    """
+    last_id = feed.span().last
+    if not feed_cursor(lake):
+        save_cursor(lake.spark, lake.path("feed_cursor"), resume_point(lake.items.read()).first().next_id - 1)
+
+    def from_cursor() -> DataFrame:
+        return follow_feed(feed, feed_cursor(lake), ids_per_batch=ids_per_write)
+
+    for _ in IdSpan(feed_cursor(lake) + 1, last_id).portions(ids_per_write):
+        store_new_items(from_cursor(), lake).awaitTermination()
+    return store_new_items(from_cursor(), lake, every)
+
+
 def current_items_table(lake: Lake) -> Table:
     return lake.table_by_id("current_items", schema(ITEM, fetched_at=TIMESTAMP, response_id=LONG))
 

@@ -12,8 +12,8 @@ from itemlake.sources.feed import FeedUnavailable, IdSpan
 from itemlake.sources.feed_stream import FeedStreamReader, follow_feed
 from itemlake.sources.http_client import FeedClient
 from itemlake.sources.live_feed import LiveFeed
-from itemlake.streaming.ingest import feed_cursor, store_new_items
-from tests.builders import frame, values
+from itemlake.streaming.ingest import feed_cursor, follow, store_new_items
+from tests.builders import frame, items, values
 from tests.fake_feed import FolderClient
 
 
@@ -97,6 +97,27 @@ def test_the_stream_continues_from_its_checkpoint(lake, client, feed):
     assert values(lake.items.read(), "id") == [1, 5, 6, 7, 8, 9, 10]
 
 
+def test_a_backlog_is_followed_in_bounded_batches_across_a_stop(spark, lake, client, feed, crash_once):
+    lake.items.append(items(spark, {"id": 5}))
+    client.set_max_id(9)
+    crash_once("items")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        follow(lake, feed, ids_per_write=3)
+    client.set_max_id(13)
+    follow(lake, feed, ids_per_write=3).awaitTermination()
+    assert values(lake.fetch_log.read_versioned().groupBy("version").count(), "count") == [2, 3, 3]
+    assert client.requested_ids() == list(range(6, 14))
+    assert values(lake.items.read(), "id") == list(range(5, 14))
+    assert feed_cursor(lake) == 13
+
+
+def test_bounded_batches_go_on_from_the_end_of_a_repeated_one(client):
+    reader = FeedStreamReader(client, after_id=3, last_id=None, ids_per_task=4, ids_per_batch=5)
+    reader.partitions({"id": 3}, {"id": 12})
+    client.set_max_id(24)
+    assert [reader.latestOffset()["id"] for _ in range(4)] == [17, 22, 24, 24]
+
+
 def test_the_stream_does_not_start_without_the_maximum_id(lake, feed):
     with pytest.raises(StreamingQueryException, match="maximum id"):
         store_new_items(follow_feed(feed), lake).awaitTermination()
