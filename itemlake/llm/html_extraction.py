@@ -10,6 +10,8 @@ repeated rows and null ids stay as they are. Of equally heavy regions the first
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,15 @@ from pyspark.sql import functions as F
 
 from itemlake.llm.html_tokens import CONTAINERS, PROSE, TEXT, Node, Token, parse
 from itemlake.llm.texts import over_texts
-from itemlake.llm.wrappers import Term
-from itemlake.scratch import materialize
+from itemlake.llm.wrapper_profiles import KEY, Profile, excerpt, may_hold_title, paths_of, profile_terms
+from itemlake.llm.wrappers import Term, reduce_evenly
+from itemlake.scratch import materialize, release
 
 MERGE_SALTS = 64
+# So many pages are aligned one after the other, before their wrappers are merged in pairs.
+PAGES_PER_RUN = 64
+# Up to this many terms, a host's pages are each sent all of them. Beyond, each looks up its own, to the same effect.
+SHARED_TERMS = 128
 # A text counts as the template's once it has been the same this many times.
 TEMPLATE_MATCHES = 3
 # A box whose text is at least this much links is a menu.
@@ -35,9 +42,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, its ``wrapper`` for :func:`extract_main_text`, and the same as a ``pattern`` for people to read.
 
     Pages are aligned where they lie. Only the partial wrappers are shuffled, and they are merged in two steps so that
-    a host with a large share of the pages is spread over tasks.
+    a host with a large share of the pages is spread over tasks. A row holds all the terms of its host, so this is for
+    keeping or reading wrappers; :func:`extract_main_text` by itself never gathers a large one.
     """
-    partial = pages.select(_host(), F.col("html").cast("string")).mapInArrow(_align_pages, WRAPPERS)
+    partial = _partial_wrappers(pages)
     salt = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))
     merged = partial.groupBy("host", salt).applyInArrow(_merge_wrappers, f"{WRAPPERS}, pattern string")
     return merged.drop("pattern").groupBy("host").applyInArrow(_merge_wrappers, merged.schema)
@@ -48,9 +56,26 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     ``wrappers`` may come from an earlier crawl. A host or a part of a page that they lack is inferred from the page.
     """
-    wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
-    matched = pages.select("page_id", "url", _host(), F.col("html").alias("text")).join(wrappers, "host", "left")
-    return matched.select("page_id", "url", over_texts(_extract, "string", F.col("wrapper")).alias("text"))
+    profiles = profile_terms(_partial_wrappers(pages) if wrappers is None else wrappers.dropna(subset="wrapper"))
+    sizes = profiles.groupBy("host").count()
+    large = materialize(sizes.where(F.col("count") > SHARED_TERMS).select("host", F.lit(True).alias("is_large")))
+    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    keyed = pages.select("page_id", "url", _host(), html.alias("text"), F.lit("").alias("digest"))
+    wanted = profiles.join(large, "host", "left_anti").withColumn("digest", F.lit(""))
+    if not large.isEmpty():
+        digest = F.when(F.col("is_large"), F.sha2("text", 256)).otherwise("")
+        keyed = keyed.join(large, "host", "left").withColumn("digest", digest)
+        paths = F.explode(over_texts(_list_paths, "array<array<string>>")).alias("path")
+        looked_up = keyed.where("is_large").select("host", "digest", paths).distinct().join(profiles, KEY)
+        wanted = wanted.unionByName(looked_up)
+    excerpts = materialize(wanted.groupBy("host", "digest").agg(excerpt()))
+    release(profiles)
+    matched = keyed.join(excerpts, ["host", "digest"], "left")
+    return matched.select("page_id", "url", over_texts(_extract, "string", F.col("excerpt")).alias("text"))
+
+
+def _partial_wrappers(pages: DataFrame) -> DataFrame:
+    return pages.select(_host(), F.col("html").cast("string")).mapInArrow(_align_pages, WRAPPERS)
 
 
 def _host() -> Column:
@@ -60,55 +85,39 @@ def _host() -> Column:
 
 def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wrappers = defaultdict(Term)
-        for host, page in zip(batch["host"].to_pylist(), _parsed(batch["html"])):
-            wrappers[host].absorb(page)
-        yield pa.record_batch({"host": list(wrappers), "wrapper": [term.to_json() for term in wrappers.values()]})
+        rows_of, wrappers = defaultdict(list), []
+        for row, host in enumerate(batch["host"].to_pylist()):
+            rows_of[host].append(row)
+        for rows in rows_of.values():
+            runs = (batch["html"].take(rows[at : at + PAGES_PER_RUN]) for at in range(0, len(rows), PAGES_PER_RUN))
+            aligned = (reduce(Term.absorb, _parsed(run), Term()) for run in runs)
+            wrappers.append(reduce_evenly(Term.merge, aligned).to_json())
+        yield pa.record_batch({"host": list(rows_of), "wrapper": wrappers})
 
 
 def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    wrapper = Term()
-    for batch in batches:
-        for partial in batch["wrapper"]:
-            wrapper.merge(Term.from_json(partial.as_py()))
-        wrapper = Term.from_json(bounded := wrapper.to_json())
-    yield pa.record_batch({"host": batch["host"][:1], "wrapper": [bounded], "pattern": [wrapper.pattern()]})
+    first = next(batches)
+    partials = (Term.from_json(text.as_py()) for batch in chain([first], batches) for text in batch["wrapper"])
+    wrapper = reduce_evenly(Term.merge, partials)
+    yield pa.record_batch({"host": first["host"][:1], "wrapper": [wrapper.to_json()], "pattern": [wrapper.pattern()]})
 
 
 def _parsed(htmls: pa.Array) -> Iterator[Node]:
     return (parse(html.as_py().decode(errors="replace")) for html in htmls.cast(pa.large_binary()).fill_null(b""))
 
 
-def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-    encoded = wrappers.fill_null(Term().to_json()).dictionary_encode()
-    sites = [_Profile(Term.from_json(wrapper)) for wrapper in encoded.dictionary.to_pylist()]
+def _list_paths(htmls: pa.Array) -> pa.Array:
+    return pa.array([list(dict.fromkeys(paths_of(page))) for page in _parsed(htmls)], pa.list_(pa.list_(pa.string())))
+
+
+def _extract(htmls: pa.Array, excerpts: pa.Array) -> pa.Array:
+    encoded = excerpts.fill_null("[]").dictionary_encode()
+    sites = [Profile.of_excerpt(text) for text in encoded.dictionary.to_pylist()]
     texts = [_main_text(page, sites[site]) for site, page in zip(encoded.indices.to_pylist(), _parsed(htmls))]
     return pa.array(texts, pa.string())
 
 
-class _Profile:
-    """What a term holds outside page furniture, over all the pages it has matched."""
-
-    def __init__(self, term: Term, is_text: bool = False):
-        self.term = term
-        shown = {token: part for token, part in term.terms.items() if not token.is_furniture}
-        self.parts = {token: _Profile(part, token == TEXT) for token, part in shown.items()}
-        self.tags = {token.tag for token in self.parts}.union(*(part.tags for part in self.parts.values()))
-        self.chars, self.link_chars = term.chars, term.link_chars
-        self.slot_chars = term.chars if is_text and term.constant is None else 0
-        # Unlinked characters per match: those in slots, which decide, and all, for sites on which nothing varies.
-        unlinked = (term.chars - term.link_chars) / max(term.count, 1)
-        self.weight = (unlinked if self.slot_chars else 0, unlinked)
-        for token, part in self.parts.items():
-            self.chars += part.chars
-            self.link_chars += part.link_chars
-            self.slot_chars += part.slot_chars
-            # Paragraphs add up to an article, but a list of records such as comments weighs as much as one of them.
-            times = (part.term.n_parents if token.tag in CONTAINERS else part.term.count) / term.count
-            self.weight = tuple(own + times * added for own, added in zip(self.weight, part.weight))
-
-
-def _main_text(page: Node, site: _Profile) -> str:
+def _main_text(page: Node, site: Profile) -> str:
     """Descend to the article's region, taking along the last title passed on the way unless the region has its own."""
     region, profile, title = page, site, []
     while inner := _inner_region(region, profile, is_page=region is page):
@@ -119,10 +128,10 @@ def _main_text(page: Node, site: _Profile) -> str:
     return "\n\n".join([*([] if has_own_title else title), *_blocks(region, profile, profile, region is not page)])
 
 
-def _inner_region(region: Node, profile: _Profile, is_page: bool) -> tuple[Node, _Profile] | None:
+def _inner_region(region: Node, profile: Profile, is_page: bool) -> tuple[Node, Profile] | None:
     """The one box inside ``region`` that holds the whole article, if there is one."""
 
-    def rank(box: tuple[Node, _Profile]) -> tuple:
+    def rank(box: tuple[Node, Profile]) -> tuple:
         tags = {box[0].token.tag, *box[1].tags}
         return "main" in tags, {"article", "h1"} <= tags, box[1].weight
 
@@ -144,7 +153,7 @@ def _inner_region(region: Node, profile: _Profile, is_page: bool) -> tuple[Node,
     return None if continues or has_title or _is_boilerplate(node, part, profile) else best
 
 
-def _blocks(region: Node, profile: _Profile, article: _Profile, in_article: bool) -> Iterator[str]:
+def _blocks(region: Node, profile: Profile, article: Profile, in_article: bool) -> Iterator[str]:
     for node in region.children:
         if node.text:
             yield node.text
@@ -154,12 +163,12 @@ def _blocks(region: Node, profile: _Profile, article: _Profile, in_article: bool
             yield from _blocks(node, part, article, in_article)
 
 
-def _match(node: Node, parent: _Profile) -> _Profile:
+def _match(node: Node, parent: Profile) -> Profile:
     """The part of the wrapper that matches ``node``, or else one inferred from the node alone."""
-    return parent.parts.get(node.token) or _Profile(Term(n_parents=1).absorb(node), node.token == TEXT)
+    return parent.parts.get(node.token) or Profile.of_term(Term(n_parents=1).absorb(node), node.token == TEXT)
 
 
-def _is_boilerplate(node: Node, profile: _Profile, around: _Profile) -> bool:
+def _is_boilerplate(node: Node, profile: Profile, around: Profile) -> bool:
     """Whether a box is a menu, or says the same on all pages while the region ``around`` it changes."""
     is_box = node.token.name or node.token.tag in CONTAINERS
     is_menu = (is_box or node.token.tag in ("ul", "ol")) and profile.link_chars >= MENU_LINK_SHARE * profile.chars > 0
@@ -177,7 +186,7 @@ def _titles(nodes: list[Node], parent: Term, in_article: bool = False, path: tup
     titles = []
     for node in nodes:
         token = node.token
-        if token.is_furniture and "header" not in token.tag + token.name:
+        if not may_hold_title(token):
             continue
         term = parent.terms.get(token) or Term().absorb(node)
         if node.children:

@@ -1,0 +1,198 @@
+"""Wrappers as one row per term, and what each term holds over all the pages of its host.
+
+A term is named by its ``host`` and its ``path``, the tokens that lead to it. A site that names boxes after its pages
+has new terms on every page, so they are added up in Spark and a page needs only those on its own paths.
+"""
+
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby, islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from itemlake.llm.html_tokens import CONTAINERS, PROSE, TEXT, Node, Token
+from itemlake.llm.wrappers import Group, Term, align, reduce_evenly
+from itemlake.scratch import materialize, release
+
+KEY = ["host", "path"]
+ROWS_PER_BATCH = 4096
+
+_KEY_FIELDS = [("host", pa.string()), ("path", pa.list_(pa.string()))]
+_COUNTS = ("count", "n_parents", "chars", "link_chars")
+_TERM_ROW = pa.schema(
+    [*_KEY_FIELDS, ("tag", pa.string()), ("is_shown", pa.bool_()), ("groups", pa.string())]
+    + [(name, pa.int64()) for name in (*_COUNTS, "constant")]
+)
+_MEMBER_ROW = pa.schema([*_KEY_FIELDS, ("group", pa.int64())])
+
+
+@dataclass(eq=False)
+class Profile:
+    """What a term holds outside page furniture, over all the pages it has matched.
+
+    ``weight`` is the unlinked characters per match: those in slots, which decide, and all, for sites on which nothing
+    varies.
+    """
+
+    term: Term
+    parts: dict[Token, "Profile"]
+    tags: set[str]
+    chars: int
+    link_chars: int
+    slot_chars: int
+    weight: tuple[float, float]
+
+    @classmethod
+    def of_term(cls, term: Term, is_text: bool = False) -> "Profile":
+        """The profile of a term that is at hand with all the terms inside it."""
+        shown = {token: part for token, part in term.terms.items() if not token.is_furniture}
+        parts = {token: cls.of_term(part, token == TEXT) for token, part in shown.items()}
+        tags = {token.tag for token in parts}.union(*(part.tags for part in parts.values()))
+        slot_chars = term.chars if is_text and term.constant is None else 0
+        unlinked = (term.chars - term.link_chars) / max(term.count, 1)
+        whole = cls(term, parts, tags, term.chars, term.link_chars, slot_chars, (slot_chars and unlinked, unlinked))
+        for token, part in parts.items():
+            whole.chars += part.chars
+            whole.link_chars += part.link_chars
+            whole.slot_chars += part.slot_chars
+            # Paragraphs add up to an article, but a list of records such as comments weighs as much as one of them.
+            times = (part.term.n_parents if token.tag in CONTAINERS else part.term.count) / term.count
+            whole.weight = tuple(own + times * added for own, added in zip(whole.weight, part.weight))
+        return whole
+
+    @classmethod
+    def of_excerpt(cls, text: str) -> "Profile":
+        """The profile of a site from an :func:`excerpt`. Its sums also cover the terms that the excerpt lacks."""
+        profiles, repeated = {(): cls.of_term(Term())}, defaultdict(list)
+        for row in sorted(json.loads(text), key=lambda row: len(row["path"])):
+            path, term = tuple(row["path"]), Term(row["count"], row["n_parents"], constant=row.get("constant"))
+            sums = (row.get(name, 0) for name in ("chars", "link_chars", "slot_chars"))
+            weight = tuple(row.get(name, 0) / max(term.count, 1) for name in ("slot_weight", "weight"))
+            profiles[path] = cls(term, {}, set(row.get("tags", ())), *sums, weight)
+            if path:
+                parent, token = profiles[path[:-1]], _token(path[-1])
+                parent.term.terms[token] = term
+                if not token.is_furniture:
+                    parent.parts[token] = profiles[path]
+                if "group" in row:
+                    repeated[parent.term, row["group"]].append(token)
+        for (term, _), tokens in repeated.items():
+            term.groups.append(Group(tuple(tokens), True))
+        return profiles[()]
+
+
+def profile_terms(wrappers: DataFrame) -> DataFrame:
+    """One row per ``host`` and ``path`` with the term's ``profile``. ``wrappers`` may hold several for one host."""
+    partial = materialize(wrappers.select("host", "wrapper").mapInArrow(_list_terms, from_arrow_schema(_TERM_ROW)))
+    never_changes = (F.count("constant") == F.count("*")) & (F.min("constant") == F.max("constant"))
+    terms = materialize(
+        partial.groupBy(*KEY, "tag", "is_shown").agg(
+            *(F.sum(name).alias(name) for name in _COUNTS), F.when(never_changes, F.min("constant")).alias("constant")
+        )
+    )
+    joined = (
+        terms.select(*KEY, "count", "n_parents", "constant")
+        .join(_contents(terms), KEY, "left")
+        .join(_repeated_groups(partial, terms), KEY, "left")
+    )
+    profiles = materialize(joined.select(*KEY, F.struct(*joined.drop("host").columns).alias("profile")))
+    release(partial, terms)
+    return profiles
+
+
+def excerpt() -> Column:
+    """An aggregate that packs rows of :func:`profile_terms`, which must include the terms around each, as text."""
+    return F.to_json(F.collect_list("profile")).alias("excerpt")
+
+
+def paths_of(node: Node, path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
+    """The path of every node of a page that can bear on its article."""
+    yield path
+    for child in node.children:
+        if may_hold_title(child.token):
+            yield from paths_of(child, (*path, _step(child.token)))
+
+
+def may_hold_title(token: Token) -> bool:
+    """Of all page furniture, only headers are ever looked into."""
+    return not token.is_furniture or "header" in token.tag + token.name
+
+
+def _contents(terms: DataFrame) -> DataFrame:
+    """The sums of :meth:`Profile.of_term` for each term outside furniture, with weights not yet divided by matches."""
+    shown = terms.where("is_shown")
+    records = shown.where(F.col("tag").isin(*CONTAINERS) & (F.col("count") > F.col("n_parents")))
+    boxes_between = Window.partitionBy("host", "inner").orderBy(F.desc("depth"))
+    share = F.product("share").over(boxes_between.rowsBetween(Window.unboundedPreceding, -1))
+    # Decimals add up to the same in any order, so equally heavy regions stay equal.
+    weight = ((F.col("chars") - F.col("link_chars")) * F.coalesce(share, F.lit(1.0))).cast("decimal(38, 18)")
+    is_slot = F.col("constant").isNull()
+    return (
+        shown.withColumnRenamed("path", "inner")
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("inner"))))
+        .withColumn("path", F.slice("inner", 1, F.col("depth")))
+        .join(records.selectExpr(*KEY, "n_parents / count AS share"), KEY, "left")
+        .withColumn("weight", weight)
+        .groupBy(*KEY)
+        .agg(
+            F.collect_set(F.when(F.col("depth") < F.size("inner"), F.col("tag"))).alias("tags"),
+            *(F.sum(name).alias(name) for name in ("chars", "link_chars", "weight")),
+            *(F.sum(F.when(is_slot, F.col(name))).alias(f"slot_{name}") for name in ("chars", "weight")),
+        )
+    )
+
+
+def _repeated_groups(partial: DataFrame, terms: DataFrame) -> DataFrame:
+    """The terms in a repeated ``group``, which bears on the article only among siblings of which a box recurs."""
+    recurring = terms.where("is_shown AND count > n_parents AND size(path) > 0")
+    boxes = recurring.where(~F.col("tag").isin(TEXT.tag, *PROSE))
+    parents = boxes.selectExpr("host", "slice(path, 1, size(path) - 1) AS path").distinct()
+    orders = partial.select(*KEY, "groups").join(parents, KEY, "left_semi").distinct()
+    by_parent = orders.repartition(*KEY).sortWithinPartitions(*KEY, "groups")
+    return by_parent.mapInArrow(_align_siblings, from_arrow_schema(_MEMBER_ROW))
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(host: str, term: Term, path: tuple[str, ...] = (), tag: str = "body", is_shown: bool = True) -> Iterator:
+        groups = json.dumps([[list(map(_step, tokens)), repeated] for tokens, repeated in term.groups])
+        signed = None if term.constant is None else term.constant - 2**63
+        yield host, path, tag, is_shown, groups, term.count, term.n_parents, term.chars, term.link_chars, signed
+        for token, part in term.terms.items():
+            if may_hold_title(token):
+                yield from rows(host, part, (*path, _step(token)), token.tag, is_shown and not token.is_furniture)
+
+    return _batches((row for host, text in _rows(batches) for row in rows(host, Term.from_json(text))), _TERM_ROW)
+
+
+def _align_siblings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members() -> Iterator[tuple]:
+        for (host, path), rows in groupby(_rows(batches), lambda row: row[:2]):
+            orders = ([Group(tuple(steps), repeated) for steps, repeated in json.loads(row[2])] for row in rows)
+            for number, group in enumerate(reduce_evenly(align, orders)):
+                if group.repeated:
+                    yield from ((host, [*path, step], number) for step in group.tokens)
+
+    return _batches(members(), _MEMBER_ROW)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+
+def _step(token: Token) -> str:
+    return f"{token.tag} {token.is_furniture:d} {token.name}"
+
+
+def _token(step: str) -> Token:
+    tag, is_furniture, name = step.split(" ", 2)
+    return Token(tag, name, is_furniture == "1")

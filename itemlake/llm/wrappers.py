@@ -6,15 +6,16 @@ folded into a repeated group. A token occurs once among its siblings, so matchin
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import reduce
+from typing import NamedTuple, TypeVar
 
 from xxhash import xxh64_intdigest
 
 from itemlake.llm.html_tokens import TEXT, Node, Token
 
-MAX_TERMS = 4096
+Part = TypeVar("Part")
 
 
 class Group(NamedTuple):
@@ -84,10 +85,8 @@ class Term:
         parts = (("".join(show(t, len(tokens) > 1) for t in tokens), repeated) for tokens, repeated in self.groups)
         return "".join(f"({part})+" if repeated else part for part, repeated in parts)
 
-    def to_json(self, max_terms: int = MAX_TERMS) -> str:
-        """The wrapper as text. Beyond ``max_terms``, the rarest terms are left for each page to infer by itself."""
-        counts = sorted((term.n_parents for term in self._descendants()), reverse=True)
-        return json.dumps(self._plain(counts[max_terms] if len(counts) > max_terms else 0), separators=(",", ":"))
+    def to_json(self) -> str:
+        return json.dumps(self._plain(), separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Term":
@@ -97,18 +96,9 @@ class Term:
 
         return build(*json.loads(text))
 
-    def _plain(self, too_rare: int) -> list:
-        groups = [
-            [[[t, self.terms[t]._plain(too_rare)] for t in tokens if self.terms[t].n_parents > too_rare], repeated]
-            for tokens, repeated in self.groups
-        ]
-        measures = [self.count, self.n_parents, self.chars, self.link_chars, self.constant]
-        return [measures, [group for group in groups if group[0]]]
-
-    def _descendants(self) -> Iterator["Term"]:
-        for term in self.terms.values():
-            yield term
-            yield from term._descendants()
+    def _plain(self) -> list:
+        groups = [[[[t, self.terms[t]._plain()] for t in tokens], repeated] for tokens, repeated in self.groups]
+        return [[self.count, self.n_parents, self.chars, self.link_chars, self.constant], groups]
 
     def _term(self, token: Token) -> "Term":
         return self.terms.get(token) or self.terms.setdefault(token, Term())
@@ -157,3 +147,14 @@ def align(ours: list[Group], theirs: list[Group]) -> list[Group]:
             tokens = tuple(dict.fromkeys(token for group in taken for token in group.tokens))
             aligned.append(Group(tokens, len(tokens) > 1 or any(group.repeated for group in taken)))
     return aligned
+
+
+def reduce_evenly(combine: Callable[[Part, Part], Part], parts: Iterable[Part]) -> Part:
+    """Combine neighbours of equal size, so that a result that keeps growing is not walked again for every part."""
+    pending = []
+    for part in parts:
+        size = 1
+        while pending and pending[-1][0] == size:
+            size, part = 2 * size, combine(pending.pop()[1], part)
+        pending.append((size, part))
+    return reduce(combine, (part for _, part in pending))

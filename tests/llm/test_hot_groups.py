@@ -81,6 +81,15 @@ def test_the_pages_of_a_hot_host_are_extracted_in_many_tasks(spark, many_partiti
     assert largest_share(html_extraction.extract_main_text(pages)) < 0.15
 
 
+def test_the_pages_of_a_hot_host_with_many_terms_are_extracted_in_many_tasks(spark, many_partitions):
+    pages = spark.range(0, 3000, 1, 8).selectExpr(
+        "id AS page_id",
+        "if(id % 3 = 0, 'hot', string(id % 200)) AS url",
+        "'<p id=x' || md5(string(id)) || '>' || md5(string(id)) AS html",
+    )
+    assert largest_share(html_extraction.extract_main_text(pages)) < 0.15
+
+
 def test_the_suffixes_around_a_hot_line_are_spread_over_the_buckets():
     line = "a line that every one of these has"
     texts = [f"{prose(seed, 5)} {line} {prose(3000 + seed, 5)}".encode() for seed in range(3000)]

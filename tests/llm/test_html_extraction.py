@@ -1,6 +1,7 @@
 import re
 from functools import reduce
 from html import unescape
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,8 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from itemlake.llm import queries
-from itemlake.llm.html_extraction import extract_main_text, infer_wrappers
+from itemlake.llm.html_extraction import _main_text, extract_main_text, infer_wrappers
 from itemlake.llm.html_tokens import parse
+from itemlake.llm.wrapper_profiles import Profile
 from itemlake.llm.wrappers import Term
 from tests.llm.corpus import pages, prose, tuples, with_clashing_columns
 
@@ -49,6 +51,10 @@ def extract(spark, htmls, urls=None, wrappers=None):
     return [row.text for row in extract_main_text(pages(spark, htmls, urls), wrappers).orderBy("page_id").collect()]
 
 
+def slug(seed):
+    return "story-" + "".join(chr(ord("a") + int(digit)) for digit in f"9{seed}")
+
+
 def wrapper_of(htmls):
     return reduce(Term.absorb, map(parse, htmls), Term())
 
@@ -110,9 +116,37 @@ def test_stored_wrappers_extract_new_pages_with_unseen_parts(spark):
     assert extract(spark, [html], wrappers=wrappers) == [f"{text}\n\nNew."]
 
 
-def test_a_wrapper_keeps_its_commonest_terms():
-    wrapper = wrapper_of(f"<p>{seed}</p><div class={prose(seed, 1)}>x</div>" for seed in range(100))
-    assert Term.from_json(wrapper.to_json(max_terms=20)).pattern() == "<p>#slot</p>"
+def test_a_wrapper_keeps_all_its_terms():
+    wrapper = wrapper_of(["".join(f"<div class={slug(seed)}>x</div>" for seed in range(3000))])
+    restored = Term.from_json(wrapper.to_json())
+    assert len(restored.terms) == 3000 and restored.pattern() == wrapper.pattern()
+
+
+@pytest.mark.parametrize("n_pages, stored", [(50, False), (5000, False), (1000, True)])
+def test_pages_with_ids_of_their_own_give_the_same_texts_on_a_host_of_any_size(spark, n_pages, stored):
+    layout = "<div class=content><section id={}><h1>{}</h1><p>{}</p><p>{}</p></section></div><div class=k6>{}</div>"
+    articles = [(prose(3 * seed, 5), prose(3 * seed + 1, 40), prose(3 * seed + 2, 40)) for seed in range(n_pages)]
+    htmls = [layout.format(slug(seed), *parts, prose(10**6 + seed, 8)) for seed, parts in enumerate(articles)]
+    texts = extract(spark, htmls, wrappers=infer_wrappers(pages(spark, htmls)) if stored else None)
+    assert sum(text == "\n\n".join(parts) for text, parts in zip(texts, articles, strict=True)) == n_pages
+
+
+def test_terms_added_up_in_spark_give_the_texts_of_the_whole_wrapper(spark):
+    random = Random(5)
+
+    def markup(depth):
+        if not depth or random.random() < 0.25:
+            text = random.choice(["Fixed words", f"<a href=/>{prose(1, 3)}</a>", "x" * random.randint(1, 5000)])
+            return "<{0}>{1}</{0}>".format(random.choice(["p", "p", "p", "h2", "h1"]), text)
+        tag = random.choice(["div class=a", "div class=b", "div class=c", "div", "section", "ul", "header", "nav"])
+        return f"<{tag}>{''.join(markup(depth - 1) for _ in range(random.randint(1, 4)))}</{tag.split()[0]}>"
+
+    hosts = [f"host{at}.example" for at in range(30) for _ in range(1 + at)]
+    htmls = [markup(3) + markup(2) + markup(1) for _ in hosts]
+    wrappers = infer_wrappers(pages(spark, htmls, hosts)).collect()
+    sites = {row.host: Profile.of_term(Term.from_json(row.wrapper)) for row in wrappers}
+    expected = [_main_text(parse(html), sites[host]) for host, html in zip(hosts, htmls)]
+    assert extract(spark, htmls, hosts, spark.createDataFrame(wrappers)) == expected
 
 
 def test_broken_and_odd_markup(spark):
