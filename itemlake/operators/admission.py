@@ -7,11 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemlake.operators.ordering import running, slice_by_sample
 from itemlake.operators.reply_graph import connected_components
-from itemlake.scratch import materialize, materialize_measured
+from itemlake.scratch import materialize, materialize_measured, release
 
 ACCEPTED = "accepted"
 
+# A task settles this many claims of one group at a time, and the rest of the batch in which they end.
+CLAIMS_PER_RANGE = 1_000_000
+# While more than one range of claims is open, a pass that settles this share of them earns another.
+WORTHWHILE_SHARE = 0.1
+
 
 def judge_batches(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per ``batch_id`` with its ``outcome``, ``n_rows`` and ``n_written``; ``arrivals`` may hold copies.
@@ -45,7 +51,7 @@ def _outrun_batches(claims: DataFrame) -> DataFrame:
     """The batches that lose one of their ids to an earlier batch that is itself accepted.
 
     Each pass accepts, in parallel, every batch that is the earliest claimant of all its ids, and rejects their
-    rivals. If that does not halve the open claims, batches wait for each other in chains, which no number of
+    rivals. Once that settles too few of the open claims, batches wait for each other in chains, which no number of
     machines can shorten. What is left is then settled in order, but each group of rivals apart from all others.
     """
     losers, n_before = [claims.select("batch_id").limit(0)], None
@@ -55,7 +61,8 @@ def _outrun_batches(claims: DataFrame) -> DataFrame:
         if not measured["n_open"]:
             return reduce(DataFrame.union, losers)
         claims = materialize(claims.join(contested, "id"))
-        if n_before and 2 * measured["n_open"] > n_before:
+        expected_share = WORTHWHILE_SHARE if measured["n_open"] > CLAIMS_PER_RANGE else 0.5
+        if n_before and n_before - measured["n_open"] < expected_share * n_before:
             return reduce(DataFrame.union, losers).union(_outrun_in_order(claims))
         unopposed = claims.groupBy("batch_id").agg(F.min("earliest").alias("earliest"))
         winners = unopposed.where(F.col("earliest") == F.col("batch_id")).select("batch_id")
@@ -66,7 +73,11 @@ def _outrun_batches(claims: DataFrame) -> DataFrame:
 
 
 def _outrun_in_order(claims: DataFrame) -> DataFrame:
-    """The losers of every connected group of rivals. A task streams a group and remembers only its taken ids."""
+    """The losers of every connected group of rivals, settled in rising ranges of ``batch_id``, all groups at once.
+
+    A task remembers only the ids taken in one range of one group. Those that a later range claims too are written
+    down, and each range is joined against them first.
+    """
 
     def settle(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_group, taken = None, set()
@@ -79,9 +90,35 @@ def _outrun_in_order(claims: DataFrame) -> DataFrame:
                 taken.update(() if lost[-1] else ids)
             yield rows.select(["batch_id"]).filter(lost)
 
+    ranged, n_ranges = _in_ranges(claims)
+    losers, taken = [], ranged.select("id", "last_range").limit(0)
+    for number in range(n_ranges):
+        current = ranged.where(F.col("range") == number)
+        blocked = current.join(taken, "id", "left_semi").select("batch_id").distinct()
+        free = current.join(blocked, "batch_id", "left_anti")
+        batches = free.groupBy("group", "batch_id").agg(F.collect_list("id").alias("ids"))
+        in_order = batches.repartition("group").sortWithinPartitions("group", "batch_id")
+        losers.append(materialize(blocked.union(in_order.mapInArrow(settle, "batch_id long"))))
+        if number + 1 < n_ranges:
+            won = current.join(losers[-1], "batch_id", "left_anti").select(taken.columns)
+            superseded, taken = taken, materialize(taken.union(won).where(F.col("last_range") > number))
+            release(superseded)
+    release(ranged, taken)
+    return reduce(DataFrame.union, losers)
+
+
+def _in_ranges(claims: DataFrame) -> tuple[DataFrame, int]:
+    """The claims with their ``group``, their ``range`` in it and their id's ``last_range``; and the most ranges."""
     rivalries = claims.where("earliest < batch_id").selectExpr("earliest AS low", "batch_id AS high").distinct()
     groups = connected_components(rivalries).toDF("batch_id", "group")
-    batches = claims.groupBy("batch_id").agg(F.collect_list("id").alias("ids")).join(groups, "batch_id")
-    return materialize(
-        batches.repartition("group").sortWithinPartitions("group", "batch_id").mapInArrow(settle, "batch_id long")
+    sizes = slice_by_sample(claims.groupBy("batch_id").count().join(groups, "batch_id"), "group", "batch_id")
+    counted = running(sizes, ["group"], ["batch_id"], {"n_earlier": (F.sum, F.col("count"))})
+    batches, measured = materialize_measured(
+        counted.selectExpr("batch_id", "group", f"zeroifnull(n_earlier) DIV {CLAIMS_PER_RANGE} AS range"),
+        last_range=F.max("range"),
     )
+    ranged = claims.select("batch_id", "id").join(batches, "batch_id")
+    last_claims = ranged.groupBy("id").agg(F.max("range").alias("last_range"))
+    # Sorted, so that reading one range skips the files of the others.
+    ranged = ranged.join(last_claims, "id").orderBy("range", "batch_id")
+    return materialize(ranged), measured["last_range"] + 1

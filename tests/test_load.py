@@ -2,6 +2,7 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from itemlake import schemas
 from itemlake.jobs import browse, derive, load
@@ -50,6 +51,31 @@ def test_batches_that_block_each_other_are_settled_in_order(spark, shape):
     assert values(admission.judge_batches(incoming, items(spark, {"id": 0}))) == expected
 
 
+def test_a_large_group_of_rivals_is_settled_in_bounded_ranges(spark, monkeypatch):
+    # One chain, in which some ids are claimed again two ranges later.
+    claims = [(batch, each) for batch in range(90) for each in (batch, batch + 1, -1 - batch % 75)]
+    incoming = arrivals(spark, *({"batch_id": batch * 10**4, "id": each} for batch, each in claims))
+    held, map_in_arrow = [], type(incoming).mapInArrow
+
+    def measuring(batches, *arguments):
+        held.extend(values(batches.groupBy("group").agg(F.sum(F.size("ids")).alias("n")), "n"))
+        return map_in_arrow(batches, *arguments)
+
+    monkeypatch.setattr(type(incoming), "mapInArrow", measuring)
+    monkeypatch.setattr(admission, "CLAIMS_PER_RANGE", 75, raising=False)
+    expected = outcomes_one_by_one(values(incoming, "arrival_id", "batch_id", "id"), [0])
+    assert values(admission.judge_batches(incoming, items(spark, {"id": 0}))) == expected
+    assert max(held) < 75 + 3
+
+
+def test_passes_go_on_while_they_settle_many_batches_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(admission, "CLAIMS_PER_RANGE", 1, raising=False)
+    monkeypatch.setattr(admission, "_outrun_in_order", lambda claims: pytest.fail("left the parallel passes"))
+    incoming = arrivals(spark, *({"batch_id": batch, "id": batch + step} for batch in range(1, 8) for step in (0, 1)))
+    expected = outcomes_one_by_one(values(incoming, "arrival_id", "batch_id", "id"), [0])
+    assert values(admission.judge_batches(incoming, items(spark, {"id": 0}))) == expected
+
+
 def test_a_rejected_batch_raises_and_stores_nothing_of_its_own(spark, lake):
     lake.items.append(items(spark, {"id": 1}))
     incoming = arrivals(spark, {"id": 1}, {"id": 2, "score": 1}, {"id": 2, "score": 2, "batch_id": 2})
