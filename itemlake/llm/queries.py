@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemlake.llm import (
+    byte_bpe,
     decontamination,
     html_extraction,
     licenses,
@@ -12,10 +13,12 @@ from itemlake.llm import (
     quality_rules,
     simhash,
     substring_dedup,
+    token_alignment,
     token_counts,
     warc,
 )
 from itemlake.llm.corpus import load
+from itemlake.llm.tokenizer_files import ByteLevelTokenizer, SentencePieceTokenizer
 from itemlake.scratch import scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -110,5 +113,30 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of their ids and of the bytes that these decode to."""
+    vocabulary = byte_bpe.BytePairVocabulary.from_rank_file()
+    return byte_bpe.encode(load(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, and how usual their links are."""
+    tokenizers = ByteLevelTokenizer.from_file(), SentencePieceTokenizer.from_file()
+    aligned = token_alignment.align_tokens(load(spark, data_dir, "documents"), *tokenizers)
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts"}
+    paired = aligned.select(
+        "doc_id",
+        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
+        token_alignment.groups_digest().alias("groups_sha256"),
+        token_alignment.linked_pairs(),
+    )
+    return token_alignment.score_links(paired).select("doc_id", *sizes, *token_alignment.SCORES, "groups_sha256")
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(0)

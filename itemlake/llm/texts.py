@@ -1,7 +1,7 @@
 """Splitting a column of texts into words, a bounded slice at a time."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(*bounds) for bounds in portions(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)]
 
 
+def strings(texts: pa.Array) -> Iterator[str]:
+    """The texts one by one. Null is empty, and bytes that are no valid UTF-8 become U+FFFD."""
+    return (text.as_py().decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b""))
+
+
 def over_texts(
     kernel: Callable[..., pa.Array], return_type: str, *others: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
