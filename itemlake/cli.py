@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from itemlake import schemas
-from itemlake.jobs import browse, derive, download, load, queued_download, reports, thread_download
+from itemlake.jobs import browse, derive, download, load, queued_download, reports, search, thread_download
 from itemlake.operators.normalize import fetch_outcomes
+from itemlake.operators.search import N_RESULTS
 from itemlake.plans import conversations, ingest, learning, monitoring, rankings, store, streams, text
 from itemlake.session import get_session
 from itemlake.sources import dataset, sql_dump
@@ -95,6 +96,12 @@ def _queue(lake: Lake, args: argparse.Namespace) -> None:
     queued_download.download_by_queue(lake, _feed(lake, args), args.size, args.ranges_per_write, args.max_ranges)
 
 
+def _download_sql(lake: Lake, args: argparse.Namespace) -> None:
+    """Start or continue a download into an SQL table, which can be queried while it fills."""
+    limits = args.size, args.ranges_per_write, args.max_ranges
+    queued_download.download_to_sql(lake, _feed(lake, args), _database(lake, args), *limits)
+
+
 def _threads(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Download the whole discussions under some ids, and list the reached ids that have no item."""
     ids = _read(lake, args.ids, schemas.WATCHED_ID).toDF("id")
@@ -177,9 +184,13 @@ def _vocabulary(lake: Lake, _: argparse.Namespace) -> DataFrame:
 
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
     """Rewrite a table after many small writes or upserts, and list the paths that it no longer uses."""
-    table = Table.open(lake.spark, lake.path(args.table))
-    table.compact()
-    print(*table.unused_paths(), sep="\n")
+    print(*Table.open(lake.spark, lake.path(args.table)).rewrite(), sep="\n")
+
+
+def _search(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Index the items that are new, and find those that best match each search term."""
+    search.update_index(lake)
+    return search.search_items(lake, args.terms, args.results).orderBy("term", "rank")
 
 
 def _children(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -252,6 +263,11 @@ def _parser() -> argparse.ArgumentParser:
     history = argparse.ArgumentParser(add_help=False, parents=[feed])
     history.add_argument("--ids-per-write", type=int, default=IDS_PER_WRITE, help="ids between two restart points")
 
+    queue = argparse.ArgumentParser(add_help=False, parents=[feed])
+    queue.add_argument("--size", type=int, default=queued_download.CHUNK_SIZE, help="ids in a range")
+    queue.add_argument("--ranges-per-write", type=int, default=queued_download.RANGES_PER_WRITE)
+    queue.add_argument("--max-ranges", type=int, help="stop after completing this many")
+
     repeated = argparse.ArgumentParser(add_help=False)
     repeated.add_argument("--every", help='an interval such as "30 seconds"; by default, catch up once and stop')
 
@@ -275,10 +291,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, history)
     backfill.add_argument("--skip-empty", action="store_true", help="trust empty answers")
     command("resume", _resume, history).add_argument("jobs", help="Parquet table of jobs")
-    queue = command("queue", _queue, feed)
-    queue.add_argument("--size", type=int, default=queued_download.CHUNK_SIZE, help="ids in a range")
-    queue.add_argument("--ranges-per-write", type=int, default=queued_download.RANGES_PER_WRITE)
-    queue.add_argument("--max-ranges", type=int, help="stop after completing this many")
+    command("queue", _queue, queue)
+    command("download-sql", _download_sql, queue, database)
     command("threads", _threads, feed).add_argument("ids", help="Parquet table with the column item_id")
     fetch = command("fetch", _fetch, history)
     fetch.add_argument("--first-id", type=int)
@@ -300,6 +314,9 @@ def _parser() -> argparse.ArgumentParser:
     command("repair-kids", _repair_kids)
     command("vocabulary", _vocabulary)
     command("compact", _compact).add_argument("--table", default="items")
+    find = command("search", _search)
+    find.add_argument("terms", nargs="*", help="words or phrases; with none, only the index is brought up to date")
+    find.add_argument("--results", type=int, default=N_RESULTS, help="items per term")
     command("children", _children).add_argument("parent_id", type=int)
     page = command("page", _page)
     page.add_argument("cursor", help="file that holds the last id handed out")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemlake.operators.lookups import PAGE_SIZE, page_after
+from itemlake.operators.lookups import PAGE_SIZE, child_edges, lookup_items, page_after
 
 ITEMS_VIEW = "items"
 
@@ -38,6 +38,12 @@ def children_of(read_range: Callable[[int, int], DataFrame], parent_id: int) ->
     return read_range(lowest, highest).join(kids, "id", "left_semi")
 
 
+def children_of_all(read_near: Callable[[DataFrame], DataFrame], parent_ids: DataFrame) -> DataFrame:
+    """Likewise for a table of parents, each child once, from a reader of the items around a table of ids."""
+    child_ids = child_edges(lookup_items(read_near(parent_ids), parent_ids)).select("child_id")
+    return lookup_items(read_near(child_ids), child_ids).drop("has_kids")
+
+
 def next_page(items: DataFrame, cursor: int | None, size: int = PAGE_SIZE) -> Page:
     """The next ``size`` items after ``cursor`` (0 if there is none), and the cursor at which to go on.
 

@@ -10,8 +10,9 @@ from itemlake.operators import links, terms
 from itemlake.operators.mentions import term_phrases
 from itemlake.schemas import DATE, LONG, TEXT, schema
 from itemlake.scratch import materialize, release
+from itemlake.sources.commit import Mark
 from itemlake.sources.lake import Lake
-from itemlake.sources.table import Mark, Table
+from itemlake.sources.table import Table
 
 RECIPE = "recipe"
 
@@ -42,7 +43,7 @@ def update_term_counts(lake: Lake, items: Table, key_terms: DataFrame) -> None:
 
 def add_to_totals(totals: Table, increments: DataFrame, mark: Mark, **aggregates: Column) -> None:
     """Fold ``increments`` into the stored rows of their keys, once per mark, by sums or the named ``aggregates``."""
-    if totals.version().has_applied(mark):
+    if totals.commit().has_applied(mark):
         return
     increments = materialize(increments)
     names = (name for name in totals.columns.names if name not in totals.key)
@@ -52,19 +53,36 @@ def add_to_totals(totals: Table, increments: DataFrame, mark: Mark, **aggregates
     release(increments)
 
 
+def keep_derived(
+    source: Table,
+    target: Table,
+    derive: Callable[[DataFrame], DataFrame],
+    add: Callable[[Table, DataFrame, Mark], object],
+    recipe: int = 0,
+) -> None:
+    """Add to ``target`` what is derived from the writes to ``source`` since the last call.
+
+    If stored rows or the ``recipe`` have changed meanwhile, all of the target is derived anew.
+    """
+    commit, positions = source.commit(), target.commit().positions
+    mark, derived_to = Mark(source.name, commit.version), positions.get(source.name, -1)
+
+    def derived(after: int) -> DataFrame:
+        return derive(source.read_versioned(after).where(F.col("version") <= commit.version).drop("version"))
+
+    if positions.get(RECIPE) != recipe or commit.last_rewrite > derived_to:
+        # The recipe is saved last, so a stop in between leads to another full pass.
+        target.save_positions({RECIPE: None, source.name: None})
+        target.replace(derived(0), mark)
+        target.save_positions({RECIPE: recipe})
+    elif derived_to < commit.version:
+        add(target, derived(derived_to), mark)
+
+
 def _monthly_counts(lake: Lake, name: str, counted: str) -> Table:
     columns = schema(period=DATE, **{counted: TEXT}, n_mentions=LONG, n_items=LONG)
     return lake.table(name, columns, [counted, "period"], place="year(period)", bucket_size=1)
 
 
 def _keep_counted(items: Table, totals: Table, count: Callable[[DataFrame], DataFrame], recipe: int = 0) -> None:
-    """Count only the items added since the last call, or all if stored ones or the ``recipe`` changed meanwhile."""
-    new_items, mark = items.read_unseen_by(totals)
-    positions = totals.version().positions
-    if positions.get(RECIPE) == recipe and items.version().last_rewrite <= positions[mark.source]:
-        add_to_totals(totals, count(new_items.where(is_visible())), mark)
-        return
-    # The recipe is saved last, so a stop in between leads to another full count.
-    totals.save_positions({RECIPE: None, mark.source: None})
-    totals.replace(count(items.read().where(is_visible())), mark)
-    totals.save_positions({RECIPE: recipe})
+    keep_derived(items, totals, lambda rows: count(rows.where(is_visible())), add_to_totals, recipe)

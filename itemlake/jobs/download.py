@@ -5,26 +5,30 @@ no item are quarantined with a reason. Items are then loaded from the part of th
 yet. So a failed request never fails a job, a failed write does, and a stop between the steps costs no request.
 
 With ``ids_per_write``, both steps are taken after every so many ids. Items can then be queried while the job runs, and
-a stopped job repeats no logged request. The table that results is the same for any portion size.
+a stopped job repeats no logged request. Each portion logs the percentage done and the items per minute. The table
+that results is the same for any portion size.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from itemlake.functions.numbers import micros_between, to_micros
+from itemlake.jobs.progress import Progress
 from itemlake.operators import coverage
 from itemlake.operators.keys import absent_from, first_per_key
 from itemlake.operators.normalize import judge_responses
 from itemlake.schemas import ID_RANGE, RESPONSE_ORDER
 from itemlake.scratch import materialize_measured, release
+from itemlake.sources.commit import Mark
 from itemlake.sources.feed import Feed, IdSpan
-from itemlake.sources.lake import ACCEPTED, QUARANTINE, Lake, logged_items
-from itemlake.sources.table import Mark
+from itemlake.sources.lake import ACCEPTED, QUARANTINE, Lake, is_empty_answer, logged_items
 
 log = logging.getLogger(__name__)
 
@@ -70,36 +74,42 @@ class Run:
     """One run of a job, which lasts across stops until it is finished.
 
     All that is saved is the versions of the two tables when the run began. What it has to do follows from the items
-    stored by then, and what it has done from the responses that it has logged since.
+    stored by then, and what it has done from the responses that it has logged since. Tables of ids to skip also have
+    the ``bucket`` in which each is stored, so that a portion opens only its own partitions.
     """
 
     def __init__(self, lake: Lake, job: str):
         self.lake, self.job = lake, job
-        log_version, self._items_at_call = lake.fetch_log.version(), lake.items.version().number
-        now = {f"{job} began at items": self._items_at_call, f"{job} began at log": log_version.number}
-        self._began = {name: log_version.positions.get(name, number) for name, number in now.items()}
+        log_commit, self._items_at_call = lake.fetch_log.commit(), lake.items.commit().version
+        now = {f"{job} began at items": self._items_at_call, f"{job} began at log": log_commit.version}
+        self._began = {name: log_commit.positions.get(name, number) for name, number in now.items()}
         self._items_at_start, self._log_at_start = self._began.values()
         lake.fetch_log.save_positions(self._began)
 
     def stored_before(self) -> DataFrame:
-        return self.lake.items.read_versioned().where(F.col("version") <= self._items_at_start).select("id")
+        stored = self.lake.items.read_versioned(with_bucket=True)
+        return stored.where(F.col("version") <= self._items_at_start).select("id", "bucket")
 
     def logged(self) -> DataFrame:
-        return self.lake.fetch_log.read_versioned(after=self._log_at_start).where(F.col("job") == self.job)
+        since_start = self.lake.fetch_log.read_versioned(after=self._log_at_start, with_bucket=True)
+        return since_start.where(F.col("job") == self.job)
 
     def requested(self) -> DataFrame:
-        return self.logged().select(F.col("request_id").alias("id"))
+        return _requests(self.logged())
 
     def fetch(
         self, feed: Feed, span: IdSpan, ids_per_write: int | None, skip: DataFrame | None = None, store: bool = True
     ) -> None:
         """Log the ids of ``span``, but for those in ``skip`` or logged before a stop, and ``store`` their items."""
         skip = self.requested() if skip is None else self.requested().union(skip)
+        horizon_after = _horizons(feed, span, ids_per_write if store else None)
+        reached = Progress("ids", span.size)
         for portion in span.portions(ids_per_write):
-            log_responses(self.lake, feed.fetch_span(portion, skip.where(F.col("id").between(*portion))), self.job)
+            responses = feed.fetch_span(portion, skip.where(self.lake.items.between(*portion)))
+            logged = log_responses(self.lake, responses, self.job)
             if store:
-                load_settled_items(self.lake, feed, IdSpan(portion.last + 1, span.last))
-            log.info("fetched the ids up to %d of %d", portion.last, span.last)
+                load_settled_items(self.lake, horizon_after(portion))
+            reached.advance(portion.size, logged)
 
     def finish(self) -> DataFrame:
         """End the run, and return the items stored since it was last started."""
@@ -117,11 +127,10 @@ def download(lake: Lake, feed: Feed, reset: bool = False, ids_per_write: int | N
     run = Run(lake, "reload" if reset else "download")
     if reset:
         run.fetch(feed, span, ids_per_write, store=False)
-        whole_log = Mark(lake.fetch_log.name, lake.fetch_log.version().number)
+        whole_log = Mark(lake.fetch_log.name, lake.fetch_log.commit().version)
         lake.items.replace(first_per_key(logged_items(run.logged()), ["id"], RESPONSE_ORDER), whole_log)
     else:
-        unloaded = logged_items(lake.fetch_log.read_unseen_by(lake.items)[0])
-        answered = unloaded.select("request_id").union(lake.empty_answers().select("request_id"))
+        answered = _requests(_unloaded(lake)).union(_known_to_be_empty(lake))
         run.fetch(feed, span, ids_per_write, skip=run.stored_before().union(answered))
     added, reached = run.finish(), progress(lake, span).collect()[0]
     log.info("progress: %s", reached.asDict())
@@ -145,8 +154,10 @@ def backfill(lake: Lake, feed: Feed, retry_empty: bool = True, ids_per_write: in
     missing afterwards is published as the report ``missing_ranges``.
     """
     run = Run(lake, "backfill")
-    ceiling, empty = _backfill_ceiling(run), lake.empty_answers().where(F.lit(not retry_empty))
-    run.fetch(feed, IdSpan(1, ceiling), ids_per_write, skip=run.stored_before().union(empty.select("request_id")))
+    ceiling = _backfill_ceiling(run)
+    skip = run.stored_before() if retry_empty else run.stored_before().union(_known_to_be_empty(lake))
+    empty = lake.empty_answers().where(F.lit(not retry_empty))
+    run.fetch(feed, IdSpan(1, ceiling), ids_per_write, skip)
     holes = coverage.missing_ranges(lake.items.read(), 1, ceiling, empty)
     return Backfill(run.finish(), lake.publish_report("missing_ranges", holes))
 
@@ -174,14 +185,16 @@ def resume(
     )
     log.info("took back %d stale jobs; %d jobs are open", counted["n_stale"], counted["n_open"])
     run = Run(lake, "resume")
-    requested = run.requested()
-    for portion, rest in _occupied_portions(open_jobs, ids_per_write):
+    requested, span = run.requested(), _span_of(open_jobs)
+    horizon_after, reached = _horizons(feed, span, ids_per_write), Progress("ids", span.size)
+    for portion in _occupied_portions(open_jobs, span, ids_per_write):
         clipped = open_jobs.withColumns(
             {"start_id": F.greatest("start_id", F.lit(portion.first)), "end_id": F.least("end_id", F.lit(portion.last))}
         )
-        log_responses(lake, feed.fetch_ranges(clipped, requested), run.job)
-        if load_settled_items(lake, feed, rest):
+        logged = log_responses(lake, feed.fetch_ranges(clipped, requested.where(lake.items.between(*portion))), run.job)
+        if load_settled_items(lake, horizon_after(portion)):
             finished.append(absent_from(open_jobs, finished.read(), ID_RANGE.names).where(f"end_id <= {portion.last}"))
+        reached.advance(IdSpan(span.first, portion.last).size - reached.done, logged)
     release(open_jobs)
     return Resumption(run.finish(), counted["n_open"], counted["n_stale"])
 
@@ -206,43 +219,38 @@ def fetch(
     else:
         run = Run(lake, f"fetch set {ids.selectExpr('bit_xor(DISTINCT xxhash64(id))').first()[0]}")
         wanted = absent_from(ids, run.requested(), ["id"])
-        for portion, _ in _occupied_portions(wanted.selectExpr("id AS start_id", "id AS end_id"), ids_per_write):
+        ranges = wanted.selectExpr("id AS start_id", "id AS end_id")
+        for portion in _occupied_portions(ranges, _span_of(ranges), ids_per_write):
             log_responses(lake, feed.fetch_ids(wanted.where(F.col("id").between(*portion))), run.job)
     run.finish()
-    return run.logged().drop("version")
+    return run.logged().drop("version", "bucket")
 
 
 def log_responses(lake: Lake, responses: DataFrame, job: str, mark: Mark | None = None) -> DataFrame:
-    """Validate responses and append them to the fetch log. This is the one action that requests and parses them."""
+    """Validate responses, append them to the fetch log and return them as logged, also if the ``mark`` is a replay.
+
+    This is the one action that requests and parses them.
+    """
     shelf = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINE)
     return lake.fetch_log.append(judge_responses(responses).withColumns({"job": F.lit(job), "shelf": shelf}), mark)
 
 
-def load_new_items(lake: Lake, order: Sequence[str] = RESPONSE_ORDER, before: int | None = None) -> None:
-    """Store, for each id that is absent, the first good response in ``order`` among those not loaded yet.
+def load_settled_items(lake: Lake, horizon: int | None = None) -> bool:
+    """Store, for each absent id, the earliest good response among those not loaded yet; tell whether none is left.
 
-    With ``before``, in epoch microseconds, only responses that finished earlier are taken; the others stay unloaded.
+    With a ``horizon``, in epoch microseconds, only responses that finished earlier are taken, since one that is not
+    fetched yet may precede the others.
     """
-    unseen, mark = lake.fetch_log.read_unseen_by(lake.items)
-    answers = logged_items(unseen)
-    if before is not None:
-        answers, mark = answers.where(F.col("finished_at") < F.timestamp_micros(F.lit(before))), None
-    absent = absent_from(answers, lake.items.read_matching(answers), ["id"])
-    lake.items.append(first_per_key(absent, ["id"], order), mark)
-
-
-def load_settled_items(lake: Lake, feed: Feed, unfetched: IdSpan) -> bool:
-    """Load the logged items that no response for the ``unfetched`` ids can precede, and tell whether that was all."""
-    horizon = feed.earliest_finish(unfetched) if unfetched.size else None
-    load_new_items(lake, before=horizon)
+    whole_log = Mark(lake.fetch_log.name, lake.fetch_log.commit().version)
+    unloaded = _unloaded(lake)
     if horizon is None:
+        lake.items.append(first_per_key(lake.items.absent(logged_items(unloaded)), ["id"], RESPONSE_ORDER), whole_log)
         return True
+    settled = logged_items(unloaded).where(F.col("finished_at") < F.timestamp_micros(F.lit(horizon)))
+    lake.items.append(first_per_key(lake.items.absent(settled), ["id"], RESPONSE_ORDER))
     # The next load starts from the first write that still holds a waiting item.
-    unseen = lake.fetch_log.read_versioned(after=lake.items.position(lake.fetch_log.name) or 0)
-    answers = unseen.where(F.col("shelf") == ACCEPTED).select("item.id", "version")
-    waiting_from = absent_from(answers, lake.items.read_matching(answers), ["id"]).agg(F.min("version")).first()[0]
-    loaded_to = waiting_from - 1 if waiting_from else lake.fetch_log.version().number
-    lake.items.save_positions({lake.fetch_log.name: loaded_to})
+    waiting_from = lake.items.absent(unloaded.select("item.id", "version")).agg(F.min("version")).first()[0]
+    lake.items.save_positions({whole_log.source: waiting_from - 1 if waiting_from else whole_log.position})
     return waiting_from is None
 
 
@@ -262,12 +270,39 @@ def _backfill_ceiling(run: Run) -> int:
     return ceiling
 
 
-def _occupied_portions(ranges: DataFrame, ids_per_write: int | None) -> Iterator[tuple[IdSpan, IdSpan]]:
-    """Rising stretches of that many ids that cover the ranges, each with the span that is left after it."""
-    first, last = ranges.agg(F.min("start_id"), F.max("end_id")).first()
-    while first is not None and first <= last:
-        portion = next(IdSpan(first, last).portions(ids_per_write))
-        yield portion, IdSpan(portion.last + 1, last)
-        if portion.last == last:
+def _requests(log_rows: DataFrame) -> DataFrame:
+    return log_rows.select(F.col("request_id").alias("id"), "bucket")
+
+
+def _known_to_be_empty(lake: Lake) -> DataFrame:
+    return _requests(lake.fetch_log.read_versioned(with_bucket=True).where(is_empty_answer()))
+
+
+def _unloaded(lake: Lake) -> DataFrame:
+    """The good responses in the writes to the log that the item table has not got past."""
+    loaded_to = lake.items.position(lake.fetch_log.name) or 0
+    return lake.fetch_log.read_versioned(after=loaded_to, with_bucket=True).where(F.col("shelf") == ACCEPTED)
+
+
+def _horizons(feed: Feed, span: IdSpan, ids_per_write: int | None) -> Callable[[IdSpan], int | None]:
+    """How early a response for the ids after each portion can be dated. The feed is asked once for all portions."""
+    finishes = feed.earliest_finishes(span, ids_per_write) if ids_per_write and ids_per_write < span.size else {}
+    firsts = sorted(finishes)
+    from_here_on = [None, *accumulate((finishes[first] for first in reversed(firsts)), min)][::-1]
+    return lambda portion: from_here_on[bisect_right(firsts, portion.last)]
+
+
+def _span_of(ranges: DataFrame) -> IdSpan:
+    first, last = ranges.where("start_id <= end_id").agg(F.min("start_id"), F.max("end_id")).first()
+    return IdSpan(1, 0) if first is None else IdSpan(first, last)
+
+
+def _occupied_portions(ranges: DataFrame, span: IdSpan, ids_per_write: int | None) -> Iterator[IdSpan]:
+    """Those portions of ``span`` that overlap one of the ranges."""
+    first = span.first
+    while first <= span.last:
+        yield (portion := next(IdSpan(first, span.last).portions(ids_per_write)))
+        if portion.last == span.last:
             return
-        first = max(ranges.where(F.col("end_id") > portion.last).agg(F.min("start_id")).first()[0], portion.last + 1)
+        wanted = max(_span_of(ranges.where(F.col("end_id") > portion.last)).first, portion.last + 1)
+        first = wanted - (wanted - span.first) % ids_per_write

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.operators import admission, changes, normalize
-from itemlake.operators.keys import absent_from
 from itemlake.schemas import ITEM, LONG, TEXT, schema
 from itemlake.scratch import materialize
 from itemlake.sources.lake import ACCEPTED, QUARANTINE, Lake
@@ -31,7 +30,7 @@ class Load:
 
 def append_new_items(lake: Lake, incoming: DataFrame) -> DataFrame:
     """Insert the first arrival of every id that is absent, and return the added rows. Stored rows never change."""
-    return lake.items.insert_absent(changes.first_arrivals(incoming))
+    return lake.items.append(changes.first_arrivals(lake.items.absent(incoming.dropna(subset="id"))))
 
 
 def append_batches(lake: Lake, incoming: DataFrame, raise_on_reject: bool = True) -> DataFrame:
@@ -55,9 +54,9 @@ def append_batches(lake: Lake, incoming: DataFrame, raise_on_reject: bool = True
 def refresh_items(lake: Lake, incoming: DataFrame) -> DataFrame:
     """Upsert the last arrival of every id, and return the ids that changed with their ``action``.
 
-    Only folders with a row that differs are rewritten, and the stored ones stay in place until that is complete.
+    Only the rows that differ are written, and the stored ones stay in force until that is complete.
     """
-    stored = lake.items.read_matching(incoming)
+    stored = lake.items.read_near(incoming)
     differing = materialize(changes.differing_snapshots(changes.last_arrivals(incoming), stored))
     lake.items.upsert(differing)
     return differing.select("id", "action")
@@ -78,8 +77,7 @@ def load_json_lines(lake: Lake, folder: str) -> Load:
     )
     rejected_lines = lake.table("rejected_lines", schema(payload=TEXT, reason=TEXT), ["payload"])
     rejected_lines.insert_absent(chosen.where(~good))
-    new = absent_from(chosen.where(good), lake.items.read_matching(chosen), ["id"])
-    return Load(lake.items.append(normalize.items_of(new)), rejected_lines.read())
+    return Load(lake.items.append(normalize.items_of(lake.items.absent(chosen.where(good)))), rejected_lines.read())
 
 
 def merge_sql_rows(lake: Lake, rows: DataFrame) -> Load:
@@ -87,7 +85,7 @@ def merge_sql_rows(lake: Lake, rows: DataFrame) -> Load:
 
     A row whose kids cannot be decoded is added without them, and its text is kept in the table ``undecodable_kids``.
     """
-    new = materialize(absent_from(rows, lake.items.read_matching(rows), ["id"]))
+    new = materialize(lake.items.absent(rows))
     undecodable = lake.table("undecodable_kids", schema(id=LONG, kids=TEXT), ["id"])
     undecodable.insert_absent(normalize.undecodable_kids(new))
     empty_lists = lake.items.read().where(F.size("kids") == 0)

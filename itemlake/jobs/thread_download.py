@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from itemlake.jobs.download import Run, log_responses
 from itemlake.operators.keys import absent_from, first_per_key
 from itemlake.operators.lookups import child_edges
 from itemlake.operators.normalize import good_items
-from itemlake.operators.reachability import depths_from
+from itemlake.operators.reachability import block_of, explore
 from itemlake.schemas import RESPONSE_ORDER
 from itemlake.scratch import materialize, release
 from itemlake.sources.feed import Feed, RecordedFeed
@@ -31,33 +32,43 @@ def download_threads(lake: Lake, feed: Feed, ids: DataFrame) -> Threads:
     """Store the items of the column ``id`` and all that their kids lead to, at any depth.
 
     An id is answered by its earliest good response that carries that very id. One without an answer leads nowhere and
-    is published in the report ``missing_thread_items``. Stored items are followed but never requested again.
+    is published in the report ``missing_thread_items``. Stored items are followed but never requested again. The work
+    spreads outwards from the given ids, so it does not grow with the other threads in the store or the feed.
     """
     run = Run(lake, "threads")
     lake.items.insert_absent(_answers(logged_items(run.logged())))
-    known = lake.items.read().select("id", "kids")
-    if can_read_ahead := isinstance(feed, RecordedFeed):
-        # A live feed reveals one level per request. A recording can be read ahead, and all levels fetched at once.
-        recorded = _answers(good_items(feed.responses, "request_id", *RESPONSE_ORDER).drop("text", "title", "url"))
-        known = known.union(absent_from(recorded.select("id", "kids"), known, ["id"]))
-
-    reached = materialize(depths_from(ids, child_edges(known)))
+    # A live feed reveals one level per request. A recording can be read ahead, and all levels fetched at once.
+    recording = feed.responses if isinstance(feed, RecordedFeed) else None
+    reached = explore(ids, partial(_known_edges, lake, recording))
     # New items may lead to stored ones, below which others are lacking in turn.
-    while _fetch_downwards(run, feed, reached) and not can_read_ahead:
-        release(reached)
-        reached = materialize(depths_from(ids, child_edges(lake.items.read())))
+    while _fetch_downwards(run, feed, reached) and recording is None:
+        reached = explore(ids, partial(_known_edges, lake, None))
     run.finish()
     stored = lake.items.read_matching(reached)
     missing = lake.publish_report("missing_thread_items", absent_from(reached, stored, ["id"]))
     return Threads(stored.join(reached, "id"), missing)
 
 
+def _known_edges(lake: Lake, recording: DataFrame | None, blocks: DataFrame, size: int) -> DataFrame:
+    """The kids of the ids in these blocks, as they are stored or else recorded. No other payload is parsed."""
+
+    def within(rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(blocks.selectExpr("id AS block"), block_of(column, size) == F.col("block"), "left_semi")
+
+    ends = blocks.selectExpr(f"explode(array(id, ifnull(try_add(id, {size - 1}), {2**63 - 1}))) AS id")
+    known = within(lake.items.read_near(ends).select("id", "kids"), "id")
+    if recording is not None:
+        answers = good_items(within(recording, "request_id"), "request_id", *RESPONSE_ORDER)
+        recorded = _answers(answers.select("id", "kids", "request_id", *RESPONSE_ORDER))
+        known = known.union(absent_from(recorded.select("id", "kids"), known, ["id"]))
+    return child_edges(known)
+
+
 def _fetch_downwards(run: Run, feed: Feed, wanted: DataFrame) -> int:
     """Fetch the ids that are neither stored nor logged yet, then their kids, and so on. Returns the items added."""
     items, n_added = run.lake.items, 0
     while True:
-        settled = items.read_matching(wanted).select("id").union(run.requested())
-        level = materialize(absent_from(wanted.dropna(), settled, ["id"]))
+        level = materialize(absent_from(items.absent(wanted.dropna()), run.requested(), ["id"]))
         if level.isEmpty():
             return n_added
         added = items.append(_answers(logged_items(log_responses(run.lake, feed.fetch_ids(level), run.job))))

@@ -1,11 +1,54 @@
 """The fewest steps from a set of ids to all that they lead to, in a graph that is nearly a forest."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import chain, repeat
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemlake.functions.numbers import chunk_start
 from itemlake.operators import forest
+from itemlake.operators.keys import absent_from
 from itemlake.scratch import materialize, materialize_measured, release
 
+# So many levels are looked up id by id. Longer chains are then followed through blocks of ids of these sizes.
+EXACT_LEVELS = 6
+BLOCK_SIZES = (10_000, 1_000_000)
+
+# The edges ``parent_id``, ``child_id`` out of the blocks of a size that begin at the ids of a table.
+EdgeLookup = Callable[[DataFrame, int], DataFrame]
+
+
+def explore(sources: DataFrame, edges_from: EdgeLookup) -> DataFrame:
+    """The result of :func:`depths_from` for a graph of which only the part around the reached ids is looked up.
+
+    Most discussions end within a few levels. Beyond these, a pass per level would be slow, so the neighbouring ids are
+    looked up too, among which the replies usually lie, and chains are followed through them by pointer jumping.
+    """
+    frontier = reached = materialize(sources.select("id").dropna().distinct().withColumn("depth", F.lit(0)))
+    for depth in range(1, EXACT_LEVELS + 1):
+        children = edges_from(frontier, 1).selectExpr("child_id AS id", f"{depth} AS depth").dropna().distinct()
+        frontier = materialize(absent_from(children, reached, ["id"]))
+        if frontier.isEmpty():
+            return reached
+        reached = reached.union(frontier)
+
+    rim, deeper, edges = frontier, frontier, frontier.selectExpr("id AS parent_id", "id AS child_id").limit(0)
+    for size in chain(BLOCK_SIZES, repeat(BLOCK_SIZES[-1])):
+        blocks = frontier.select(block_of("id", size).alias("id")).distinct()
+        found = edges_from(blocks, size).select(edges.columns).join(reached, F.expr("child_id = id"), "left_anti")
+        edges, earlier = edges.union(materialize(found)), deeper
+        deeper = materialize(depths_from(rim, edges))
+        outside = deeper.join(blocks.toDF("block"), block_of("id", size) == F.col("block"), "left_anti")
+        frontier = materialize(absent_from(outside, earlier, ["id"]))
+        if frontier.isEmpty():
+            return reached.union(deeper.where("depth > 0").withColumn("depth", F.col("depth") + EXACT_LEVELS))
+
+
+def block_of(column: str, size: int) -> Column:
+    """The first id of the block that holds an id."""
+    return chunk_start(F.col(column), size, first_id=0)
+
 
 def depths_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``id`` that the ids of ``sources`` reach along the edges ``parent_id``, ``child_id``, with its ``depth``.

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from itemlake.functions.numbers import CHUNK_SIZE, chunk_start
 from itemlake.jobs import download, reports, thread_download
 from itemlake.jobs import load as loads
-from itemlake.jobs.queued_download import download_by_queue, queue_table
+from itemlake.jobs import queued_download as queues
 from itemlake.operators import changes, normalize
 from itemlake.operators.keys import absent_from
 from itemlake.operators.normalize import with_kids_text
+from itemlake.scratch import materialize
 from itemlake.sources.dataset import empty_lake, load, with_added_flag, working_copy
 from itemlake.sources.feed import RecordedFeed
+from itemlake.sources.jdbc import SqlItemTable, embedded_database
 from itemlake.sources.lake import logged_items
 
 
@@ -70,9 +72,10 @@ def queued_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader finds in each queued range when the download is stopped halfway, and after it has finished."""
     lake, feed = empty_lake(spark), RecordedFeed(load(spark, data_dir, "feed_responses"), answers="first")
     span = feed.span()
-    download_by_queue(lake, feed, max_ranges=math.ceil(span.size / CHUNK_SIZE / 2))
-    ranges, stored_at_stop = queue_table(lake).read().withColumnRenamed("status", "status_at_stop"), lake.items.read()
-    download_by_queue(lake, feed)
+    queues.download_by_queue(lake, feed, max_ranges=math.ceil(span.size / CHUNK_SIZE / 2))
+    ranges = queues.queue_table(lake).read().withColumnRenamed("status", "status_at_stop")
+    stored_at_stop = lake.items.read()
+    queues.download_by_queue(lake, feed)
     answered = logged_items(lake.fetch_log.read()).selectExpr("request_id AS id")
     for name, ids in {"n_good": answered, "stored_at_stop": stored_at_stop, "stored_at_end": lake.items.read()}.items():
         per_range = ids.groupBy(chunk_start(F.col("id"), first_id=span.first).alias("start_id"))
@@ -80,6 +83,19 @@ def queued_download(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.fillna(0)
 
 
+def download_to_sql(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """An SQL table after a download into it, and which rows a reader found there when that was stopped halfway.
+
+    Without a ``url``, the table is in an embedded database.
+    """
+    lake, feed = empty_lake(spark), _feed(spark, data_dir)
+    target = SqlItemTable(spark, url or embedded_database(spark))
+    queues.download_to_sql(lake, feed, target, max_ranges=math.ceil(feed.span().size / CHUNK_SIZE / 2))
+    at_stop = materialize(target.read_rows().select("id", F.lit(True).alias("at_stop")))
+    queues.download_to_sql(lake, feed, target)
+    return target.read_rows().join(at_stop, "id", "left").fillna(False, ["at_stop"])
+
+
 def download_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items downloaded by following kids from the watched ids, each with its distance from the nearest of these."""
     watched = load(spark, data_dir, "watched_ids").toDF("id")
@@ -127,7 +143,7 @@ def merge_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table after merging in an older version's SQL table, with the origin of each row."""
     lake = working_copy(spark, data_dir)
     loads.merge_sql_rows(lake, load(spark, data_dir, "legacy_items"))
-    origin = F.when(F.col("version") == lake.items.version().number, "legacy").otherwise("store")
+    origin = F.when(F.col("version") == lake.items.commit().version, "legacy").otherwise("store")
     return with_kids_text(lake.items.read_versioned()).withColumn("origin", origin).drop("version")
 
 

@@ -120,6 +120,13 @@ SELECT start_id, end_id, if(early, 'completed', 'pending') AS status_at_stop,
 FROM jobs
 """
 
+DOWNLOAD_TO_SQL = f"""
+WITH {GOOD_RESPONSES},
+halfway AS (SELECT min(request_id) + ((max(request_id) - min(request_id)) // 2000 + 1) * 1000 AS stop_id FROM responses)
+SELECT {ITEM_OUT}, request_id < stop_id AS at_stop FROM good, halfway
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY request_id, finished_at, response_id) = 1
+"""
+
 DOWNLOAD_THREADS = f"""
 WITH RECURSIVE {GOOD_RESPONSES},
 answers AS MATERIALIZED (SELECT {ITEM} FROM good WHERE id = request_id {_EARLIEST_PER_ID}),

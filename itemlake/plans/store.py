@@ -10,7 +10,7 @@ from itemlake.operators import links, lookups
 from itemlake.operators.normalize import with_default_flags, with_kids_text
 from itemlake.scratch import scratch_path
 from itemlake.sources import sql_dump
-from itemlake.sources.dataset import load, load_id_range, working_copy
+from itemlake.sources.dataset import load, load_id_range, load_near, working_copy
 
 
 def story_children(spark: SparkSession, data_dir: str, parent_id: int = 363) -> DataFrame:
@@ -21,8 +21,8 @@ def story_children(spark: SparkSession, data_dir: str, parent_id: int = 363) ->
 
 def children_by_kids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direct children of all watched items, as their kids lists name them."""
-    items, watched = load(spark, data_dir, "forum_items"), load(spark, data_dir, "watched_ids")
-    return with_kids_text(lookups.children_by_kids(items, watched))
+    watched = load(spark, data_dir, "watched_ids")
+    return with_kids_text(browse.children_of_all(partial(load_near, spark, data_dir), watched))
 
 
 def children_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,8 @@ def children_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_items(spark: SparkSession, data_dir: str, only_with_kids: bool = False) -> DataFrame:
     """The watched items that are stored."""
-    items, watched = load(spark, data_dir, "forum_items"), load(spark, data_dir, "watched_ids")
-    return with_kids_text(lookups.lookup_items(items, watched, only_with_kids))
+    watched = load(spark, data_dir, "watched_ids")
+    return with_kids_text(lookups.lookup_items(load_near(spark, data_dir, watched), watched, only_with_kids))
 
 
 def child_edges(spark: SparkSession, data_dir: str) -> DataFrame:

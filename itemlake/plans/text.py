@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itemlake.jobs import search
 from itemlake.jobs.derive import update_vocabulary
 from itemlake.jobs.load import append_new_items
 from itemlake.operators import languages, sketches, terms
@@ -37,6 +38,13 @@ def vocabulary_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_vocabulary(lake).read()
 
 
+def search_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty items that best match each key term, found through an index of the whole archive."""
+    lake = working_copy(spark, data_dir)
+    search.update_index(lake)
+    return search.search_items(lake, load(spark, data_dir, "key_terms"))
+
+
 def language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's share of the mentions per year, with rank and change."""
     return languages.language_popularity(visible_texts(spark, data_dir), _aliases(spark, data_dir))

@@ -82,6 +82,26 @@ FROM (
 ) GROUP BY ALL
 """
 
+SEARCH_ITEMS = f"""
+WITH texts AS (SELECT id, {ITEM_TOKENS} AS words FROM forum_items WHERE {IS_VISIBLE}),
+corpus AS (SELECT count(*) AS n_items, avg(len(words)) AS mean_length FROM texts),
+wanted AS (SELECT DISTINCT label AS term, phrase, unnest(phrase) AS token FROM ({TERM_PHRASES})),
+held AS (
+    SELECT term, id, list_has_all(words, phrase) AS has_all, len(words) AS length,
+        len(list_filter(words, lambda word: word = token)) AS f, count(*) OVER (PARTITION BY term, token) AS n
+    FROM wanted JOIN texts ON list_contains(words, token)
+),
+matches AS (
+    SELECT term, id,
+        sum(ln(1 + (n_items - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length)))
+            AS relevance
+    FROM held, corpus WHERE has_all GROUP BY term, id
+)
+SELECT term, id, row_number() OVER (PARTITION BY term ORDER BY round(relevance, 6) DESC, id)::INT AS rank, relevance,
+    count(*) OVER (PARTITION BY term) AS n_matches
+FROM matches QUALIFY rank <= 20
+"""
+
 LANGUAGE_POPULARITY = f"""
 WITH {_LANGUAGES}
 SELECT make_date(year, 1, 1) AS period, language, n_items, share,

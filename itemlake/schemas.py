@@ -61,6 +61,8 @@ RESPONSE = schema(
 
 # Responses are ordered by arrival; the log number settles those of the same instant.
 RESPONSE_ORDER = ("finished_at", "response_id")
+# Jobs that work through the ids in rising order take the responses for a lower id first.
+REQUEST_ORDER = ("request_id", *RESPONSE_ORDER)
 
 ID_RANGE = schema(start_id=LONG, end_id=LONG)
 JOB_CHUNK = schema(schema(id=LONG), ID_RANGE, status=TEXT, worker_id=LONG, created_at=TIMESTAMP, updated_at=TIMESTAMP)

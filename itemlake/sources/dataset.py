@@ -39,13 +39,21 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def load_id_range(spark: SparkSession, data_dir: str, low: int, high: int) -> DataFrame:
-    """The items from id ``low`` to ``high``. Of a lake, only the folders that hold such ids are opened."""
+    """The items from id ``low`` to ``high``. Of a lake, only the buckets of such ids are opened."""
     items = Lake(spark, data_dir).items
     if SharedPath(spark, items.path).exists():
         return items.read_range(low, high)
     return load(spark, data_dir, "forum_items").where(F.col("id").between(low, high))
 
 
+def load_near(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
+    """At least the items whose id is in the one column of ``ids``. Of a lake, only their buckets are opened."""
+    items = Lake(spark, data_dir).items
+    if SharedPath(spark, items.path).exists():
+        return items.read_near(ids.toDF("id"))
+    return load(spark, data_dir, "forum_items")
+
+
 def visible_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are neither deleted nor dead, ready to be tokenised."""
     return load(spark, data_dir, "forum_items").where(is_visible())

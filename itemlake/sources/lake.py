@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,15 +18,17 @@ LOGGED_RESPONSE = schema(RESPONSE, job=TEXT, item=ITEM, reason=TEXT, shelf=TEXT)
 class Lake:
     """The tables below ``root``.
 
-    ``items`` has one row per id. ``fetch_log`` keeps every raw response in one of two partitions: ``accepted``, with
-    its parsed item, or ``quarantine``. So a single write both logs a batch and sets its rejects aside.
+    ``items`` has one row per id. ``fetch_log`` keeps every raw response by the id that was requested, on one of two
+    shelves: ``accepted``, with its parsed item, or ``quarantine``. One write logs a batch and sets its rejects aside.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.items = self.table_by_id("items", ITEM)
-        self.fetch_log = self.table("fetch_log", LOGGED_RESPONSE, partition_by=["shelf"])
+        self.fetch_log = self.table(
+            "fetch_log", LOGGED_RESPONSE, place="request_id", bucket_size=IDS_PER_BUCKET, partition_by=["shelf"]
+        )
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -44,7 +46,7 @@ class Lake:
 
     def empty_answers(self) -> DataFrame:
         """The responses by which the feed said that there is no such item."""
-        return self.fetch_log.read().where((F.col("shelf") == QUARANTINE) & (F.col("reason") == "empty"))
+        return self.fetch_log.read().where(is_empty_answer())
 
     def publish_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the report ``name`` with ``rows`` and return it as read back."""
@@ -53,6 +55,10 @@ class Lake:
         return report.read()
 
 
+def is_empty_answer() -> Column:
+    return (F.col("shelf") == QUARANTINE) & (F.col("reason") == "empty")
+
+
 def logged_items(log_rows: DataFrame) -> DataFrame:
     """The items of the good responses among rows of a fetch log, each with its request and place in time."""
     return log_rows.where(F.col("shelf") == ACCEPTED).select("item.*", "request_id", *RESPONSE_ORDER)

@@ -35,8 +35,8 @@ class LiveFeed:
     def fetch_ids(self, ids: DataFrame) -> DataFrame:
         return self._request(ids.select("id").dropna().distinct())
 
-    def earliest_finish(self, span: IdSpan) -> None:
-        return None
+    def earliest_finishes(self, span: IdSpan, size: int) -> dict[int, int]:
+        return {}
 
     def _request(self, ids: DataFrame) -> DataFrame:
         client, run_key, n_tasks = self.client, new_run_key(), max(-(-ids.count() // self.ids_per_task), 1)

@@ -1,21 +1,18 @@
-"""A Parquet table whose writes take effect completely or not at all.
+"""A partitioned Parquet folder whose writes take effect completely or not at all.
 
-Spark's own append and overwrite modes leave half a write behind when a job stops during its commit. Here every
-write goes to a new folder, and a small version file then lists the folders that make up the table::
+Spark's append mode leaves half a write behind when a job stops during its commit. So each write is a partition of its
+own, and a reader filters on the writes that the commit marker vouches for::
 
-    items/_versions/0000000002.json
-    items/write=0000000001-5f3a9c1e/bucket=0/part-....parquet
-    items/write=0000000002-b7d04e62/bucket=0/part-....parquet
+    items/snapshot=0/upsert=false/write=1/bucket=0/part-....parquet
+    items/snapshot=0/upsert=false/write=2/bucket=0/part-....parquet
+    items/_commits/0000000002.json
 
-A read is a plain scan of those folders. Files are never changed or removed, so a DataFrame keeps its version.
+Finding files, pruning partitions and skipping row groups are left to Spark. Files are never changed or removed.
 """
 
 import dataclasses
-import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
-from uuid import uuid4
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,50 +20,21 @@ from pyspark.sql.types import StructType
 
 from itemlake.functions.numbers import floor_div
 from itemlake.operators.keys import absent_from
-from itemlake.schemas import LONG, TEXT, schema
-from itemlake.scratch import materialize, release
-from itemlake.sources.cursor import read_cursor
+from itemlake.schemas import FLAG, LONG, schema
+from itemlake.sources.commit import Commit, Mark
 from itemlake.sources.files import SharedPath
 
-
-class Mark(NamedTuple):
-    """How far a source has been applied. It is saved with the rows, which makes a repeated write recognisable."""
-
-    source: str
-    position: int
-
-
-class Folder(NamedTuple):
-    """What the write of one ``version`` left in one bucket: rows whose places lie from ``low`` to ``high``."""
-
-    write: str
-    version: int
-    bucket: int | None = None
-    low: int | None = None
-    high: int | None = None
-
-
-@dataclass(frozen=True)
-class Version:
-    """``last_rewrite`` is the latest version that changed a stored row. ``layout`` is how the table was declared."""
-
-    number: int = 0
-    folders: list[Folder] = field(default_factory=list)
-    last_rewrite: int = 0
-    positions: dict[str, int] = field(default_factory=dict)
-    layout: dict = field(default_factory=dict)
-
-    def has_applied(self, mark: Mark | None) -> bool:
-        return mark is not None and mark.source in self.positions and self.positions[mark.source] >= mark.position
+# A lookup broadcasts its buckets modulo this number, so never more rows than that.
+PRUNING_SLOTS = 2**16
 
 
 @dataclass(frozen=True)
 class Table:
     """A table for one writer at a time and any number of readers. Before its first write it reads as empty.
 
-    Files are sorted by ``key``. With ``bucket_size``, rows also lie in one folder per range of that many places. A
-    row's place is its first key column, or the integer that the SQL expression ``place`` makes of its key. A write
-    that is given a :class:`Mark` is skipped if the table has already got that far.
+    Files are sorted by ``key``. With ``bucket_size``, rows are also partitioned into ranges of that many places. A
+    row's place is its first key column, or the integer that the SQL expression ``place`` makes of it. A write that is
+    given a :class:`Mark` is skipped if the table has already got that far.
     """
 
     spark: SparkSession
@@ -80,7 +48,7 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """A table that has been written, as its last writer declared it."""
-        layout = cls(spark, path, StructType()).version().layout
+        layout = cls(spark, path, StructType()).commit().layout
         if not layout:
             raise FileNotFoundError(f"no table at {path}")
         return cls(spark, path, **layout | {"columns": StructType.fromJson(layout["columns"])})
@@ -89,98 +57,93 @@ class Table:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    def version(self) -> Version:
-        # The pointer spares a listing of all versions. It may lag behind or be lost, but is never ahead.
-        number = read_cursor(self.spark, f"{self.path}/_versions/latest")
-        if not number and (listed := self._version_file("*").matches()):
-            number = int(listed[-1].rsplit("/", 1)[1].removesuffix(".json"))
-        while self._version_file(f"{number + 1:010}").exists():
-            number += 1
-        if not number:
-            return Version()
-        saved = json.loads(self._version_file(f"{number:010}").read_text())
-        return Version(**saved | {"folders": [Folder(*folder) for folder in saved["folders"]]})
+    def commit(self) -> Commit:
+        return Commit.latest(self.spark, f"{self.path}/_commits")
 
     def position(self, source: str) -> int | None:
-        return self.version().positions.get(source)
+        return self.commit().positions.get(source)
 
     def read(self) -> DataFrame:
-        return self._scan(self.version().folders).to(self.columns)
+        return self._current().to(self.columns)
 
-    def read_versioned(self, after: int = 0) -> DataFrame:
-        """The rows stored by the writes ``after`` that version, with the number of their write as ``version``."""
-        rows = self._scan(folder for folder in self.version().folders if folder.version > after)
-        return rows.where(F.col("_version") > after).select(*self.columns.names, F.col("_version").alias("version"))
-
-    def read_unseen_by(self, follower: "Table") -> tuple[DataFrame, Mark]:
-        """The rows stored since ``follower`` last saved this table's mark, and the mark to save next."""
-        mark = Mark(self.name, self.version().number)
-        rows = self.read_versioned(after=follower.position(self.name) or 0)
-        return rows.where(F.col("version") <= mark.position).drop("version"), mark
+    def read_versioned(self, after: int = 0, with_bucket: bool = False) -> DataFrame:
+        """The rows stored by the writes ``after`` that one, with the number of their write as ``version``."""
+        rows = self._current(after=after).withColumnRenamed("_version", "version")
+        return rows.select(*self.columns.names, "version", *["bucket"] * with_bucket)
 
     def read_range(self, low: int | None = None, high: int | None = None) -> DataFrame:
         """The rows of a bucketed table from place ``low`` to ``high``, inclusive; either end may be left open."""
+        return self._current(lambda rows: rows.where(self.between(low, high))).to(self.columns)
+
+    def between(self, low: int | None, high: int | None) -> Column:
+        """The filter of :meth:`read_range`. Spark cannot derive the one on ``bucket`` from the one on places."""
         low, high = -(2**63) if low is None else low, 2**63 - 1 if high is None else high
-        rows = self._scan(folder for folder in self.version().folders if folder.low <= high and folder.high >= low)
         in_buckets = F.col("bucket").between(low // self.bucket_size, high // self.bucket_size)
-        return rows.where(in_buckets & self._place().between(low, high)).to(self.columns)
+        return in_buckets & self._place().between(low, high)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that lie, within their bucket, between the first and the last of ``rows``.
+
+        The join lets Spark prune partitions at run time, so the files of other buckets are not opened.
+        """
+        if not self.bucket_size:
+            return self.read()
+        place, slots = self._place(), F.lit(PRUNING_SLOTS)
+        touched = rows.groupBy(F.pmod(self._bucket(), slots).alias("_slot"))
+        # Spark prunes only by a side that has a filter.
+        touched = touched.agg(F.min(place).alias("_low"), F.max(place).alias("_high")).where("_low <= _high")
+        is_near = (F.pmod("bucket", slots) == F.col("_slot")) & place.between(F.col("_low"), F.col("_high"))
+        return self._current(lambda stored: stored.join(F.broadcast(touched), is_near, "left_semi")).to(self.columns)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share their key with one of ``rows``. Only folders that overlap these are opened."""
-        return self._matching(self.version(), rows).to(self.columns)
+        """The stored rows that share their key with one of ``rows``."""
+        keys = rows.select(*self.key).distinct()
+        return self.read_near(rows).join(keys, list(self.key), "left_semi").to(self.columns)
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not stored."""
+        return absent_from(rows, self.read_near(rows), self.key)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        """Add ``rows``, whose keys must be new, and return them as read back. A repeated write returns none."""
-        version, written = self.version(), []
-        if not version.has_applied(mark):
-            written = self._write(version, self._stamped(version, rows))
-            self._publish(version, mark, folders=version.folders + written)
-        return self._scan(written).to(self.columns)
+        """Add ``rows``, whose keys must be new, and return them as read back.
+
+        A repeated write returns what its source wrote last, so that the steps after it can be repeated as well.
+        """
+        commit = self.commit()
+        if commit.has_applied(mark):
+            version = commit.versions.get(mark.source, 0)
+        else:
+            version = (commit := self._publish(self._write(commit, rows), mark)).version
+        return self._scan(commit, after=version - 1).where(F.col("_version") == version).to(self.columns)
 
-    def insert_absent(self, rows: DataFrame) -> DataFrame:
-        """Append those of ``rows``, one per key, whose key is not stored yet, and return them as read back."""
-        return self.append(absent_from(rows, self.read_matching(rows), self.key))
+    def insert_absent(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
+        """Append those of ``rows``, one per key, whose key is not stored yet."""
+        return self.append(self.absent(rows), mark)
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Let ``rows``, one per key, stand in for the stored rows of their keys. Only their folders are rewritten."""
-        version = self.version()
-        if version.has_applied(mark):
-            return
-        rows = materialize(self._stamped(version, rows))
-        holders = set(map(tuple, self._matching(version, rows).select("write", "bucket").distinct().collect()))
-        stale = [folder for folder in version.folders if (folder.write, folder.bucket) in holders]
-        others = [folder for folder in version.folders if (folder.write, folder.bucket) not in holders]
-        written = self._write(version, rows.union(absent_from(self._scan(stale), rows, self.key).select(rows.columns)))
-        last_rewrite = version.number + 1 if stale else version.last_rewrite
-        self._publish(version, mark, folders=others + written, last_rewrite=last_rewrite)
-        release(rows)
+        """Append ``rows``, one per key, as newer versions. Readers leave out the older ones by an anti-join."""
+        if not (commit := self.commit()).has_applied(mark):
+            written = self._write(commit, rows, is_upsert=True)
+            self._publish(dataclasses.replace(written, last_rewrite=written.version), mark)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the last new one is written."""
-        version = self.version()
-        if not version.has_applied(mark):
-            written = self._write(version, self._stamped(version, rows))
-            self._publish(version, mark, folders=written, last_rewrite=version.number + 1)
+        if not (commit := self.commit()).has_applied(mark):
+            written = self._write(commit, rows, is_snapshot=True)
+            self._publish(dataclasses.replace(written, last_rewrite=written.version), mark)
+
+    def rewrite(self) -> list[str]:
+        """Copy the current rows into a new snapshot, and list the older ones, which the owner may then delete."""
+        written = self._write(self.commit(), self._current(), is_snapshot=True, version=F.col("_version"))
+        current = f"/snapshot={self._publish(written, None).snapshot}"
+        snapshots = SharedPath(self.spark, f"{self.path}/snapshot=*").matches()
+        return [path for path in snapshots if not path.endswith(current)]
 
     def save_positions(self, positions: dict[str, int | None]) -> None:
         """Set positions without writing rows; None forgets one."""
-        version = self.version()
-        merged = {source: at for source, at in (version.positions | positions).items() if at is not None}
-        self._publish(dataclasses.replace(version, positions=merged), None)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder per bucket. Rows keep their version, so no reader or job notices."""
-        version = self.version()
-        self._publish(version, None, folders=self._write(version, self._scan(version.folders).drop("write", "bucket")))
-
-    def unused_paths(self) -> list[str]:
-        """What superseded and failed writes left behind, which may be deleted while no job uses the table."""
-        used = {folder.write for folder in self.version().folders}
-        written = SharedPath(self.spark, f"{self.path}/write=*").matches()
-        return [path for path in written if path.rsplit("=", 1)[1] not in used] + self._version_file("*").matches()[:-1]
-
-    def _version_file(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_versions/{name}.json")
+        commit = self.commit()
+        merged = {source: at for source, at in (commit.positions | positions).items() if at is not None}
+        self._publish(dataclasses.replace(commit, positions=merged), None)
 
     def _place(self) -> Column:
         return F.expr(self.place or self.key[0])
@@ -188,56 +151,71 @@ class Table:
     def _bucket(self) -> Column:
         return F.zeroifnull(floor_div(self._place(), self.bucket_size))
 
-    def _extents(self, bucketed: DataFrame) -> dict[int, tuple[int, int]]:
-        place = F.zeroifnull(self._place())
-        found = bucketed.groupBy("bucket").agg(F.min(place), F.max(place))
-        return {bucket: (low, high) for bucket, low, high in found.collect()}
-
-    def _matching(self, version: Version, rows: DataFrame) -> DataFrame:
-        keys, folders = rows.select(*self.key), version.folders
-        if self.bucket_size and folders:
-            stored_buckets = ", ".join({str(folder.bucket) for folder in folders})
-            near = self._extents(keys.withColumn("bucket", self._bucket()).where(f"bucket IN ({stored_buckets})"))
-            folders = [
-                folder
-                for folder in folders
-                if (extent := near.get(folder.bucket)) and folder.low <= extent[1] and folder.high >= extent[0]
-            ]
-        return self._scan(folders).join(keys.distinct(), list(self.key), "left_semi")
-
-    def _scan(self, folders: Iterable[Folder]) -> DataFrame:
-        stored = schema(self.columns, _version=LONG, write=TEXT, bucket=LONG)
-        paths = [
-            f"{self.path}/write={folder.write}" + ("" if folder.bucket is None else f"/bucket={folder.bucket}")
-            for folder in folders
-        ]
-        if not paths:
+    def _folder(self, *values: int | bool) -> str:
+        """The folder of a snapshot, of its upserts or other writes, or of one write."""
+        partitions = (f"{name}={value}".lower() for name, value in zip(("snapshot", "upsert", "write"), values))
+        return "/".join([self.path, *partitions])
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, after: int = 0) -> DataFrame:
+        commit = self.commit()
+        rows = narrow(self._scan(commit, after))
+        if commit.last_rewrite <= max(commit.snapshot, after + 1):
+            return rows
+        newer = narrow(self._scan(commit, after, only_upserts=True)).groupBy(*self.key).agg(F.max("_version"))
+        newer = newer.toDF(*(f"_{name}" for name in self.key), "_latest")
+        same_key = [F.col(name) == F.col(f"_{name}") for name in self.key]
+        return rows.join(newer, [*same_key, F.col("_version") < F.col("_latest")], "left_anti")
+
+    def _scan(self, commit: Commit, after: int = 0, only_upserts: bool = False) -> DataFrame:
+        stored = schema(self.columns, _version=LONG, upsert=FLAG, write=LONG, bucket=LONG)
+        if max(after, 0) >= commit.version:
             return self.spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in stored.names)).to(stored).limit(0)
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
-
-    def _stamped(self, base: Version, rows: DataFrame) -> DataFrame:
+        folder = self._folder(commit.snapshot, *[True] * only_upserts)
+        if after and after == commit.version - 1:
+            folder = self._folder(commit.snapshot, commit.snapshot < commit.last_rewrite == after + 1, after + 1)
+        rows = self.spark.read.schema(stored).option("basePath", self._folder(commit.snapshot)).parquet(folder)
+        finished = F.col("write").between(after + 1, commit.version) & ~F.col("write").isin(commit.failed)
+        return rows.where(finished & (F.col("_version") > after) if after else finished)
+
+    def _write(
+        self,
+        base: Commit,
+        rows: DataFrame,
+        is_upsert: bool = False,
+        is_snapshot: bool = False,
+        version: Column | None = None,
+    ) -> Commit:
+        """Write the next partition that no stopped write has begun, and return the commit that would make it count."""
         if missing := set(self.columns.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
-        return rows.to(self.columns).withColumn("_version", F.lit(base.number + 1).cast("long"))
-
-    def _write(self, base: Version, rows: DataFrame) -> list[Folder]:
-        whole = Folder(f"{base.number + 1:010}-{uuid4().hex[:8]}", base.number + 1)
-        partitions = list(self.partition_by)
+        number = base.version + 1
+        while self._is_begun(base, number):
+            number += 1
+        snapshot = number if is_snapshot else base.snapshot
+        rows = rows.withColumn("_version", F.lit(number) if version is None else version)
+        rows, partitions = rows.to(schema(self.columns, _version=LONG)), list(self.partition_by)
         if self.bucket_size:
-            partitions.insert(0, "bucket")
-            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            rows, partitions = rows.withColumn("bucket", self._bucket()), ["bucket", *partitions]
         if self.key:
+            rows = rows.hint("rebalance", "bucket") if self.bucket_size else rows
             rows = rows.sortWithinPartitions(*partitions, *self.key)
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/write={whole.write}")
-        if not self.bucket_size:
-            return [whole]
-        return [Folder(*whole[:2], bucket, *extent) for bucket, extent in self._extents(self._scan([whole])).items()]
+        rows.write.partitionBy(*partitions).parquet(self._folder(snapshot, is_upsert, number))
+        failed = [] if is_snapshot else [*base.failed, *range(base.version + 1, number)]
+        return dataclasses.replace(base, version=number, snapshot=snapshot, failed=failed)
+
+    def _is_begun(self, base: Commit, number: int) -> bool:
+        folders = [self._folder(number), *(self._folder(base.snapshot, kind, number) for kind in (False, True))]
+        return any(SharedPath(self.spark, folder).exists() for folder in folders)
 
-    def _publish(self, base: Version, mark: Mark | None, **updates: object) -> None:
-        """Write the version after ``base``. This fails if another writer got there first."""
-        positions = base.positions | dict([mark] if mark else [])
+    def _publish(self, commit: Commit, mark: Mark | None) -> Commit:
+        """Let a write take effect. This fails if another writer got there first."""
         layout = {name: getattr(self, name) for name in ("key", "bucket_size", "place", "partition_by")}
-        layout["columns"] = self.columns.jsonValue()
-        version = dataclasses.replace(base, number=base.number + 1, positions=positions, layout=layout, **updates)
-        self._version_file(f"{version.number:010}").publish_text(json.dumps(vars(version)))
-        SharedPath(self.spark, f"{self.path}/_versions/latest").write_text(f"{version.number}\n")
+        commit = dataclasses.replace(
+            commit,
+            number=commit.number + 1,
+            positions=commit.positions | ({mark.source: mark.position} if mark else {}),
+            versions=commit.versions | ({mark.source: commit.version} if mark else {}),
+            layout=layout | {"columns": self.columns.jsonValue()},
+        )
+        commit.save(self.spark, f"{self.path}/_commits")
+        return commit

@@ -12,8 +12,9 @@ from itemlake.functions.items import is_post, is_visible
 from itemlake.jobs.derive import add_to_totals, update_term_counts
 from itemlake.operators.changes import first_arrivals, last_arrivals
 from itemlake.schemas import FLAG, INT, LONG, TEXT, schema
+from itemlake.sources.commit import Mark
 from itemlake.sources.lake import Lake
-from itemlake.sources.table import Mark, Table
+from itemlake.sources.table import Table
 from itemlake.streaming.batches import start_job
 
 AUTHOR_BUCKETS = 32
@@ -85,14 +86,12 @@ def pair_replies(incoming: DataFrame, lake: Lake, stored: DataFrame, every: str
     # Stored items only serve as parents.
     known.append(stored.withColumn("parent", F.lit(None)), Mark("stored", 0))
 
-    def write(batch: DataFrame, _: Mark) -> None:
-        known.insert_absent(first_arrivals(batch))
-        new, paired = known.read_unseen_by(pairs)
-        parents = known.read_matching(new.selectExpr("parent AS id"))
-        waiting = earlier_replies.read_matching(new.selectExpr("id AS parent"))
-        pairs.append(_pair(new, parents).union(_pair(waiting, new)), paired)
-        unlisted, listed = known.read_unseen_by(earlier_replies)
-        earlier_replies.append(unlisted.where(F.col("parent").isNotNull()), listed)
+    def write(batch: DataFrame, mark: Mark) -> None:
+        new = known.insert_absent(first_arrivals(batch), mark)
+        parents = known.read_near(new.selectExpr("parent AS id"))
+        waiting = earlier_replies.read_near(new.selectExpr("id AS parent"))
+        pairs.append(_pair(new, parents).union(_pair(waiting, new)), mark)
+        earlier_replies.append(new.where(F.col("parent").isNotNull()), mark)
 
     return start_job(incoming.select("arrival_id", *known.columns.names), lake, "reply_pairs", write, every)
 

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from itemlake.sources.commit import Mark
 from itemlake.sources.lake import Lake
-from itemlake.sources.table import Mark
 
 _QUERY_ID = "sql.streaming.queryId"
 

@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from itemlake.jobs.download import load_new_items, log_responses
+from itemlake.jobs.download import log_responses
 from itemlake.operators.coverage import resume_point
-from itemlake.operators.keys import last_per_key
+from itemlake.operators.keys import first_per_key, last_per_key
 from itemlake.operators.normalize import distinct_responses
-from itemlake.schemas import ITEM, LONG, RESPONSE_ORDER, TIMESTAMP, schema
+from itemlake.schemas import ITEM, LONG, REQUEST_ORDER, RESPONSE_ORDER, TIMESTAMP, schema
+from itemlake.sources.commit import Mark
 from itemlake.sources.cursor import read_cursor, save_cursor
 from itemlake.sources.feed import IdSpan
 from itemlake.sources.feed_stream import follow_feed
 from itemlake.sources.lake import Lake, logged_items
 from itemlake.sources.live_feed import LiveFeed
-from itemlake.sources.table import Mark, Table
+from itemlake.sources.table import Table
 from itemlake.streaming.batches import start_job
 
+# Saved with the item table: an id that no stored one exceeds, and the write up to which that is known.
+ID_CEILING, CEILING_AS_OF = "id ceiling", "id ceiling as of"
+
 
 def feed_cursor(lake: Lake) -> int:
     """The highest id whose response :func:`store_new_items` has dealt with, or 0."""
@@ -35,16 +39,20 @@ def keep_fetch_log(responses: DataFrame, lake: Lake, every: str | None = None) -
 def store_new_items(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Store the first good response for every absent id, from batches that cover rising ranges of ids.
 
-    The cursor moves only after a batch is written, so a stop repeats work at worst, and that adds nothing.
+    The cursor moves only after a batch is written, so a stop repeats work at worst, and that adds nothing. A batch that
+    lies above all stored ids, as it does once the stream has caught up, lists and opens no earlier write.
     """
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        log_responses(lake, batch, "follow", mark)
-        load_new_items(lake, order=("request_id", *RESPONSE_ORDER))
-        latest_write = lake.fetch_log.read_versioned(after=lake.fetch_log.version().number - 1)
-        last_id = latest_write.where(F.col("job") == "follow").agg(F.max("request_id")).first()[0]
-        if last_id is not None and last_id > feed_cursor(lake):
-            save_cursor(lake.spark, lake.path("feed_cursor"), last_id)
+        logged = log_responses(lake, batch, "follow", mark)
+        last_request, lowest, highest = logged.agg(F.max("request_id"), F.min("item.id"), F.max("item.id")).first()
+        if lowest is not None:
+            answers, ceiling = logged_items(logged), _id_ceiling(lake.items)
+            absent = answers if lowest > ceiling else lake.items.absent(answers)
+            lake.items.append(first_per_key(absent, ["id"], REQUEST_ORDER))
+            lake.items.save_positions({ID_CEILING: max(ceiling, highest), CEILING_AS_OF: lake.items.commit().version})
+        if last_request is not None and last_request > feed_cursor(lake):
+            save_cursor(lake.spark, lake.path("feed_cursor"), last_request)
 
     return start_job(responses, lake, "new_items", write, every)
 
@@ -76,16 +84,22 @@ def keep_items_current(responses: DataFrame, lake: Lake, every: str | None = Non
     current = current_items_table(lake)
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        log_responses(lake, batch, "refresh", mark)
-        unseen, loaded = lake.fetch_log.read_unseen_by(current)
-        accepted = logged_items(unseen)
+        accepted = logged_items(log_responses(lake, batch, "refresh", mark))
         latest = last_per_key(accepted, ["id"], RESPONSE_ORDER)
         recency = F.struct("fetched_at", "response_id")
         newer = (
             latest.withColumnRenamed("finished_at", "fetched_at")
-            .join(current.read_matching(accepted).select("id", recency.alias("stored")), "id", "left")
+            .join(current.read_near(accepted).select("id", recency.alias("stored")), "id", "left")
             .where(F.col("stored").isNull() | (recency > F.col("stored")))
         )
-        current.upsert(newer, loaded)
+        current.upsert(newer, mark)
 
     return start_job(responses, lake, "current_items", write, every)
+
+
+def _id_ceiling(items: Table) -> int:
+    """The table is searched for its highest id only if another job has written it since the stream did."""
+    commit = items.commit()
+    if commit.positions.get(CEILING_AS_OF) == commit.version:
+        return commit.positions[ID_CEILING]
+    return resume_point(items.read()).first().next_id - 1

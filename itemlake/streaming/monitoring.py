@@ -1,7 +1,7 @@
 """Live views of a running download, from a stream of its responses in any order.
 
 No response is too late to count. Copies are therefore recognised in tables of the lake, of which a batch opens only
-the folders that overlap it, rather than in a state store that could never forget anything.
+the buckets that it touches, rather than in a state store that could never forget anything.
 """
 
 from datetime import timedelta
@@ -17,8 +17,9 @@ from itemlake.functions.payloads import response_status
 from itemlake.jobs.derive import add_to_totals
 from itemlake.jobs.download import STALE_AFTER
 from itemlake.schemas import DOUBLE, FLAG, LONG, TEXT, TIMESTAMP, schema
+from itemlake.sources.commit import Mark
 from itemlake.sources.lake import Lake
-from itemlake.sources.table import Mark, Table
+from itemlake.sources.table import Table
 from itemlake.streaming.batches import start_job
 
 HEALTH_WINDOW = timedelta(minutes=5)
@@ -47,9 +48,8 @@ def track_fetch_health(responses: DataFrame, lake: Lake, every: str | None = Non
     seen = _by_day(lake, "fetch_health_seen", schema(_SEEN, status=TEXT), _SEEN.names)
     statuses = {"n_ok": "ok", "n_empty": "empty", "n_errors": "error"}
 
-    def write(batch: DataFrame, _: Mark) -> None:
-        seen.insert_absent(batch.distinct())
-        new, mark = seen.read_unseen_by(health)
+    def write(batch: DataFrame, mark: Mark) -> None:
+        new = seen.append(seen.absent(batch).distinct(), mark)
         counts = (F.count_if(F.col("status") == status).alias(name) for name, status in statuses.items())
         add_to_totals(
             health,
@@ -74,9 +74,8 @@ def track_worker_runs(
     runs = worker_runs_table(lake)
     seen = _by_day(lake, "worker_runs_seen", schema(_SEEN, worker_id=LONG, failed=FLAG), _SEEN.names)
 
-    def write(batch: DataFrame, _: Mark) -> None:
-        seen.insert_absent(batch.distinct())
-        new, mark = seen.read_unseen_by(runs)
+    def write(batch: DataFrame, mark: Mark) -> None:
+        new = seen.append(seen.absent(batch).distinct(), mark)
         slots = new.groupBy("worker_id", _slot(stale_after)).agg(
             F.min("finished_at").alias("run_start"),
             F.max("finished_at").alias("run_end"),
@@ -103,8 +102,7 @@ def track_chunk_progress(
         return rows.groupBy("start_id", "request_id").agg(F.min("answered_at").alias("answered_at"))
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        answers.append(earliest_answers(batch), mark)
-        news, counted = answers.read_unseen_by(progress)
+        news = answers.append(earliest_answers(batch), mark)
         touched = answers.read_matching(news)
         n_answered = F.count("answered_at")
         chunks = earliest_answers(touched).groupBy("start_id").agg(
@@ -112,7 +110,7 @@ def track_chunk_progress(
             (F.count("*") - n_answered).alias("n_failing"),
             F.when(n_answered == size, F.max("answered_at")).alias("completed_at"),
         )
-        progress.upsert(chunks, counted)
+        progress.upsert(chunks, mark)
 
     attempts = responses.select(
         chunk_start(F.col("request_id"), size).alias("start_id"),

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,3 +52,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     collected = map(tuple, (rows.select(*columns) if columns else rows).collect())
     ordered = sorted(collected, key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
+
+
+def spoil(folder: str, bucket: int) -> None:
+    """Overwrite a table's files of one bucket with made-up rubbish, so that opening any of them fails."""
+    files = list(Path(folder).glob(f"**/bucket={bucket}/**/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("spoilt on purpose")

@@ -1,13 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from itemlake.scratch import CHECKPOINT_SETTING
 from itemlake.session import get_session
+from itemlake.sources.commit import Commit, Mark
+from itemlake.sources.jdbc import embedded_database
 from itemlake.sources.lake import Lake
 from itemlake.sources.table import Table
 from tests import odd_dataset
@@ -73,12 +74,13 @@ def crash_once(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     publish = Table._publish
 
     def arrange(name: str, after: bool = False) -> None:
-        def crashing(table: Table, *arguments, **updates) -> None:
-            if table.name != name or after:
-                publish(table, *arguments, **updates)
-            if table.name == name:
-                monkeypatch.setattr(Table, "_publish", publish)
-                raise OSError("simulated crash")
+        def crashing(table: Table, commit: Commit, mark: Mark | None) -> Commit:
+            if table.name != name:
+                return publish(table, commit, mark)
+            if after:
+                publish(table, commit, mark)
+            monkeypatch.setattr(Table, "_publish", publish)
+            raise OSError("simulated crash")
 
         monkeypatch.setattr(Table, "_publish", crashing)
 
@@ -87,6 +89,4 @@ def crash_once(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
 
 @pytest.fixture
 def derby_url(spark: SparkSession) -> str:
-    """A new in-memory database that writes no log file."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:test_{uuid4().hex};create=true"
+    return embedded_database(spark)

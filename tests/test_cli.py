@@ -42,6 +42,13 @@ def test_download_then_browse(spark, lake, run, feed, tmp_path, capsys):
     assert values(spark.read.parquet(str(tmp_path / "page")), "id") == [4]
 
 
+def test_search_and_a_download_into_a_database(spark, run, feed, derby_url, tmp_path):
+    assert run("download-sql", feed, derby_url, "--size", 3, "--max-ranges", 1) == run("download", feed) == 0
+    assert spark.read.jdbc(derby_url, "items").count() == 3
+    assert run("search", "NEWS, rust", "reply", "--output", tmp_path / "found") == 0
+    assert values(spark.read.parquet(str(tmp_path / "found")), "term", "id") == [("news rust", 1), ("reply", 2)]
+
+
 def test_each_way_of_continuing_a_download(spark, lake, run, feed, saved):
     lake.items.append(items(spark, {"id": 3}))
     jobs = saved("jobs", frame(spark, schemas.JOB_CHUNK, [{"start_id": 2, "end_id": 2, "status": "pending"}]))

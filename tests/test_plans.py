@@ -15,7 +15,7 @@ from itemlake.scratch import materialize
 from itemlake.sources.dataset import load
 from itemlake.sources.feed import RecordedFeed
 from itemlake.sources.table import Table
-from tests.builders import frame, items, values
+from tests.builders import frame, items, spoil, values
 
 
 def final_plan(rows):
@@ -40,9 +40,18 @@ def test_the_child_query_reads_whole_rows_only_from_the_id_range_of_the_kids(spa
     child_scan = r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(id,\d+\), LessThanOrEqual\(id,\d+\).*text:string"
     assert re.search(child_scan, final_plan(store.story_children(spark, sample)))
     lake.items.append(items(spark, {"id": 363, "kids": [2_000_007, 2_000_005]}, {"id": 2_000_005}, {"id": 9_000_000}))
+    spoil(lake.items.path, bucket=9)
     children = store.story_children(spark, lake.root)
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+L >= 2\).*" + child_scan, final_plan(children))
-    assert values(children, "id") == [2_000_005] and len(children.inputFiles()) == 2
+    assert values(children, "id") == [2_000_005]
+
+
+def test_a_table_of_ids_opens_only_the_buckets_of_these_items_and_their_kids(spark, lake):
+    lake.items.append(items(spark, {"id": 363, "kids": [2_000_005, 4]}, {"id": 2_000_005}, {"id": 1_000_000}))
+    frame(spark, schemas.WATCHED_ID, [{"item_id": 363}, {}]).write.parquet(lake.path("watched_ids.parquet"))
+    spoil(lake.items.path, bucket=1)
+    assert values(store.lookup_items(spark, lake.root), "id") == [363]
+    assert values(store.children_by_kids(spark, lake.root), "id") == [2_000_005]
 
 
 def test_top_lists_are_cut_before_the_shuffle_and_read_no_text(spark, sample):

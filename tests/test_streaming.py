@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from itemlake import schemas
 from itemlake.jobs.derive import term_counts_table
 from itemlake.scratch import scratch_path
+from itemlake.sources.table import Table
 from itemlake.streaming import analytics, ingest, monitoring
 from itemlake.streaming.replay import read_folder
 from tests.builders import answer, arrivals, at, frame, items, responses, values
@@ -49,6 +50,28 @@ def test_new_items_are_neither_lost_nor_doubled(spark, lake, deliver, crash_afte
     assert ingest.feed_cursor(lake) == 4
 
 
+def test_a_stream_that_has_caught_up_lists_only_the_files_of_its_own_batch(spark, lake, tmp_path, monkeypatch):
+    for number in range(1, 9):
+        responses(spark, answer(number), first_number=number).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    listed, scan = [], Table._scan
+
+    def listing_scan(*arguments, **options):
+        listed.append(len((rows := scan(*arguments, **options)).inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", listing_scan)
+    stream = spark.readStream.schema(schemas.RESPONSE).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    ingest.store_new_items(stream, lake).awaitTermination()
+    assert listed[3:] == [1, 1] * 7 and values(lake.items.read(), "id") == list(range(1, 9))
+
+
+def test_items_that_another_job_stored_ahead_of_the_stream_are_kept(spark, lake, deliver):
+    deliver(ingest.store_new_items, responses(spark, answer(1, score=2)))
+    lake.items.append(items(spark, {"id": 3, "score": 1}))
+    deliver(ingest.store_new_items, responses(spark, answer(2, score=2), answer(3, score=2), first_number=2))
+    assert values(lake.items.read(), "id", "score") == [(1, 2), (2, 2), (3, 1)]
+
+
 def test_the_cursor_stays_while_its_batch_is_not_written(spark, lake, deliver, crash_once):
     crash_once("items")
     with pytest.raises(StreamingQueryException):
