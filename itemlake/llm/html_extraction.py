@@ -1,81 +1,87 @@
 """Extract the main text of web pages with a wrapper per host, learned from all the pages of that host.
 
-The wrapper shows which texts belong to the site's template and which slots hold most of what changes from page to
-page. A page is matched against it, and the article is read from the region of those slots. Tags and names that mark
-page furniture are honoured too, so a host with a single page is still extracted.
+The wrapper shows which texts belong to the site's template, which slots hold most of what changes from page to page,
+and which boxes recur as records. A page is matched against it, and :mod:`itemlake.llm.article` reads the article off.
 
-A null or empty page gives an empty text. Pages without a usable URL share one wrapper. Each row gives one row, so
-repeated rows and null ids stay as they are. Of equally heavy regions the first wins. No pages give no rows.
+Tasks align the pages that they hold, and Spark adds up the terms of these partial wrappers by host and path, so the
+pages of a large host never meet in one task. A term that only one page has is left for that page to infer again.
+
+A null or empty page gives an empty text, and length and depth are not limited. Pages without a usable URL share one
+wrapper. Each row gives one row, so repeated rows and null ids stay as they are. Of equally heavy regions the first
+wins. No pages give no rows.
 """
 
+import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from itemlake.llm.html_tokens import CONTAINERS, PROSE, TEXT, Node, Token, parse
+from itemlake.llm.article import main_text
+from itemlake.llm.html_tokens import Node, parse
 from itemlake.llm.texts import over_texts
-from itemlake.llm.wrapper_profiles import KEY, Profile, excerpt, may_hold_title, paths_of, profile_terms
-from itemlake.llm.wrappers import Term, reduce_evenly
+from itemlake.llm.wrapper_match import match_page
+from itemlake.llm.wrappers import COUNTS, Term, Wrapper, paths_on, reduce_evenly
 from itemlake.scratch import materialize, release
 
 MERGE_SALTS = 64
-# So many pages are aligned one after the other, before their wrappers are merged in pairs.
+# So many pages are aligned one after the other into a partial wrapper.
 PAGES_PER_RUN = 64
 # Up to this many terms, a host's pages are each sent all of them. Beyond, each looks up its own, to the same effect.
 SHARED_TERMS = 128
-# A text counts as the template's once it has been the same this many times.
-TEMPLATE_MATCHES = 3
-# A box whose text is at least this much links is a menu.
-MENU_LINK_SHARE = 0.7
-# The search for the article stops at a box whose other text weighs this much of its heaviest inner box.
-OWN_PROSE_SHARE = 0.25
+ROWS_PER_BATCH = 4096
 
-WRAPPERS = "host string, wrapper string"
+WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.string()})
+_TERM = {"path": pa.int64(), **dict.fromkeys(COUNTS, pa.int64()), "constant": pa.int64(), "is_repeated": pa.bool_()}
+# A row is either a term of a partial wrapper, or a page with the paths that it needs.
+_FINDINGS = pa.schema({"host": pa.string(), **_TERM, "digest": pa.binary(), "paths": pa.list_(pa.int64())})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, its ``wrapper`` for :func:`extract_main_text`, and the same as a ``pattern`` for people to read.
 
-    Pages are aligned where they lie. Only the partial wrappers are shuffled, and they are merged in two steps so that
-    a host with a large share of the pages is spread over tasks. A row holds all the terms of its host, so this is for
-    keeping or reading wrappers; :func:`extract_main_text` by itself never gathers a large one.
+    The partial wrappers are merged in two steps, so that a host with a large share of the pages is spread over tasks. A
+    row holds all the terms of its host, so this is for keeping or reading wrappers; extraction never gathers them.
     """
-    partial = _partial_wrappers(pages)
+    partial = _keyed(pages).select("host", "text").mapInArrow(_partial_wrappers, from_arrow_schema(WRAPPERS))
     salt = F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS))
-    merged = partial.groupBy("host", salt).applyInArrow(_merge_wrappers, f"{WRAPPERS}, pattern string")
+    merged = partial.groupBy("host", salt).applyInArrow(_merge_wrappers, "host string, wrapper string, pattern string")
     return merged.drop("pattern").groupBy("host").applyInArrow(_merge_wrappers, merged.schema)
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, wrappers: DataFrame | None = None, shared_terms: int = SHARED_TERMS
+) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the article's blocks in page order, with a blank line between them.
 
-    ``wrappers`` may come from an earlier crawl. A host or a part of a page that they lack is inferred from the page.
+    ``wrappers`` from an earlier crawl are generalised by the pages, which helps on hosts that now have few.
     """
-    profiles = profile_terms(_partial_wrappers(pages) if wrappers is None else wrappers.dropna(subset="wrapper"))
-    sizes = profiles.groupBy("host").count()
-    large = materialize(sizes.where(F.col("count") > SHARED_TERMS).select("host", F.lit(True).alias("is_large")))
-    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    keyed = pages.select("page_id", "url", _host(), html.alias("text"), F.lit("").alias("digest"))
-    wanted = profiles.join(large, "host", "left_anti").withColumn("digest", F.lit(""))
+    keyed, digest = _keyed(pages), F.unhex(F.sha2("text", 256))
+    surveyed = keyed.select("host", "text", digest.alias("digest"))
+    findings = materialize(surveyed.mapInArrow(_survey_pages, from_arrow_schema(_FINDINGS)))
+    terms = materialize(_host_terms(findings, wrappers))
+    sizes = terms.groupBy("host").count()
+    large = materialize(sizes.where(F.col("count") > shared_terms).select("host", F.lit(True).alias("is_large")))
+    keyed = keyed.withColumn("digest", F.lit(b""))
+    wanted = terms.join(large, "host", "left_anti").withColumn("digest", F.lit(b""))
     if not large.isEmpty():
-        digest = F.when(F.col("is_large"), F.sha2("text", 256)).otherwise("")
-        keyed = keyed.join(large, "host", "left").withColumn("digest", digest)
-        paths = F.explode(over_texts(_list_paths, "array<array<string>>")).alias("path")
-        looked_up = keyed.where("is_large").select("host", "digest", paths).distinct().join(profiles, KEY)
-        wanted = wanted.unionByName(looked_up)
-    excerpts = materialize(wanted.groupBy("host", "digest").agg(excerpt()))
-    release(profiles)
+        keyed = keyed.join(large, "host", "left").withColumn("digest", F.when(F.col("is_large"), digest).otherwise(b""))
+        needed = findings.join(large, "host", "left_semi").select("host", "digest", F.explode("paths").alias("path"))
+        wanted = wanted.unionByName(needed.distinct().join(terms, ["host", "path"]))
+    packed = F.array(*(F.col(name).cast("long") for name in _TERM))
+    excerpts = materialize(wanted.groupBy("host", "digest").agg(F.to_json(F.collect_list(packed)).alias("excerpt")))
+    release(findings, terms)
     matched = keyed.join(excerpts, ["host", "digest"], "left")
     return matched.select("page_id", "url", over_texts(_extract, "string", F.col("excerpt")).alias("text"))
 
 
-def _partial_wrappers(pages: DataFrame) -> DataFrame:
-    return pages.select(_host(), F.col("html").cast("string")).mapInArrow(_align_pages, WRAPPERS)
+def _keyed(pages: DataFrame) -> DataFrame:
+    return pages.select("page_id", "url", _host(), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"))
 
 
 def _host() -> Column:
@@ -83,116 +89,74 @@ def _host() -> Column:
     return F.coalesce(F.lower(host), F.lit("")).alias("host")
 
 
-def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _host_terms(findings: DataFrame, wrappers: DataFrame | None) -> DataFrame:
+    """One row per ``host`` and ``path`` that several pages have, merged as :meth:`Wrapper.merge` does."""
+    partial = findings.where("path IS NOT NULL")
+    if wrappers is not None:
+        partial = partial.union(wrappers.select(WRAPPERS.names).dropna().mapInArrow(_list_terms, findings.schema))
+    never_changes = (F.count("constant") == F.count("*")) & (F.min("constant") == F.max("constant"))
+    merged = partial.groupBy("host", "path").agg(
+        *(F.sum(name).alias(name) for name in COUNTS),
+        F.when(never_changes, F.min("constant")).alias("constant"),
+        F.max("is_repeated").alias("is_repeated"),
+    )
+    return merged.where("n_pages > 1")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
-        rows_of, wrappers = defaultdict(list), []
+        rows_of = defaultdict(list)
         for row, host in enumerate(batch["host"].to_pylist()):
             rows_of[host].append(row)
-        for rows in rows_of.values():
-            runs = (batch["html"].take(rows[at : at + PAGES_PER_RUN]) for at in range(0, len(rows), PAGES_PER_RUN))
-            aligned = (reduce(Term.absorb, _parsed(run), Term()) for run in runs)
-            wrappers.append(reduce_evenly(Term.merge, aligned).to_json())
-        yield pa.record_batch({"host": list(rows_of), "wrapper": wrappers})
+        for host, rows in rows_of.items():
+            yield from ((host, batch.take(rows[at : at + PAGES_PER_RUN])) for at in range(0, len(rows), PAGES_PER_RUN))
+
+
+def _survey_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def findings() -> Iterator[dict]:
+        for host, run in _runs(batches):
+            wrapper = Wrapper()
+            for digest, page in zip(run["digest"].to_pylist(), _parsed(run["text"])):
+                wrapper.absorb(page)
+                yield {"host": host, "digest": digest, "paths": paths_on(page)}
+            yield from _term_rows(host, wrapper)
+
+    return _batches(findings(), _FINDINGS)
+
+
+def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    aligned = ((host, reduce(Wrapper.absorb, _parsed(run["text"]), Wrapper())) for host, run in _runs(batches))
+    return _batches(({"host": host, "wrapper": wrapper.to_json()} for host, wrapper in aligned), WRAPPERS)
 
 
 def _merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = next(batches)
-    partials = (Term.from_json(text.as_py()) for batch in chain([first], batches) for text in batch["wrapper"])
-    wrapper = reduce_evenly(Term.merge, partials)
+    partials = (Wrapper.from_json(text.as_py()) for batch in chain([first], batches) for text in batch["wrapper"])
+    wrapper = reduce_evenly(Wrapper.merge, partials)
     yield pa.record_batch({"host": first["host"][:1], "wrapper": [wrapper.to_json()], "pattern": [wrapper.pattern()]})
 
 
-def _parsed(htmls: pa.Array) -> Iterator[Node]:
-    return (parse(html.as_py().decode(errors="replace")) for html in htmls.cast(pa.large_binary()).fill_null(b""))
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stored = (row.values() for batch in batches for row in batch.to_pylist())
+    return _batches((row for host, text in stored for row in _term_rows(host, Wrapper.from_json(text))), _FINDINGS)
+
+
+def _term_rows(host: str, wrapper: Wrapper) -> Iterator[dict]:
+    for path, term in wrapper.resolved_terms().items():
+        yield {"host": host, "path": path} | {name: getattr(term, name) for name in _TERM if name != "path"}
 
 
-def _list_paths(htmls: pa.Array) -> pa.Array:
-    return pa.array([list(dict.fromkeys(paths_of(page))) for page in _parsed(htmls)], pa.list_(pa.list_(pa.string())))
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _parsed(htmls: pa.Array) -> Iterable[Node]:
+    return (parse(html.as_py().decode(errors="replace")) for html in htmls.cast(pa.large_binary()))
 
 
 def _extract(htmls: pa.Array, excerpts: pa.Array) -> pa.Array:
     encoded = excerpts.fill_null("[]").dictionary_encode()
-    sites = [Profile.of_excerpt(text) for text in encoded.dictionary.to_pylist()]
-    texts = [_main_text(page, sites[site]) for site, page in zip(encoded.indices.to_pylist(), _parsed(htmls))]
-    return pa.array(texts, pa.string())
-
-
-def _main_text(page: Node, site: Profile) -> str:
-    """Descend to the article's region, taking along the last title passed on the way unless the region has its own."""
-    region, profile, title = page, site, []
-    while inner := _inner_region(region, profile, is_page=region is page):
-        passed = region.children[: region.children.index(inner[0])]
-        title = _titles(passed, profile.term)[-1:] or title
-        region, profile = inner
-    has_own_title = bool(_titles(region.children, profile.term, in_article=True))
-    return "\n\n".join([*([] if has_own_title else title), *_blocks(region, profile, profile, region is not page)])
-
-
-def _inner_region(region: Node, profile: Profile, is_page: bool) -> tuple[Node, Profile] | None:
-    """The one box inside ``region`` that holds the whole article, if there is one."""
-
-    def rank(box: tuple[Node, Profile]) -> tuple:
-        tags = {box[0].token.tag, *box[1].tags}
-        return "main" in tags, {"article", "h1"} <= tags, box[1].weight
-
-    parts = [(node, _match(node, profile)) for node in region.children if not node.token.is_furniture]
-    boxes = [(node, part) for node, part in parts if node.token != TEXT and node.token.tag not in PROSE]
-    if not boxes or region.token.tag == "article":
-        return None
-    node, part = best = max(boxes, key=rank)
-    if sum(other.token == node.token for other, _ in boxes) > 1:
-        return None
-    if any(rank(best)[:2]) or node.token.tag == "article":
-        return best
-    # Paragraphs beside the box, and boxes that alternate with it in a repeated group, continue its text.
-    continuing = {TEXT, *profile.term.repeated_with(node.token)}
-    beside = [(child, other) for child, other in parts if child.token in continuing or child.token.tag in PROSE]
-    decisive = 0 if profile.slot_chars else 1
-    continues = sum(other.weight[decisive] for _, other in beside) > OWN_PROSE_SHARE * part.weight[decisive]
-    has_title = not is_page and any(child.token.tag == "h1" for child, _ in beside)
-    return None if continues or has_title or _is_boilerplate(node, part, profile) else best
-
-
-def _blocks(region: Node, profile: Profile, article: Profile, in_article: bool) -> Iterator[str]:
-    for node in region.children:
-        if node.text:
-            yield node.text
-        elif node.token.is_furniture:
-            yield from _titles([node], profile.term, in_article)
-        elif not _is_boilerplate(node, part := _match(node, profile), article):
-            yield from _blocks(node, part, article, in_article)
-
-
-def _match(node: Node, parent: Profile) -> Profile:
-    """The part of the wrapper that matches ``node``, or else one inferred from the node alone."""
-    return parent.parts.get(node.token) or Profile.of_term(Term(n_parents=1).absorb(node), node.token == TEXT)
-
-
-def _is_boilerplate(node: Node, profile: Profile, around: Profile) -> bool:
-    """Whether a box is a menu, or says the same on all pages while the region ``around`` it changes."""
-    is_box = node.token.name or node.token.tag in CONTAINERS
-    is_menu = (is_box or node.token.tag in ("ul", "ol")) and profile.link_chars >= MENU_LINK_SHARE * profile.chars > 0
-    is_fixed = is_box and profile.term.n_parents >= TEMPLATE_MATCHES and profile.chars and not profile.slot_chars
-    is_template = is_fixed and around.slot_chars and not {node.token.tag, *profile.tags} & {"th", "h1"}
-    return bool(is_menu or is_template)
-
-
-def _titles(nodes: list[Node], parent: Term, in_article: bool = False, path: tuple[Token, ...] = ()) -> list[str]:
-    """The texts of ``h1`` elements at or below ``nodes``, of which only headers may be page furniture.
-
-    Outside the article, such a text is taken for the site's name if it never changes, and that on several pages or in
-    a header.
-    """
-    titles = []
-    for node in nodes:
-        token = node.token
-        if not may_hold_title(token):
-            continue
-        term = parent.terms.get(token) or Term().absorb(node)
-        if node.children:
-            titles += _titles(node.children, term, in_article, (*path, token))
-        elif any(outer.tag == "h1" for outer in path):
-            is_suspect = term.count >= TEMPLATE_MATCHES or any(outer.is_furniture for outer in path)
-            if in_article or term.constant is None or not is_suspect:
-                titles.append(node.text)
-    return titles
+    sites = [{path: Term(*rest) for path, *rest in json.loads(text)} for text in encoded.dictionary.to_pylist()]
+    pages = zip(_parsed(htmls), encoded.indices.to_pylist())
+    return pa.array([main_text(match_page(page, sites[site])) for page, site in pages], pa.string())

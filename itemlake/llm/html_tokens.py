@@ -1,12 +1,13 @@
-"""A page as a well-nested stream of block tags and texts, however broken its markup."""
+"""A page as a well-nested stream of block tags and texts, however broken or deep its markup."""
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
-# Elements nested deeper than this become siblings. Their text is kept.
-MAX_DEPTH = 100
+from xxhash import xxh64_intdigest
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -15,8 +16,9 @@ PROSE = HEADINGS | {
     *("p", "blockquote", "pre", "address", "figure", "figcaption", "caption"),
     *("ul", "ol", "li", "dl", "dt", "dd", "details", "summary", "hgroup"),
 }
-CONTAINERS = {"article", "main", "section", "div", "center", "table", "tr", "td", "th", "fieldset"}
-FURNITURE = {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
+CONTAINERS = {"article", "main", "section", "div", "center", "table", "tr", "td", "th", "fieldset", "form"}
+FURNITURE = {"nav", "menu", "header", "footer", "aside", "dialog"}
+FURNITURE_ROLES = {"navigation", "menu", "banner", "contentinfo", "complementary", "dialog", "search", "alert"}
 BLOCKS = PROSE | CONTAINERS | FURNITURE
 
 # For tags whose end may be left out: the open elements that a new one ends, and those at which the search stops.
@@ -29,14 +31,16 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 
-# Words in a class, id or role that mark adverts, and those that mark any other page furniture.
+# Words in a class or id that suggest an advert, words that suggest other page furniture, and words that only may.
 ADVERT_NAMES = {"ad", "ads", "adsbygoogle", "advert", "adverts", "advertisement", "promo", "sponsor", "sponsored"}
 FURNITURE_NAMES = ADVERT_NAMES | {
     *("nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pager", "pagination", "toolbar", "topbar"),
-    *("header", "masthead", "banner", "footer", "contentinfo", "copyright", "sidebar", "aside", "complementary"),
-    *("cookie", "cookies", "consent", "notice", "alert", "dialog", "modal", "popup", "newsletter", "subscribe"),
-    *("signup", "login", "search", "share", "sharing", "social", "related", "recommended", "widget"),
-    *("comment", "comments", "reply", "replies", "respond", "discussion"),
+    *("header", "masthead", "banner", "footer", "copyright", "sidebar", "aside", "cookie", "cookies", "consent"),
+    *("dialog", "modal", "popup", "newsletter", "subscribe", "signup", "login", "comment", "comments", "replies"),
+}
+AMBIGUOUS_NAMES = {
+    *("notice", "alert", "search", "share", "sharing", "social", "related", "recommended", "widget"),
+    *("reply", "respond", "discussion"),
 }
 # Names that tell what a box comes with, or what a post is filed under, and not what it is.
 DESCRIBING_NAME = re.compile(r"(?:(?<!\S)(?:has|with|no)|(?<=\S )(?:category|tag))[-_]\S+")
@@ -52,34 +56,61 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+LINK = re.compile(r"""href(\s*=\s*["']?(?:https?:)?//)?""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Python refuses to read a number this long.
-ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
+# Python refuses to read very long numbers. Beyond its leading zeros, any of eight digits is out of range already.
+DECIMAL_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{4,}")
 
 
+class Doubt(IntEnum):
+    """How strongly an element's markup says that it is page furniture. A wrapper can overrule all but the last."""
+
+    NONE = 0
+    SLIGHT = 1
+    STRONG = 2
+    CERTAIN = 3
+
+
 class Token(NamedTuple):
-    """What must be equal for two places on a site's pages to be aligned."""
+    """What must be equal for two places on a site's pages to be aligned.
+
+    The ``name`` is the first class. Ids often differ from page to page, so they all become the wildcard ``#``. Siblings
+    that agree in both but differ in their id or in what they hold are numbered by ``variant``.
+    """
 
     tag: str
     name: str = ""
-    is_furniture: bool = False
+    variant: int = 0
 
 
 TEXT = Token("#text")
 
 
 class Node:
-    """An element with the nodes between its tags, or a block of text with the number of characters in links."""
+    """An element with the nodes between its tags, or a block of text.
+
+    ``chars``, ``link_chars`` and ``outward_chars``, those in links that name a host, cover all that is not certainly
+    furniture. ``digest`` is a hash of the text below that is not in doubt, and ``shape`` one of the boxes that lead to
+    the first text.
+    """
 
-    __slots__ = ("token", "children", "text", "link_chars")
+    __slots__ = (
+        *("token", "doubt", "anchor", "is_header", "children", "text"),
+        *("chars", "link_chars", "outward_chars", "digest", "shape", "n_titles"),
+    )
 
-    def __init__(self, token: Token, text: str = "", link_chars: int = 0):
-        self.token, self.children, self.text, self.link_chars = token, [], text, link_chars
+    def __init__(self, token: Token, doubt: Doubt = Doubt.NONE, anchor: str = "", is_header: bool = False):
+        self.token, self.doubt, self.anchor, self.is_header = token, doubt, anchor, is_header
+        self.children, self.text = [], ""
+        self.chars = self.link_chars = self.outward_chars = self.digest = self.shape = self.n_titles = 0
 
 
 def parse(html: str | None) -> Node:
-    """The page's blocks, with references decoded and white space collapsed. Inline markup leaves no trace."""
+    """The page's blocks, with references decoded and white space collapsed. Inline markup leaves no trace.
+
+    Of what is certainly furniture only headers are kept, since the title may stand there.
+    """
     page = _OpenElements()
     parts = MARKUP.split(html or "")
     page.add_text(parts[0])
@@ -94,100 +125,131 @@ def parse(html: str | None) -> Node:
     return page.finish()
 
 
-def _token(tag: str, attributes: str, furniture_names: set[str]) -> Token:
+def _element(tag: str, attributes: str) -> Node:
     if not attributes:
-        return Token(tag, "", tag in FURNITURE)
+        return Node(Token(tag), Doubt.CERTAIN if tag in FURNITURE else Doubt.NONE, is_header=tag == "header")
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
+    classes, anchor = values.get("class", ""), values.get("id", "")
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or HIDING_STYLE.search(values.get("style", ""))
-    named = not furniture_names.isdisjoint(map(str.lower, NAME_WORD.findall(DESCRIBING_NAME.sub("", names))))
-    return Token(tag, SERIAL_NUMBER.sub("", next(iter(names.split()), "")), bool(tag in FURNITURE or hidden or named))
+    is_certain = hidden or tag in FURNITURE or values.get("role") in FURNITURE_ROLES
+    name = SERIAL_NUMBER.sub("", next(iter(classes.split()), "#" if anchor and tag in CONTAINERS else ""))
+    return Node(
+        Token(tag, name),
+        Doubt.CERTAIN if is_certain else _doubt_by_name(tag, _words(DESCRIBING_NAME.sub("", classes)), _words(anchor)),
+        anchor=" ".join(NAME_WORD.findall(anchor)) if name == "#" else "",
+        is_header=not hidden and "header" in f"{tag} {classes} {anchor}".lower(),
+    )
+
+
+def _words(names: str) -> set[str]:
+    return set(map(str.lower, NAME_WORD.findall(names)))
+
+
+def _doubt_by_name(tag: str, in_class: set[str], in_id: set[str]) -> Doubt:
+    # The id of a heading or section usually repeats its words, whatever they are.
+    is_slug = tag in HEADINGS or (tag in ("section", "article") and len(in_id) > 1)
+    words = in_class if is_slug else in_class | in_id
+    if tag in HEADINGS or tag == "span":
+        return Doubt.STRONG if words & ADVERT_NAMES else Doubt.NONE
+    if tag == "form" or words & FURNITURE_NAMES:
+        return Doubt.STRONG
+    words = in_class if tag in PROSE else in_class | in_id
+    return Doubt.SLIGHT if words & AMBIGUOUS_NAMES or words & FURNITURE_NAMES else Doubt.NONE
 
 
 class _OpenElements:
     def __init__(self):
         self.stack = [Node(Token("body"))]
-        self.around_headline: set[Node] = set()
-        self.pending, self.link_chars, self.in_link, self.muted_spans = [], 0, False, 0
+        self.levels: dict[str, list[int]] = defaultdict(list)
+        self.pending, self.link_chars, self.outward_chars, self.link, self.muted_spans = [], 0, 0, None, 0
 
     def add_text(self, raw: str) -> None:
         if not self.muted_spans:
-            self.pending.append(text := unescape(ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
-            self.link_chars += len(text) if self.in_link else 0
+            self.pending.append(text := unescape(DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
+            if self.link:
+                self.link_chars += len(text)
+                self.outward_chars += len(text) if self.link[1] else 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self._end_block()
-            if self.stack[-1].token.tag == "p" or len(self.stack) > MAX_DEPTH:
+            if self.stack[-1].token.tag == "p":
                 self._close_from(len(self.stack) - 1)
             if tag in IMPLIED_ENDS:
                 self._close_nearest(*IMPLIED_ENDS[tag])
-            # The id of a heading repeats its words, which may be "related work" or "discussion".
-            node = Node(_token(tag, attributes, ADVERT_NAMES if tag in HEADINGS else FURNITURE_NAMES))
-            self.stack[-1].children.append(node)
-            self.stack.append(node)
-            if tag in ("h1", "main"):
-                self.around_headline.update(self.stack)
+            self.levels[tag].append(len(self.stack))
+            self.stack.append(_element(tag, attributes))
         elif tag == "a":
-            self.in_link = "href" in attributes.lower()
+            self.link = LINK.search(attributes)
         elif tag == "br":
             self.pending.append(" ")
         elif tag == "hr":
             self._end_block()
-        elif tag == "span" and (self.muted_spans or _token(tag, attributes, ADVERT_NAMES).is_furniture):
+        elif tag == "span" and (self.muted_spans or _element(tag, attributes).doubt):
             self.muted_spans += 1
 
     def end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
-            self._close_nearest((tag,), ())
-            self.in_link = False
+            if self.levels[tag]:
+                self._close_from(self.levels[tag][-1])
+            self.link = None
         elif tag == "a":
-            self.in_link = False
+            self.link = None
         elif tag == "span" and self.muted_spans:
             self.muted_spans -= 1
 
     def finish(self) -> Node:
         self._end_block()
         self._close_from(1)
+        _sum_up(self.stack[0])
         return self.stack[0]
 
     def _end_block(self) -> None:
         if self.pending and (text := " ".join("".join(self.pending).split())):
-            self.stack[-1].children.append(Node(TEXT, text, min(self.link_chars, len(text))))
-        self.pending, self.link_chars, self.muted_spans = [], 0, 0
+            node = Node(TEXT)
+            node.text, node.chars, node.digest = text, len(text), xxh64_intdigest(text.encode())
+            node.link_chars, node.outward_chars = min(self.link_chars, len(text)), self.outward_chars
+            self.stack[-1].children.append(node)
+        self.pending, self.link_chars, self.outward_chars, self.muted_spans = [], 0, 0, 0
 
     def _close_nearest(self, tags: Collection[str], barriers: Collection[str]) -> None:
-        for level in range(len(self.stack) - 1, 0, -1):
-            tag = self.stack[level].token.tag
-            if tag in tags:
-                self._close_from(level)
-            if tag in tags or tag in barriers:
-                return
+        if (level := self._innermost(tags)) > self._innermost(barriers):
+            self._close_from(level)
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max((level for tag in tags for level in self.levels[tag][-1:]), default=0)
 
     def _close_from(self, level: int) -> None:
         while len(self.stack) > level:
             node = self.stack.pop()
-            token = node.token
-            if not node.children:
-                self.stack[-1].children.pop()
-            elif token.is_furniture:
-                # A name such as "with-sidebar", or a form around the whole page, must not hide the article inside.
-                may_wrap = token.tag in CONTAINERS or token.tag == "form"
-                if may_wrap and node in self.around_headline and _has_paragraphs(node):
-                    node.token = token._replace(is_furniture=False)
-            elif token.tag in CONTAINERS and not token.name:
-                # Nameless boxes are told apart by the token that follows their start tag.
-                first = node.children[0]
-                is_link = 2 * first.link_chars > len(first.text)
-                node.token = token._replace(name=">a" if is_link else f">{first.token.tag}")
-
-
-def _has_paragraphs(node: Node) -> bool:
-    """Whether there is more below this node than the one line that a site puts under its name."""
-
-    def count(parent: Node) -> int:
-        shown = (child for child in parent.children if not child.token.is_furniture)
-        return sum((child.token.tag in ("p", "article", "main")) + count(child) for child in shown)
-
-    return node.token.tag in ("article", "main") or count(node) > 1
+            self.levels[node.token.tag].pop()
+            if node.children and (node.doubt < Doubt.CERTAIN or node.is_header):
+                _sum_up(node)
+                self.stack[-1].children.append(node)
+
+
+def _sum_up(node: Node) -> None:
+    """Complete an element from its children, and tell those apart that only look alike from outside."""
+    variants = defaultdict(dict)
+    for child in node.children:
+        node.n_titles += child.n_titles
+        if child.doubt < Doubt.CERTAIN:
+            node.chars += child.chars
+            node.link_chars += child.link_chars
+            node.outward_chars += child.outward_chars
+        if not child.doubt:
+            node.digest = xxh64_intdigest(child.digest.to_bytes(8, "big"), node.digest)
+        if child.token.tag in CONTAINERS:
+            seen = variants[child.token]
+            if variant := seen.setdefault((child.anchor, child.shape, child.n_titles > 0), len(seen)):
+                child.token = child.token._replace(variant=variant)
+    tag, name, _ = node.token
+    node.n_titles += tag == "h1"
+    if tag in CONTAINERS:
+        first = node.children[0]
+        node.shape = xxh64_intdigest(f"{tag} {name}".encode(), first.shape)
+        if not name:
+            # Nameless boxes are told apart by the token that follows their start tag.
+            is_link = first.text and 2 * first.link_chars > first.chars
+            node.token = Token(tag, ">a" if is_link else f">{first.token.tag}")

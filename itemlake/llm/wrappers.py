@@ -6,7 +6,7 @@ folded into a repeated group. A token occurs once among its siblings, so matchin
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple, TypeVar
@@ -17,6 +17,9 @@ from itemlake.llm.html_tokens import TEXT, Node, Token
 
 Part = TypeVar("Part")
 
+ROOT = 0
+COUNTS = ("count", "n_parents", "n_pages", "n_amid", "chars")
+
 
 class Group(NamedTuple):
     """One token, or tokens that are ``repeated`` together."""
@@ -25,88 +28,126 @@ class Group(NamedTuple):
     repeated: bool = False
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Term:
     """The expression for what stands between a token's tags, with counts of what it has matched.
 
-    It matched ``count`` times, in ``n_parents`` matches of the term around it, and is optional if that has more.
-    A text term is a slot, unless ``constant`` holds the hash of the only text it has seen.
+    It matched ``count`` times on ``n_pages`` pages, ``n_amid`` times with a paragraph after it. That was in
+    ``n_parents`` matches of the term around it, and it is optional if that has more. It is a slot, unless ``constant``
+    holds the hash of the only text it has seen. ``chars`` counts the characters outside links.
     """
 
     count: int = 0
     n_parents: int = 0
+    n_pages: int = 0
+    n_amid: int = 0
     chars: int = 0
-    link_chars: int = 0
     constant: int | None = None
+    is_repeated: bool = False
     groups: list[Group] = field(default_factory=list)
-    terms: dict[Token, "Term"] = field(default_factory=dict)
-
-    def repeated_with(self, token: Token) -> list[Token]:
-        """The tokens that recur in the repeated group that holds ``token``, if one does."""
-        members = next((group.tokens for group in self.groups if group.repeated and token in group.tokens), ())
-        return [member for member in members if self.terms[member].count > self.terms[member].n_parents]
-
-    def absorb(self, node: Node) -> "Term":
-        """Generalise this term until it matches ``node`` as well."""
-        if node.text:
-            is_candidate = self.constant is not None or not self.count
-            digest = xxh64_intdigest(node.text.encode()) if is_candidate else None
-            self._add_texts(len(node.text), node.link_chars, digest)
-        else:
+
+    def generalise(self, constant: int | None, groups: list[Group]) -> None:
+        self.constant = constant if not self.count or constant == self.constant else None
+        self.groups = align(self.groups, groups)
+
+
+class Wrapper:
+    """The ``terms`` by their path: a hash of the path around them and their token, so that depth costs nothing."""
+
+    def __init__(self, terms: dict[int, Term] | None = None):
+        self.terms = terms or {}
+
+    def absorb(self, page: Node) -> "Wrapper":
+        """Generalise this wrapper until it matches ``page`` as well."""
+        on_page, waiting = set(), [(page, ROOT, True, False)]
+        while waiting:
+            node, path, is_first, is_amid = waiting.pop()
             tokens = [child.token for child in node.children]
-            self.groups = align(self.groups, fold(tokens))
-            for token in dict.fromkeys(tokens):
-                self._term(token).n_parents += 1
-            for child in node.children:
-                self.terms[child.token].absorb(child)
-        self.count += 1
+            term = self._term(path)
+            term.generalise(node.digest >> 1, fold(tokens))
+            term.count += 1
+            term.n_parents += is_first
+            term.n_pages += path not in on_page
+            term.n_amid += is_amid
+            term.chars += node.chars - node.link_chars
+            on_page.add(path)
+            paths, has_paragraph_after = {}, False
+            for child in reversed(node.children):
+                is_new = child.token not in paths
+                inner = paths[child.token] = path_of(child.token, path) if is_new else paths[child.token]
+                waiting.append((child, inner, is_new, has_paragraph_after))
+                has_paragraph_after |= child.token.tag == "p"
         return self
 
-    def merge(self, other: "Term") -> "Term":
-        """Generalise this term until it matches whatever ``other`` does."""
-        self._add_texts(other.chars, other.link_chars, other.constant)
-        self.groups = align(self.groups, other.groups)
-        for token, term in other.terms.items():
-            self._term(token).merge(term)
-        self.count += other.count
-        self.n_parents += other.n_parents
+    def merge(self, other: "Wrapper") -> "Wrapper":
+        """Generalise this wrapper until it matches whatever ``other`` does."""
+        for path, theirs in other.terms.items():
+            ours = self._term(path)
+            ours.generalise(theirs.constant, theirs.groups)
+            for name in COUNTS:
+                setattr(ours, name, getattr(ours, name) + getattr(theirs, name))
         return self
 
+    def resolved_terms(self) -> dict[int, Term]:
+        """The terms, each knowing whether the alignment has put it in a repeated group."""
+        for path, term in self.terms.items():
+            for token in (token for group in term.groups if group.repeated for token in group.tokens):
+                self.terms[path_of(token, path)].is_repeated = True
+        return self.terms
+
     def pattern(self) -> str:
         """The expression in the usual notation, with ``#slot`` and ``#constant`` for texts."""
-
-        def show(token: Token, is_optional: bool) -> str:
-            term = self.terms[token]
-            label = f"{token.tag} {token.name}" if token.name[:1].isalnum() else token.tag
-            text = "#slot" if term.constant is None else "#constant"
-            shown = text if token == TEXT else f"<{label}>{term.pattern()}</{token.tag}>"
-            return f"({shown})?" if is_optional or term.n_parents < self.count else shown
-
-        parts = (("".join(show(t, len(tokens) > 1) for t in tokens), repeated) for tokens, repeated in self.groups)
-        return "".join(f"({part})+" if repeated else part for part, repeated in parts)
+        written, waiting = [], [ROOT] if self.terms else []
+        while waiting:
+            if isinstance(part := waiting.pop(), str):
+                written.append(part)
+            else:
+                waiting += reversed(list(self._notation(part)))
+        return "".join(written)
 
     def to_json(self) -> str:
-        return json.dumps(self._plain(), separators=(",", ":"))
+        plain = (
+            [path, *(getattr(term, name) for name in COUNTS), term.constant, term.groups]
+            for path, term in self.terms.items()
+        )
+        return json.dumps(list(plain), separators=(",", ":"))
 
     @classmethod
-    def from_json(cls, text: str) -> "Term":
-        def build(measures: list, groups: list) -> Term:
-            terms = {Token(*token): build(*term) for members, _ in groups for token, term in members}
-            return cls(*measures, [Group(tuple(Token(*t) for t, _ in members), rep) for members, rep in groups], terms)
-
-        return build(*json.loads(text))
-
-    def _plain(self) -> list:
-        groups = [[[[t, self.terms[t]._plain()] for t in tokens], repeated] for tokens, repeated in self.groups]
-        return [[self.count, self.n_parents, self.chars, self.link_chars, self.constant], groups]
-
-    def _term(self, token: Token) -> "Term":
-        return self.terms.get(token) or self.terms.setdefault(token, Term())
-
-    def _add_texts(self, chars: int, link_chars: int, constant: int | None) -> None:
-        self.constant = constant if not self.count or constant == self.constant else None
-        self.chars += chars
-        self.link_chars += link_chars
+    def from_json(cls, text: str) -> "Wrapper":
+        def group(tokens: list, repeated: bool) -> Group:
+            return Group(tuple(Token(*token) for token in tokens), repeated)
+
+        plain = json.loads(text)
+        return cls({path: Term(*rest, groups=[group(*each) for each in groups]) for path, *rest, groups in plain})
+
+    def _term(self, path: int) -> Term:
+        return self.terms.get(path) or self.terms.setdefault(path, Term())
+
+    def _notation(self, path: int) -> Iterator[str | int]:
+        """One term's pattern, with the paths of the terms inside it where theirs belong."""
+        for tokens, repeated in self.terms[path].groups:
+            yield "(" * repeated
+            for token in tokens:
+                term = self.terms[inner := path_of(token, path)]
+                is_optional = len(tokens) > 1 or term.n_parents < self.terms[path].count
+                label = f"{token.tag} {token.name}" if token.name[:1].isalnum() else token.tag
+                text = "#slot" if term.constant is None else "#constant"
+                yield "(" * is_optional
+                yield from [text] if token == TEXT else [f"<{label}>", inner, f"</{token.tag}>"]
+                yield ")?" * is_optional
+            yield ")+" * repeated
+
+
+def path_of(token: Token, around: int) -> int:
+    return xxh64_intdigest(f"{token.tag} {token.variant} {token.name}".encode(), around) >> 1
+
+
+def paths_on(page: Node) -> list[int]:
+    """The distinct paths of a page's nodes."""
+    places = [(page, ROOT)]
+    for node, path in places:
+        places += [(child, path_of(child.token, path)) for child in node.children]
+    return list({path for _, path in places})
 
 
 def fold(tokens: list[Token]) -> list[Group]:

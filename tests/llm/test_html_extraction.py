@@ -9,10 +9,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from itemlake.llm import queries
-from itemlake.llm.html_extraction import _main_text, extract_main_text, infer_wrappers
+from itemlake.llm.article import main_text
+from itemlake.llm.html_extraction import extract_main_text, infer_wrappers
 from itemlake.llm.html_tokens import parse
-from itemlake.llm.wrapper_profiles import Profile
-from itemlake.llm.wrappers import Term
+from itemlake.llm.wrapper_match import match_page
+from itemlake.llm.wrappers import Wrapper
 from tests.llm.corpus import pages, prose, tuples, with_clashing_columns
 
 LAYOUTS = {
@@ -32,10 +33,38 @@ LAYOUTS = {
     "headline outside": "<main><h1>{title}</h1><article>{start}{rest}</article><div class=k5>{comments}</div></main>",
 }
 
+# Layouts whose names point the wrong way, or no way at all.
+MISLEADING = {
+    "body named discussion": """<div class=ad>{advert}</div>
+        <article><h1>{title}</h1><section id=discussion>{start}{rest}</section></article>""",
+    "chapters": """<article><section id=binary-search><h2>{title}</h2>{start}</section>
+        <section id=related-work>{rest}</section></article><div class=related>{advert}</div>""",
+    "chapter after the text": "<article><h1>{title}</h1>{start}<section id=discussion>{rest}</section></article>",
+    "article with a slug": """<div class=k1>{menu}</div><article id=social-security-reform><h2>{title}</h2>{start}{rest}
+        </article><div class=k2>{advert}</div>""",
+    "shareable body": """<div>{menu}</div><h1>{title}</h1><div class="entry-content share-enabled">{start}{rest}</div>
+        <div class=share>{advert}</div>""",
+    "page builder": """<div class=post><h1>{title}</h1><div class=elementor-widget>
+        <div class=elementor-widget-container>{start}{rest}</div></div></div><div class=widget>{advert}</div>""",
+    "body named sidebar": "<h1>{title}</h1><div class=sidebar-right>{start}{rest}</div><div class=k1>{fixed}</div>",
+    "teaser": """<div><article><h1>{advert}</h1><p>{advert}</article></div>
+        <div class=content><h2>{title}</h2>{start}{rest}</div>""",
+    "rows": """<div class=row><div class=k1><h1>{title}</h1>{start}{rest}</div><div class=k2>{advert}</div></div>
+        <div class=row>{comments}</div>""",
+    "rows of columns": """<div class=row><div class=col><h1>{title}</h1>{start}{rest}</div><div class=col>{advert}</div>
+        </div><div class=row><div class=col>{comments}</div></div>""",
+    "thread in the article": """<article><h1>{title}</h1>{start}{rest}
+        <div id=disqus_thread>{comments}</div></article>""",
+    "comments in the article": "<article><h1>{title}</h1>{start}{rest}{comments}</article>",
+    "lead": """<div class=post><div class=k1><h1>{title}</h1></div><div class=k2>{start}</div>
+        <div class=k3>{rest}</div><div class=k4>{advert}</div></div>""",
+    "only ids": "<div id=top>{fixed}</div><div id=story><h2>{title}</h2>{start}{rest}</div><div id=end>{advert}</div>",
+}
+
 
 def page_and_text(layout, seed):
     title, paragraphs = prose(seed, 5), [prose(100 * seed + at, 40) for at in range(2 + seed % 4)]
-    html = LAYOUTS[layout].format(
+    html = (LAYOUTS | MISLEADING)[layout].format(
         title=title,
         start=f"<p>{paragraphs[0]}",
         rest="".join(f"<p>{text}</p>" for text in paragraphs[1:]),
@@ -56,7 +85,12 @@ def slug(seed):
 
 
 def wrapper_of(htmls):
-    return reduce(Term.absorb, map(parse, htmls), Term())
+    return reduce(Wrapper.absorb, map(parse, htmls), Wrapper())
+
+
+def extract_in_one_go(htmls):
+    terms = wrapper_of(htmls).resolved_terms()
+    return [main_text(match_page(parse(html), terms)) for html in htmls]
 
 
 def test_mismatches_become_slots_optional_parts_and_repeated_groups(spark):
@@ -68,7 +102,7 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups(spark):
 @given(st.lists(st.lists(st.sampled_from(["h1", "h2", "h3", "h4", "p"]), max_size=6), min_size=2, max_size=6))
 def test_a_merged_wrapper_matches_every_page_it_was_made_from(streams):
     htmls = ["".join(f"<{tag}>x</{tag}>" for tag in tags) for tags in streams]
-    wrapper = Term.from_json(wrapper_of(htmls[::2]).to_json()).merge(wrapper_of(htmls[1::2]))
+    wrapper = Wrapper.from_json(wrapper_of(htmls[::2]).to_json()).merge(wrapper_of(htmls[1::2]))
     assert all(re.fullmatch(wrapper.pattern().replace("#constant", "x"), html) for html in htmls)
 
 
@@ -78,6 +112,47 @@ def test_the_article_is_found_in_each_layout(spark, layout):
     assert extract(spark, htmls) == list(texts)
 
 
+@pytest.mark.parametrize("layout", MISLEADING)
+@pytest.mark.parametrize("renamed", [False, True])
+def test_the_wrapper_finds_the_article_whatever_the_boxes_are_called(layout, renamed):
+    htmls, texts = zip(*(page_and_text(layout, seed) for seed in range(1, 21)))
+    if renamed:
+        htmls = [re.sub(r'(class|id)=("[^"]*"|[\w-]+)', lambda name: f"{name[1]}={name[2][::-1]}", h) for h in htmls]
+    assert extract_in_one_go(htmls) == list(texts)
+
+
+def test_without_the_other_pages_neither_the_template_nor_a_lone_comment_is_recognised():
+    for layout in ("obscure", "thread in the article"):
+        html, text = page_and_text(layout, 8)
+        assert extract_in_one_go([html]) != [text]
+
+
+def test_linked_references_stay_and_links_that_recur_go():
+    htmls, texts = [], []
+    for seed in range(20):
+        blocks, cited = [prose(seed, 5), prose(100 + seed, 60)], [prose(1000 + 10 * seed + at, 6) for at in range(3)]
+        links = "".join(f"<li><a href=/{at}>{text}</a>" for at, text in enumerate(cited))
+        menu = "<ul><li><a href=/>Home</a><li><a href=/top>Top</a></ul>"
+        htmls.append(f"<article><h1>{blocks[0]}</h1>{menu}<p>{blocks[1]}<ol>{links}</ol></article>")
+        texts.append("\n\n".join(blocks + cited))
+    assert extract_in_one_go(htmls) == texts
+
+
+@pytest.mark.parametrize("layout", ["semantic", "obscure", "split", "rows"])
+@pytest.mark.parametrize("depth", [10, 101, 3000])
+def test_the_text_does_not_depend_on_how_many_boxes_are_left_open_around_it(layout, depth):
+    htmls, texts = zip(*(page_and_text(layout, seed) for seed in range(1, 6)))
+    assert extract_in_one_go(["<div>" * depth + html for html in htmls]) == list(texts)
+
+
+def test_ids_of_their_own_add_no_terms_to_a_wrapper():
+    def n_terms(n_pages):
+        boxes = "<div class=k1>a</div><div class=k1>b</div>"
+        return len(wrapper_of(f"<section id={slug(seed)}><p>c</section>{boxes}" for seed in range(n_pages)).terms)
+
+    assert n_terms(500) == n_terms(1)
+
+
 def test_boxes_that_repeat_around_the_heaviest_one_belong_to_the_article(spark):
     articles = [(prose(seed, 20), prose(10 + seed, 60), prose(20 + seed, 20)) for seed in range(4)]
     htmls = ["<div class=t>{}</div><div class=q>{}</div><div class=t>{}</div>".format(*parts) for parts in articles]
@@ -118,8 +193,8 @@ def test_stored_wrappers_extract_new_pages_with_unseen_parts(spark):
 
 def test_a_wrapper_keeps_all_its_terms():
     wrapper = wrapper_of(["".join(f"<div class={slug(seed)}>x</div>" for seed in range(3000))])
-    restored = Term.from_json(wrapper.to_json())
-    assert len(restored.terms) == 3000 and restored.pattern() == wrapper.pattern()
+    restored = Wrapper.from_json(wrapper.to_json())
+    assert len(restored.terms) == 1 + 2 * 3000 and restored.pattern() == wrapper.pattern()
 
 
 @pytest.mark.parametrize("n_pages, stored", [(50, False), (5000, False), (1000, True)])
@@ -131,7 +206,8 @@ def test_pages_with_ids_of_their_own_give_the_same_texts_on_a_host_of_any_size(s
     assert sum(text == "\n\n".join(parts) for text, parts in zip(texts, articles, strict=True)) == n_pages
 
 
-def test_terms_added_up_in_spark_give_the_texts_of_the_whole_wrapper(spark):
+@pytest.mark.parametrize("shared_terms", [0, 10**6])
+def test_terms_added_up_in_spark_give_the_texts_of_the_whole_wrapper(spark, shared_terms):
     random = Random(5)
 
     def markup(depth):
@@ -141,12 +217,15 @@ def test_terms_added_up_in_spark_give_the_texts_of_the_whole_wrapper(spark):
         tag = random.choice(["div class=a", "div class=b", "div class=c", "div", "section", "ul", "header", "nav"])
         return f"<{tag}>{''.join(markup(depth - 1) for _ in range(random.randint(1, 4)))}</{tag.split()[0]}>"
 
-    hosts = [f"host{at}.example" for at in range(30) for _ in range(1 + at)]
-    htmls = [markup(3) + markup(2) + markup(1) for _ in hosts]
-    wrappers = infer_wrappers(pages(spark, htmls, hosts)).collect()
-    sites = {row.host: Profile.of_term(Term.from_json(row.wrapper)) for row in wrappers}
-    expected = [_main_text(parse(html), sites[host]) for host, html in zip(hosts, htmls)]
-    assert extract(spark, htmls, hosts, spark.createDataFrame(wrappers)) == expected
+    sites = [[markup(3) + markup(2) + markup(1) for _ in range(1 + at)] for at in range(30)]
+    expected = [text for htmls in sites for text in extract_in_one_go(htmls)]
+    for layout in MISLEADING:
+        htmls, texts = zip(*(page_and_text(layout, seed) for seed in range(1, 21)))
+        sites, expected = [*sites, htmls], [*expected, *texts]
+    hosts = [f"host{at}.example" for at, htmls in enumerate(sites) for _ in htmls]
+    scattered = pages(spark, [html for htmls in sites for html in htmls], hosts).repartition(5)
+    extracted = extract_main_text(scattered, shared_terms=shared_terms).orderBy("page_id")
+    assert [row.text for row in extracted.collect()] == expected
 
 
 def test_broken_and_odd_markup(spark):
@@ -159,6 +238,7 @@ def test_broken_and_odd_markup(spark):
         "<p>one <span class=ad>buy <span>it</span></span>two</div></p><p>cut <a href=": "one two\n\ncut",
         "<nav>only</nav><header><h1>furniture</h1></header>": "",
         f"&#{'9' * 5000};": "\ufffd",
+        f"&#{'0' * 5000}65;": "A",
         "<h2 id=related-work>Related work</h2><aside><h1>no</h1></aside>": "Related work",
         "<div>" * 3000 + "deep": "deep",
         "<article>" + "<p>long</p>" * 100_000: "\n\n".join(["long"] * 100_000),
