@@ -198,13 +198,18 @@ def _lay_out(sized: DataFrame, sources: DataFrame, n_docs: int) -> DataFrame:
 
 
 def _draw_slots(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """One row per slot of the output: its ``shard``, its source, and which ``draw`` from that source it is."""
+    """One row per slot of the output: its ``shard``, its source, and which ``draw`` from that source it is.
+
+    Each task draws for a run of shards. A source's slots are spaced evenly over the tasks from a pseudorandom
+    ``phase``, so that small sources are scattered too, and a task hears only of the sources that it has a slot for.
+    """
     n_tasks = math.ceil(n_shards / SHARDS_PER_TASK)
 
     def draw(rows: pa.Table) -> pa.Table:
         """Deal this task's share of every source's slots to its shards."""
         rows, task = rows.sort_by("source_no"), rows["task"][0].as_py()
-        drawn, last = (rows["n_slots"].to_numpy() * bound // n_tasks for bound in (task, task + 1))
+        n_slots, phase = rows["n_slots"].to_numpy(), rows["phase"].to_numpy()
+        drawn, last = ((n_slots * bound + phase) // n_tasks for bound in (task, task + 1))
         shards, tables = range(n_shards * task // n_tasks, n_shards * (task + 1) // n_tasks), []
         for shard in shards:
             size = (last - drawn).sum() // (shards.stop - shard)
@@ -214,8 +219,13 @@ def _draw_slots(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
             drawn = drawn + counts
         return pa.concat_tables(tables)
 
-    shares = sources.where("n_slots > 0").selectExpr(
-        "source_no", "source_size", "quota", "n_blocks", "n_slots", f"explode(sequence(0, {n_tasks - 1})) AS task"
+    n_shares = f"least(n_slots, {n_tasks})"
+    shares = (
+        sources.where("n_slots > 0")
+        .select("source_no", "source_size", "quota", "n_blocks", "n_slots")
+        .withColumn("phase", F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(n_tasks)))
+        .withColumn("share", F.expr(f"explode(sequence(1, {n_shares}))"))
+        .withColumn("task", F.expr(f"(share * {n_tasks} - phase - 1) DIV {n_shares}"))
     )
     counts = shares.groupBy("task").applyInArrow(
         draw, f"{shares.schema.toDDL()}, shard long, first_draw long, n_draws long"

@@ -110,3 +110,24 @@ def test_the_report_meets_its_targets(spark, sample_dir, sample_texts):
     sizes = {doc_id: len(text.encode().split()) for doc_id, text in sample_texts.items()}
     assert {row.doc_id: row.size for row in rows} == sizes
     assert_meets_targets(rows)
+
+
+def test_small_sources_are_spread_through_the_whole_stream(spark):
+    docs = spark.range(16_000).selectExpr("id AS doc_id", "'a b' AS text", "if(id < 4000, string(id), 'web') AS source")
+    weights = docs.groupBy("source").count().toDF("source", "weight")
+    pieces = mix_sources(docs, weights, budget=1, block_words=2, shard_blocks=25).pieces.select("shard", "source")
+    sizes, tenths = Counter(), Counter()
+    for shard, source in pieces.collect():
+        sizes[shard] += 1
+        tenths[shard // 64] += source != "web"
+    assert len(sizes) == 640 and set(sizes.values()) <= {24, 25, 26}
+    assert all(340 < n_small < 460 for n_small in tenths.values())
+
+
+def test_the_slots_of_a_source_take_its_blocks_in_the_order_of_a_new_permutation_per_pass(spark):
+    docs = documents(spark, [prose(1, 40)])
+    mix = mix_sources(docs, cyclic_weights(docs, (1,)), budget=1.55, block_words=4, shard_blocks=1, seed=9)
+    keys = spark.sql("SELECT xxhash64(9, 1, 0L), xxhash64(9, 1, 1L)").first()
+    blocks = np.concatenate([permute(np.arange(10), np.full(10, 10), np.full(10, key)) for key in keys])
+    taken = mix.pieces.orderBy("shard").select("first_word", "n_words").collect()
+    assert taken == list(zip(4 * blocks, [4] * 15 + [2]))
