@@ -7,6 +7,19 @@ NAMES = (
     ("gpl", "General Public License"),
 )
 
+# The versions of the Creative Commons licences, and the conditions that they add to attribution, short and spelled out.
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+CC_CONDITIONS = {
+    "sa": ("ShareAlike",),
+    "nc": ("NonCommercial",),
+    "nd": ("NoDerivatives", "NoDerivs"),
+    "nc-sa": ("NonCommercial-ShareAlike",),
+    "nc-nd": ("NonCommercial-NoDerivatives", "NonCommercial-NoDerivs"),
+}
+
+# How the common SPDX identifiers begin, before any version.
+SPDX_FAMILIES = ("MIT", "Apache", "GPL", "LGPL", "AGPL", "BSD", "ISC", "MPL", "EPL", "EUPL", "Zlib", "Unlicense")
+
 # The grants and standard notices of the licences, and the one-line forms in which authors apply them.
 TEMPLATES = (
     (
@@ -63,14 +76,14 @@ TEMPLATES = (
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
         for any purpose, commercial or non-commercial, and by any means.""",
     ),
-    ("cc-by", "CC BY 4.0"),
-    ("cc-by", "Creative Commons Attribution 4.0"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    *(("cc-by", f"{name} {version}") for name in ("CC BY", "Creative Commons Attribution") for version in CC_VERSIONS),
+    *((f"cc-by-{short}", f"CC BY-{short}") for short in CC_CONDITIONS),
+    *(
+        (f"cc-by-{short}", f"Creative Commons Attribution-{name}")
+        for short, names in CC_CONDITIONS.items()
+        for name in names
+    ),
+    *((family.lower(), f"SPDX-License-Identifier: {family}") for family in SPDX_FAMILIES),
     ("cc0", "CC0 1.0"),
     ("all-rights-reserved", "All rights reserved"),
 )

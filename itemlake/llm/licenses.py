@@ -101,7 +101,7 @@ class _Scanner:
                 spans += [(chain.first_word, number, chain.end_word, chain.n_covered) for chain in chains]
 
         name_starts, name_numbers = np.array(sorted(names), np.int64).reshape(-1, 2).T
-        starts, numbers, ends, n_covered = np.array(sorted(spans), np.int64).reshape(-1, 4).T
+        starts, numbers, ends, n_covered = np.array(sorted(self._most_specific(spans)), np.int64).reshape(-1, 4).T
         name_rows = arrays.struct_array(
             label=self.labels.take(name_numbers), first_word=name_starts - words.first[words.owner[name_starts]]
         )
@@ -117,6 +117,14 @@ class _Scanner:
             spans=arrays.list_array(np.searchsorted(starts, words.first), span_rows),
         )
 
+    def _most_specific(self, spans: list[tuple]) -> list[tuple]:
+        """Of short templates that begin at the same word, as CC BY-NC and CC BY-NC-ND do, only the longest counts."""
+        longest_end = defaultdict(int)
+        for first_word, number, end_word, _ in spans:
+            if self.sizes[number] <= SHORT_TEMPLATE_WORDS:
+                longest_end[first_word] = max(longest_end[first_word], end_word)
+        return [span for span in spans if span[2] >= longest_end[span[0]]]
+
     def _long_matches(self, words: Words) -> dict[tuple[int, int], list[_Chain]]:
         """The maximal matches that count, by text and template. Words that no template has break every match."""
         tokens = pc.index_in(words.spaced(), self.vocabulary).fill_null(-1).to_numpy()

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import groupby
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -82,3 +83,44 @@ def test_the_report_equals_brute_force(spark, sample_dir, sample_texts):
         assert row.n_base == len(starts)
         assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
         assert row.base_labels == ",".join(sorted(names)) and names <= set(row.labels.split(","))
+
+
+def test_combined_conditions_versions_and_identifiers_get_their_own_labels(spark):
+    cases = {
+        "Licensed CC BY-NC-ND 4.0": ["cc-by-nc-nd"],
+        "CC BY-NC-SA or CC BY-NC": ["cc-by-nc", "cc-by-nc-sa"],
+        "Creative Commons Attribution-NonCommercial-NoDerivs": ["cc-by-nc-nd"],
+        "(CC BY 3.0)": ["cc-by"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "# SPDX-License-Identifier: Apache-2.0": ["apache"],
+        "sent cc by mail": [],
+    }
+    assert [row.labels for row in scan(spark, list(cases))] == list(cases.values())
+
+
+def test_the_score_is_the_best_coverage_among_all_chains(spark):
+    draw, size, streams = random.Random(5), 40, []
+    for _ in range(200):
+        starts = sorted(draw.choices(range(size), k=7), key=lambda start: start + draw.gauss(0, 4))
+        runs = ([*range(at, min(at + draw.randint(2, 9), size)), *[None] * draw.randint(0, 8)] for at in starts)
+        streams.append([place for run in runs for place in run])
+
+    def best_coverage(stream):
+        diagonals = groupby(enumerate(stream), lambda word: None if word[1] is None else word[0] - word[1])
+        runs = [(*run[0], len(run)) for key, run in ((key, list(run)) for key, run in diagonals) if key is not None]
+        matches = [run for run in runs if run[2] >= 4]
+
+        def gain_after(at, place, length):
+            onward = (
+                min(n, other_place + n - place - length) + gain_after(other_at, other_place, n)
+                for other_at, other_place, n in matches
+                if 0 <= other_at - at - length <= 6 and -n < other_place - place - length <= 6
+            )
+            return max(onward, default=0)
+
+        return max((match[2] + gain_after(*match) for match in matches), default=0) / size
+
+    texts = [" ".join(f"w{place}" for place in stream) for stream in [range(size), *streams]]
+    found = scan_licenses(documents(spark, texts[1:]), (), [("own", texts[0])], max_gap=6, min_coverage=0.3)
+    expected = [coverage * (coverage >= 0.3) for coverage in map(best_coverage, streams)]
+    assert [row.score for row in found.orderBy("doc_id").collect()] == expected and 20 < expected.count(0) < 180
