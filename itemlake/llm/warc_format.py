@@ -35,9 +35,9 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[dict[str,
     """Every chunk of every record's payload, with the record's fields by their lower-cased names.
 
     The payload of an HTTP message is what follows its head, as it was sent. An empty payload is one empty chunk.
-    Raises ``ValueError`` if a record is malformed or cut off.
+    Raises ``ValueError`` if a record is malformed or cut off, or has a header line of over ``MAX_LINE_BYTES``.
     """
-    while line := stream.readline(MAX_LINE_BYTES):
+    while line := _read_line(stream):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
@@ -47,7 +47,7 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[dict[str,
             raise ValueError("a WARC record has no valid Content-Length")
         left = int(fields["content-length"])
         if fields.get("content-type", "").startswith("application/http"):
-            while line := stream.readline(min(left, MAX_LINE_BYTES)):
+            while line := _read_line(stream, left):
                 left -= len(line)
                 if line.isspace():
                     break
@@ -55,9 +55,15 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[dict[str,
             yield fields, chunk
 
 
+def _read_line(stream: BinaryIO, left: int = MAX_LINE_BYTES + 1) -> bytes:
+    if len(line := stream.readline(min(left, MAX_LINE_BYTES + 1))) > MAX_LINE_BYTES:
+        raise ValueError(f"a WARC record has a header line of over {MAX_LINE_BYTES} bytes")
+    return line
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
-    while line := stream.readline(MAX_LINE_BYTES).decode(errors="replace").rstrip("\r\n"):
+    while line := _read_line(stream).decode(errors="replace").rstrip("\r\n"):
         if name and line[0] in " \t":
             fields[name] += " " + line.strip()
         else:

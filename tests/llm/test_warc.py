@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import io
+import random
 import tracemalloc
 from base64 import b32encode
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from itemlake.llm import queries, warc
-from itemlake.llm.warc_format import read_records
+from itemlake.llm.warc_format import MAX_LINE_BYTES, read_records
 from tests.llm.corpus import ODD_TEXTS, pages, prose, tuples, with_clashing_columns
 
 # A made-up page that looks like the end of one record and the start of another.
@@ -101,3 +102,21 @@ def test_the_report_returns_every_page(spark, sample_dir):
     expected = [(page_id, len(data), sha1(data)) for page_id, data in payloads.items()]
     report = queries.archived_pages(spark, sample_dir)
     assert tuples(report.select("page_id", "payload_bytes", "payload_digest")) == tuples(expected)
+
+
+def test_revisits_equal_a_search_among_all_pages(spark, tmp_path):
+    draw = random.Random(2)
+    htmls = dict(zip(draw.sample(range(1000), 200), ("é" * draw.randint(0, 40) for _ in range(200))))
+    listed = records(pages(spark, list(htmls.values()), ids=list(htmls)), tmp_path / "out", min_revisit_bytes=10)
+    for page_id, record_type, refers_to in listed.select("page_id", "record_type", "refers_to").collect():
+        response = max(other for other, html in htmls.items() if html == htmls[page_id])
+        is_revisit = response != page_id and len(htmls[page_id]) >= 5
+        assert (record_type, refers_to) == (("revisit", response) if is_revisit else ("response", None))
+    assert listed.count() == 200
+
+
+def test_an_endless_header_line_is_refused():
+    # A made-up record, damaged on purpose.
+    record = b"WARC/1.1\r\nContent-Length: 0\r\nNote: " + b"x" * MAX_LINE_BYTES + b"\r\n\r\n"
+    with pytest.raises(ValueError, match="header line"):
+        list(read_records(io.BytesIO(record), 100))
