@@ -1,10 +1,12 @@
 import math
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from itemlake.llm import queries
 from itemlake.llm.corpus import load
@@ -37,6 +39,49 @@ def test_vectors_hold_the_words_and_pairs_of_their_own_text():
     assert buckets.tolist().count(ECHO) == 1
 
 
+def plain_vector(text):
+    def bucket(value):
+        for shift in (32, 29):
+            value = (value ^ value >> shift) * 0x9E3779B97F4A7C15 % 2**64
+        return max(value >> 44, 2)
+
+    tokens = re.findall(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+", (text or "").encode().lower())
+    hashes = list(map(xxh64_intdigest, tokens))
+    pairs, counts = list(zip(hashes, hashes[1:])), Counter(map(bucket, hashes))
+    for at, (first, second) in enumerate(pairs):
+        is_echo = first == second or (at > 1 and pairs[at - 2] == pairs[at])
+        counts[ECHO if is_echo else bucket((first * 0x9E3779B97F4A7C15 + second) % 2**64)] += 1
+    return {0: 1.0} | {place: math.sqrt(count / counts.total()) for place, count in counts.items()}
+
+
+def test_scores_equal_those_of_plain_python_from_the_texts_on(spark):
+    texts = [prose(seed, 12).replace(" ", " The the " if seed % 3 else "$$$ ") + " a b a b" for seed in range(30)]
+    qualities, rule, parts, weights = [int(seed % 3 > 0) for seed in range(30)], Ftrl(), defaultdict(list), Counter()
+    for text, quality in zip(texts, qualities):
+        lot = (xxh64_intdigest(text.encode(), 42) + 2**63) % 2**64 - 2**63
+        parts[lot % 3].append((lot, plain_vector(text), quality))
+    for part in parts.values():
+        z, n = Counter(), Counter()
+
+        def weight(i):
+            shrunk = math.copysign(max(abs(z[i]) - rule.l1, 0), z[i])
+            return -shrunk / ((rule.beta + n[i] ** 0.5) / rule.alpha + rule.l2)
+
+        for _, vector, quality in sorted(part) * rule.epochs:
+            error = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in vector.items()))) - quality
+            for i, x in vector.items():
+                z[i] += error * x - (math.hypot(n[i] ** 0.5, error * x) - n[i] ** 0.5) / rule.alpha * weight(i)
+                n[i] += (error * x) ** 2
+        weights.update({i: weight(i) * len(part) / len(texts) for i in z})
+
+    scored = [*texts, *ODD_TEXTS, prose(99, 30)]
+    part_bytes = len("".join(texts).encode()) // 3 + 1
+    model = fit_quality_classifier(documents(spark, texts), labels(spark, qualities), part_bytes=part_bytes)
+    margins = (sum(weights[i] * x for i, x in plain_vector(text).items()) for text in scored)
+    scores = [row.score for row in score_quality(documents(spark, scored), model).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins], abs=1e-5)
+
+
 def test_training_in_parts_is_repeatable_and_scores_odd_rows(spark):
     texts = [prose(seed, 40).replace(" ", " the " if seed % 2 else "$$$ ") for seed in range(80)] + ODD_TEXTS
     docs, marks = with_clashing_columns(documents(spark, texts)), labels(spark, [seed % 2 for seed in range(88)])

@@ -77,3 +77,16 @@ def test_held_out_accuracy(spark, data_root):
 def test_the_report_equals_brute_force(spark, sample_dir, sample_texts):
     expected = [(doc_id, *base_statistics(text)) for doc_id, text in sample_texts.items()]
     assert tuples(queries.quality_verdicts(spark, sample_dir).select(BASE_COLUMNS)) == tuples(expected)
+
+
+def test_the_flat_arrays_score_as_walking_each_tree_does():
+    draw = np.random.default_rng(3)
+    features = draw.integers(0, 6, (400, 3)).astype(float)
+    trees = fit_boosted_trees(features, features @ [1, -1, 0.5] + draw.normal(size=400) > 1, np.array([1, -1, 0]))
+
+    def leaf_value(node, row):
+        child = trees.low[node] if row[trees.feature[node]] <= trees.threshold[node] else trees.high[node]
+        return trees.value[node] if child == node else leaf_value(child, row)
+
+    margins = np.array([sum(leaf_value(root, row) for root in trees.roots) for row in features])
+    assert np.allclose(trees.predict(features), 1 / (1 + np.exp(-margins))) and margins.min() < 0 < margins.max()
