@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from itemlake.scratch import materialize
 
@@ -26,11 +27,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def replace_text(docs: DataFrame, where: Column, text: Column) -> DataFrame:
-    """Give some documents a new text, and keep ``n_chars`` in step if the table has it."""
+    """Give some documents a new text, and keep ``n_chars`` in step if the table has a number of that name."""
     docs = docs.withColumn("text", F.when(where, text).otherwise(F.col("text")))
-    if "n_chars" not in docs.columns:
+    if "n_chars" not in docs.columns or not isinstance(docs.schema["n_chars"].dataType, NumericType):
         return docs
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    length = F.length("text").try_cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.when(where, length).otherwise(F.col("n_chars")))
 
 

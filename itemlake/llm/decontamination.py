@@ -45,9 +45,20 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The documents in which no window of the benchmark occurs."""
+    """The documents in which no window of the benchmark occurs, nor in a row with their id among the ``originals``.
+
+    An earlier edit may have cut a benchmark's question out of a document, and left the answer in.
+    """
+    if originals is not None:
+        found = find_contamination(originals, benchmark, window, max_broadcast_bytes)
+        leaks = materialize(found.where(F.size("spans") > 0).select("doc_id"))
+        docs = docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
     hits = unused_name(docs, "hits")
     scanned = _with_hits(docs, hits, benchmark, window, max_broadcast_bytes)
     return scanned.where(F.size(F.col(hits).spans) == 0).drop(hits)

@@ -48,14 +48,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row for the smallest id of each group, and all rows without an id."""
+    """One row for the smallest id of each group, and all rows without an id.
+
+    Of rows that share that id, the one whose text sorts first stays, and of those the first by all columns as text.
+    """
     later = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id").agg(F.max("component_id"))
     later = later.toDF("doc_id", "component_id").where("component_id < doc_id")
     copy = unused_name(docs, "copy")
+    by_content = Window.partitionBy("doc_id").orderBy("text", F.col(copy))
     first = (
         docs.where(F.col("doc_id").isNotNull())
         .join(materialize(later.select("doc_id")), "doc_id", "left_anti")
-        .withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+        .withColumn(copy, F.struct("*").dropFields("text").cast("string"))
+        .withColumn(copy, F.row_number().over(by_content))
         .where(F.col(copy) == 1)
         .drop(copy)
     )

@@ -18,6 +18,7 @@ A null text is empty. Rows that share a ``doc_id`` do not remove from each other
 A repeated row is returned as often as it came. No documents give no rows.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,7 @@ from itemlake.llm import arrays
 from itemlake.llm.bucket_refinement import Q_GRAM, bucket_pointers
 from itemlake.llm.corpus import group_count, replace_text, unfold_copies, unused_name
 from itemlake.llm.text_shard import Segments, TextShard
+from itemlake.llm.texts import NON_SPACE, byte_class
 from itemlake.scratch import materialize, materialize_measured, release
 
 MIN_BYTES = 50
@@ -50,6 +52,9 @@ SEGMENTS = (
 WINDOWS = "shard long, starts array<int>, counts array<int>"
 CUTS = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
+Spans = tuple[np.ndarray, np.ndarray]
+Adjustment = Callable[[TextShard, np.ndarray, np.ndarray], Spans]
+
 
 def find_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, hot_anchor: int = HOT_ANCHOR
@@ -62,21 +67,26 @@ def find_repeats(
     return cut.select("others.doc_id", "n_bytes", "spans", F.coalesce("kept", F.lit(b"")).alias("kept"))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, whole_words: bool = False, min_words: int = 1
+) -> DataFrame:
     """The documents without their repeated passages. A character goes whole if any of its bytes does.
 
-    A document that loses everything but white space is dropped; one that loses nothing is returned as it was.
+    With ``whole_words``, a word goes only if all of its bytes do, and the white space before a cut stays, so that no
+    word is broken or joined to another. A document that is cut to fewer than ``min_words`` is dropped; one that loses
+    nothing is returned as it was.
     """
     changed = unused_name(docs, "changed")
-    rows = _cut(docs, min_bytes, SHARD_BYTES, HOT_ANCHOR, whole_characters=True).select(
+    rows = _cut(docs, min_bytes, SHARD_BYTES, HOT_ANCHOR, _to_words if whole_words else _to_characters).select(
         F.col("others").withField("text", F.col("kept").cast("string")).alias("doc"),
         (F.size("spans") > 0).alias(changed),
     )
-    rows = rows.select("doc.*", changed).where(~F.col(changed) | F.col("text").rlike(r"\S"))
+    is_long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}")
+    rows = rows.select("doc.*", changed).where(~F.col(changed) | is_long_enough)
     return replace_text(rows, F.col(changed), F.col("text")).drop(changed)
 
 
-def _cut(docs: DataFrame, width: int, shard_bytes: int, hot_anchor: int, whole_characters: bool = False) -> DataFrame:
+def _cut(docs: DataFrame, width: int, shard_bytes: int, hot_anchor: int, adjust: Adjustment | None = None) -> DataFrame:
     if width < 2 * Q_GRAM:
         raise ValueError(f"min_bytes must be at least {2 * Q_GRAM}")
     rows, n_groups = _deal(docs, width, shard_bytes)
@@ -95,7 +105,7 @@ def _cut(docs: DataFrame, width: int, shard_bytes: int, hot_anchor: int, whole_c
     columns = StructType.fromDDL(CUTS).add(rows.schema["others"])
     arrow_columns = to_arrow_schema(columns)
     return _again(rows).cogroup(repeats.groupBy("shard")).applyInArrow(
-        lambda table, known: _cut_texts(shard_of(table), known, whole_characters).cast(arrow_columns), columns
+        lambda table, known: _cut_texts(shard_of(table), known, adjust).cast(arrow_columns), columns
     )
 
 
@@ -198,17 +208,32 @@ def _later_windows(bucket: pa.Table, width: int) -> pa.Table:
     )
 
 
-def _cut_texts(shard: TextShard, repeats: pa.Table, whole_characters: bool) -> pa.Table:
+def _to_characters(shard: TextShard, starts: np.ndarray, ends: np.ndarray) -> Spans:
+    continues = np.append(shard.data & 0xC0 == 0x80, False)
+    continues[shard.offsets] = False
+    for _ in range(3):
+        starts, ends = starts - continues[starts], ends + continues[ends]
+    return arrays.merge_spans(starts, ends, walls=shard.offsets)
+
+
+def _to_words(shard: TextShard, starts: np.ndarray, ends: np.ndarray) -> Spans:
+    """Narrow each span so that it begins where a word does, and does not end inside one."""
+    in_word = np.append(byte_class(NON_SPACE)[shard.data], False)
+    continues = in_word & np.roll(in_word, 1)
+    continues[shard.offsets] = False
+    word_starts = np.append(np.flatnonzero(in_word & ~continues), len(shard.data))
+    starts = word_starts[np.searchsorted(word_starts, starts)]
+    ends = np.where(continues[ends], word_starts[np.searchsorted(word_starts, ends) - 1], ends)
+    return starts[starts < ends], ends[starts < ends]
+
+
+def _cut_texts(shard: TextShard, repeats: pa.Table, adjust: Adjustment | None) -> pa.Table:
     size, starts = len(shard.data), _values(repeats, "starts")
     known = arrays.covered(size, starts, starts + _values(repeats, "counts"))
     starts, ends = arrays.true_runs(shard.repeated_windows(known))
-    ends = ends + shard.width - 1
-    if whole_characters:
-        continues = np.append(shard.data & 0xC0 == 0x80, False)
-        continues[shard.offsets] = False
-        for _ in range(3):
-            starts, ends = starts - continues[starts], ends + continues[ends]
-    starts, ends = arrays.merge_spans(starts, ends, walls=shard.offsets)
+    starts, ends = arrays.merge_spans(starts, ends + shard.width - 1, walls=shard.offsets)
+    if adjust:
+        starts, ends = adjust(shard, starts, ends)
 
     first_span, base = np.searchsorted(starts, shard.offsets), shard.offsets[shard.row_at(starts)]
     kept = arrays.binary_array(

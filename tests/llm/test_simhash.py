@@ -87,3 +87,9 @@ def test_the_report_equals_brute_force(spark, sample_dir, sample_texts):
     prints = {doc_id: fingerprint(text) for doc_id, text in sample_texts.items()}
     expected = [(doc_id, f"{prints[doc_id]:016x}", lowest) for doc_id, lowest in components(prints).items()]
     assert tuples(queries.near_duplicates(spark, sample_dir)) == tuples(expected)
+
+
+def test_rows_that_tie_in_id_and_text_are_decided_by_their_other_columns(spark):
+    for sources in (["b", "a", "c"], ["c", "b", "a"]):
+        docs = documents(spark, ["same"] * 3, [1] * 3, sources).coalesce(1)
+        assert tuples(simhash.drop_near_duplicates(docs).select("source")) == [("a",)]

@@ -106,3 +106,18 @@ def test_the_report_equals_brute_force_and_shuffles_the_texts_once(spark, sample
     report = queries.repeated_passages(spark, sample_dir)
     assert tuples(report) == tuples(expected)
     assert report._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+
+
+def test_whole_words_go_exactly_if_all_their_bytes_do(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(["aé", "ab ", "é \n", " c "], k=draw.randint(0, 50))) for _ in range(400)]
+    expected = {}
+    for (doc_id, _, spans, _), text in zip(brute_force(range(400), texts, width=16), texts):
+        words = list(re.finditer(rb"\S+", text.encode()))
+        kept = [word[0] for word in words if not any(low <= word.start() and word.end() <= high for low, high in spans)]
+        if len(kept) >= 15 or len(kept) == len(words):
+            expected[doc_id] = kept
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "array(1) AS n_chars")
+    rows = remove_repeats(docs, min_bytes=16, whole_words=True, min_words=15).collect()
+    assert {row.doc_id: row.text.encode().split() for row in rows} == expected and len(expected) < 400
+    assert all(row.n_chars == [1] for row in rows)
