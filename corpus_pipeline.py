@@ -4,7 +4,8 @@ A stage takes the session, the documents that the stage before has kept, and the
 labelled examples and the benchmark. All but the last return documents with the columns they were given.
 
 Null, empty and very short texts leave in the first stage. Null ids and sources pass through, repeated rows are reduced
-to one in the second stage, and no documents give no rows.
+to one in the second stage, and no documents give no rows. Wherever documents tie, the smallest id wins, and among rows
+with that id the text that sorts first. Very long texts are processed whole, and the mix cuts them into blocks.
 """
 
 import argparse
@@ -34,14 +35,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each passage of 50 bytes or more only in the first document that has it."""
-    return substring_dedup.remove_repeats(docs)
+    """Leave each passage of 50 bytes or more only in the first document that has it.
+
+    Only whole words are cut, and a document that this leaves too short for the quality rules is dropped.
+    """
+    return substring_dedup.remove_repeats(docs, whole_words=True, min_words=quality_rules.MIN_WORDS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window of ten words with the benchmark."""
+    """Drop the documents that share a window of ten words with the benchmark, or did before passages were cut."""
     _bound_arrow_batches(spark)
-    return decontamination.drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
+    originals = load(spark, sf_dir, "documents")
+    return decontamination.drop_contaminated(docs, load(spark, sf_dir, "benchmark"), originals=originals)
 
 
 def mix_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +58,7 @@ def _bound_arrow_batches(spark: SparkSession) -> None:
     """Hand texts to Python in small batches, unless the session says otherwise.
 
     Executors and their workers hold on to the buffers of their largest batch, outside the heap, for all later stages.
+    A stage's result is computed after it returns, so it is :func:`run` that takes the setting back.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
@@ -69,10 +75,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents. Each result is written as Parquet and read back by the next."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(superseded)
+    docs, had_setting = load(spark, sf_dir, "documents"), spark.conf.get(ARROW_BATCH_SETTING, None) is not None
+    try:
+        for _, stage in STAGES:
+            superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
+            release(superseded)
+    finally:
+        if not had_setting:
+            spark.conf.unset(ARROW_BATCH_SETTING)
     return docs
 
 
