@@ -76,9 +76,9 @@ def repaired_turns(edits: DataFrame) -> DataFrame:
 def repair_reports(edits: DataFrame) -> DataFrame:
     """Per conversation, what was wrong and what the edits of :func:`plan_repairs` did about it.
 
-    ``gaps`` counts the turn numbers that are missing, up to the largest long, and ``illegal`` the neighbours whose roles
-    may not follow each other. ``audit`` spells the edits. ``repaired_sha256`` is the digest of the result as lines of
-    ``role:text``. That can only be taken in order, so a task streams through each conversation without holding it.
+    ``gaps`` counts the turn numbers that are missing, up to the largest long, and ``illegal`` the neighbours whose
+    roles may not follow each other. ``audit`` spells the edits. ``repaired_sha256`` digests the result as lines of
+    ``role:text``. That can only be done in order, so a task streams through each conversation without holding it.
     """
     ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "step")
     ordered = ordered.select("conv_id", "edit", "cost", "turn", "role", "text", "fault", "new_role")

@@ -114,7 +114,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of byte-level BPE tokens, and digests of their ids and of the bytes that these decode to."""
+    """Each document's number of byte-level BPE tokens, and digests of their ids and of what they decode to."""
     vocabulary = byte_bpe.BytePairVocabulary.from_rank_file()
     return byte_bpe.encode(load(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",

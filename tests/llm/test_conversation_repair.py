@@ -28,7 +28,7 @@ def turns(spark, rows):
 def random_conversation(random, length):
     roles = ["user", "assistant"] * 4 + ["system", "system", "agent", "tool", "User", "", None]
     texts = [*ODD_TEXTS, "Again.", "Done!\v\n", "Why? ", *(f"Line {number}." for number in range(4 * length))]
-    return [(random.choice([None, *range(length + 2)]), random.choice(roles), random.choice(texts)) for _ in range(length)]
+    return [tuple(map(random.choice, ([None, *range(length + 2)], roles, texts))) for _ in range(length)]
 
 
 @given(st.lists(st.lists(st.none() | st.integers(0, 3), min_size=9, max_size=9), max_size=30))

@@ -1,6 +1,8 @@
 import pytest
 
 import corpus_pipeline
+from itemlake.llm import queries
+from itemlake.llm.corpus import load
 from itemlake.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, benchmark, documents, labels, prose, tuples, with_clashing_columns
 
@@ -35,12 +37,27 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
 
 
 def test_the_run_mixes_one_and_a_half_times_what_is_left(spark, data_dir):
+    spark.conf.unset(corpus_pipeline.ARROW_BATCH_SETTING)
     pieces = corpus_pipeline.run(spark, data_dir).collect()
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) is None
     assert {piece.doc_id for piece in pieces} == {*CLEAN, BORROWING}
     n_words_left = sum(len(text.split()) for text in CLEAN.values()) + 90
     assert sum(len(piece.text.split()) for piece in pieces) == 1.5 * n_words_left
 
 
+def test_what_reaches_the_mix_has_whole_words_enough_of_them_and_no_leak(spark, sample_dir, sample_texts):
+    docs = load(spark, sample_dir, "documents")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, sample_dir))
+    texts = dict(docs.select("doc_id", "text").collect())
+    assert sum(text != sample_texts[doc_id] for doc_id, text in texts.items()) > 50
+    for doc_id, text in texts.items():
+        source = iter(sample_texts[doc_id].split())
+        assert len(text.split()) >= 20 and all(word in source for word in text.split())
+    leaks = {row.doc_id for row in queries.benchmark_contamination(spark, sample_dir).where("contaminated").collect()}
+    assert leaks and leaks.isdisjoint(texts)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_no_documents(spark, data_dir, stage):
     assert tuples(stage(spark, documents(spark, []), data_dir)) == []
