@@ -17,7 +17,6 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +25,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.llm import arrays
-from itemlake.llm.texts import strings, text_slices
+from itemlake.llm.texts import split_into_chunks, text_slices
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern by which the GPT-2 family of vocabularies splits a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SLICE_BYTES = 8 * 2**20
-# A word is merged this many bytes at a time, together with the last tokens of what came before.
-STRETCH_BYTES = 256
-REOPENED_TOKENS = 16
+SLICE_BYTES = 32 * 2**20
+# A long word is merged this many bytes at a time, together with the last tokens of what came before.
+STRETCH_BYTES = 128
+REOPENED_TOKENS = 8
 
-# The rank of the bytes between two offsets of a word, or null if they are no piece.
-RankBetween = Callable[[Column, Column], Column]
+# During the fold a token is one long, its *cell*: the rank of merging it into the token before, its place, and its id.
+# So the smallest cell of a word tells the next merge and where to make it.
+_PLACE_SHIFT, _RANK_SHIFT = 20, 43
+_MAX_ID = 2**_PLACE_SHIFT - 1
+_ONE_PLACE, _PLACE_BITS = 2**_PLACE_SHIFT, 2**_RANK_SHIFT - 2**_PLACE_SHIFT
+_NO_MERGE = _MAX_ID << _RANK_SHIFT
+_BUCKETS, _BUCKET_STRIDE = 2**16, 40503
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,8 @@ class BytePairVocabulary:
     def __post_init__(self):
         if missing := [byte for byte in range(256) if bytes([byte]) not in self.ranks]:
             raise ValueError(f"the vocabulary has no piece for the bytes {missing}")
+        if max(self.ranks.values()) >= _MAX_ID:
+            raise ValueError(f"ranks must be below {_MAX_ID}")
         if regex.compile(self.pattern).groups:
             raise ValueError("the split pattern must not have capturing groups")
 
@@ -62,26 +68,40 @@ class BytePairVocabulary:
             return cls({b64decode(piece): int(rank) for piece, rank in entries}, pattern)
 
     def rank_map(self) -> Column:
-        """The ranks as a literal. Spark searches a map entry by entry, so it is cut into small maps by hash."""
-        buckets = [[] for _ in self.ranks]
+        """A literal with the rank of every two pieces that join into one.
+
+        Spark searches a map entry by entry, so there is a small one per hash of the two ids, keyed by the left id.
+        """
+        maps = [{} for _ in range((max(self.ranks.values()) | _BUCKETS - 1) + 1)]
         for piece, rank in self.ranks.items():
-            buckets[crc32(piece) % len(buckets)].append({"piece": b64encode(piece).decode(), "rank": rank})
-        return F.transform(_literal(buckets, "array<array<struct<piece: binary, rank: int>>>"), F.map_from_entries)
+            for cut in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    maps[(left * _BUCKET_STRIDE & _BUCKETS - 1) ^ right][left] = rank << _RANK_SHIFT
+        # Binding the text leaves the parsing to the tasks, which is quicker than sending them the parsed maps.
+        parsed = _bind(_json(maps), lambda text: F.from_json(text, "array<map<string, long>>"))
+        return parsed.cast("array<map<long, long>>")
 
     def piece_array(self) -> Column:
         """The pieces as a literal, in the order of their ids, with null for an id that is not used."""
         pieces = {rank: b64encode(piece).decode() for piece, rank in self.ranks.items()}
-        return _literal([pieces.get(rank) for rank in range(max(pieces) + 1)], "array<binary>")
+        return F.from_json(_json([pieces.get(rank) for rank in range(max(pieces) + 1)]), "array<binary>")
 
 
 def encode(docs: DataFrame, vocabulary: BytePairVocabulary, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``doc_id`` and the ``ids`` of its text. ``slice_bytes`` of text share their distinct words."""
-    find_words = regex.compile(vocabulary.pattern).findall
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"], slice_bytes):
-                yield _number_words(batch[rows], find_words)
+                yield _number_words(batch[rows], vocabulary)
+
+    def encode_words(rank_map: Column) -> Column:
+        def ids(word: Column) -> Column:
+            long = F.when(F.size(word) > STRETCH_BYTES, _merge_in_stretches(word, rank_map, vocabulary.piece_array()))
+            return F.coalesce(long, _merge(word, rank_map))
+
+        return F.transform("words", ids)
 
     def assemble(encoded: Column) -> Column:
         def with_ids(doc: Column) -> Column:
@@ -92,96 +112,106 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary, slice_bytes: int = S
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     slices = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        split, f"words array<binary>, docs array<struct<doc_id: {id_type}, word_numbers: array<int>>>"
+        split, f"words array<array<long>>, docs array<struct<doc_id: {id_type}, word_numbers: array<int>>>"
     )
-    encoded_words = _bind(vocabulary.rank_map(), lambda ranks: F.transform("words", lambda word: _ids(word, ranks)))
-    return slices.select(F.inline(_bind(encoded_words, assemble)))
+    return slices.select(F.inline(_bind(_bind(vocabulary.rank_map(), encode_words), assemble)))
 
 
 def decode(ids: Column | str, vocabulary: BytePairVocabulary) -> Column:
     """The bytes that an array of ids stands for. A null array is empty, and a null or unknown id becomes U+FFFD."""
     # Spark joins only strings, but its casts to and from binary leave the bytes alone, valid UTF-8 or not.
     pieces = vocabulary.piece_array().cast("array<string>")
-    joined = F.array_join(F.transform(ids, lambda number: F.get(pieces, number)), "", "�")
+    joined = F.array_join(F.transform(ids, lambda number: F.get(pieces, number)), "", "\ufffd")
     return F.coalesce(joined, F.lit("")).cast("binary")
 
 
-def _number_words(docs: pa.RecordBatch, find_words: Callable[[str], list[str]]) -> pa.RecordBatch:
-    """One row: the distinct ``words`` of the documents, and each document as the numbers of its words."""
-    numbers = defaultdict(count().__next__)
-    numbered = [np.fromiter(map(numbers.__getitem__, find_words(text)), np.int32) for text in strings(docs["text"])]
-    word_numbers = arrays.list_array(arrays.offsets_of(list(map(len, numbered))), np.concatenate(numbered))
-    listed = arrays.struct_array(doc_id=docs["doc_id"], word_numbers=word_numbers)
-    words = pa.array(list(numbers), pa.binary())
-    return pa.record_batch(
-        {"words": arrays.list_array([0, len(words)], words), "docs": arrays.list_array([0, len(listed)], listed)}
-    )
-
-
-def _ids(word: Column, ranks: Column) -> Column:
-    """The ids of one word. A word that is a piece by itself is not merged at all."""
-
-    def rank_of(piece: Column) -> Column:
-        return F.try_element_at(F.get(ranks, (F.crc32(piece) % F.size(ranks)).cast("int")), piece)
-
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, start + 1, end - start))
-
-    def between_cuts(cuts: Column) -> Column:
-        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, at: rank_between(cuts[at], end))
+def _number_words(docs: pa.RecordBatch, vocabulary: BytePairVocabulary) -> pa.RecordBatch:
+    """One row: the distinct ``words`` of the documents, and each document as the numbers of its words.
 
-    length = F.length(word)
-    cuts = F.coalesce(_merge_in_stretches(rank_between, length), _merge(rank_between, F.lit(0), length))
-    return F.when(rank_of(word).isNotNull(), F.array(rank_of(word))).otherwise(_bind(cuts, between_cuts))
-
-
-def _merge(rank_between: RankBetween, start: Column, end: Column) -> Column:
-    """The offsets from ``start`` to ``end`` that are left as cuts between tokens once no merge applies.
-
-    Every byte begins as a token. The fold keeps, beside each cut, the rank of the piece that removing it would make,
-    and each step removes the cut with the lowest, which changes the ranks of its two neighbours only.
+    The usual pattern never matches across chunks, so it has to be run on the distinct ones only.
     """
-
-    def remove_best_cut(state: Column, _: Column) -> Column:
-        def without(at: Column) -> Column:
-            def cut(step: int) -> Column:
-                return F.get(state.cuts, at + step)
-
-            neighbours = F.array(rank_between(cut(-2), cut(1)), rank_between(cut(-1), cut(2)))
-            before, after = F.slice(state.ranks, 1, at - 1), F.slice(state.ranks, at + 3, end - start)
-            ranks = F.flatten(F.array(before, neighbours, after))
-            merged = F.struct(F.array_remove(state.cuts, cut(0)).alias("cuts"), ranks.alias("ranks"))
-            return F.when(at.isNull(), state).otherwise(merged)
-
-        return _bind(F.array_position(state.ranks, F.array_min(state.ranks)).cast("int") - 1, without)
-
-    cuts = F.sequence(start, end)
-    ranks = F.transform(cuts, lambda cut: F.when((cut > start) & (cut < end), rank_between(cut - 1, cut + 1)))
-    return F.aggregate(cuts, F.struct(cuts.alias("cuts"), ranks.alias("ranks")), remove_best_cut).cuts
-
-
-def _merge_in_stretches(rank_between: RankBetween, length: Column) -> Column:
-    """The cuts of :func:`_merge` for a whole word without its quadratic cost, or null if they cannot be vouched for.
+    parts = text_slices(docs["text"])
+    if vocabulary.pattern == SPLIT_PATTERN:
+        chunks = pa.concat_arrays([split_into_chunks(docs["text"][rows]) for rows in parts])
+    else:
+        chunks = arrays.list_array(np.arange(len(docs) + 1), docs["text"].cast(pa.large_binary()).fill_null(b""))
+    encoded, find_words = chunks.values.dictionary_encode(), regex.compile(vocabulary.pattern).findall
+    numbers, words_of_chunks, ends = defaultdict(count().__next__), [], [0]
+    for chunk in encoded.dictionary.to_numpy(zero_copy_only=False):
+        words_of_chunks += map(numbers.__getitem__, find_words(chunk.decode(errors="replace")))
+        ends.append(len(words_of_chunks))
+    in_order = arrays.list_array(ends, pa.array(words_of_chunks, pa.int32())).take(encoded.indices)
+    word_numbers = arrays.list_array(in_order.offsets.take(chunks.offsets), in_order.values)
+    columns = {
+        "words": _unmerged(list(map(str.encode, numbers)), vocabulary.ranks),
+        "docs": arrays.struct_array(doc_id=docs["doc_id"], word_numbers=word_numbers),
+    }
+    return pa.record_batch({name: arrays.list_array([0, len(values)], values) for name, values in columns.items()})
+
+
+def _unmerged(words: list[bytes], ranks: Mapping[bytes, int]) -> pa.Array:
+    """Each word as the ids of its bytes. One that is a piece by itself is that piece, whatever merging would give."""
+    own_ids = np.fromiter((ranks.get(word, -1) for word in words), np.int64, len(words))
+    data, offsets = arrays.flat_bytes(pa.array(words, pa.binary()))
+    is_piece = own_ids >= 0
+    is_used = np.repeat(~is_piece, np.diff(offsets))
+    is_used[offsets[:-1][is_piece]] = True
+    ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)[data[is_used]]
+    offsets = arrays.offsets_of(np.where(is_piece, 1, np.diff(offsets)))
+    ids[offsets[:-1][is_piece]] = own_ids[is_piece]
+    return arrays.list_array(offsets, ids)
+
+
+def _merge(word: Column, rank_map: Column) -> Column:
+    """Fold the merges over a word's bytes: each step makes the one with the lowest rank, which changes two cells."""
+
+    def cell(left: Column, right: Column, place_bits: Column) -> Column:
+        candidates = rank_map[(left * _BUCKET_STRIDE).bitwiseAND(_BUCKETS - 1).bitwiseXOR(right)]
+        return F.coalesce(F.try_element_at(candidates, left), F.lit(_NO_MERGE)).bitwiseOR(place_bits).bitwiseOR(right)
+
+    def merge_best(cells: Column, _: Column) -> Column:
+        def merge_at(best: Column) -> Column:
+            merged, place_bits = F.shiftright(best, _RANK_SHIFT), best.bitwiseAND(_PLACE_BITS)
+
+            def rebuild(place: Column) -> Column:
+                previous, following = (F.get(cells, place + step).bitwiseAND(_MAX_ID) for step in (-2, 1))
+                changed = F.array(cell(previous, merged, place_bits - _ONE_PLACE), cell(merged, following, place_bits))
+                moved = F.transform(F.slice(cells, place + 3, F.size(cells)), lambda later: later - _ONE_PLACE)
+                return F.flatten(F.array(F.slice(cells, 1, place - 1), changed, moved))
+
+            place = F.shiftright(place_bits, _PLACE_SHIFT).cast("int")
+            return F.when(best < _NO_MERGE, _bind(place, rebuild)).otherwise(cells)
+
+        return _bind(F.array_min(cells), merge_at)
+
+    def first_cell(byte: Column, place: Column) -> Column:
+        return cell(F.get(word, place - 1), byte, F.shiftleft(place.cast("long"), _PLACE_SHIFT))
+
+    # A merge of the last token leaves a null cell behind it.
+    cells = F.array_compact(F.aggregate(word, F.transform(word, first_cell), merge_best))
+    return F.transform(cells, lambda token: token.bitwiseAND(_MAX_ID).cast("int"))
+
+
+def _merge_in_stretches(word: Column, rank_map: Column, pieces: Column) -> Column:
+    """The ids of :func:`_merge` without its quadratic cost, or null if they cannot be vouched for.
 
     A sequence of tokens is the encoding of its bytes exactly if each two neighbours are the encoding of theirs. So the
-    cuts before a stretch stand, provided that merging it leaves the first of the reopened tokens as it was.
+    tokens before a stretch stand, provided that merging it leaves the first of the reopened tokens as it was.
     """
 
-    def extend(cuts: Column, start: Column) -> Column:
-        n_closed = F.greatest(F.size(cuts) - 1 - REOPENED_TOKENS, F.lit(0))
+    def extend(ids: Column, start: Column) -> Column:
+        n_closed = F.greatest(F.size(ids) - REOPENED_TOKENS, F.lit(0))
+        reopened = F.slice(ids, n_closed + 1, REOPENED_TOKENS)
+        n_bytes = F.aggregate(reopened, F.lit(0), lambda total, token: total + F.length(pieces[token]))
+        stretch = F.slice(word, start - n_bytes + 1, n_bytes + STRETCH_BYTES)
 
         def joined(rest: Column) -> Column:
-            fits = rest[1] == cuts[n_closed + 1]
-            return F.when(n_closed == 0, rest).when(fits, F.concat(F.slice(cuts, 1, n_closed), rest))
+            return F.when((n_closed == 0) | (rest[0] == ids[n_closed]), F.concat(F.slice(ids, 1, n_closed), rest))
 
-        rest = _bind(
-            F.array(cuts[n_closed], F.least(start + STRETCH_BYTES, length)),
-            lambda bounds: _merge(rank_between, bounds[0], bounds[1]),
-        )
-        return F.when(cuts.isNotNull(), _bind(rest, joined))
+        return _bind(_bind(stretch, lambda some: _merge(some, rank_map)), joined)
 
-    starts = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(STRETCH_BYTES))
-    return F.aggregate(starts, F.array(F.lit(0)), extend)
+    starts = F.sequence(F.lit(0), F.size(word) - 1, F.lit(STRETCH_BYTES))
+    return F.aggregate(starts, F.array().cast("array<int>"), extend)
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -189,6 +219,5 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
-def _literal(values: list, data_type: str) -> Column:
-    """A large constant, handed over as one text that the optimizer folds."""
-    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
+def _json(values: list) -> Column:
+    return F.lit(json.dumps(values, separators=(",", ":")))

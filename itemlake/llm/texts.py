@@ -1,7 +1,7 @@
 """Splitting a column of texts into words, a bounded slice at a time."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from itemlake.llm.arrays import binary_array, flat_bytes, offsets_of, portions, true_runs
+from itemlake.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, portions, true_runs
 
 # The two kinds of word. The second leaves out A-Z and is meant for lower-cased text.
 NON_SPACE = r"[^\x20\x09-\x0D]+"
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The white space characters beyond ASCII, and the one by which SentencePiece writes a space.
+WIDE_SPACES = (*"\x85\xa0\u1680", *map(chr, range(0x2000, 0x200B)), *"\u2028\u2029\u202f\u205f\u3000", "\u2581")
+
 SLICE_BYTES = 2**20
 
 
@@ -30,9 +33,23 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(*bounds) for bounds in portions(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)]
 
 
-def strings(texts: pa.Array) -> Iterator[str]:
-    """The texts one by one. Null is empty, and bytes that are no valid UTF-8 become U+FFFD."""
-    return (text.as_py().decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b""))
+def split_into_chunks(texts: pa.Array) -> pa.ListArray:
+    """The bytes of each text, cut before every space that follows a visible character and is not the last.
+
+    Most tokenizers let no token reach across such a cut, so a chunk has the same tokens wherever it stands. A null or
+    empty text has no chunks.
+    """
+    data, offsets = flat_bytes(texts)
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    may_be_blank = np.zeros((256, 256), bool)
+    may_be_blank[:, : ord(" ") + 1] = True
+    for character in WIDE_SPACES:
+        may_be_blank[tuple(character.encode()[-2:])] = True
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = ~may_be_blank[data[spaces - 2], data[spaces - 1]]
+    is_cut[offsets - 1], is_cut[offsets] = False, True
+    cuts = np.flatnonzero(is_cut)
+    return list_array(np.searchsorted(cuts, offsets), binary_array(data, cuts))
 
 
 def over_texts(

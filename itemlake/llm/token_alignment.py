@@ -10,8 +10,8 @@ one of them does not give back. Rows are aligned one by one and count as documen
 null ids stay as they are, and other columns are not read. Long texts are aligned whole. No documents give no rows.
 """
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from itemlake.llm import arrays
 from itemlake.llm.corpus import unused_name
 from itemlake.llm.galloping import mutual_ranks
-from itemlake.llm.texts import text_slices
-from itemlake.llm.tokenizer_files import Tokenizer, Tokens, split_into_chunks
+from itemlake.llm.texts import split_into_chunks, text_slices
+from itemlake.llm.tokenizer_files import Tokenizer, Tokens
 from itemlake.scratch import materialize, materialize_measured
 
 SLICE_BYTES = 16 * 2**20
@@ -102,13 +102,19 @@ def score_links(paired: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> Da
 
 def _align_slice(docs: pa.RecordBatch, a: Tokenizer, b: Tokenizer) -> Iterator[pa.RecordBatch]:
     parts = text_slices(docs["text"])
-    chunks = pa.concat_arrays([split_into_chunks(docs["text"][rows]) for rows in parts])
+    chunks = pa.concat_arrays([split_into_chunks(_behind_a_space(docs["text"][rows])) for rows in parts])
     encoded = chunks.values.dictionary_encode()
     numbered, aligned = arrays.list_array(chunks.offsets, encoded.indices), _AlignedChunks(encoded.dictionary, a, b)
     for rows in parts:
         yield pa.record_batch([docs["doc_id"][rows], *aligned.gather(numbered[rows])], ["doc_id", *ALIGNMENT])
 
 
+def _behind_a_space(texts: pa.Array) -> pa.Array:
+    data, offsets = arrays.flat_bytes(texts)
+    has_text = np.diff(offsets) > 0
+    return arrays.binary_array(np.insert(data, offsets[:-1][has_text], ord(" ")), offsets + arrays.offsets_of(has_text))
+
+
 class _AlignedChunks:
     """The alignment of distinct chunks laid end to end. A chunk that is not ``faithful`` to its bytes has no tokens."""
 
@@ -170,7 +176,7 @@ def _across_rows(places: pa.ListArray, tokens_before: np.ndarray) -> np.ndarray:
     return values + np.repeat(tokens_before[:-1], np.diff(offsets))
 
 
-def _over_alignments(kernel, return_type: str):
+def _over_alignments(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A function of columns that applies ``kernel`` to a bounded number of tokens at a time."""
 
     def by_part(*columns: pa.Array) -> pa.Array:
@@ -210,4 +216,4 @@ def _digest_groups(a_ids: pa.Array, b_ids: pa.Array, a_cuts: pa.Array, b_cuts: p
     written[offsets[:-1][ids == 0]], written[offsets[1:] - 1] = ord("0"), ord(",")
     written[side_ends[::2]], written[side_ends[1::2]] = ord("|"), ord(";")
     rows = pairwise(offsets[a_offsets + b_offsets].tolist())
-    return pa.array([hashlib.sha256(written[start : end - 1]).hexdigest() if start < end else "" for start, end in rows])
+    return pa.array([sha256(written[start : end - 1]).hexdigest() if start < end else "" for start, end in rows])

@@ -1,8 +1,4 @@
-"""Tokenizers that tell which bytes each token stands for, and encode a text chunk by chunk.
-
-A text is given a leading space and cut into *chunks* before each space that follows a visible character and is not the
-last. No token of these tokenizers reaches across such a cut, so a chunk has the same tokens wherever it stands.
-"""
+"""Tokenizers that tell which bytes each token stands for, and encode chunks of text that begin with a space."""
 
 import json
 import os
@@ -14,7 +10,6 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 import tokenizers
 
@@ -113,30 +108,5 @@ class SentencePieceTokenizer:
         return Tokens(np.concatenate([np.empty(0, np.int32), *ids]), arrays.offsets_of(counts))
 
 
-def split_into_chunks(texts: pa.Array) -> pa.ListArray:
-    """The chunks of each text, as bytes. A null or empty text has none."""
-    data, offsets = arrays.flat_bytes(texts)
-    has_text = np.diff(offsets) > 0
-    data, offsets = np.insert(data, offsets[:-1][has_text], ord(" ")), offsets + arrays.offsets_of(has_text)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_MAY_END_A_SPACE[data[spaces - 2], data[spaces - 1]]
-    is_cut[offsets - 1], is_cut[offsets] = False, True
-    cuts = np.flatnonzero(is_cut)
-    return arrays.list_array(np.searchsorted(cuts, offsets), arrays.binary_array(data, cuts))
-
-
 def _read(path: str | None, default_name: str) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
-
-
-def _space_endings() -> np.ndarray:
-    """Which two bytes may be the last of a white space character or of the space mark."""
-    endings = np.zeros((256, 256), bool)
-    endings[:, : ord(" ") + 1] = True
-    for character in regex.findall(rf"[\s{SPACE_MARK}]", "".join(map(chr, range(0x80, 0x3001)))):
-        endings[tuple(character.encode()[-2:])] = True
-    return endings
-
-
-_MAY_END_A_SPACE = _space_endings()
