@@ -1,7 +1,7 @@
 """Splitting a column of texts into words, a bounded slice at a time."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,15 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(*bounds) for bounds in portions(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)]
 
 
+def number_values(parts: Iterable[pa.ListArray]) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct values in some arrays of lists, and all the lists as the numbers of their values."""
+    parts = list(parts)
+    encoded = pa.chunked_array([part.flatten() for part in parts], pa.binary()).dictionary_encode().chunks
+    numbers = pa.concat_arrays([pa.array([], pa.int32()), *(chunk.indices for chunk in encoded)])
+    sizes = np.concatenate([np.empty(0, np.int32), *(np.diff(part.offsets) for part in parts)])
+    return encoded[-1].dictionary if encoded else pa.array([], pa.binary()), list_array(offsets_of(sizes), numbers)
+
+
 def split_into_chunks(texts: pa.Array) -> pa.ListArray:
     """The bytes of each text, cut before every space that follows a visible character and is not the last.
 
@@ -49,7 +58,7 @@ def split_into_chunks(texts: pa.Array) -> pa.ListArray:
     is_cut[spaces] = ~may_be_blank[data[spaces - 2], data[spaces - 1]]
     is_cut[offsets - 1], is_cut[offsets] = False, True
     cuts = np.flatnonzero(is_cut)
-    return list_array(np.searchsorted(cuts, offsets), binary_array(data, cuts))
+    return list_array(np.searchsorted(cuts, offsets), binary_array(data, cuts).cast(pa.binary()))
 
 
 def over_texts(

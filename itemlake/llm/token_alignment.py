@@ -17,22 +17,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemlake.llm import arrays
 from itemlake.llm.corpus import unused_name
 from itemlake.llm.galloping import mutual_ranks
-from itemlake.llm.texts import split_into_chunks, text_slices
+from itemlake.llm.texts import number_values, split_into_chunks, text_slices
 from itemlake.llm.tokenizer_files import Tokenizer, Tokens
 from itemlake.scratch import materialize, materialize_measured
 
-SLICE_BYTES = 16 * 2**20
-PART_TOKENS = 2**18
+SLICE_BYTES = 48 * 2**20
+CHUNKS_PER_PART = 2**14
 # At most this many id pairs, the most frequent ones, are broadcast. The others are joined by a shuffle.
 BROADCAST_PAIRS = 2**20
 
 ALIGNMENT = ("a_ids", "b_ids", "a_cuts", "b_cuts", "first_b", "last_b")
+SUMMARY = dict.fromkeys(("n_a", "n_b", "n_groups"), "long") | {
+    "groups_sha256": "string",
+    "pairs": "array<struct<a_id: int, b_id: int, n_links: int>>",
+}
 SCORES = ("n_links", "n_best", "count_sum")
 
 
@@ -42,29 +46,27 @@ def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer, slice_bytes: int =
     Group ``g`` ends after ``a_cuts[g]`` tokens of A and ``b_cuts[g]`` of B. Token ``i`` of A overlaps those of B from
     ``first_b[i]`` to ``last_b[i]``, counted from 0. ``slice_bytes`` of text share their distinct chunks.
     """
+    return _map_alignments(docs, a, b, slice_bytes, lambda aligned: aligned, dict.fromkeys(ALIGNMENT, "array<int>"))
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], slice_bytes):
-                yield from _align_slice(batch[rows], a, b)
-
-    columns = ", ".join([docs.schema["doc_id"].simpleString(), *(f"{name}:array<int>" for name in ALIGNMENT)])
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(align, f"struct<{columns}>")
 
+def summarise_alignments(docs: DataFrame, a: Tokenizer, b: Tokenizer, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """The rows of :func:`align_tokens`, condensed where they are made, since they are many times larger than the text.
 
-def linked_pairs() -> Column:
-    """Of a row of :func:`align_tokens`: each distinct pair of an ``a_id`` and a ``b_id`` with its ``n_links``."""
-    pairs = _over_alignments(_count_pairs, "array<struct<a_id: int, b_id: int, n_links: int>>")
-    return pairs("a_ids", "b_ids", "first_b", "last_b").alias("pairs")
+    ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups. ``groups_sha256`` digests the groups written as
+    ``a1,a2|b1;a3|b2,b3``, and is '' for none. ``pairs`` has each linked ``a_id`` and ``b_id`` with their ``n_links``.
+    """
 
+    def summarise(aligned: pa.RecordBatch) -> pa.RecordBatch:
+        doc_ids, a_ids, b_ids, a_cuts, b_cuts, first_b, last_b = aligned.columns
+        sizes = (pc.list_value_length(lists).cast(pa.int64()) for lists in (a_ids, b_ids, a_cuts))
+        digests, pairs = _digest_groups(a_ids, b_ids, a_cuts, b_cuts), _count_pairs(a_ids, b_ids, first_b, last_b)
+        return pa.record_batch([doc_ids, *sizes, digests, pairs], ["doc_id", *SUMMARY])
 
-def groups_digest() -> Column:
-    """Of a row of :func:`align_tokens`: the SHA-256 of its groups written as ``a1,a2|b1;a3|b2,b3``, or '' for none."""
-    return _over_alignments(_digest_groups, "string")("a_ids", "b_ids", "a_cuts", "b_cuts")
+    return _map_alignments(docs, a, b, slice_bytes, summarise, SUMMARY)
 
 
 def pair_counts(paired: DataFrame) -> DataFrame:
-    """The map between the vocabularies, from rows with the column of :func:`linked_pairs`.
+    """The map between the vocabularies, from the ``pairs`` of :func:`summarise_alignments`.
 
     Per ``a_id`` and ``b_id``: the ``n_docs`` that link them, and whether that ``is_best`` for the A id, ties included.
     """
@@ -73,7 +75,7 @@ def pair_counts(paired: DataFrame) -> DataFrame:
 
 
 def score_links(paired: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
-    """Replace the column of :func:`linked_pairs` by how usual each row's links are in the whole table.
+    """Replace the ``pairs`` of :func:`summarise_alignments` by how usual each row's links are in the whole table.
 
     Of its ``n_links``, ``n_best`` are their A id's best, and ``count_sum`` adds up their ``n_docs``. A pair that holds
     over one part in ``broadcast_pairs`` of all counts is looked up where the documents lie. Only the other pairs are
@@ -100,11 +102,27 @@ def score_links(paired: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> Da
     return rows.drop("pairs", *SCORES).join(totals, row, "left").drop(row).fillna(0, SCORES)
 
 
+def _map_alignments(
+    docs: DataFrame,
+    a: Tokenizer,
+    b: Tokenizer,
+    slice_bytes: int,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    types: dict[str, str],
+) -> DataFrame:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], slice_bytes):
+                yield from map(finish, _align_slice(batch[rows], a, b))
+
+    columns = ", ".join([docs.schema["doc_id"].simpleString(), *map(":".join, types.items())])
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(align, f"struct<{columns}>")
+
+
 def _align_slice(docs: pa.RecordBatch, a: Tokenizer, b: Tokenizer) -> Iterator[pa.RecordBatch]:
     parts = text_slices(docs["text"])
-    chunks = pa.concat_arrays([split_into_chunks(_behind_a_space(docs["text"][rows])) for rows in parts])
-    encoded = chunks.values.dictionary_encode()
-    numbered, aligned = arrays.list_array(chunks.offsets, encoded.indices), _AlignedChunks(encoded.dictionary, a, b)
+    chunks, numbered = number_values(split_into_chunks(_behind_a_space(docs["text"][rows])) for rows in parts)
+    aligned = _AlignedChunks(chunks, a, b)
     for rows in parts:
         yield pa.record_batch([docs["doc_id"][rows], *aligned.gather(numbered[rows])], ["doc_id", *ALIGNMENT])
 
@@ -119,14 +137,10 @@ class _AlignedChunks:
     """The alignment of distinct chunks laid end to end. A chunk that is not ``faithful`` to its bytes has no tokens."""
 
     def __init__(self, chunks: pa.Array, a: Tokenizer, b: Tokenizer):
-        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
-        a_tokens, b_tokens = a.encode(texts), b.encode(texts)
-        self.faithful = _spells(a, a_tokens, chunks) & _spells(b, b_tokens, chunks)
-        self.a, self.b = (
-            Tokens(ids[np.repeat(self.faithful, np.diff(offsets))], arrays.offsets_of(np.diff(offsets) * self.faithful))
-            for ids, offsets in (a_tokens, b_tokens)
-        )
-        self.last_b, self.ends_group = mutual_ranks(_ends(a, self.a), self.a.offsets, _ends(b, self.b), self.b.offsets)
+        starts = range(0, max(len(chunks), 1), CHUNKS_PER_PART)
+        parts = (_align_chunks(chunks[at : at + CHUNKS_PER_PART], a, b) for at in starts)
+        self.faithful, a_ids, n_a, b_ids, n_b, self.last_b, self.ends_group = map(np.concatenate, zip(*parts))
+        self.a, self.b = Tokens(a_ids, arrays.offsets_of(n_a)), Tokens(b_ids, arrays.offsets_of(n_b))
 
     def gather(self, docs: pa.ListArray) -> list[pa.Array]:
         """The columns of :func:`align_tokens` for documents that are given as the numbers of their chunks."""
@@ -139,7 +153,7 @@ class _AlignedChunks:
         b_before = arrays.offsets_of(n_b)
         a_offsets, b_offsets = arrays.offsets_of(n_a)[first_chunk], b_before[first_chunk]
 
-        b_shift = b_before[:-1] - np.repeat(b_offsets[:-1], np.diff(first_chunk)) - self.b.offsets[chunks]
+        b_shift = b_before[:-1] - np.repeat(b_offsets[:-1], np.diff(first_chunk))
         last_b, ends_group = self.last_b[a] + b_shift[chunk_of_a], self.ends_group[a]
         _, place = arrays.expand(0, np.diff(a_offsets))
         first_b = np.where(place > 0, np.roll(last_b + ends_group, 1), 0)
@@ -155,6 +169,20 @@ class _AlignedChunks:
         return [arrays.list_array(offsets, values.astype(np.int32)) for offsets, values in columns]
 
 
+def _align_chunks(chunks: pa.Array, a: Tokenizer, b: Tokenizer) -> tuple[np.ndarray, ...]:
+    """Which chunks are faithful, their ids and counts of A and B, and where in its chunk each token of A ends."""
+    texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+    encoded = a.encode(texts), b.encode(texts)
+    faithful = _spells(a, encoded[0], chunks) & _spells(b, encoded[1], chunks)
+    of_a, of_b = (
+        Tokens(ids[np.repeat(faithful, np.diff(offsets))], arrays.offsets_of(np.diff(offsets) * faithful))
+        for ids, offsets in encoded
+    )
+    ranks, ends_group = mutual_ranks(_ends(a, of_a), of_a.offsets, _ends(b, of_b), of_b.offsets)
+    last_b = (ranks - np.repeat(of_b.offsets[:-1], np.diff(of_a.offsets))).astype(np.int32)
+    return faithful, of_a.ids, np.diff(of_a.offsets), of_b.ids, np.diff(of_b.offsets), last_b, ends_group
+
+
 def _spells(tokenizer: Tokenizer, tokens: Tokens, chunks: pa.Array) -> np.ndarray:
     """Whether the pieces of each chunk's tokens are its bytes."""
     data, offsets = arrays.flat_bytes(tokenizer.pieces.take(tokens.ids))
@@ -176,16 +204,6 @@ def _across_rows(places: pa.ListArray, tokens_before: np.ndarray) -> np.ndarray:
     return values + np.repeat(tokens_before[:-1], np.diff(offsets))
 
 
-def _over_alignments(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """A function of columns that applies ``kernel`` to a bounded number of tokens at a time."""
-
-    def by_part(*columns: pa.Array) -> pa.Array:
-        parts = arrays.portions(np.diff(columns[0].offsets.to_numpy()), PART_TOKENS)
-        return pa.concat_arrays([kernel(*(column[start:end] for column in columns)) for start, end in parts])
-
-    return F.arrow_udf(by_part, return_type)
-
-
 def _count_pairs(a_ids: pa.Array, b_ids: pa.Array, first_b: pa.Array, last_b: pa.Array) -> pa.Array:
     (a, a_offsets), (b, b_offsets) = _flat(a_ids), _flat(b_ids)
     first = _across_rows(first_b, b_offsets)

@@ -45,7 +45,7 @@ class Tokenizer(Protocol):
 class ByteLevelTokenizer:
     """A byte-level tokenizer of the ``tokenizers`` library."""
 
-    definition: str
+    library: tokenizers.Tokenizer
     pieces: pa.Array
 
     @classmethod
@@ -58,20 +58,20 @@ class ByteLevelTokenizer:
         others = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
         to_latin_1 = dict(enumerate(others, start=256))
         tokenizer = tokenizers.Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         pieces = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
         for entry, number in tokenizer.get_vocab(with_added_tokens=False).items():
             pieces.setdefault(number, entry.translate(to_latin_1).encode("latin-1", errors="replace"))
-        return cls(definition, pa.array([pieces.get(number, b"") for number in range(max(pieces) + 1)]))
+        return cls(tokenizer, pa.array([pieces.get(number, b"") for number in range(max(pieces) + 1)]))
 
     def encode(self, chunks: list[str]) -> Tokens:
-        tokenizer = tokenizers.Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # This setting does not travel with the tokenizer to a task.
+        self.library.encode_special_tokens = True
         ids, counts = [], []
         for at in range(0, len(chunks), CHUNKS_PER_CALL):
             some = chunks[at : at + CHUNKS_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoded = self.library.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.int32))
             counts.extend(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist())
         return Tokens(np.concatenate([np.empty(0, np.int32), *ids]), arrays.offsets_of(counts))
@@ -81,14 +81,13 @@ class ByteLevelTokenizer:
 class SentencePieceTokenizer:
     """A SentencePiece model that puts a space before every text."""
 
-    model: bytes
+    library: sentencepiece.SentencePieceProcessor
     pieces: pa.Array
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "SentencePieceTokenizer":
         """Read a model file, by default from the folder that ``TOKENIZER_DIR`` names."""
-        model = _read(path, DEFAULT_SENTENCEPIECE_FILE)
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        processor = sentencepiece.SentencePieceProcessor(model_proto=_read(path, DEFAULT_SENTENCEPIECE_FILE))
         written = processor.id_to_piece(list(range(len(processor))))
         if any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in written):
             raise ValueError("the model's pieces must not reach from one word into the next")
@@ -96,13 +95,12 @@ class SentencePieceTokenizer:
             bytes.fromhex(piece[3:5]) if processor.is_byte(number) else piece.replace(SPACE_MARK, " ").encode()
             for number, piece in enumerate(written)
         ]
-        return cls(model, pa.array(pieces))
+        return cls(processor, pa.array(pieces))
 
     def encode(self, chunks: list[str]) -> Tokens:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
         ids, counts = [], []
         for at in range(0, len(chunks), CHUNKS_PER_CALL):
-            encoded = processor.encode([chunk[1:] for chunk in chunks[at : at + CHUNKS_PER_CALL]], num_threads=1)
+            encoded = self.library.encode([chunk[1:] for chunk in chunks[at : at + CHUNKS_PER_CALL]], num_threads=1)
             ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
             counts.extend(map(len, encoded))
         return Tokens(np.concatenate([np.empty(0, np.int32), *ids]), arrays.offsets_of(counts))

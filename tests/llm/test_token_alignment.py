@@ -6,15 +6,13 @@ from random import Random
 
 import numpy as np
 import pytest
-import sentencepiece
-import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 
 from itemlake.llm import queries
 from itemlake.llm.arrays import offsets_of
 from itemlake.llm.galloping import mutual_ranks
-from itemlake.llm.token_alignment import align_tokens, groups_digest, linked_pairs, pair_counts, score_links
+from itemlake.llm.token_alignment import align_tokens, pair_counts, score_links, summarise_alignments
 from itemlake.llm.tokenizer_files import ByteLevelTokenizer, SentencePieceTokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tuples, with_clashing_columns
 
@@ -27,9 +25,8 @@ def pair():
 @pytest.fixture(scope="module")
 def align_whole(pair):
     """The columns of an alignment, from the libraries' encodings of the whole text."""
-    byte_level = tokenizers.Tokenizer.from_str(pair[0].definition)
+    byte_level, processor = (tokenizer.library for tokenizer in pair)
     byte_level.encode_special_tokens = True
-    processor = sentencepiece.SentencePieceProcessor(model_proto=pair[1].model)
     a_pieces, b_pieces = (tokenizer.pieces.to_pylist() for tokenizer in pair)
 
     def align(text):
@@ -93,9 +90,11 @@ def test_chunks_give_the_alignment_of_whole_texts(spark, pair, align_whole):
     parts = [*"     \n\t\r  　\u0085\x1c'.1éà漢🙂", "'s", "the", "word", "<s>", "<|endoftext|>", "<0x41>"]
     texts = [*ODD_TEXTS, " ", "a ", " a", "a  ", "mark▁inside of it", "a▁ b", prose(1, 100_000), "ab" * 20_000]
     texts += ["".join(random.choices(parts, k=random.randint(1, 12))) for _ in range(3000)]
-    aligned = align_tokens(documents(spark, texts), *pair, slice_bytes=20_000).withColumn("digest", groups_digest())
-    expected = list(map(align_whole, texts))
-    assert tuples(aligned) == tuples((at, *columns, digest_of(columns)) for at, columns in enumerate(expected))
+    docs, expected = documents(spark, texts), list(map(align_whole, texts))
+    aligned = align_tokens(docs, *pair, slice_bytes=20_000)
+    assert tuples(aligned) == tuples((at, *columns) for at, columns in enumerate(expected))
+    digests = summarise_alignments(docs, *pair).select("doc_id", "groups_sha256")
+    assert tuples(digests) == tuples(enumerate(map(digest_of, expected)))
     assert not expected[texts.index("mark▁inside of it")][0]
 
 
@@ -103,8 +102,8 @@ def test_chunks_give_the_alignment_of_whole_texts(spark, pair, align_whole):
 def test_links_are_scored_alike_however_many_pairs_are_broadcast(spark, pair, align_whole, broadcast_pairs):
     texts = [*(prose(seed, 30) for seed in range(12)), "twice", "twice", None, ""]
     ids = [*range(11), None, 20, 20, 21, 22]
-    paired = align_tokens(with_clashing_columns(documents(spark, texts, ids)), *pair).select("doc_id", linked_pairs())
-    scored = score_links(paired.selectExpr("*", "7 AS row"), broadcast_pairs)
+    paired = summarise_alignments(with_clashing_columns(documents(spark, texts, ids)), *pair)
+    scored = score_links(paired.selectExpr("doc_id", "pairs", "7 AS row"), broadcast_pairs)
     assert tuples(scored) == tuples((at, 7, *scores) for at, scores in zip(ids, scores_of(map(align_whole, texts))))
 
 
@@ -116,7 +115,7 @@ def test_pairs_that_tie_are_both_the_best(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_no_rows_and_no_tokens(spark, pair, texts):
-    paired = align_tokens(documents(spark, texts), *pair).select(groups_digest().alias("digest"), linked_pairs())
+    paired = summarise_alignments(documents(spark, texts), *pair).select("groups_sha256", "pairs")
     assert tuples(score_links(paired)) == [("", 0, 0, 0)] * len(texts)
 
 
