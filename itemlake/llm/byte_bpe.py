@@ -13,25 +13,25 @@ Letters and digits are those of the ``regex`` module, which may know a few more
 import json
 import os
 from base64 import b64decode, b64encode
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemlake.llm import arrays
-from itemlake.llm.texts import split_into_chunks, text_slices
+from itemlake.llm.texts import number_values, split_into_chunks, text_slices
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern by which the GPT-2 family of vocabularies splits a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SLICE_BYTES = 32 * 2**20
+SLICE_BYTES = 48 * 2**20
+CHUNKS_PER_PART, WORDS_PER_PART = 2**14, 2**17
 # A long word is merged this many bytes at a time, together with the last tokens of what came before.
 STRETCH_BYTES = 128
 REOPENED_TOKENS = 8
@@ -39,10 +39,10 @@ REOPENED_TOKENS = 8
 # During the fold a token is one long, its *cell*: the rank of merging it into the token before, its place, and its id.
 # So the smallest cell of a word tells the next merge and where to make it.
 _PLACE_SHIFT, _RANK_SHIFT = 20, 43
-_MAX_ID = 2**_PLACE_SHIFT - 1
-_ONE_PLACE, _PLACE_BITS = 2**_PLACE_SHIFT, 2**_RANK_SHIFT - 2**_PLACE_SHIFT
+_MAX_ID, _MAX_PLACE = 2**_PLACE_SHIFT - 1, 2 ** (_RANK_SHIFT - _PLACE_SHIFT) - 1
+_ONE_PLACE, _PLACE_BITS = 1 << _PLACE_SHIFT, _MAX_PLACE << _PLACE_SHIFT
 _NO_MERGE = _MAX_ID << _RANK_SHIFT
-_BUCKETS, _BUCKET_STRIDE = 2**16, 40503
+_SLOT_STRIDE = 40503
 
 
 @dataclass(frozen=True)
@@ -67,17 +67,22 @@ class BytePairVocabulary:
             entries = filter(None, map(bytes.split, file))
             return cls({b64decode(piece): int(rank) for piece, rank in entries}, pattern)
 
+    @property
+    def n_slots(self) -> int:
+        """The first power of two above all ids."""
+        return 1 << max(self.ranks.values()).bit_length()
+
     def rank_map(self) -> Column:
-        """A literal with the rank of every two pieces that join into one.
+        """A literal with the rank of every two pieces that join into one, as the cell of the right one.
 
         Spark searches a map entry by entry, so there is a small one per hash of the two ids, keyed by the left id.
         """
-        maps = [{} for _ in range((max(self.ranks.values()) | _BUCKETS - 1) + 1)]
+        maps = [{} for _ in range(self.n_slots)]
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
                 left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
                 if left is not None and right is not None:
-                    maps[(left * _BUCKET_STRIDE & _BUCKETS - 1) ^ right][left] = rank << _RANK_SHIFT
+                    maps[(left * _SLOT_STRIDE ^ right) % len(maps)][left] = rank << _RANK_SHIFT | right
         # Binding the text leaves the parsing to the tasks, which is quicker than sending them the parsed maps.
         parsed = _bind(_json(maps), lambda text: F.from_json(text, "array<map<string, long>>"))
         return parsed.cast("array<map<long, long>>")
@@ -97,9 +102,12 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary, slice_bytes: int = S
                 yield _number_words(batch[rows], vocabulary)
 
     def encode_words(rank_map: Column) -> Column:
+        def merge(word: Column) -> Column:
+            return _bind(word.cast("array<long>"), lambda longs: _merge(longs, rank_map, vocabulary.n_slots))
+
         def ids(word: Column) -> Column:
-            long = F.when(F.size(word) > STRETCH_BYTES, _merge_in_stretches(word, rank_map, vocabulary.piece_array()))
-            return F.coalesce(long, _merge(word, rank_map))
+            long = F.when(F.size(word) > STRETCH_BYTES, _merge_in_stretches(word, merge, vocabulary.piece_array()))
+            return F.coalesce(long, merge(word))
 
         return F.transform("words", ids)
 
@@ -112,7 +120,7 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary, slice_bytes: int = S
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     slices = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        split, f"words array<array<long>>, docs array<struct<doc_id: {id_type}, word_numbers: array<int>>>"
+        split, f"words array<array<int>>, docs array<struct<doc_id: {id_type}, word_numbers: array<int>>>"
     )
     return slices.select(F.inline(_bind(_bind(vocabulary.rank_map(), encode_words), assemble)))
 
@@ -126,60 +134,84 @@ def decode(ids: Column | str, vocabulary: BytePairVocabulary) -> Column:
 
 
 def _number_words(docs: pa.RecordBatch, vocabulary: BytePairVocabulary) -> pa.RecordBatch:
-    """One row: the distinct ``words`` of the documents, and each document as the numbers of its words.
+    """One row: the distinct ``words`` of the documents, as runs of byte ids, and each document as their numbers.
 
     The usual pattern never matches across chunks, so it has to be run on the distinct ones only.
     """
-    parts = text_slices(docs["text"])
+    find_words, texts = regex.compile(vocabulary.pattern).findall, docs["text"]
     if vocabulary.pattern == SPLIT_PATTERN:
-        chunks = pa.concat_arrays([split_into_chunks(docs["text"][rows]) for rows in parts])
+        chunks, docs_as_chunks = number_values(split_into_chunks(texts[rows]) for rows in text_slices(texts))
     else:
-        chunks = arrays.list_array(np.arange(len(docs) + 1), docs["text"].cast(pa.large_binary()).fill_null(b""))
-    encoded, find_words = chunks.values.dictionary_encode(), regex.compile(vocabulary.pattern).findall
-    numbers, words_of_chunks, ends = defaultdict(count().__next__), [], [0]
-    for chunk in encoded.dictionary.to_numpy(zero_copy_only=False):
-        words_of_chunks += map(numbers.__getitem__, find_words(chunk.decode(errors="replace")))
-        ends.append(len(words_of_chunks))
-    in_order = arrays.list_array(ends, pa.array(words_of_chunks, pa.int32())).take(encoded.indices)
-    word_numbers = arrays.list_array(in_order.offsets.take(chunks.offsets), in_order.values)
+        whole = arrays.list_array(np.arange(len(docs) + 1), texts.cast(pa.binary()).fill_null(b""))
+        chunks, docs_as_chunks = number_values([whole])
+
+    def words_of(some: pa.Array) -> pa.ListArray:
+        found = [find_words(chunk.decode(errors="replace")) for chunk in some.to_numpy(zero_copy_only=False)]
+        return pa.array(found, pa.list_(pa.binary()))
+
+    starts = range(0, len(chunks), CHUNKS_PER_PART)
+    words, chunks_as_words = number_values(words_of(chunks[at : at + CHUNKS_PER_PART]) for at in starts)
+    starts = range(0, len(words), WORDS_PER_PART)
+    runs, words_as_runs = number_values(_unmerged(words[at : at + WORDS_PER_PART], vocabulary.ranks) for at in starts)
+    chunks_as_runs = _substitute(chunks_as_words, words_as_runs)
+    word_numbers = pa.concat_arrays([_substitute(docs_as_chunks[rows], chunks_as_runs) for rows in text_slices(texts)])
+    packed_ids, offsets = arrays.flat_bytes(runs)
     columns = {
-        "words": _unmerged(list(map(str.encode, numbers)), vocabulary.ranks),
+        "words": arrays.list_array(offsets // 4, packed_ids.view(np.int32)),
         "docs": arrays.struct_array(doc_id=docs["doc_id"], word_numbers=word_numbers),
     }
     return pa.record_batch({name: arrays.list_array([0, len(values)], values) for name, values in columns.items()})
 
 
-def _unmerged(words: list[bytes], ranks: Mapping[bytes, int]) -> pa.Array:
-    """Each word as the ids of its bytes. One that is a piece by itself is that piece, whatever merging would give."""
-    own_ids = np.fromiter((ranks.get(word, -1) for word in words), np.int64, len(words))
-    data, offsets = arrays.flat_bytes(pa.array(words, pa.binary()))
-    is_piece = own_ids >= 0
-    is_used = np.repeat(~is_piece, np.diff(offsets))
-    is_used[offsets[:-1][is_piece]] = True
-    ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)[data[is_used]]
-    offsets = arrays.offsets_of(np.where(is_piece, 1, np.diff(offsets)))
-    ids[offsets[:-1][is_piece]] = own_ids[is_piece]
-    return arrays.list_array(offsets, ids)
+def _substitute(outer: pa.ListArray, inner: pa.ListArray) -> pa.ListArray:
+    """Replace each number in the lists of ``outer`` by the values of that list of ``inner``."""
+    taken, offsets = inner.take(outer.flatten()), outer.offsets.to_numpy()
+    return arrays.list_array(taken.offsets.take(offsets - offsets[0]), taken.values)
 
 
-def _merge(word: Column, rank_map: Column) -> Column:
+def _unmerged(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """Each word as runs of the packed ids of its bytes, cut between two bytes that no piece has side by side.
+
+    A word that is a piece by itself is that piece, whatever merging would give.
+    """
+    pieces, joinable = pa.array(list(ranks), pa.binary()), np.zeros((256, 256), bool)
+    spelled, piece_offsets = arrays.flat_bytes(pieces)
+    inside = np.delete(np.arange(len(spelled) + 1), piece_offsets)
+    joinable[spelled[inside - 1], spelled[inside]] = True
+
+    data, offsets = arrays.flat_bytes(words)
+    ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[data]
+    begins_run = np.append(True, ~joinable[data[:-1], data[1:]])[: len(data)]
+    begins_run[offsets[offsets < len(data)]] = True
+    own_ids = pa.array(ranks.values(), pa.int32()).take(pc.index_in(words, pieces))
+    is_piece = own_ids.is_valid().to_numpy(zero_copy_only=False)
+    ids[offsets[:-1][is_piece]] = own_ids.drop_null()
+    is_used = begins_run | np.repeat(~is_piece, np.diff(offsets))
+    ids, run_starts = ids[is_used], np.flatnonzero(begins_run[is_used])
+    runs = arrays.binary_array(ids, 4 * np.append(run_starts, len(ids))).cast(pa.binary())
+    return arrays.list_array(arrays.offsets_of(begins_run)[offsets], runs)
+
+
+def _merge(word: Column, rank_map: Column, n_slots: int) -> Column:
     """Fold the merges over a word's bytes: each step makes the one with the lowest rank, which changes two cells."""
 
     def cell(left: Column, right: Column, place_bits: Column) -> Column:
-        candidates = rank_map[(left * _BUCKET_STRIDE).bitwiseAND(_BUCKETS - 1).bitwiseXOR(right)]
-        return F.coalesce(F.try_element_at(candidates, left), F.lit(_NO_MERGE)).bitwiseOR(place_bits).bitwiseOR(right)
+        """The cell of the token ``right``, given as its id or its old cell, behind the id ``left``."""
+        found = F.try_element_at(rank_map[(left * _SLOT_STRIDE).bitwiseXOR(right).bitwiseAND(n_slots - 1)], left)
+        return F.coalesce(found, right.bitwiseAND(_MAX_ID).bitwiseOR(_NO_MERGE)).bitwiseOR(place_bits)
 
     def merge_best(cells: Column, _: Column) -> Column:
         def merge_at(best: Column) -> Column:
-            merged, place_bits = F.shiftright(best, _RANK_SHIFT), best.bitwiseAND(_PLACE_BITS)
+            merged = F.shiftright(best, _RANK_SHIFT)
 
             def rebuild(place: Column) -> Column:
-                previous, following = (F.get(cells, place + step).bitwiseAND(_MAX_ID) for step in (-2, 1))
-                changed = F.array(cell(previous, merged, place_bits - _ONE_PLACE), cell(merged, following, place_bits))
-                moved = F.transform(F.slice(cells, place + 3, F.size(cells)), lambda later: later - _ONE_PLACE)
-                return F.flatten(F.array(F.slice(cells, 1, place - 1), changed, moved))
+                previous, place_bits = F.get(cells, place - 2).bitwiseAND(_MAX_ID), best.bitwiseAND(_PLACE_BITS)
+                own = cell(previous, merged, place_bits - _ONE_PLACE)
+                following = cell(merged, F.get(cells, place + 1), place_bits)
+                moved = F.transform(F.slice(cells, place + 3, _MAX_PLACE), lambda later: later - _ONE_PLACE)
+                return F.flatten(F.array(F.slice(cells, 1, place - 1), F.array(own, following), moved))
 
-            place = F.shiftright(place_bits, _PLACE_SHIFT).cast("int")
+            place = F.shiftright(best, _PLACE_SHIFT).bitwiseAND(_MAX_PLACE).cast("int")
             return F.when(best < _NO_MERGE, _bind(place, rebuild)).otherwise(cells)
 
         return _bind(F.array_min(cells), merge_at)
@@ -192,7 +224,7 @@ def _merge(word: Column, rank_map: Column) -> Column:
     return F.transform(cells, lambda token: token.bitwiseAND(_MAX_ID).cast("int"))
 
 
-def _merge_in_stretches(word: Column, rank_map: Column, pieces: Column) -> Column:
+def _merge_in_stretches(word: Column, merge: Callable[[Column], Column], pieces: Column) -> Column:
     """The ids of :func:`_merge` without its quadratic cost, or null if they cannot be vouched for.
 
     A sequence of tokens is the encoding of its bytes exactly if each two neighbours are the encoding of theirs. So the
@@ -208,7 +240,7 @@ def _merge_in_stretches(word: Column, rank_map: Column, pieces: Column) -> Colum
         def joined(rest: Column) -> Column:
             return F.when((n_closed == 0) | (rest[0] == ids[n_closed]), F.concat(F.slice(ids, 1, n_closed), rest))
 
-        return _bind(_bind(stretch, lambda some: _merge(some, rank_map)), joined)
+        return _bind(merge(stretch), joined)
 
     starts = F.sequence(F.lit(0), F.size(word) - 1, F.lit(STRETCH_BYTES))
     return F.aggregate(starts, F.array().cast("array<int>"), extend)

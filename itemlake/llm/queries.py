@@ -119,7 +119,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.encode(load(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.expr("replace(btrim(to_json(ids), '[]'), ',', ' ')"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -127,15 +127,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the byte-level and the SentencePiece tokens of each document line up, and how usual their links are."""
     tokenizers = ByteLevelTokenizer.from_file(), SentencePieceTokenizer.from_file()
-    aligned = token_alignment.align_tokens(load(spark, data_dir, "documents"), *tokenizers)
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts"}
-    paired = aligned.select(
-        "doc_id",
-        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
-        token_alignment.groups_digest().alias("groups_sha256"),
-        token_alignment.linked_pairs(),
+    summaries = token_alignment.summarise_alignments(load(spark, data_dir, "documents"), *tokenizers)
+    return token_alignment.score_links(summaries).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
-    return token_alignment.score_links(paired).select("doc_id", *sizes, *token_alignment.SCORES, "groups_sha256")
 
 
 def _is_held_out() -> Column:
