@@ -1,5 +1,7 @@
 """Reports on a few made-up rows, with results worked out by hand. Each covers ties, nulls or a boundary."""
 
+from datetime import date
+
 import pytest
 
 from itemlake.plans import conversations, monitoring, rankings, store, text
@@ -161,3 +163,124 @@ def test_thread_summary(spark, dataset):
     stored += [story(1, 1, time=100, dead=True), story(7, None, kids=[6]), story(8, 1, type="job")]
     data = dataset(forum_items=stored)
     assert values(conversations.thread_summary(spark, data)) == [(1, 4, 3, 2, 2, -5), (7, 0, 0, 0, 0, None)]
+
+
+def test_default_flags_and_child_edges(spark, dataset):
+    data = dataset(forum_items=[{"id": 1, "dead": True, "kids": [9, None, 9]}, {"id": 2, "deleted": False, "kids": []}])
+    assert values(store.default_flags(spark, data), "id", "deleted", "dead") == [(1, False, True), (2, False, False)]
+    assert values(store.child_edges(spark, data)) == [(1, 0, 9), (1, 1, None), (1, 2, 9)]
+
+
+@pytest.fixture
+def languages(dataset):
+    """Rust and Java are mentioned by two items each in 1970, and by three and one in 1971."""
+    stored = [
+        story(1, 4, author="ann", time=0, title="Rust or Java, rust?"),
+        story(2, 1, author="bob", time=YEAR - 1, title="java"),
+        {"id": 3, "parent": 2, "time": 5, "text": "rustlang"},
+        story(4, 9, author="ann", time=YEAR, title="Rust"),
+        {"id": 5, "parent": 3, "author": "bob", "time": YEAR, "text": "rust and java"},
+        {"id": 6, "parent": 99, "author": "bob", "time": YEAR, "text": "rust"},
+        story(7, 2, time=YEAR, title="trust javascript"),
+        story(8, 50, author="ann", time=YEAR, title="Java", dead=True),
+    ]
+    aliases = [("rust", "Rust"), ("RustLang", "Rust"), ("java", "Java"), ("trust", None), (None, "Go")]
+    return dataset(forum_items=stored, language_aliases=[{"alias": alias, "language": name} for alias, name in aliases])
+
+
+def test_languages_in_pairs_and_in_posts(spark, languages):
+    assert values(text.language_co_mentions(spark, languages)) == [("Java", "Rust", 2, 2 / 6)]
+    assert values(text.language_post_scores(spark, languages)) == [
+        ("Java", "story", 2, 5, 2.5, 0.5),
+        ("Rust", "story", 2, 13, 6.5, 0.5),
+    ]
+
+
+def test_languages_over_the_years(spark, languages):
+    assert values(text.language_switches(spark, languages)) == [(1971, "Java", "Rust", 2)]
+    assert values(text.language_thread_reach(spark, languages)) == [
+        (1970, "Java", 2, 0),
+        (1970, "Rust", 2, 1),
+        (1971, "Rust", 2, 0),
+    ]
+    assert values(text.language_share_forecast(spark, languages)) == [
+        ("Java", pytest.approx(-0.25), pytest.approx(0, abs=1e-9)),
+        ("Rust", pytest.approx(0.25), pytest.approx(1)),
+    ]
+
+
+def test_category_trends(spark, dataset):
+    stored = [story(n, 1, time=0, title="Ask me" if n in (2, 3) else None) for n in range(1, 12)]
+    stored += [story(20, 0, time=YEAR, type="job"), story(21, 99)]
+    rule = {"rule_id": 1, "category": "ask", "field": "title", "pattern": "ASK"}
+    assert values(rankings.category_trends(spark, dataset(forum_items=stored, category_rules=[rule]))) == [
+        (1970, "ask", 2, 1, pytest.approx(11 / 4)),
+        (1970, "story", 9, 1, pytest.approx(11 / 18)),
+        (1971, "job", 1, 1, 1.0),
+    ]
+
+
+def test_host_leaderboard(spark, dataset):
+    stored = [story(2, 3, url="HTTP://www.a.example/x", author="ann"), story(1, 3, url="https://me@a.example:1")]
+    stored += [story(3, 6, url="http://b.a.example"), story(4, 1, url="http://c"), story(5, 9, url=" http://c")]
+    assert values(rankings.host_leaderboard(spark, dataset(forum_items=[*stored, story(6, 9)]))) == [
+        ("a.example", 1, 2, 1, 6, 1),
+        ("b.a.example", 1, 1, 0, 6, 3),
+        ("c", 3, 1, 0, 1, 4),
+    ]
+
+
+def test_authors_and_activity_over_time(spark, dataset):
+    stored = [story(5, 4, author="bob", time=YEAR - 1), story(1, 4, author="ann", time=YEAR), story(2, 9, author="cy")]
+    stored += [{"id": 3, "author": "bob", "time": YEAR, "dead": True}, {"id": 4, "time": YEAR, "deleted": True}]
+    data = dataset(forum_items=[*stored, {"id": 6, "author": "Bob", "time": YEAR - 1, "type": "story"}])
+    assert values(rankings.user_influence_by_year(spark, data)) == [
+        (1970, 1, "bob", 4, 4),
+        (1971, 1, "ann", 4, 4),
+        (1971, 2, "bob", 4, 0),
+    ]
+    cohorts = [(1970, 1970, 2, 1), (1970, 1971, 1, 0.5), (1971, 1971, 1, 1)]
+    assert values(rankings.author_cohorts(spark, data)) == cohorts
+    assert values(rankings.activity_by_month(spark, data)) == [
+        (date(1970, 12, 1), "story", 2, 0, 0, 2),
+        (date(1971, 1, 1), "story", 1, 0, 0, 1),
+        (date(1971, 1, 1), "unknown", 2, 1, 1, 1),
+    ]
+
+
+def test_first_reply_delay(spark, dataset):
+    times = [(1, 99), (1, 3700), (1, 3700), (2, 3701), (3, None), (3, YEAR - 1)]
+    replies = [{"id": n, "type": "comment", "parent": up, "time": time} for n, (up, time) in enumerate(times, 9)]
+    data = dataset(forum_items=[story(1, None, time=100), story(2, 1, time=100), story(3, 1, time=YEAR), *replies])
+    assert values(conversations.first_reply_delay(spark, data)) == [(1970, 2, 2, 1, 3600.5), (1971, 1, 0, 0, None)]
+
+
+def test_failure_recovery(spark, dataset):
+    later = at(seconds=1.5)
+    logged = [answer(1), failure(1), failure(1, finished_at=later), empty(1, finished_at=later), failure(2)]
+    assert values(monitoring.failure_recovery(spark, dataset(feed_responses=logged))) == [
+        (1, 1, "timeout", 3, 1.5),
+        (2, 1, "timeout", 3, 0.0),
+        (4, 2, "timeout", None, None),
+    ]
+
+
+def test_item_version_history(spark, dataset):
+    logged = [answer(1, score=5), answer(1, score=5, kids=[]), answer(1), failure(1)]
+    data = dataset(feed_responses=[*logged, answer(1, score=5) | {"finished_at": at(seconds=7)}])
+    history = monitoring.item_version_history(spark, data).selectExpr(
+        "version", "score", "n_responses", "unix_seconds(valid_to) - unix_seconds(valid_from)"
+    )
+    assert values(history) == [(1, 5, 2, 0), (2, None, 1, 7), (3, 5, 1, None)]
+
+
+def test_lost_items(spark, dataset):
+    # The cut-off payload is made up for the test.
+    logged = [failure(1), answer(1), answer(9) | {"request_id": 2}, {"request_id": 3, "payload": "{"}, failure(3)]
+    data = dataset(forum_items=[{"id": 6}], feed_responses=[*logged, failure(4), empty(5), failure(6)])
+    assert values(monitoring.lost_items(spark, data), "id", "cause", "n_attempts") == [
+        (1, "not_written", 2),
+        (2, "misdirected", 1),
+        (3, "unusable", 2),
+        (4, "failed", 1),
+    ]
