@@ -1,4 +1,4 @@
-"""Prepare a text corpus for training language models: extract, filter, deduplicate, decontaminate, count and mix.
+"""Prepare a text corpus for training language models: extract, filter, deduplicate, decontaminate, tokenise and mix.
 
 A *document* table has an integer ``doc_id`` and a string ``text``; a *page* table has ``page_id``, ``url`` and
 ``html``. Operators read only the columns they name. Those that return documents pass all others through, whatever

@@ -14,7 +14,7 @@ BUNDLE_COPIES = 256
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages``, with all the columns it has."""
+    """A table of the dataset, such as ``documents``, ``labels`` or ``pages``, with all the columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
