@@ -31,7 +31,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SLICE_BYTES = 48 * 2**20
-CHUNKS_PER_PART, WORDS_PER_PART = 2**14, 2**17
+SPLIT_BYTES = 2**19
 # A long word is merged this many bytes at a time, together with the last tokens of what came before.
 STRETCH_BYTES = 128
 REOPENED_TOKENS = 8
@@ -138,24 +138,26 @@ def _number_words(docs: pa.RecordBatch, vocabulary: BytePairVocabulary) -> pa.Re
 
     The usual pattern never matches across chunks, so it has to be run on the distinct ones only.
     """
-    find_words, texts = regex.compile(vocabulary.pattern).findall, docs["text"]
-    if vocabulary.pattern == SPLIT_PATTERN:
-        chunks, docs_as_chunks = number_values(split_into_chunks(texts[rows]) for rows in text_slices(texts))
-    else:
-        whole = arrays.list_array(np.arange(len(docs) + 1), texts.cast(pa.binary()).fill_null(b""))
-        chunks, docs_as_chunks = number_values([whole])
-
-    def words_of(some: pa.Array) -> pa.ListArray:
-        found = [find_words(chunk.decode(errors="replace")) for chunk in some.to_numpy(zero_copy_only=False)]
-        return pa.array(found, pa.list_(pa.binary()))
-
-    starts = range(0, len(chunks), CHUNKS_PER_PART)
-    words, chunks_as_words = number_values(words_of(chunks[at : at + CHUNKS_PER_PART]) for at in starts)
-    starts = range(0, len(words), WORDS_PER_PART)
-    runs, words_as_runs = number_values(_unmerged(words[at : at + WORDS_PER_PART], vocabulary.ranks) for at in starts)
+    texts, find_words = docs["text"], regex.compile(vocabulary.pattern).findall
+
+    def split_texts(some: pa.Array) -> pa.ListArray:
+        if vocabulary.pattern == SPLIT_PATTERN:
+            return split_into_chunks(some)
+        return arrays.list_array(np.arange(len(some) + 1), some.cast(pa.binary()).fill_null(b""))
+
+    def split_chunks(some: pa.Array) -> pa.ListArray:
+        words, ends = [], [0]
+        for chunk in some.to_numpy(zero_copy_only=False):
+            words += find_words(chunk.decode(errors="replace"))
+            ends.append(len(words))
+        return arrays.list_array(ends, pa.array(words, pa.binary()))
+
+    distinct, docs_as_chunks = _split_distinct(texts, split_texts)
+    distinct, chunks_as_words = _split_distinct(distinct, split_chunks)
+    distinct, words_as_runs = _split_distinct(distinct, lambda words: _unmerged(words, vocabulary.ranks))
     chunks_as_runs = _substitute(chunks_as_words, words_as_runs)
     word_numbers = pa.concat_arrays([_substitute(docs_as_chunks[rows], chunks_as_runs) for rows in text_slices(texts)])
-    packed_ids, offsets = arrays.flat_bytes(runs)
+    packed_ids, offsets = arrays.flat_bytes(distinct)
     columns = {
         "words": arrays.list_array(offsets // 4, packed_ids.view(np.int32)),
         "docs": arrays.struct_array(doc_id=docs["doc_id"], word_numbers=word_numbers),
@@ -163,6 +165,14 @@ def _number_words(docs: pa.RecordBatch, vocabulary: BytePairVocabulary) -> pa.Re
     return pa.record_batch({name: arrays.list_array([0, len(values)], values) for name, values in columns.items()})
 
 
+def _split_distinct(values: pa.Array, split: Callable[[pa.Array], pa.ListArray]) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct parts of the values, and each value as the numbers of its parts."""
+    numbered = number_values(split(values[rows]) for rows in text_slices(values, SPLIT_BYTES))
+    # Arrow would keep the freed memory for itself, and the executor's heap needs the room while it folds.
+    pa.default_memory_pool().release_unused()
+    return numbered
+
+
 def _substitute(outer: pa.ListArray, inner: pa.ListArray) -> pa.ListArray:
     """Replace each number in the lists of ``outer`` by the values of that list of ``inner``."""
     taken, offsets = inner.take(outer.flatten()), outer.offsets.to_numpy()
