@@ -29,9 +29,11 @@ from itemlake.llm.texts import number_values, split_into_chunks, text_slices
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern by which the GPT-2 family of vocabularies splits a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A chunk like this is one word under that pattern.
+_PLAIN_WORD = r"^ ?[A-Za-z]+$"
 
 SLICE_BYTES = 48 * 2**20
-SPLIT_BYTES = 2**19
+SPLIT_BYTES = 2**20
 # A long word is merged this many bytes at a time, together with the last tokens of what came before.
 STRETCH_BYTES = 128
 REOPENED_TOKENS = 8
@@ -128,8 +130,8 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary, slice_bytes: int = S
 def decode(ids: Column | str, vocabulary: BytePairVocabulary) -> Column:
     """The bytes that an array of ids stands for. A null array is empty, and a null or unknown id becomes U+FFFD."""
     # Spark joins only strings, but its casts to and from binary leave the bytes alone, valid UTF-8 or not.
-    pieces = vocabulary.piece_array().cast("array<string>")
-    joined = F.array_join(F.transform(ids, lambda number: F.get(pieces, number)), "", "\ufffd")
+    pieces = F.transform(ids, lambda number: F.get(vocabulary.piece_array(), number))
+    joined = F.array_join(pieces.cast("array<string>"), "", "\ufffd")
     return F.coalesce(joined, F.lit("")).cast("binary")
 
 
@@ -139,18 +141,24 @@ def _number_words(docs: pa.RecordBatch, vocabulary: BytePairVocabulary) -> pa.Re
     The usual pattern never matches across chunks, so it has to be run on the distinct ones only.
     """
     texts, find_words = docs["text"], regex.compile(vocabulary.pattern).findall
+    is_usual = vocabulary.pattern == SPLIT_PATTERN
 
     def split_texts(some: pa.Array) -> pa.ListArray:
-        if vocabulary.pattern == SPLIT_PATTERN:
+        if is_usual:
             return split_into_chunks(some)
         return arrays.list_array(np.arange(len(some) + 1), some.cast(pa.binary()).fill_null(b""))
 
     def split_chunks(some: pa.Array) -> pa.ListArray:
-        words, ends = [], [0]
-        for chunk in some.to_numpy(zero_copy_only=False):
-            words += find_words(chunk.decode(errors="replace"))
-            ends.append(len(words))
-        return arrays.list_array(ends, pa.array(words, pa.binary()))
+        is_one_word = pc.match_substring_regex(some, _PLAIN_WORD).to_numpy(zero_copy_only=False) & is_usual
+        words, counts = [], []
+        for chunk in some.filter(~is_one_word).to_numpy(zero_copy_only=False):
+            words += (found := find_words(chunk.decode(errors="replace")))
+            counts.append(len(found))
+        plain = some.filter(is_one_word)
+        both = arrays.list_array(
+            arrays.offsets_of([1] * len(plain) + counts), pa.concat_arrays([plain, pa.array(words, pa.binary())])
+        )
+        return both.take(np.where(is_one_word, np.cumsum(is_one_word), len(plain) + np.cumsum(~is_one_word)) - 1)
 
     distinct, docs_as_chunks = _split_distinct(texts, split_texts)
     distinct, chunks_as_words = _split_distinct(distinct, split_chunks)
@@ -180,18 +188,14 @@ def _substitute(outer: pa.ListArray, inner: pa.ListArray) -> pa.ListArray:
 
 
 def _unmerged(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.ListArray:
-    """Each word as runs of the packed ids of its bytes, cut between two bytes that no piece has side by side.
+    """Each word as runs of the packed ids of its bytes, cut wherever no piece can reach across.
 
     A word that is a piece by itself is that piece, whatever merging would give.
     """
-    pieces, joinable = pa.array(list(ranks), pa.binary()), np.zeros((256, 256), bool)
-    spelled, piece_offsets = arrays.flat_bytes(pieces)
-    inside = np.delete(np.arange(len(spelled) + 1), piece_offsets)
-    joinable[spelled[inside - 1], spelled[inside]] = True
-
+    pieces = pa.array(list(ranks), pa.binary())
     data, offsets = arrays.flat_bytes(words)
     ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[data]
-    begins_run = np.append(True, ~joinable[data[:-1], data[1:]])[: len(data)]
+    begins_run = ~_may_continue(data, pieces)
     begins_run[offsets[offsets < len(data)]] = True
     own_ids = pa.array(ranks.values(), pa.int32()).take(pc.index_in(words, pieces))
     is_piece = own_ids.is_valid().to_numpy(zero_copy_only=False)
@@ -202,6 +206,23 @@ def _unmerged(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.ListArray:
     return arrays.list_array(arrays.offsets_of(begins_run)[offsets], runs)
 
 
+def _may_continue(data: np.ndarray, pieces: pa.Array) -> np.ndarray:
+    """Whether a piece may hold each byte and the one before: the two are a piece, or lie in three bytes of one."""
+
+    def codes(values: np.ndarray) -> np.ndarray:
+        values = np.append(values, [0, 0]).astype(np.int32)
+        return values[:-2] << 16 | values[1:-1] << 8 | values[2:]
+
+    spelled, offsets = arrays.flat_bytes(pieces)
+    n_left, known = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(spelled)), codes(spelled)
+    is_pair, is_triple = np.zeros(2**16, bool), np.zeros(2**24, bool)
+    is_pair[known[offsets[:-1][np.diff(offsets) == 2]] >> 8], is_triple[known[n_left >= 3]] = True, True
+    seen, may = codes(data), np.zeros(len(data) + 2, bool)
+    may[2:] = is_triple[seen]
+    may[1:-1] |= may[2:] | is_pair[seen >> 8]
+    return may[:-2]
+
+
 def _merge(word: Column, rank_map: Column, n_slots: int) -> Column:
     """Fold the merges over a word's bytes: each step makes the one with the lowest rank, which changes two cells."""
 
