@@ -224,34 +224,39 @@ def _may_continue(data: np.ndarray, pieces: pa.Array) -> np.ndarray:
 
 
 def _merge(word: Column, rank_map: Column, n_slots: int) -> Column:
-    """Fold the merges over a word's bytes: each step makes the one with the lowest rank, which changes two cells."""
+    """Fold the merges over a word's bytes: each step makes the one with the lowest rank.
+
+    A step drops the best cell and renews its two neighbours. It filters and maps the cells rather than slicing and
+    joining them, since Spark boxes every value anew for each slice and each join.
+    """
 
     def cell(left: Column, right: Column, place_bits: Column) -> Column:
         """The cell of the token ``right``, given as its id or its old cell, behind the id ``left``."""
         found = F.try_element_at(rank_map[(left * _SLOT_STRIDE).bitwiseXOR(right).bitwiseAND(n_slots - 1)], left)
         return F.coalesce(found, right.bitwiseAND(_MAX_ID).bitwiseOR(_NO_MERGE)).bitwiseOR(place_bits)
 
-    def merge_best(cells: Column, _: Column) -> Column:
-        def merge_at(best: Column) -> Column:
-            merged = F.shiftright(best, _RANK_SHIFT)
+    def merge_at(cells: Column, best: Column, place: Column, before: Column) -> Column:
+        merged, place_bits = F.shiftright(best, _RANK_SHIFT), best.bitwiseAND(_PLACE_BITS)
+        own = cell(F.get(cells, before - 1).bitwiseAND(_MAX_ID), merged, place_bits - _ONE_PLACE)
 
-            def rebuild(place: Column) -> Column:
-                previous, place_bits = F.get(cells, place - 2).bitwiseAND(_MAX_ID), best.bitwiseAND(_PLACE_BITS)
-                own = cell(previous, merged, place_bits - _ONE_PLACE)
-                following = cell(merged, F.get(cells, place + 1), place_bits)
-                moved = F.transform(F.slice(cells, place + 3, _MAX_PLACE), lambda later: later - _ONE_PLACE)
-                return F.flatten(F.array(F.slice(cells, 1, place - 1), F.array(own, following), moved))
+        def renew(token: Column, at: Column) -> Column:
+            neighbour = _if(at < place, own, cell(merged, token, place_bits))
+            return _if(at < before, token, _if(at > place, token - _ONE_PLACE, neighbour))
 
-            place = F.shiftright(best, _PLACE_SHIFT).bitwiseAND(_MAX_PLACE).cast("int")
-            return F.when(best < _NO_MERGE, _bind(place, rebuild)).otherwise(cells)
+        return F.transform(F.filter(cells, lambda token: token > best), renew)
 
-        return _bind(F.array_min(cells), merge_at)
+    def merge_best(cells: Column, _: Column) -> Column:
+        def unless_finished(best: Column) -> Column:
+            found = F.shiftright(best, _PLACE_SHIFT).bitwiseAND(_MAX_PLACE).cast("int")
+            shorter = _bind(found, lambda place: _bind(place - 1, lambda before: merge_at(cells, best, place, before)))
+            return _if(best < _NO_MERGE, shorter, cells)
+
+        return _bind(F.array_min(cells), unless_finished)
 
     def first_cell(byte: Column, place: Column) -> Column:
         return cell(F.get(word, place - 1), byte, F.shiftleft(place.cast("long"), _PLACE_SHIFT))
 
-    # A merge of the last token leaves a null cell behind it.
-    cells = F.array_compact(F.aggregate(word, F.transform(word, first_cell), merge_best))
+    cells = F.aggregate(word, F.transform(word, first_cell), merge_best)
     return F.transform(cells, lambda token: token.bitwiseAND(_MAX_ID).cast("int"))
 
 
@@ -282,5 +287,10 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """SQL's ``if``, which is quicker to interpret than ``when``."""
+    return F.call_function("if", condition, then, otherwise)
+
+
 def _json(values: list) -> Column:
     return F.lit(json.dumps(values, separators=(",", ":")))
