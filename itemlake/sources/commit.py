@@ -1,7 +1,7 @@
 """The marker that tells which writes to a table have finished, and how far each source has been applied."""
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -50,6 +50,15 @@ class Commit:
         _file(spark, folder, self.number).publish_text(json.dumps(vars(self)))
         SharedPath(spark, f"{folder}/latest").write_text(f"{self.number}\n")
 
+    def with_mark(self, mark: Mark | None) -> "Commit":
+        """This commit, recording that its latest write has brought the source of ``mark`` to that position."""
+        if mark is None:
+            return self
+        source, position = mark
+        return replace(
+            self, positions=self.positions | {source: position}, versions=self.versions | {source: self.version}
+        )
+
     def has_applied(self, mark: Mark | None) -> bool:
         return mark is not None and mark.source in self.positions and self.positions[mark.source] >= mark.position
 

@@ -104,16 +104,17 @@ class Table:
         """Those of ``rows`` whose key is not stored."""
         return absent_from(rows, self.read_near(rows), self.key)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, mark: Mark | None = None, note: Mark | None = None) -> DataFrame:
         """Add ``rows``, whose keys must be new, and return them as read back.
 
-        A repeated write returns what its source wrote last, so that the steps after it can be repeated as well.
+        A repeated write returns what its source wrote last, so that the steps after it can be repeated as well. A
+        ``note`` is saved in the same commit as the rows, like a mark, but never causes the write to be skipped.
         """
         commit = self.commit()
         if commit.has_applied(mark):
             version = commit.versions.get(mark.source, 0)
         else:
-            version = (commit := self._publish(self._write(commit, rows), mark)).version
+            version = (commit := self._publish(self._write(commit, rows).with_mark(note), mark)).version
         return self._scan(commit, after=version - 1).where(F.col("_version") == version).to(self.columns)
 
     def insert_absent(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
@@ -210,12 +211,7 @@ class Table:
     def _publish(self, commit: Commit, mark: Mark | None) -> Commit:
         """Let a write take effect. This fails if another writer got there first."""
         layout = {name: getattr(self, name) for name in ("key", "bucket_size", "place", "partition_by")}
-        commit = dataclasses.replace(
-            commit,
-            number=commit.number + 1,
-            positions=commit.positions | ({mark.source: mark.position} if mark else {}),
-            versions=commit.versions | ({mark.source: commit.version} if mark else {}),
-            layout=layout | {"columns": self.columns.jsonValue()},
-        )
+        layout["columns"] = self.columns.jsonValue()
+        commit = dataclasses.replace(commit.with_mark(mark), number=commit.number + 1, layout=layout)
         commit.save(self.spark, f"{self.path}/_commits")
         return commit

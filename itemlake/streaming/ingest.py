@@ -18,8 +18,8 @@ from itemlake.sources.live_feed import LiveFeed
 from itemlake.sources.table import Table
 from itemlake.streaming.batches import start_job
 
-# Saved with the item table: an id that no stored one exceeds, and the write up to which that is known.
-ID_CEILING, CEILING_AS_OF = "id ceiling", "id ceiling as of"
+# Noted with each write of the stream to the item table: an id that no stored one exceeds.
+ID_CEILING = "id ceiling"
 
 
 def feed_cursor(lake: Lake) -> int:
@@ -49,8 +49,8 @@ def store_new_items(responses: DataFrame, lake: Lake, every: str | None = None)
         if lowest is not None:
             answers, ceiling = logged_items(logged), _id_ceiling(lake.items)
             absent = answers if lowest > ceiling else lake.items.absent(answers)
-            lake.items.append(first_per_key(absent, ["id"], REQUEST_ORDER))
-            lake.items.save_positions({ID_CEILING: max(ceiling, highest), CEILING_AS_OF: lake.items.commit().version})
+            raised = Mark(ID_CEILING, max(ceiling, highest))
+            lake.items.append(first_per_key(absent, ["id"], REQUEST_ORDER), note=raised)
         if last_request is not None and last_request > feed_cursor(lake):
             save_cursor(lake.spark, lake.path("feed_cursor"), last_request)
 
@@ -100,6 +100,6 @@ def keep_items_current(responses: DataFrame, lake: Lake, every: str | None = Non
 def _id_ceiling(items: Table) -> int:
     """The table is searched for its highest id only if another job has written it since the stream did."""
     commit = items.commit()
-    if commit.positions.get(CEILING_AS_OF) == commit.version:
+    if commit.versions.get(ID_CEILING) == commit.version:
         return commit.positions[ID_CEILING]
     return resume_point(items.read()).first().next_id - 1
