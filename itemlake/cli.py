@@ -120,7 +120,8 @@ def _follow(lake: Lake, args: argparse.Namespace) -> None:
     if isinstance(feed, LiveFeed):
         query = follow(lake, feed, args.ids_per_write, args.every)
     else:
-        query = store_new_items(read_folder(lake.spark, args.feed, schemas.RESPONSE), lake, args.every)
+        responses = read_folder(lake.spark, args.feed, schemas.RESPONSE, args.bytes_per_batch)
+        query = store_new_items(responses, lake, args.every)
     query.awaitTermination()
 
 
@@ -132,7 +133,8 @@ def _stream(lake: Lake, args: argparse.Namespace) -> None:
         inputs["key_terms"] = dataset.load(lake.spark, lake.root, "key_terms")
     elif job is pair_replies:
         inputs["stored"] = lake.items.read()
-    job(read_folder(lake.spark, args.folder, columns), lake, every=args.every, **inputs).awaitTermination()
+    rows = read_folder(lake.spark, args.folder, columns, args.bytes_per_batch)
+    job(rows, lake, every=args.every, **inputs).awaitTermination()
 
 
 def _progress(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -270,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
 
     repeated = argparse.ArgumentParser(add_help=False)
     repeated.add_argument("--every", help='an interval such as "30 seconds"; by default, catch up once and stop')
+    repeated.add_argument("--bytes-per-batch", type=int, help="split a folder's backlog into batches of this size")
 
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("url", help="JDBC URL")

@@ -13,9 +13,14 @@ from itemlake.sources.files import SharedPath
 REPLAY_BATCHES = 3
 
 
-def read_folder(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere below ``folder``."""
-    return spark.readStream.schema(columns).option("recursiveFileLookup", True).parquet(folder)
+def read_folder(spark: SparkSession, folder: str, columns: StructType, bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere below ``folder``.
+
+    With ``bytes_per_batch``, a backlog is worked off oldest file first, in batches of at most that size or of one
+    larger file, so that a failure repeats only one. Rows that a job needs in the same batch must then share a file.
+    """
+    reader = spark.readStream.schema(columns).option("recursiveFileLookup", True)
+    return (reader if bytes_per_batch is None else reader.option("maxBytesPerTrigger", bytes_per_batch)).parquet(folder)
 
 
 def replay(

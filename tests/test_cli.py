@@ -81,6 +81,13 @@ def test_fetch_follow_and_report(spark, lake, run, feed, saved, capsys):
     assert "Ferrous" in capsys.readouterr().out
 
 
+def test_a_folder_can_be_followed_in_batches_of_a_given_size(spark, lake, run, tmp_path):
+    for number in (1, 2):
+        responses(spark, answer(number), first_number=number).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    run("follow", f"{tmp_path}/in", "--bytes-per-batch", "1")
+    assert values(lake.items.read_versioned(), "version") == [1, 2]
+
+
 def test_a_streamed_table_can_be_shown(spark, run, saved, tmp_path):
     saved("lake/key_terms.parquet", frame(spark, schemas.KEY_TERM, [{"term": "rust"}]))
     run("stream", "term_counts", saved("incoming", arrivals(spark, {"id": 1, "time": 0, "text": "Rust and rust"})))

@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, with a crash between a batch's writes and its checkpoint."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,21 @@ def test_a_stream_that_has_caught_up_lists_only_the_files_of_its_own_batch(spark
     assert listed[3:] == [1, 1] * 7 and values(lake.items.read(), "id") == list(range(1, 9))
 
 
+def test_a_backlog_is_stored_in_bounded_batches_of_one_commit_each(spark, lake, tmp_path, crash_once):
+    for number in (1, 2, 3):
+        responses(spark, answer(number), first_number=number).coalesce(1).write.parquet(f"{tmp_path}/in/{number}")
+        for file in tmp_path.glob(f"in/{number}/*.parquet"):
+            os.utime(file, (number, number))
+    stream = read_folder(spark, f"{tmp_path}/in", schemas.RESPONSE, bytes_per_batch=1)
+    crash_once("items")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        ingest.store_new_items(stream, lake).awaitTermination()
+    assert values(lake.fetch_log.read(), "request_id") == [1]
+    ingest.store_new_items(stream, lake).awaitTermination()
+    assert values(lake.items.read(), "id") == values(lake.fetch_log.read(), "request_id") == [1, 2, 3]
+    assert lake.items.commit().number == 3 and ingest.feed_cursor(lake) == 3
+
+
 def test_items_that_another_job_stored_ahead_of_the_stream_are_kept(spark, lake, deliver):
     deliver(ingest.store_new_items, responses(spark, answer(1, score=2)))
     lake.items.append(items(spark, {"id": 3, "score": 1}))
