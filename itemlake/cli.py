@@ -22,6 +22,7 @@ from itemlake.sources.http_client import FeedClient
 from itemlake.sources.jdbc import SqlItemTable
 from itemlake.sources.lake import Lake
 from itemlake.sources.live_feed import LiveFeed
+from itemlake.sources.sqlite import table_type
 from itemlake.sources.table import Table
 from itemlake.streaming.analytics import pair_replies, track_author_scores, track_term_counts
 from itemlake.streaming.ingest import follow, keep_fetch_log, keep_items_current, store_new_items
@@ -246,7 +247,7 @@ def _feed(lake: Lake, args: argparse.Namespace) -> Feed:
 def _database(lake: Lake, args: argparse.Namespace) -> SqlItemTable:
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     properties = {name: value for name, value in login.items() if value}
-    return SqlItemTable(lake.spark, args.url, args.table, args.connections, args.author_column, properties)
+    return table_type(args.url)(lake.spark, args.url, args.table, args.connections, args.author_column, properties)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -275,7 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     repeated.add_argument("--bytes-per-batch", type=int, help="split a folder's backlog into batches of this size")
 
     database = argparse.ArgumentParser(add_help=False)
-    database.add_argument("url", help="JDBC URL")
+    database.add_argument("url", help="JDBC URL, or sqlite:PATH for a file that all executors share")
     database.add_argument("--table", default=SqlItemTable.name)
     database.add_argument("--user", help=f"the password is taken from {PASSWORD_VARIABLE}")
     database.add_argument("--connections", type=int, default=SqlItemTable.connections)
